@@ -9,7 +9,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def date_literal(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def written_date(text: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions.dates import date_literal, is_weekend
-from meterledger.operators.series import daily_values
+from meterledger.operators.series import daily_values, known, monthly_values
 from meterledger.schemas import METER_KEY
 
 DAYS_PER_YEAR = 365.25
@@ -32,9 +32,9 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame
         return pa.StructArray.from_arrays([kept_days, baselines], ["kept_days", "baseline"])
 
     return (
-        daily_values(readings)
+        monthly_values(readings)
         .groupBy(METER_KEY)
-        .agg(F.sort_array(F.collect_list("reading_value")).alias("history"))
+        .agg(F.sort_array(F.flatten(F.collect_list(known("values")))).alias("history"))
         .select(*METER_KEY, F.array_size("history").alias("days"), clip("history").alias("fit"))
         .select(
             *METER_KEY,

@@ -1,17 +1,17 @@
 """Splitting daily use into a level per meter and a factor per day that all meters share."""
 
 import json
-from collections import defaultdict
+from collections.abc import Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger import schemas
-from meterledger.operators.series import daily_values
+from meterledger.operators.series import array_sum, known, monthly_values, of_types
 from meterledger.schemas import MAIN_ENERGY_TYPES, METER_KEY
 from meterledger.sources.frames import frame_of
-from meterledger.sources.scratch import cached
+from meterledger.sources.scratch import materialize
 
 DAY_FACTOR = schemas.nullable_columns(
     energy_type=schemas.TEXT,
@@ -20,63 +20,71 @@ DAY_FACTOR = schemas.nullable_columns(
     meters=schemas.LONG,
 )
 
+# Per slot, the summed levels of the meters with a value in it. The factors come as one JSON text,
+# which Spark folds into a constant array.
+LEVEL_SUMS = """
+SELECT slot, sum(level) FROM (
+    SELECT explode(slots) AS slot, level FROM (
+        SELECT slots, total / aggregate(slots, 0D, (exposure, slot) ->
+                   exposure + from_json(:factors, 'array<double>')[slot - :first_slot]) AS level
+        FROM {histories}))
+GROUP BY slot"""
+
 
 def day_factors(
-    readings: DataFrame, energy_types: tuple[str, ...] = MAIN_ENERGY_TYPES, passes: int = 10
+    readings: DataFrame, energy_types: Sequence[str] = MAIN_ENERGY_TYPES, passes: int = 10
 ) -> DataFrame:
     """Fit ``value = level of the meter * factor of the day`` by alternating scaling.
 
     A plain daily mean would jump whenever a large meter starts or stops; the factors do not.
     They average 1 within each type, and only positive values count.
 
-    The readings are shuffled into one row per meter once. Each pass then reads those rows where
-    they lie and exchanges only sums per day, so what travels is bounded by the calendar.
+    The readings are reduced to one written row per meter. Each pass reads those rows where they
+    lie and exchanges only sums per day, so all that travels is bounded by the calendar.
     """
     types = list(energy_types)
-    value = F.col("reading_value")
-    # One number stands for a type and a day, so that it can index an array of factors.
-    type_index = F.array_position(F.lit(types), F.col("energy_type")).cast("int") - 1
-    slot = F.unix_date("recorded_date") * len(types) + type_index
-    histories = (
-        daily_values(readings.where(F.col("energy_type").isin(types) & (value > 0)))
-        .groupBy(METER_KEY)
-        .agg(F.collect_list(F.struct(slot.alias("slot"), value)).alias("days"), F.sum(value).alias("total"))
-        .select("days.slot", "days.reading_value", "total")
+    histories = materialize(_histories(readings, types), "histories")
+    days = (
+        histories.select(F.inline(F.arrays_zip("slots", "values")).alias("slot", "value"))
+        .groupBy("slot")
+        .agg(F.sum("value").alias("total"), F.count("*").alias("meters"))
+        .withColumn("day", F.date_from_unix_date(F.floor(F.col("slot") / len(types)).cast("int")))
+        .collect()
     )
-    with cached(histories):
-        days = (
-            histories.select(F.inline(F.arrays_zip("slot", "reading_value")))
-            .groupBy("slot")
-            .agg(F.sum(value).alias("total"), F.count("*").alias("meters"))
-            .withColumn("day", F.date_from_unix_date(F.floor(F.col("slot") / len(types)).cast("int")))
-            .collect()
-        )
-        factors = {day.slot: 1.0 for day in days}
-        for _ in range(passes if days else 0):
-            levels = _level_sums(histories, factors)
-            factors = {day.slot: day.total / levels[day.slot] for day in days}
+    factors = {day.slot: 1.0 for day in days}
+    for _ in range(passes if days else 0):
+        levels = _level_sums(histories, factors)
+        factors = {day.slot: day.total / levels[day.slot] for day in days}
 
-    by_type = defaultdict(list)
-    for day in days:
-        by_type[types[day.slot % len(types)]].append(day)
     rows = []
-    for energy_type, its_days in by_type.items():
-        mean = fmean(factors[day.slot] for day in its_days)
-        rows += [(energy_type, day.day, factors[day.slot] / mean, day.meters) for day in its_days]
+    for index, energy_type in enumerate(types):
+        if its_days := [day for day in days if day.slot % len(types) == index]:
+            mean = fmean(factors[day.slot] for day in its_days)
+            rows += [(energy_type, d.day, factors[d.slot] / mean, d.meters) for d in its_days]
     return frame_of(readings.sparkSession, rows, DAY_FACTOR)
 
 
+def _histories(readings: DataFrame, types: list[str]) -> DataFrame:
+    """Per meter its positive ``values``, their ``total`` and their ``slots``.
+
+    A slot is one number for a day and a type, so that it can index an array of factors.
+    """
+    type_index = F.array_position(F.lit(types), F.col("energy_type")).cast("int") - 1
+    first_slot = F.col("first_slot")
+    slots = F.transform("values", lambda v, i: F.when(v.isNotNull(), first_slot + i * len(types)))
+    month = F.struct(known(slots).alias("slots"), known("values").alias("values"))
+    return (
+        monthly_values(of_types(readings, types).where(F.col("reading_value") > 0))
+        .withColumn("first_slot", F.unix_date("month_start") * len(types) + type_index)
+        .groupBy(METER_KEY)
+        .agg(F.collect_list(month).alias("months"))
+        .select(F.flatten("months.slots").alias("slots"), F.flatten("months.values").alias("values"))
+        .withColumn("total", array_sum("values"))
+    )
+
+
 def _level_sums(histories: DataFrame, factors: dict[int, float]) -> dict[int, float]:
-    """Per slot, the summed levels of the meters that have a value in it."""
     first = min(factors)
     dense = [factors.get(slot, 0.0) for slot in range(first, max(factors) + 1)]
-    # Sent as one text, which Spark folds into a constant, and not as one expression per number.
-    lookup = F.from_json(F.lit(json.dumps(dense)), "array<double>")
-    exposure = F.aggregate("slot", F.lit(0.0), lambda total, slot: total + lookup[slot - first])
-    return dict(
-        histories.select("slot", (F.col("total") / exposure).alias("level"))
-        .select(F.explode("slot").alias("slot"), "level")
-        .groupBy("slot")
-        .agg(F.sum("level"))
-        .collect()
-    )
+    arguments = {"factors": json.dumps(dense), "first_slot": first}
+    return dict(histories.sparkSession.sql(LEVEL_SUMS, arguments, histories=histories).collect())

@@ -1,13 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.sources.scratch import materialize
 
+# Once no more links than this are left, one task resolves them sooner than further shuffles would.
+LINKS_PER_TASK = 100_000
+
 
-def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
-    """For each ``node`` that ``links(source, target)`` joins to another, its ``component``.
+def connected_components(
+    links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0
+) -> DataFrame:
+    """For each ``node`` that the text columns ``source`` and ``target`` link, its ``component``.
 
     A component is named after one of its nodes. At each level every node merges into the
     neighbour with the least hash, which shrinks even a chain by a constant factor, so the number
@@ -20,8 +28,8 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
         .distinct(),
         "links",
     )
-    if links.isEmpty():
-        return links.toDF("node", "component")
+    if links.count() <= links_per_task:
+        return links.coalesce(1).mapInArrow(_union_find, "node string, component string")
 
     def ranked(node: Column) -> Column:
         return F.struct(F.xxhash64(F.lit(level), node).alias("rank"), node.alias("node"))
@@ -30,13 +38,31 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
         F.explode(F.array(source, target)).alias("node"),
         F.least(ranked(source), ranked(target)).alias("candidate"),
     )
-    hubs = ends.groupBy("node").agg(F.min("candidate")["node"].alias("hub"))
+    hubs = materialize(ends.groupBy("node").agg(F.min("candidate")["node"].alias("hub")), "hubs")
     contracted = (
         links.join(hubs.toDF("source", "source_hub"), "source")
         .join(hubs.toDF("target", "target_hub"), "target")
         .select(F.col("source_hub").alias("source"), F.col("target_hub").alias("target"))
     )
-    merged = connected_components(contracted, level + 1).toDF("hub", "component")
+    merged = connected_components(contracted, links_per_task, level + 1).toDF("hub", "component")
     return hubs.join(merged, "hub", "left").select(
         "node", F.coalesce("component", "hub").alias("component")
     )
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least node becomes the root, so a task that runs again gives the same names."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
+            least, greatest = sorted(map(root, ends))
+            parents[greatest] = least
+    if parents:
+        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})

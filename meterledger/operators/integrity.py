@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.operators.near_names import nearest_locations
-from meterledger.operators.series import daily_values, usable
+from meterledger.operators.properties import repeated_keys
+from meterledger.operators.series import each_day, monthly_values, usable
 from meterledger.schemas import METER_DAY_KEY, PROPERTY_KEY
+from meterledger.sources.scratch import materialize
 
 
 def conflicting_days(readings: DataFrame) -> DataFrame:
@@ -56,11 +58,16 @@ def suggest_locations(readings: DataFrame, properties: DataFrame) -> DataFrame:
 def double_counted(readings: DataFrame) -> DataFrame:
     """Per location and type, how much is counted again because several codes hold one value.
 
-    Codes that share a non-zero value on a day are counted, never paired.
+    Only the months in which a location has several codes are looked into. Codes that share a
+    non-zero value on a day are counted, never paired.
     """
     site = ["location_name", "energy_type"]
     copy_key = [*site, "recorded_date", "reading_value"]
-    values = daily_values(readings).where(F.col("reading_value") != 0)
+    months = materialize(monthly_values(readings), "months")
+    shared = repeated_keys(months, [*site, "month_start"])
+    values = each_day(months.join(shared, [*site, "month_start"], "left_semi")).where(
+        F.col("reading_value") != 0
+    )
     copies = values.groupBy(copy_key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     totals = (
         copies.groupBy(*site, "recorded_date")

@@ -1,36 +1,76 @@
 """From the append-only reading table to one value per meter and day.
 
-Every analysis of a meter's history starts with ``daily_values``. That aggregation combines copies
-before the shuffle and spreads a meter over as many groups as it has days. Afterwards a meter has
-at most one row per calendar day, which is what makes windows and lists over one meter safe.
+A day's value is the greatest usable one, since provisional values mostly lie below final ones.
+
+Every analysis of a meter's history starts with ``monthly_values``, the only step that shuffles
+readings. It combines copies before the shuffle and packs a month into one row, so later shuffles
+move a thirtieth of the rows and no repeated keys. From there on a meter is no larger than the
+calendar, however many rows it had, which is what makes windows and lists over one meter safe.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterledger.functions.dates import month_start
 from meterledger.functions.numbers import is_finite
-from meterledger.schemas import METER_DAY_KEY, METER_KEY
+from meterledger.schemas import METER_DAY_KEY, METER_KEY, PROPERTY_KEY
+
+LONGEST_MONTH = 31
 
 
 def usable(readings: DataFrame) -> DataFrame:
     """The readings with a whole key and a finite value."""
-    complete = is_finite(F.col("reading_value"))
-    for column in METER_DAY_KEY:
-        complete &= F.col(column).isNotNull()
-    return readings.where(complete)
+    whole_key = " AND ".join(f"{column} IS NOT NULL" for column in METER_DAY_KEY)
+    return readings.where(whole_key).where(is_finite(F.col("reading_value")))
 
 
 def of_types(readings: DataFrame, energy_types: Sequence[str]) -> DataFrame:
     return readings.where(F.col("energy_type").isin(*energy_types))
 
 
-def daily_values(readings: DataFrame, key: Sequence[str] = METER_DAY_KEY) -> DataFrame:
-    """The greatest usable value per ``key``: provisional values mostly lie below final ones."""
-    return usable(readings).groupBy(*key).agg(F.max("reading_value").alias("reading_value"))
+def monthly_values(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:
+    """One row per ``key`` and ``month_start``. ``values`` has a slot per day, null if missing."""
+    slots = ", ".join(
+        f"max(if(day_of_month = {day}, reading_value, null))" for day in range(1, LONGEST_MONTH + 1)
+    )
+    return (
+        usable(readings)
+        .withColumn("day_of_month", F.dayofmonth("recorded_date"))
+        .groupBy(*key, month_start("recorded_date").alias("month_start"))
+        .agg(F.expr(f"array({slots})").alias("values"))
+    )
+
+
+def each_day(months: DataFrame) -> DataFrame:
+    """The ``monthly_values`` of meters as readings again, one per day that has a value."""
+    slots = months.select(
+        *METER_KEY, "month_start", F.posexplode_outer("values").alias("slot", "reading_value")
+    )
+    return slots.where("reading_value IS NOT NULL").select(
+        *PROPERTY_KEY,
+        F.date_add("month_start", "slot").alias("recorded_date"),
+        "energy_type",
+        "reading_value",
+    )
+
+
+def daily_values(readings: DataFrame) -> DataFrame:
+    """One row per meter and day, partitioned so that work per meter needs no further shuffle."""
+    return each_day(monthly_values(readings).repartition(*METER_KEY))
 
 
 def meter_history() -> WindowSpec:
     """A meter's daily values in date order. Range frames over it count calendar days."""
     return Window.partitionBy(METER_KEY).orderBy(F.unix_date("recorded_date"))
+
+
+def known(values: Column | str) -> Column:
+    """The values of a month without its missing days."""
+    return F.array_compact(values)
+
+
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array without nulls. It adds in order, so it is the same on every run."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterledger.functions.dates import day_of_week, month_start
@@ -13,7 +13,15 @@ from meterledger.functions.numbers import (
     stored_precision,
 )
 from meterledger.operators.properties import property_names
-from meterledger.operators.series import daily_values, meter_history, of_types, usable
+from meterledger.operators.series import (
+    array_sum,
+    daily_values,
+    known,
+    meter_history,
+    monthly_values,
+    of_types,
+    usable,
+)
 from meterledger.schemas import MAIN_ENERGY_TYPES, METER_KEY, PROPERTY_KEY
 
 
@@ -31,12 +39,17 @@ def side_by_side(readings: DataFrame, energy_types: Sequence[str] = MAIN_ENERGY_
     return wide.withColumn("total", sum(F.coalesce(name, F.lit(0.0)) for name in columns))
 
 
-def monthly_totals(readings: DataFrame) -> DataFrame:
+def monthly_totals(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:
     """Per meter and month, the number of daily values and their sum."""
     return (
-        daily_values(readings)
-        .groupBy(*METER_KEY, month_start("recorded_date").alias("month_start"))
-        .agg(F.count("*").alias("days"), F.sum("reading_value").alias("total"))
+        monthly_values(readings, key)
+        .withColumn("values", known("values"))
+        .select(
+            *key,
+            "month_start",
+            F.array_size("values").cast("long").alias("days"),
+            array_sum("values").alias("total"),
+        )
     )
 
 
@@ -66,14 +79,12 @@ def portfolio_totals(readings: DataFrame) -> DataFrame:
     site = ["energy_type", "location_name"]
     period = ["cal_year", "cal_month"]
     sums = [F.sum("total").alias("total"), F.sum("location_days").alias("location_days")]
-    site_months = (
-        daily_values(readings, [*site, "recorded_date"])
-        .groupBy(
-            *site,
-            F.year("recorded_date").alias("cal_year"),
-            F.month("recorded_date").alias("cal_month"),
-        )
-        .agg(F.sum("reading_value").alias("total"), F.count("*").alias("location_days"))
+    site_months = monthly_totals(readings, site).withColumns(
+        {
+            "cal_year": F.year("month_start"),
+            "cal_month": F.month("month_start"),
+            "location_days": F.col("days"),
+        }
     )
     site_periods = site_months.groupingSets(
         [[*site, *period], [*site, "cal_year"], site], *site, *period
@@ -102,26 +113,29 @@ def rolling_use(readings: DataFrame, window_days: int = 14) -> DataFrame:
 
 def year_over_year(readings: DataFrame) -> DataFrame:
     """Per meter and month, use against the year before over the days known in both years."""
-    day = F.col("recorded_date")
-    # In this order a day follows the same day of the year before, if the meter has that one.
-    day_then_year = (F.month(day) * 32 + F.dayofmonth(day)).cast("long") * 10**8 + F.year(day)
-    by_anniversary = Window.partitionBy(METER_KEY).orderBy("anniversary")
+    same_month = Window.partitionBy(*METER_KEY, F.month("month_start")).orderBy("month_start")
+
+    def paired(values: str, partners: str) -> Column:
+        return known(F.zip_with(values, partners, lambda own, other: F.when(other.isNotNull(), own)))
+
     return (
-        daily_values(readings)
-        .withColumn("anniversary", day_then_year)
+        monthly_values(readings)
         .withColumns(
             {
-                "years_apart": F.col("anniversary") - F.lag("anniversary").over(by_anniversary),
-                "previous_value": F.lag("reading_value").over(by_anniversary),
+                "previous_start": F.lag("month_start").over(same_month),
+                "previous_values": F.lag("values").over(same_month),
             }
         )
-        .where(F.col("years_apart") == 1)
-        .groupBy(*METER_KEY, month_start(day).alias("month_start"))
-        .agg(
-            F.count("*").alias("paired_days"),
-            F.sum("reading_value").alias("total"),
-            F.sum("previous_value").alias("previous_total"),
+        .where(F.year("month_start") - F.year("previous_start") == 1)
+        .withColumn("later", paired("values", "previous_values"))
+        .select(
+            *METER_KEY,
+            "month_start",
+            F.array_size("later").cast("long").alias("paired_days"),
+            array_sum("later").alias("total"),
+            array_sum(paired("previous_values", "values")).alias("previous_total"),
         )
+        .where(F.col("paired_days") > 0)
         .withColumn("ratio", ratio_to_positive(F.col("total"), F.col("previous_total")))
     )
 
@@ -132,11 +146,8 @@ def top_consumers(readings: DataFrame, count: int = 10) -> DataFrame:
     Totals are summed in whole hundredths, so that equal use ties exactly in any order of rows.
     """
     scale = 10**STORED_DECIMALS
-    totals = (
-        daily_values(readings)
-        .groupBy(*METER_KEY, month_start("recorded_date").alias("month_start"))
-        .agg((F.sum(F.rint(stored_precision("reading_value") * scale)) / scale).alias("total"))
-    )
+    hundredths = F.transform(known("values"), lambda value: F.rint(stored_precision(value) * scale))
+    totals = monthly_values(readings).withColumn("total", array_sum(hundredths) / scale)
     # Spark cuts each partition to its best rows before it shuffles them for this window.
     ranking = Window.partitionBy("energy_type", "month_start").orderBy(
         F.desc("total"), *PROPERTY_KEY
@@ -153,13 +164,13 @@ def spikes(
 ) -> DataFrame:
     """The days on which a meter used more than ``factor`` times its recent lower median."""
     before = meter_history().rangeBetween(-window_days, -1)
-    known = F.array_size("recent")
-    lower_median = F.get(F.sort_array("recent"), F.shiftright(known - 1, 1))
+    recent_days = F.array_size("recent")
+    lower_median = F.get(F.sort_array("recent"), F.shiftright(recent_days - 1, 1))
     value, usual = F.col("reading_value"), F.col("usual_value")
     return (
         daily_values(readings)
         .withColumn("recent", F.collect_list(value).over(before))
-        .where((known >= min_days) & (value > factor * F.array_min("recent")))
+        .where((recent_days >= min_days) & (value > factor * F.array_min("recent")))
         .withColumn("usual_value", lower_median)
         .where((usual > 0) & (value > factor * usual))
         .drop("recent")
@@ -187,24 +198,23 @@ def weekday_shares(readings: DataFrame) -> DataFrame:
 
 def peak_and_base(readings: DataFrame) -> DataFrame:
     """Per meter and year: the peak day, the first decile as base load, and mean over peak."""
-    value, days = F.col("reading_value"), F.col("days")
+    month_peak = F.array_max("values")
+    peak_date = F.date_add("month_start", F.array_position("values", month_peak).cast("int") - 1)
     years = (
-        daily_values(readings)
-        .groupBy(*METER_KEY, F.year("recorded_date").alias("cal_year"))
+        monthly_values(readings)
+        .groupBy(*METER_KEY, F.year("month_start").alias("cal_year"))
         .agg(
-            F.count("*").alias("days"),
-            F.max(value).alias("peak_value"),
-            F.min(F.struct(-value, "recorded_date"))["recorded_date"].alias("peak_date"),
-            F.sort_array(F.collect_list(value)).alias("ascending"),
-            F.avg(value).alias("mean_value"),
+            F.min(F.struct(-month_peak, peak_date.alias("day")))["day"].alias("peak_date"),
+            F.sort_array(F.flatten(F.collect_list(known("values")))).alias("ascending"),
         )
     )
+    days, peak = F.array_size("ascending"), F.element_at("ascending", -1)
     return years.select(
         *METER_KEY,
         "cal_year",
-        "days",
-        "peak_value",
+        days.cast("long").alias("days"),
+        peak.alias("peak_value"),
         "peak_date",
         F.element_at("ascending", F.ceil(days / 10).cast("int")).alias("base_value"),
-        ratio_to_positive(F.col("mean_value"), F.col("peak_value")).alias("load_factor"),
+        ratio_to_positive(array_sum("ascending") / days, peak).alias("load_factor"),
     )

@@ -11,6 +11,7 @@ from meterledger import schemas
 from meterledger.functions.dates import utc_day, within_utc_day
 from meterledger.operators.records import ACCEPTED, normalize, verdict
 from meterledger.plans.loads import append_new
+from meterledger.sources.days import Days
 from meterledger.sources.folders import Folder
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.table import Table
@@ -29,10 +30,12 @@ def load_backlog(records: DataFrame, table: Table, progress_folder: str) -> list
     """
     progress = Folder(records.sparkSession, progress_folder)
     finished = set(map(date.fromisoformat, progress.names()))
-    runs = {day for (day,) in records.select(utc_day("fetched_at")).distinct().collect()}
-    pending = sorted(runs - finished)
+    readings = normalize(records, "fetched_at")
+    runs = Days.of_each(readings, F.col("recorded_date"), batch=utc_day("fetched_at"))
+    pending = sorted(runs.keys() - finished)
     for run_date in pending:
-        append_new(table, normalize(records.where(within_utc_day(F.col("fetched_at"), run_date))))
+        of_run = readings.where(within_utc_day(F.col("fetched_at"), run_date))
+        append_new(table, of_run, runs[run_date])
         progress.add(run_date.isoformat())
         log.info("loaded the run of %s", run_date)
     return pending

@@ -10,6 +10,7 @@ from meterledger.operators.properties import audit_keys, cleanse_codes
 from meterledger.operators.records import normalize
 from meterledger.operators.requests import Run, distinct_requests
 from meterledger.operators.responses import FAILURES, parse_bodies, received_readings, unpack
+from meterledger.sources.days import Days
 from meterledger.sources.scratch import cached
 from meterledger.sources.service import Service
 from meterledger.sources.table import Table
@@ -38,16 +39,16 @@ class ReadingLoad:
     calls_by_outcome: dict[str, int]
 
 
-def append_new(table: Table, rows: DataFrame) -> Written:
+def append_new(table: Table, rows: DataFrame, days: Days | None = None) -> Written:
     """Append each distinct row that the table lacks, so that repeating a load adds nothing.
 
-    Only the days that ``rows`` touch are read from the table, not its whole history. ``rows`` is
-    evaluated twice and should be cached if that is costly.
+    Only the days that ``rows`` touch are read from the table, not its whole history. Unless the
+    caller knows those ``days``, finding them takes a pass over ``rows`` of its own.
     """
     table.create_if_missing()
     fitting, misfits, misfit_count = _sort_out(table, table.conform(rows))
-    appended = table.append(unseen_rows(fitting, table.read(table.days_of(fitting))))
-    return Written(appended, misfits, misfit_count)
+    stored = table.read(table.days_of(fitting) if days is None else days)
+    return Written(table.append(unseen_rows(fitting, stored)), misfits, misfit_count)
 
 
 def replace_all(table: Table, rows: DataFrame) -> Written:
@@ -69,18 +70,13 @@ def _sort_out(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]
 
 
 def load_properties(delivered: DataFrame, table: Table) -> PropertyLoad:
-    """Replace the property table with the cleansed list. Repeated keys are reported, not refused."""
-    with cached(cleanse_codes(delivered)) as cleansed:
-        audit = audit_keys(cleansed).collect()
-        for key in audit:
-            log.log(
-                logging.INFO if key.is_unique else logging.WARNING,
-                "property key %s: %d of %d values repeat",
-                key.key_name,
-                key.repeated_values,
-                key.key_values,
-            )
-        return PropertyLoad(replace_all(table, cleansed), audit)
+    """Replace the property table with the cleansed list. Repeated keys are only reported."""
+    written = replace_all(table, cleanse_codes(delivered))
+    audit = audit_keys(written.rows).collect()
+    for key in audit:
+        level = logging.INFO if key.is_unique else logging.WARNING
+        log.log(level, "%d of %d %s keys repeat", key.repeated_values, key.key_values, key.key_name)
+    return PropertyLoad(written, audit)
 
 
 def extract_readings(properties: DataFrame, service: Service, run: Run) -> DataFrame:

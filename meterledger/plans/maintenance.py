@@ -14,7 +14,7 @@ from meterledger.schemas import METER_DAY_KEY, READING
 from meterledger.sources import tables
 from meterledger.sources.days import Days
 from meterledger.sources.parquet_table import ParquetTable
-from meterledger.sources.scratch import cached
+from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,9 @@ def merge_latest(records: DataFrame, table: ParquetTable) -> None:
 
     Only the days that the records touch are read and written again.
     """
-    with cached(latest_versions(fetched_readings(records)).select(READING.names)) as latest:
-        days = table.days_of(latest)
-        table.overwrite_days(replace_by_key(table.read(days), latest, METER_DAY_KEY), days)
+    latest = materialize(latest_versions(fetched_readings(records)).select(READING.names), "latest")
+    days = table.days_of(latest)
+    table.overwrite_days(replace_by_key(table.read(days), latest, METER_DAY_KEY), days)
 
 
 def compact(table: Table) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from meterledger.functions.numbers import is_finite
 from meterledger.functions.text import exceeds_utf16_units
 from meterledger.schemas import TEXT_WIDTH
-from meterledger.sources.days import Days
+from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.frames import empty_frame
 from meterledger.sources.scratch import materialize, runs_in_one_process
 from meterledger.sources.table import Table
@@ -80,7 +80,7 @@ class DatabaseTable(Table):
         not_finite = [is_finite(F.col(c)).eqNullSafe(False) for c in self._of(DoubleType)]
         return reduce(or_, too_long + not_finite, F.lit(False))
 
-    def read(self, days: Days | None = None) -> DataFrame:
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
         # Databases may ignore case or trailing spaces in comparisons, so Spark keeps its filters.
         reader = (
             self.spark.read.format("jdbc")
@@ -134,13 +134,13 @@ class DatabaseTable(Table):
             with self._transaction() as sql:
                 sql.execute(f"DROP TABLE {staging}")
 
-    def _date_slices(self, days: Days | None) -> dict[str, str]:
+    def _date_slices(self, days: Days) -> dict[str, str]:
         """Reader options that leave other days in the database and read the rest in parallel."""
         stored = self._stored[self.dated_by]
         with self._transaction() as sql:
             day = sql.quoted(stored)
             source = self.name
-            if days is not None:
+            if days != ALL_DAYS:
                 wanted = [f"{day} BETWEEN {{d '{a}'}} AND {{d '{b}'}}" for a, b in days.spans]
                 wanted.append(f"{day} IS NULL" if days.undated else "1 = 0")
                 source = f"(SELECT * FROM {self.name} WHERE {' OR '.join(wanted)}) wanted_days"

@@ -1,11 +1,13 @@
 """The days that a batch of rows touches, so that a load reads only those from a table."""
 
 import calendar
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +35,23 @@ class Days:
         calendar month is collected, however many rows there are.
         """
         months = rows.groupBy(month_start(day)).agg(F.min(day), F.max(day)).collect()
-        spans = _merged((first, last) for month, first, last in months if month)
+        return cls._covering([(first, last) for _, first, last in months])
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, day: Column, batch: Column) -> dict[Any, "Days"]:
+        """``Days.of`` for each value of ``batch``, in one pass. There must be few such values."""
+        found = defaultdict(list)
+        months = rows.groupBy(batch, month_start(day)).agg(F.min(day), F.max(day)).collect()
+        for value, _, first, last in months:
+            found[value].append((first, last))
+        return {value: cls._covering(ranges) for value, ranges in found.items()}
+
+    @classmethod
+    def _covering(cls, ranges: list[tuple[date | None, date | None]]) -> "Days":
+        spans = _merged((first, last) for first, last in ranges if first)
         if len(spans) > MAX_SPANS:
             spans = ((spans[0][0], spans[-1][1]),)
-        return cls(spans, undated=any(month is None for month, _, _ in months))
+        return cls(spans, undated=(None, None) in ranges)
 
     @classmethod
     def since(cls, first: date) -> "Days":
@@ -59,11 +74,16 @@ class Days:
 
     def contain(self, day: Column) -> Column:
         """A condition that is never null and that Parquet can test on its statistics."""
+        if self == ALL_DAYS:
+            return F.lit(True)
         within = [day.between(date_literal(a), date_literal(b)) for a, b in self.spans]
         dated = reduce(or_, within, F.lit(False))
         return day.isNull() | dated if self.undated else day.isNotNull() & dated
 
 
+ALL_DAYS = Days(((date.min, date.max),), undated=True)
+
+
 def _month_end(day: date) -> date:
     return day.replace(day=calendar.monthrange(day.year, day.month)[1])
 

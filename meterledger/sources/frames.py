@@ -4,15 +4,14 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns. The optimizer drops it from unions and joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterledger.functions.dates import month_start
-from meterledger.sources.days import Days
+from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.folders import Folder
 from meterledger.sources.frames import empty_frame
 from meterledger.sources.table import Table
@@ -76,15 +76,23 @@ class ParquetTable(Table):
         self._commit(Version(adopted=Folder(self.spark, dataset).path))
         return self
 
-    def read(self, days: Days | None = None) -> DataFrame:
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
         current = self.version()
-        rows = self._scan([name for name in current.folders if _touched(name, days)])
+        folders = [name for name in current.folders if _touched(name, days)]
         if current.adopted:
-            adopted = self.spark.read.schema(self.schema).parquet(current.adopted)
+            rows = self.conform(self.spark.read.schema(self.schema).parquet(current.adopted))
             if current.replaced:
-                adopted = adopted.where(~current.replaced.contain(self.day))
-            rows = adopted.select(self.schema.names).unionByName(rows)
-        return rows if days is None else rows.where(days.contain(self.day))
+                rows = rows.where(~current.replaced.contain(self.day))
+            if folders:
+                rows = rows.unionByName(self._scan(folders))
+        else:
+            rows = self._scan(folders)
+        return rows if days == ALL_DAYS else rows.where(days.contain(self.day))
+
+    def days_of(self, rows: DataFrame) -> Days:
+        current = self.version()
+        # An empty table costs nothing to read, so the rows need not be searched for their days.
+        return super().days_of(rows) if current.folders or current.adopted else ALL_DAYS
 
     def written_since(self, earlier: Version) -> DataFrame:
         return self._scan(sorted(set(self.version().folders) - set(earlier.folders)))
@@ -97,7 +105,7 @@ class ParquetTable(Table):
 
     def overwrite(self, rows: DataFrame) -> None:
         current = self.version()
-        self._commit(Version(current.number, self._write(rows)))
+        self._commit(Version(current.number, self._write(rows, gather_months=True)))
 
     def overwrite_days(self, rows: DataFrame, days: Days, label: str | None = None) -> None:
         """Replace the rows of ``days`` with ``rows``, which must all lie on those days.
@@ -107,8 +115,10 @@ class ParquetTable(Table):
         """
         current = self.version()
         touched = [name for name in current.folders if _touched(name, days)]
-        neighbours = self._scan(touched).where(~days.contain(self.day))
-        written = self._write(neighbours.unionByName(self.conform(rows)))
+        if touched:
+            neighbours = self._scan(touched).where(~days.contain(self.day))
+            rows = neighbours.unionByName(self.conform(rows))
+        written = self._write(rows, gather_months=bool(touched))
         folders = tuple(name for name in current.folders if name not in touched) + written
         replaced = current.replaced | days if current.adopted else Days()
         self._commit(replace(current, folders=folders, replaced=replaced, label=label))
@@ -125,16 +135,19 @@ class ParquetTable(Table):
         paths = [f"{self.path}/data/{name}" for name in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> tuple[str, ...]:
+    def _write(self, rows: DataFrame, gather_months: bool = False) -> tuple[str, ...]:
         name = uuid4().hex
         target = f"{self.path}/data/{name}"
         rows = self.conform(rows)
         if not self.dated_by:
             rows.write.parquet(target)
             return (name,)
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        by_month = rows.withColumn(MONTH_COLUMN, month_start(self.day))
-        by_month.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(target)
+        rows = rows.withColumn(MONTH_COLUMN, month_start(self.day))
+        if gather_months:
+            # Otherwise every task would add a file to every month, and each rewrite would
+            # multiply them. A large month is still split over many tasks.
+            rows = rows.hint("rebalance", MONTH_COLUMN)
+        rows.write.partitionBy(MONTH_COLUMN).parquet(target)
         return tuple(f"{name}/{month}" for month in Folder(self.spark, target).names())
 
     def _commit(self, changed: Version) -> None:
@@ -142,8 +155,8 @@ class ParquetTable(Table):
         self._versions.add(f"{following.number:08d}.json", following.to_json())
 
 
-def _touched(folder: str, days: Days | None) -> bool:
-    if days is None:
+def _touched(folder: str, days: Days) -> bool:
+    if days == ALL_DAYS:
         return True
     month = folder.rpartition("=")[2]
     return days.touch_month(None if month == UNDATED_MONTH else date.fromisoformat(month))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from meterledger.functions.dates import utc_day
-from meterledger.sources.days import Days
+from meterledger.sources.days import ALL_DAYS, Days
 
 
 class Table(ABC):
@@ -27,8 +27,8 @@ class Table(ABC):
         """Create the table without rows, unless it exists."""
 
     @abstractmethod
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows of the given days, or all rows."""
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows of the given days."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> DataFrame:
@@ -49,10 +49,12 @@ class Table(ABC):
             return utc_day(self.dated_by)
         return F.col(self.dated_by)
 
-    def days_of(self, rows: DataFrame) -> Days | None:
-        """The part of this table that ``rows`` could collide with; None means all of it."""
-        return Days.of(rows, self.day) if self.dated_by else None
+    def days_of(self, rows: DataFrame) -> Days:
+        """Days that include all of this table that ``rows`` could collide with."""
+        return Days.of(rows, self.day) if self.dated_by else ALL_DAYS
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns, in its order and with its types."""
-        return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+        return rows.selectExpr(
+            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        )
