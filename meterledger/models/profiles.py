@@ -56,14 +56,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> D
 
 
 def _learn_centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    count = profiles.count()
-    if not count:
-        return []
+    pattern = F.transform("profile", lambda share: F.round(share, STABLE_DECIMALS))
+    # With no more patterns than clusters there is nothing to learn, and k-means would fail.
+    patterns = profiles.select(pattern).distinct().take(clusters + 1)
+    if len(patterns) <= clusters:
+        return sorted(row[0] for row in patterns)
     # The seeded start of k-means draws by position, so positions must not depend on the cluster.
     points = (
-        profiles.repartition(1 + count // PROFILES_PER_TASK, *PROPERTY_KEY)
+        profiles.repartition(1 + profiles.count() // PROFILES_PER_TASK, *PROPERTY_KEY)
         .sortWithinPartitions(PROPERTY_KEY)
-        .select(array_to_vector(F.transform("profile", lambda x: F.round(x, STABLE_DECIMALS))).alias("features"))
+        .select(array_to_vector(pattern).alias("features"))
     )
     with cached(points):
         model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(points)

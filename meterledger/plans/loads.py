@@ -3,7 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from meterledger.operators.increments import unseen_rows
 from meterledger.operators.properties import audit_keys, cleanse_codes
@@ -11,6 +12,7 @@ from meterledger.operators.records import normalize
 from meterledger.operators.requests import Run, distinct_requests
 from meterledger.operators.responses import FAILURES, parse_bodies, received_readings, unpack
 from meterledger.sources.days import Days
+from meterledger.sources.property_files import listed_properties, parse_property_files
 from meterledger.sources.scratch import cached
 from meterledger.sources.service import Service
 from meterledger.sources.table import Table
@@ -30,6 +32,7 @@ class Written:
 @dataclass(frozen=True)
 class PropertyLoad:
     written: Written
+    unreadable_files: int
     audit: list[Row]
 
 
@@ -69,14 +72,22 @@ def _sort_out(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]
     return rows.where(~misfit), misfits, count
 
 
-def load_properties(delivered: DataFrame, table: Table) -> PropertyLoad:
-    """Replace the property table with the cleansed list. Repeated keys are only reported."""
-    written = replace_all(table, cleanse_codes(delivered))
+def load_properties(files: DataFrame, table: Table) -> PropertyLoad:
+    """Replace the property table with the cleansed content of the delivered files.
+
+    Unreadable files and repeated keys are reported, but do not stop the load.
+    """
+    parsing = Observation()
+    entries = parse_property_files(files).observe(parsing, F.count_if("malformed").alias("files"))
+    written = replace_all(table, cleanse_codes(listed_properties(entries)))
+    unreadable_files = parsing.get.get("files", 0)
+    if unreadable_files:
+        log.warning("%d property files are unreadable and were left out", unreadable_files)
     audit = audit_keys(written.rows).collect()
     for key in audit:
         level = logging.INFO if key.is_unique else logging.WARNING
         log.log(level, "%d of %d %s keys repeat", key.repeated_values, key.key_values, key.key_name)
-    return PropertyLoad(written, audit)
+    return PropertyLoad(written, unreadable_files, audit)
 
 
 def extract_readings(properties: DataFrame, service: Service, run: Run) -> DataFrame:

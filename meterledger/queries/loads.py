@@ -26,7 +26,7 @@ from meterledger.queries.trial import (
 from meterledger.schemas import MAIN_ENERGY_TYPES, READING
 from meterledger.sources.database import Database
 from meterledger.sources.parquet_table import ParquetTable
-from meterledger.sources.property_files import listed_properties, read_delivery
+from meterledger.sources.property_files import read_delivery
 from meterledger.sources.scratch import scratch_folder
 from meterledger.sources.snapshot import Snapshot
 from meterledger.sources.tables import database_property_table, database_reading_table
@@ -35,7 +35,7 @@ from meterledger.sources.tables import database_property_table, database_reading
 def load_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property table after the delivered JSON files have replaced its content."""
     files = read_delivery(spark, Snapshot(spark, data_dir).path("property_files"))
-    return load_properties(listed_properties(files), trial_properties(spark, data_dir)).written.rows
+    return load_properties(files, trial_properties(spark, data_dir)).written.rows
 
 
 def load_daily_readings(

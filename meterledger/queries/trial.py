@@ -6,7 +6,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.operators.properties import cleanse_codes
-from meterledger.sources import tables
 from meterledger.sources.database import Database
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.scratch import scratch_folder
@@ -20,7 +19,6 @@ LAST_LOAD_DATE = date(2024, 3, 24)
 HISTORY_START = date(2023, 1, 1)
 
 SERVICE_URL_SETTING = "spark.meterledger.service.url"
-DATABASE_SETTING_PREFIX = "spark.meterledger.jdbc."
 
 EXAMPLE_SERVICE_URL = "https://meters.example/daily"
 
@@ -39,28 +37,17 @@ def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
 
 def trial_properties(spark: SparkSession, data_dir: str) -> ParquetTable:
     """A new property table that starts as the snapshot's."""
-    table = tables.property_table(spark, scratch_folder(spark, "properties"))
-    return table.adopt(Snapshot(spark, data_dir).path("stored_properties"))
+    return Snapshot(spark, data_dir).fork("stored_properties", scratch_folder(spark, "properties"))
 
 
 def trial_readings(spark: SparkSession, data_dir: str) -> ParquetTable:
     """A new reading table that starts as the snapshot's."""
-    table = tables.reading_table(spark, scratch_folder(spark, "readings"))
-    return table.adopt(Snapshot(spark, data_dir).path("stored_readings"))
+    return Snapshot(spark, data_dir).fork("stored_readings", scratch_folder(spark, "readings"))
 
 
 def trial_database(spark: SparkSession) -> Database:
-    """The database that the session's settings name, or else an embedded one.
-
-    ``spark.meterledger.jdbc.url`` gives the address. Other settings with that prefix, such as
-    ``user`` and ``password``, are passed on as JDBC options.
-    """
-    options = {
-        key.removeprefix(DATABASE_SETTING_PREFIX): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(DATABASE_SETTING_PREFIX)
-    }
-    return Database(options.pop("url"), options) if "url" in options else Database.embedded(spark)
+    """The database that the session's settings name, or else an embedded one."""
+    return Database.from_settings(spark) or Database.embedded(spark)
 
 
 def trial_table_name(label: str) -> str:

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every column costs more than building small plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily job alone compiles more classes than the default of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

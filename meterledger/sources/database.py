@@ -28,6 +28,7 @@ from meterledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+SETTING_PREFIX = "spark.meterledger.jdbc."
 STAGING_ATTEMPTS = 3
 ROWS_PER_TRIP = 10_000
 
@@ -40,6 +41,22 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database | None":
+        """The database at ``spark.meterledger.jdbc.url``, if the session has that setting.
+
+        Other settings with the same prefix, such as ``user`` and ``password``, become options.
+        """
+        options = {
+            key.removeprefix(SETTING_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTING_PREFIX)
+        }
+        if "url" not in options:
+            return None
+        url, connections = options.pop("url"), options.pop("connections", cls.connections)
+        return cls(url, options, int(connections))
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database for trials. Only its own process can see it."""

@@ -17,13 +17,12 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(PROPERTY_FILE).parquet(path)
-    # Spark lists files of zero bytes but never opens them, so they are added from the listing.
-    listed = spark.read.format("binaryFile").load(path)
-    files = listed.select("path", F.col("content").cast("string").alias("file_text"))
-    return files.select(
+    # The DataFrame readers skip files of zero bytes, and a failed export often leaves just that.
+    texts = spark.sparkContext.wholeTextFiles(path, spark.sparkContext.defaultParallelism)
+    return spark.createDataFrame(texts, "path string, text string").select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.ltrim("file_text", F.lit(BYTE_ORDER_MARK)).alias("file_text"),
+        F.ltrim("text", F.lit(BYTE_ORDER_MARK)).alias("file_text"),
     )
 
 
@@ -50,6 +49,6 @@ def parse_property_files(files: DataFrame) -> DataFrame:
     )
 
 
-def listed_properties(files: DataFrame) -> DataFrame:
-    """The properties of the readable files, not yet cleansed."""
-    return parse_property_files(files).where(~F.col("malformed")).select(PROPERTY.names)
+def listed_properties(entries: DataFrame) -> DataFrame:
+    """The properties among the rows of ``parse_property_files``, not yet cleansed."""
+    return entries.where(~F.col("malformed")).select(PROPERTY.names)

@@ -1,10 +1,12 @@
-"""A snapshot: one folder with a Parquet file or folder for each input table."""
+"""A snapshot: one folder that holds the input tables under their names."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterledger import schemas
+from meterledger.sources import tables
+from meterledger.sources.parquet_table import ParquetTable
 
 TABLES = {
     "property_files": schemas.PROPERTY_FILE,
@@ -16,15 +18,43 @@ TABLES = {
     "stored_readings": schemas.READING,
 }
 
+KEPT_BY_DAILY_JOB = {
+    "stored_properties": tables.property_table,
+    "stored_readings": tables.reading_table,
+    "api_responses": tables.response_table,
+}
+
 
 @dataclass(frozen=True)
 class Snapshot:
+    """Each table is a Parquet file or folder ``NAME.parquet``.
+
+    The tables that the daily job keeps lie in ``NAME`` instead and take precedence, so the job's
+    own folder can be queried too.
+    """
+
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def kept_table(self, table: str) -> ParquetTable:
+        return KEPT_BY_DAILY_JOB[table](self.spark, f"{self.folder}/{table}")
+
     def read(self, table: str) -> DataFrame:
-        schema = TABLES[table]
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
+        if self._is_kept(table):
+            return self.kept_table(table).read()
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+
+    def fork(self, table: str, path: str) -> ParquetTable:
+        """A new table in ``path`` that starts with the rows of ``table`` and can be changed."""
+        forked = KEPT_BY_DAILY_JOB[table](self.spark, path)
+        if self._is_kept(table):
+            forked.overwrite(self.read(table))
+        else:
+            forked.adopt(self.path(table))
+        return forked
+
+    def _is_kept(self, table: str) -> bool:
+        return table in KEPT_BY_DAILY_JOB and self.kept_table(table).version().number > 0

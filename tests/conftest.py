@@ -10,11 +10,11 @@ from meterledger.session import start_session
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = start_session(
-        "local[4]",
+        "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # Far from UTC, so that any date that depends on the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Honolulu",

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterledger import schemas
 from meterledger.queries.catalog import Query
@@ -106,3 +107,9 @@ def _ordered(table: pa.Table) -> list[tuple]:
 
 def _loosely(cell):
     return pytest.approx(cell, rel=1e-11, abs=1e-9, nan_ok=True) if isinstance(cell, float) else cell
+
+
+def failing(readings: DataFrame) -> DataFrame:
+    """The readings, but any job that computes them fails."""
+    trap = F.raise_error(F.concat_ws(" ", F.lit("made to fail at"), "property_code"))
+    return readings.withColumn("reading_value", trap.cast("double"))
