@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger import schemas
-from meterledger.operators.series import array_sum, known, monthly_values, of_types
-from meterledger.schemas import MAIN_ENERGY_TYPES, METER_KEY
+from meterledger.operators.series import array_sum, meter_arrays, of_types
+from meterledger.schemas import MAIN_ENERGY_TYPES
 from meterledger.sources.frames import frame_of
 from meterledger.sources.scratch import materialize
 
@@ -70,16 +70,14 @@ def _histories(readings: DataFrame, types: list[str]) -> DataFrame:
     A slot is one number for a day and a type, so that it can index an array of factors.
     """
     type_index = F.array_position(F.lit(types), F.col("energy_type")).cast("int") - 1
-    first_slot = F.col("first_slot")
-    slots = F.transform("values", lambda v, i: F.when(v.isNotNull(), first_slot + i * len(types)))
-    month = F.struct(known(slots).alias("slots"), known("values").alias("values"))
     return (
-        monthly_values(of_types(readings, types).where(F.col("reading_value") > 0))
-        .withColumn("first_slot", F.unix_date("month_start") * len(types) + type_index)
-        .groupBy(METER_KEY)
-        .agg(F.collect_list(month).alias("months"))
-        .select(F.flatten("months.slots").alias("slots"), F.flatten("months.values").alias("values"))
-        .withColumn("total", array_sum("values"))
+        meter_arrays(of_types(readings, types).where(F.col("reading_value") > 0))
+        .withColumn("type_index", type_index)
+        .select(
+            F.transform("days", lambda day: day * len(types) + F.col("type_index")).alias("slots"),
+            "values",
+            array_sum("values").alias("total"),
+        )
     )
 
 

@@ -1,18 +1,26 @@
 """Ranking meters for inspection by how far they stray from their peers."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.operators.series import daily_values, meter_history, of_types
-from meterledger.functions.dates import is_weekend
+from meterledger.operators.series import array_sum, known, meter_arrays, of_types
 from meterledger.schemas import ENERGY_TYPES, METER_KEY
+from meterledger.sources.scratch import materialize
 
 RECENT_DAYS = 28
-SPIKE_FACTOR = 4.0
+SPIKE_FACTOR = 4
 
-# Each symptom, and the least difference from the typical meter that is worth one point.
+# Shares are taken as if every meter had this many more sound days, so that one bad week does not
+# put a new meter at the top.
+BENEFIT_OF_DOUBT_DAYS = 56
+
+# Each symptom, and the least difference from the typical meter that is worth one point. The first
+# five are shares of the meter's days; the last two are differences of logarithms.
 SYMPTOMS = {
     "negative_values": 0.01,
     "zero_values": 0.05,
@@ -24,65 +32,17 @@ SYMPTOMS = {
 }
 
 
-def meter_symptoms(
+def inspection_ranking(
     readings: DataFrame, energy_types: Sequence[str] = ENERGY_TYPES, min_days: int = 28
 ) -> DataFrame:
-    """One row per meter with at least ``min_days`` values, and a measure of each symptom.
-
-    The first five are shares of the meter's days. The last two are logarithmic and look at use
-    relative to the meter's peers on the same day, so that weather and holidays cancel out.
-    """
-    day, value = F.col("recorded_date"), F.col("reading_value")
-    history = meter_history()
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    log_value, weekend = F.log(value), is_weekend(day)
-    own_level = F.when(weekend, F.avg(F.when(weekend, log_value)).over(whole)).otherwise(
-        F.avg(F.when(~weekend, log_value)).over(whole)
-    )
-    days = daily_values(of_types(readings, energy_types)).withColumns(
-        {
-            "frozen": (value != 0) & (value == F.lag(value).over(history)),
-            "is_recent": F.datediff(F.max(day).over(whole), day) < RECENT_DAYS,
-            "relative": log_value - own_level,
-        }
-    )
-    peers = days.groupBy("energy_type", day).agg(F.avg("relative").alias("peer_relative"))
-
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / F.count("*")
-
-    def median_when(condition: Column, of: Column) -> Column:
-        return F.median(F.when(condition, of))
-
-    residual, is_recent = F.col("residual"), F.col("is_recent")
-    return (
-        # One row per requested energy type and calendar day.
-        days.join(F.broadcast(peers), ["energy_type", "recorded_date"])
-        .withColumn("residual", F.col("relative") - F.col("peer_relative"))
-        .withColumn("jump", residual - F.lag(residual).over(history))
-        .groupBy(METER_KEY)
-        .agg(
-            F.count("*").alias("days"),
-            share(value < 0).alias("negative_values"),
-            share(value == 0).alias("zero_values"),
-            share(F.col("frozen")).alias("frozen_values"),
-            (1 - F.count("*") / (F.datediff(F.max(day), F.min(day)) + 1)).alias("missing_days"),
-            share((residual > F.log(F.lit(SPIKE_FACTOR))) & (F.col("jump") > F.log(F.lit(SPIKE_FACTOR)))).alias("spikes"),
-            F.median(F.abs("jump")).alias("erratic_use"),
-            (median_when(is_recent, residual) - median_when(~is_recent, residual)).alias("rising_use"),
-        )
-        .where(F.col("days") >= min_days)
-        .fillna(0.0, list(SYMPTOMS))
-    )
+    """The meters with ``min_days`` values or more, most suspicious first, with their symptoms.
 
-
-def inspection_ranking(symptoms: DataFrame) -> DataFrame:
-    """All meters, most suspicious first, each with a ``score`` and its ``main_symptom``.
-
-    What is normal is learned per energy type: a symptom scores by how far it lies above the
-    median, in units of the distance from the median to the ninth decile. Faulty meters barely
-    move either figure. The score is the length of the vector of these points.
+    What is normal is learned per energy type: a symptom earns points for how far it lies above
+    the median, in units of the distance from the median to the ninth decile. Faulty meters barely
+    move either figure. The ``score`` is the length of the vector of a meter's points.
     """
+    meters = meter_arrays(of_types(readings, energy_types)).where(F.array_size("days") >= min_days)
+    symptoms = materialize(_symptoms(materialize(meters, "histories")), "symptoms")
     norms = symptoms.groupBy("energy_type").agg(
         *[F.percentile_approx(name, [0.5, 0.9]).alias(f"usual_{name}") for name in SYMPTOMS]
     )
@@ -92,16 +52,79 @@ def inspection_ranking(symptoms: DataFrame) -> DataFrame:
         unit = F.greatest(ninth_decile - median, F.lit(SYMPTOMS[name]))
         return F.greatest((F.col(name) - median) / unit, F.lit(0.0))
 
-    score = F.sqrt(sum(points(name) ** 2 for name in SYMPTOMS))
-    worst = F.greatest(*[F.struct(points(n).alias("points"), F.lit(n).alias("name")) for n in SYMPTOMS])
+    most = F.array_max("points")
+    worst = F.element_at(F.lit(list(SYMPTOMS)), F.array_position("points", most).cast("int"))
     return (
-        symptoms.join(norms, "energy_type")
+        # The norms are one row per requested energy type.
+        symptoms.join(F.broadcast(norms), "energy_type")
+        .withColumn("points", F.array(*map(points, SYMPTOMS)))
         .select(
             *METER_KEY,
-            score.alias("score"),
-            F.when(worst["points"] > 0, worst["name"]).alias("main_symptom"),
+            F.sqrt(array_sum(F.transform("points", lambda p: p * p))).alias("score"),
+            F.when(most > 0, worst).alias("main_symptom"),
             "days",
             *SYMPTOMS,
         )
         .orderBy(F.desc("score"), *METER_KEY)
     )
+
+
+def _symptoms(meters: DataFrame) -> DataFrame:
+    peers = _peer_use(meters)
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in SYMPTOMS))
+    def examine(types: pa.Array, days: pa.Array, values: pa.Array) -> pa.Array:
+        findings = [
+            _examine(its_days.values.to_numpy(), its_values.values.to_numpy(), *peers[energy_type])
+            for energy_type, its_days, its_values in zip(types.to_pylist(), days, values)
+        ]
+        return pa.array(findings, pa.struct(dict.fromkeys(SYMPTOMS, pa.float64())))
+
+    examined = meters.withColumn("findings", examine("energy_type", "days", "values"))
+    return examined.select(*METER_KEY, F.array_size("days").alias("days"), "findings.*")
+
+
+def _peer_use(meters: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per type its days and, for each, how far meters lay from their own mean, in logarithms.
+
+    This is what weather, season and holidays do to all of them. It has one entry per day.
+    """
+    calendars = (
+        meters.withColumn("logs", F.transform("values", lambda value: F.log(value)))
+        .withColumn("level", F.try_divide(array_sum(known("logs")), F.array_size(known("logs"))))
+        .select("energy_type", "level", F.inline(F.arrays_zip("days", "logs")).alias("day", "log"))
+        .groupBy("energy_type", "day")
+        .agg(F.coalesce(F.avg(F.col("log") - F.col("level")), F.lit(0.0)).alias("shift"))
+        .toPandas()
+        .sort_values("day")
+    )
+    return {
+        energy_type: (calendar["day"].to_numpy(), calendar["shift"].to_numpy())
+        for energy_type, calendar in calendars.groupby("energy_type")
+    }
+
+
+def _examine(
+    days: np.ndarray, values: np.ndarray, peer_days: np.ndarray, peer_shifts: np.ndarray
+) -> dict[str, float]:
+    """One meter's symptoms. Its use is judged after the peers' and its own weekly rhythm are out."""
+    used = values > 0
+    residuals = np.log(values[used]) - peer_shifts[np.searchsorted(peer_days, days[used])]
+    weekdays = days[used] % 7
+    weekday_means = np.bincount(weekdays, residuals, 7) / np.maximum(np.bincount(weekdays, None, 7), 1)
+    residuals -= weekday_means[weekdays]
+    jumps = np.diff(residuals)
+    is_recent = days[used] > days[-1] - RECENT_DAYS
+    recent, earlier = residuals[is_recent], residuals[~is_recent]
+    span = days[-1] - days[0] + 1
+    bad_days = {
+        "negative_values": np.sum(values < 0),
+        "zero_values": np.sum(values == 0),
+        "frozen_values": np.sum((np.diff(values) == 0) & (values[1:] != 0)),
+        "missing_days": span - len(days),
+        "spikes": np.sum(np.minimum(residuals[1:], jumps) > math.log(SPIKE_FACTOR)),
+    }
+    return {name: count / (span + BENEFIT_OF_DOUBT_DAYS) for name, count in bad_days.items()} | {
+        "erratic_use": np.median(np.abs(jumps)) if len(jumps) else 0.0,
+        "rising_use": np.median(recent) - np.median(earlier) if len(recent) and len(earlier) else 0.0,
+    }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterledger.operators.joins import distinct_keys, lookup_side
 from meterledger.operators.near_names import nearest_locations
 from meterledger.operators.properties import repeated_keys
 from meterledger.operators.series import each_day, monthly_values, usable
@@ -35,7 +36,7 @@ def orphans(readings: DataFrame, properties: DataFrame) -> DataFrame:
         F.min("recorded_date").alias("first_date"),
         F.max("recorded_date").alias("last_date"),
     )
-    known_codes = properties.select("property_code").distinct().withColumn("known", F.lit(True))
+    known_codes = distinct_keys(properties, ["property_code"]).withColumn("known", F.lit(True))
     reason = (
         F.when(F.col("property_code").isNull() | F.col("location_name").isNull(), "null_key")
         .when(F.col("known").isNull(), "unknown_code")
@@ -65,7 +66,7 @@ def double_counted(readings: DataFrame) -> DataFrame:
     copy_key = [*site, "recorded_date", "reading_value"]
     months = materialize(monthly_values(readings), "months")
     shared = repeated_keys(months, [*site, "month_start"])
-    values = each_day(months.join(shared, [*site, "month_start"], "left_semi")).where(
+    values = each_day(months.join(lookup_side(shared), [*site, "month_start"], "left_semi")).where(
         F.col("reading_value") != 0
     )
     copies = values.groupBy(copy_key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
@@ -76,7 +77,7 @@ def double_counted(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("days"), F.sum("surplus").alias("surplus"))
     )
     codes = (
-        values.join(copies, copy_key, "left_semi")
+        values.join(lookup_side(copies), copy_key, "left_semi")
         .groupBy(site)
         .agg(F.count_distinct("property_code").alias("codes"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions.text import folded
+from meterledger.operators.joins import lookup_side
 from meterledger.schemas import PROPERTY_KEY
 from meterledger.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def nearest_locations(
     names = materialize(
         wanted.withColumn("is_listed", F.lit(False))
         .unionByName(listed.withColumn("is_listed", F.lit(True)))
-        .join(sizes, "property_code", "left")
+        .join(lookup_side(sizes), "property_code", "left")
         .withColumn("spelling", folded("location_name")),
         "spellings",
     )

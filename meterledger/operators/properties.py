@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterledger.functions.text import split_at, strip_white_space
 from meterledger.operators.components import connected_components
+from meterledger.operators.joins import lookup_side
 from meterledger.schemas import PROPERTY, PROPERTY_KEY
 
 # What joins several codes in one field of the list: a comma, or the Finnish word for "and".
@@ -99,7 +100,8 @@ def first_properties(properties: DataFrame, count: int) -> DataFrame:
 
 def property_names(properties: DataFrame) -> DataFrame:
     """One row per property with its least name, so that a join on it multiplies nothing."""
-    return properties.groupBy(PROPERTY_KEY).agg(F.min("property_name").alias("property_name"))
+    names = properties.groupBy(PROPERTY_KEY).agg(F.min("property_name").alias("property_name"))
+    return lookup_side(names)
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def linked_groups(properties: DataFrame) -> DataFrame:
     named = (F.trim("property_code") != "") & (F.trim("location_name") != "")
     pairs = properties.where(named).select(PROPERTY_KEY).distinct()
     anchors = pairs.groupBy("location_name").agg(F.min("property_code").alias("anchor"))
-    anchored = pairs.join(anchors, "location_name")
+    anchored = pairs.join(lookup_side(anchors), "location_name")
     links = anchored.select(F.col("property_code").alias("source"), F.col("anchor").alias("target"))
     components = connected_components(links).withColumnRenamed("node", "property_code")
     members = anchored.join(components, "property_code", "left").withColumn(
@@ -142,6 +144,6 @@ def linked_groups(properties: DataFrame) -> DataFrame:
         F.count_distinct("property_code").alias("group_codes"),
         F.count_if(F.col("property_code") == F.col("anchor")).alias("group_locations"),
     )
-    return members.join(groups, "component").select(
+    return members.join(lookup_side(groups), "component").select(
         *PROPERTY_KEY, "group_code", "group_codes", "group_locations"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterledger.functions.dates import utc_day, written_date
 from meterledger.functions.numbers import is_finite, stored_precision
+from meterledger.operators.joins import lookup_side
 from meterledger.operators.requests import LOOKBACK_DAYS
 from meterledger.operators.series import usable
 from meterledger.schemas import ENERGY_TYPES, METER_DAY_KEY, PROPERTY_KEY, TEXT_WIDTH
@@ -124,7 +125,7 @@ def unusual_units(records: DataFrame) -> DataFrame:
         .agg(most_frequent.alias("usual_unit"))
     )
     return (
-        per_meter.join(usual, "reporting_group")
+        per_meter.join(lookup_side(usual), "reporting_group")
         .where(F.col("unit_name") != F.col("usual_unit"))
         .select(*PROPERTY_KEY, "reporting_group", "unit_name", "usual_unit", "records")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterledger.functions.dates import date_literal
 from meterledger.functions.text import percent_encode
+from meterledger.operators.joins import distinct_keys
 from meterledger.schemas import MAIN_ENERGY_TYPES
 
 # Readings are published up to two weeks late, so every run asks for the last two weeks again.
@@ -55,7 +56,8 @@ def requests_per_row(properties: DataFrame, run: Run) -> DataFrame:
 
 def distinct_requests(properties: DataFrame, run: Run) -> DataFrame:
     """One request per code and energy type: the answer for a code covers all its locations."""
-    return requests_per_row(properties.select("property_code").dropna().distinct(), run)
+    coded = properties.dropna(subset=["property_code"])
+    return requests_per_row(distinct_keys(coded, ["property_code"]), run)
 
 
 def with_request_url(requests: DataFrame, base_url: str) -> DataFrame:

@@ -61,6 +61,19 @@ def daily_values(readings: DataFrame) -> DataFrame:
     return each_day(monthly_values(readings).repartition(*METER_KEY))
 
 
+def meter_arrays(readings: DataFrame) -> DataFrame:
+    """One row per meter: its ``days``, counted from 1970 and ascending, and their ``values``."""
+    first_day = F.unix_date("month_start")
+    days = F.transform("values", lambda value, slot: F.when(value.isNotNull(), first_day + slot))
+    month = F.struct("month_start", known(days).alias("days"), known("values").alias("values"))
+    return (
+        monthly_values(readings)
+        .groupBy(METER_KEY)
+        .agg(F.sort_array(F.collect_list(month)).alias("months"))
+        .select(*METER_KEY, *(F.flatten(f"months.{name}").alias(name) for name in ("days", "values")))
+    )
+
+
 def meter_history() -> WindowSpec:
     """A meter's daily values in date order. Range frames over it count calendar days."""
     return Window.partitionBy(METER_KEY).orderBy(F.unix_date("recorded_date"))

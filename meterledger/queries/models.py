@@ -40,4 +40,4 @@ def cluster_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_faulty_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters in order of how faulty or wasteful they look, each with its main symptom."""
-    return faults.inspection_ranking(faults.meter_symptoms(read(spark, data_dir, "stored_readings")))
+    return faults.inspection_ranking(read(spark, data_dir, "stored_readings"))

@@ -171,7 +171,7 @@ def test_planted_faults_rank_first_with_their_symptom(spark):
         size = rng.uniform(1, 1000)
         rows += history(f"sound{number}", lambda d: size * healthy(d), range(rng.randrange(300), 400))
 
-    ranking = faults.inspection_ranking(faults.meter_symptoms(readings_of(spark, rows))).collect()
+    ranking = faults.inspection_ranking(readings_of(spark, rows)).collect()
     symptoms = [*planted, "missing_days"]
     assert len(ranking) == len(symptoms) + 40
     worst, sound = ranking[: len(symptoms)], ranking[len(symptoms) :]
