@@ -11,12 +11,14 @@ from meterledger import schemas
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
 from meterledger.plans import backlog, maintenance
 from meterledger.plans.daily import run_daily_job
+from meterledger.plans.loads import backfill_readings
 from meterledger.queries.catalog import all_queries
 from meterledger.session import start_session
 from meterledger.sources import tables
 from meterledger.sources.database import Database
+from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.http_service import HttpClient, LiveService
-from meterledger.sources.service import RecordedService
+from meterledger.sources.service import RecordedService, Service
 from meterledger.sources.snapshot import Snapshot
 from meterledger.sources.table import Table
 from meterledger.streaming import calls, readings
@@ -42,16 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.service_url:
-        client = HttpClient(options.service_url, options.timeout, options.tasks, options.threads)
-        service = LiveService(client, Snapshot(spark, options.tables).kept_table("api_responses"))
-    else:
-        service = RecordedService(spark.read.schema(schemas.RESPONSE).parquet(options.responses))
     result = run_daily_job(
         spark,
         options.property_list,
         *_stored_tables(spark, options),
-        service,
+        _service(spark, options),
         Run(options.run_date, options.lookback_days, options.energy_types),
         first=options.first,
         series_folder=f"{options.tables}/series",
@@ -60,13 +57,20 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         result.report.write.parquet(options.output)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    property_table, reading_table = _stored_tables(spark, options)
+    run = Run(options.run_date, (options.run_date - options.since).days, options.energy_types)
+    backfill_readings(property_table.read(), _service(spark, options), reading_table, run)
+
+
 def _backlog(spark: SparkSession, options: argparse.Namespace) -> None:
     records = spark.read.schema(schemas.RECORD).parquet(options.records)
     backlog.load_backlog(records, _stored_tables(spark, options)[1], options.progress)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    maintenance.compact(_stored_tables(spark, options)[1])
+    days = Days.since(options.since) if options.since else ALL_DAYS
+    maintenance.compact(_stored_tables(spark, options)[1], days)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,7 +78,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     progress = Progress(f"{folder}/checkpoint", options.interval)
     property_table, reading_table = _stored_tables(spark, options)
     takes_records = options.job in (*RECORD_STREAMS, "named-readings")
-    stream = landed_files(spark, options.source, schemas.RECORD if takes_records else schemas.RESPONSE)
+    schema = schemas.RECORD if takes_records else schemas.RESPONSE
+    stream = landed_files(spark, options.source, schema)
     if options.job == "load-responses":
         query = readings.load_responses(stream, reading_table, progress)
     elif options.job == "named-readings":
@@ -93,6 +98,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
+    if options.responses:
+        return RecordedService(spark.read.schema(schemas.RESPONSE).parquet(options.responses))
+    client = HttpClient(options.service_url, options.timeout, options.tasks, options.threads)
+    return LiveService(client, Snapshot(spark, options.tables).kept_table("api_responses"))
+
+
 def _stored_tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Table, Table]:
     """The property and reading tables: in the database if one is set, else in the folder."""
     database = Database.from_settings(spark)
@@ -122,25 +134,31 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--reading-table", default="readings")
     database.add_argument("--camel-case", action="store_true", help="columns such as propertyCode")
 
+    fetching = argparse.ArgumentParser(add_help=False, parents=[stored])
+    service = fetching.add_mutually_exclusive_group(required=True)
+    service.add_argument("--service-url", help="the address of the readings service")
+    service.add_argument("--responses", help="recorded responses to use instead of calling")
+    fetching.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    fetching.add_argument("--energy-types", nargs="+", default=schemas.MAIN_ENERGY_TYPES)
+    fetching.add_argument("--timeout", type=float, default=HttpClient.timeout_seconds)
+    fetching.add_argument("--tasks", type=int, default=HttpClient.tasks, help="tasks that call")
+    fetching.add_argument("--threads", type=int, default=HttpClient.threads, help="calls per task")
+
     parser = argparse.ArgumentParser(prog="meterledger")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the ready-made queries")
 
-    daily = commands.add_parser("daily", parents=[stored], help="load properties and new readings")
+    daily = commands.add_parser("daily", parents=[fetching], help="load properties and readings")
     daily.set_defaults(run=_daily)
     daily.add_argument("--property-list", required=True, help="a JSON file or a folder of them")
-    service = daily.add_mutually_exclusive_group(required=True)
-    service.add_argument("--service-url", help="the address of the readings service")
-    service.add_argument("--responses", help="recorded responses to use instead of calling")
-    daily.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     daily.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
-    daily.add_argument("--energy-types", nargs="+", default=schemas.MAIN_ENERGY_TYPES)
     daily.add_argument("--first", type=int, help="fetch and report only this many properties")
-    daily.add_argument("--timeout", type=float, default=HttpClient.timeout_seconds, help="seconds")
-    daily.add_argument("--tasks", type=int, default=HttpClient.tasks, help="tasks that call")
-    daily.add_argument("--threads", type=int, default=HttpClient.threads, help="calls per task")
     daily.add_argument("--output", help="a new folder for the report")
 
+    backfill = commands.add_parser("backfill", parents=[fetching], help="fetch missing days")
+    backfill.set_defaults(run=_backfill)
+    backfill.add_argument("--since", type=date.fromisoformat, required=True)
+
     waiting = commands.add_parser("backlog", parents=[stored], help="load records fetched earlier")
     waiting.set_defaults(run=_backlog)
     waiting.add_argument("--records", required=True, help="a Parquet dataset of records")
@@ -148,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = commands.add_parser("compact", parents=[stored], help="remove repeated readings")
     compact.set_defaults(run=_compact)
+    compact.add_argument("--since", type=date.fromisoformat, help="leave earlier days as they are")
 
     stream = commands.add_parser("stream", parents=[stored], help="keep a live table")
     stream.set_defaults(run=_stream)

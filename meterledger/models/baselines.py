@@ -83,6 +83,7 @@ def seasonal_baselines(
     }
     names = list(terms)
     predictors = names[:-1]
+    pairs = combinations_with_replacement(names, 2)
     moments = (
         daily_values(readings)
         .withColumns(terms)
@@ -90,9 +91,9 @@ def seasonal_baselines(
         .agg(
             F.count("*").alias("days"),
             *[F.avg(name).alias(f"mean_{name}") for name in names],
-            *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(names, 2)],
+            *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs],
         )
-        .where((F.col("days") >= min_days) & (F.col("mean_weekend") > 0) & (F.col("mean_weekend") < 1))
+        .where((F.col("days") >= min_days) & (F.col("weekend_weekend") > 0))
     )
 
     def covariances(name: str) -> list[Column]:
@@ -101,8 +102,9 @@ def seasonal_baselines(
     def determinant_with(replaced: str | None) -> Column:
         return _determinant(*(covariances("use" if p == replaced else p) for p in predictors))
 
-    fitted = moments.withColumns(
-        {f"{p}_effect": F.try_divide(determinant_with(p), determinant_with(None)) for p in predictors}
+    # Cramer's rule.
+    fitted = moments.withColumn("determinant", determinant_with(None)).withColumns(
+        {f"{p}_effect": F.try_divide(determinant_with(p), "determinant") for p in predictors}
     )
     at_means = sum(F.col(f"{p}_effect") * F.col(f"mean_{p}") for p in predictors)
     explained = sum(F.col(f"{p}_effect") * F.col(f"{p}_use") for p in predictors)

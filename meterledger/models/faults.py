@@ -107,15 +107,15 @@ def _peer_use(meters: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
 def _examine(
     days: np.ndarray, values: np.ndarray, peer_days: np.ndarray, peer_shifts: np.ndarray
 ) -> dict[str, float]:
-    """One meter's symptoms. Its use is judged after the peers' and its own weekly rhythm are out."""
+    """One meter's symptoms, after the peers' shifts and its own weekly rhythm are taken out."""
     used = values > 0
     residuals = np.log(values[used]) - peer_shifts[np.searchsorted(peer_days, days[used])]
     weekdays = days[used] % 7
-    weekday_means = np.bincount(weekdays, residuals, 7) / np.maximum(np.bincount(weekdays, None, 7), 1)
-    residuals -= weekday_means[weekdays]
+    residuals -= np.bincount(weekdays, residuals)[weekdays] / np.bincount(weekdays)[weekdays]
     jumps = np.diff(residuals)
     is_recent = days[used] > days[-1] - RECENT_DAYS
     recent, earlier = residuals[is_recent], residuals[~is_recent]
+    comparable = len(recent) and len(earlier)
     span = days[-1] - days[0] + 1
     bad_days = {
         "negative_values": np.sum(values < 0),
@@ -126,5 +126,5 @@ def _examine(
     }
     return {name: count / (span + BENEFIT_OF_DOUBT_DAYS) for name, count in bad_days.items()} | {
         "erratic_use": np.median(np.abs(jumps)) if len(jumps) else 0.0,
-        "rising_use": np.median(recent) - np.median(earlier) if len(recent) and len(earlier) else 0.0,
+        "rising_use": np.median(recent) - np.median(earlier) if comparable else 0.0,
     }

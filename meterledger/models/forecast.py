@@ -40,7 +40,8 @@ def forecast_use(
     """
     if not 0 < horizon_days <= YEAR_AGO.days - TRAINING_DAYS:
         raise ValueError("the horizon must be positive and end before last year's history does")
-    day, value, weekend = F.col("recorded_date"), F.col("reading_value"), is_weekend("recorded_date")
+    day, value = F.col("recorded_date"), F.col("reading_value")
+    weekend = is_weekend(day)
 
     def days_up_to(last: date, count: int) -> Column:
         return day.between(date_literal(last - timedelta(days=count - 1)), date_literal(last))
@@ -77,9 +78,8 @@ def forecast_use(
     # The drift was measured between the middles of two windows; each day gets its share of it.
     progress = (F.col("ahead") + (TRAINING_DAYS - 1) / 2) / ((TRAINING_DAYS + horizon_days) / 2)
     season = F.exp(F.coalesce("log_drift", F.lit(0.0)) * progress)
-    level = F.when(is_weekend("forecast_date"), F.coalesce("weekend_level", "working_level")).otherwise(
-        F.coalesce("working_level", "weekend_level")
-    )
+    own_kind = F.when(is_weekend("forecast_date"), F.col("weekend_level"))
+    level = F.coalesce(own_kind, "working_level", "weekend_level")
     return (
         # One row per requested energy type.
         levels.join(F.broadcast(drifts), "energy_type", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions.dates import day_of_week
-from meterledger.operators.series import daily_values
+from meterledger.operators.series import array_sum, daily_values
 from meterledger.schemas import PROPERTY_KEY
 from meterledger.sources.scratch import cached, materialize
 
@@ -36,8 +36,9 @@ def weekly_profiles(
             F.array(*map(F.avg, by_day)).alias("means"),
         )
         .where(F.col("fewest_days") >= min_days)
-        .withColumn("week_mean", sum(F.col("means")[day - 1] for day in WEEK) / len(WEEK))
-        .select(*PROPERTY_KEY, F.transform("means", lambda m: m / F.col("week_mean")).alias("profile"))
+        .withColumn("week_mean", array_sum("means") / len(WEEK))
+        .withColumn("profile", F.transform("means", lambda mean: mean / F.col("week_mean")))
+        .select(*PROPERTY_KEY, "profile")
     )
 
 
@@ -47,9 +48,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> D
     centres = _learn_centres(profiles, clusters, seed)
     known = F.lit(centres).cast("array<array<double>>")
     distances = F.transform(known, lambda centre: _squared_distance(F.col("profile"), centre))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
     return (
         profiles.withColumn("distances", distances)
-        .withColumn("cluster_id", (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
+        .withColumn("cluster_id", nearest)
         .withColumn("centre", F.get(known, "cluster_id"))
         .drop("distances")
     )
@@ -73,5 +75,4 @@ def _learn_centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[f
 
 
 def _squared_distance(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return array_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))

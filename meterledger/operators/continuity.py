@@ -166,7 +166,8 @@ def freshness(properties: DataFrame, readings: DataFrame, run: Run) -> DataFrame
     last_months = (
         monthly_values(so_far)
         .groupBy(METER_KEY)
-        .agg(F.max("month_start").alias("month_start"), F.max_by("values", "month_start").alias("values"))
+        .agg(F.max(F.struct("month_start", "values")).alias("month"))
+        .select(*METER_KEY, "month.*")
     )
     last = (
         each_day(last_months)

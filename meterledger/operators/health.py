@@ -58,7 +58,8 @@ def merge_incidents(incidents: DataFrame, gap_minutes: int) -> DataFrame:
         F.sum("failures").alias("failures"),
     ]
     start = F.unix_micros("first_failure")
-    slots = incidents.groupBy("property_code", (start - F.pmod(start, gap)).alias("slot")).agg(*joined)
+    slot = (start - F.pmod(start, gap)).alias("slot")
+    slots = incidents.groupBy("property_code", slot).agg(*joined)
     in_order = Window.partitionBy("property_code").orderBy("slot")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     quiet = start - F.unix_micros(F.max("last_failure").over(earlier))

@@ -10,13 +10,21 @@ from meterledger.functions.numbers import is_finite, stored_precision
 from meterledger.operators.joins import lookup_side
 from meterledger.operators.requests import LOOKBACK_DAYS
 from meterledger.operators.series import usable
-from meterledger.schemas import ENERGY_TYPES, METER_DAY_KEY, PROPERTY_KEY, TEXT_WIDTH
+from meterledger.schemas import ENERGY_TYPES, METER_DAY_KEY, METER_KEY, PROPERTY_KEY, TEXT_WIDTH
 
 # The order in which the service gave its answers.
 FETCH_ORDER = ["fetched_at", "record_id"]
 
 ACCEPTED = "ok"
 
+# Other units that a record may come in, with the stored unit and how many of it they make.
+UNIT_CONVERSIONS = {
+    "wh": ("kWh", 0.001),
+    "mwh": ("kWh", 1_000.0),
+    "gwh": ("kWh", 1_000_000.0),
+    "l": ("m3", 0.001),
+}
+
 
 def normalize(records: DataFrame, *kept: str) -> DataFrame:
     """Each record as a row of the reading table, after its columns ``kept``.
@@ -33,6 +41,20 @@ def normalize(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def in_stored_units(records: DataFrame) -> DataFrame:
+    """The records in kWh or m3, each marked if it was ``converted``. Unknown units stay.
+
+    This belongs before ``normalize``: two decimals of a megawatt hour are ten kilowatt hours.
+    """
+    sent = F.lower(F.trim("unit_name"))
+    value, unit = F.col("reading_value"), F.col("unit_name")
+    for name, (stored_unit, factor) in UNIT_CONVERSIONS.items():
+        value = F.when(sent == name, F.col("reading_value") * factor).otherwise(value)
+        unit = F.when(sent == name, stored_unit).otherwise(unit)
+    converted = sent.isin(*UNIT_CONVERSIONS).eqNullSafe(True)
+    return records.withColumns({"reading_value": value, "unit_name": unit, "converted": converted})
+
+
 def fetched_readings(records: DataFrame) -> DataFrame:
     """The complete, finite readings among the records, each with its place in fetch order."""
     return usable(normalize(records, *FETCH_ORDER))
@@ -44,6 +66,12 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     return readings.groupBy(METER_DAY_KEY).agg(latest).select(*METER_DAY_KEY, "latest.*")
 
 
+def newest_per_meter(readings: DataFrame) -> DataFrame:
+    """Of each meter's ``fetched_readings``, the last fetched for its latest day."""
+    newest = F.max(F.struct("recorded_date", *FETCH_ORDER, "reading_value")).alias("newest")
+    return readings.groupBy(METER_KEY).agg(newest).select(*METER_KEY, "newest.*")
+
+
 def restatements(readings: DataFrame) -> DataFrame:
     """The ``fetched_readings`` whose value differs from the one fetched just before.
 

@@ -70,7 +70,8 @@ def meter_arrays(readings: DataFrame) -> DataFrame:
         monthly_values(readings)
         .groupBy(METER_KEY)
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .select(*METER_KEY, *(F.flatten(f"months.{name}").alias(name) for name in ("days", "values")))
+        .withColumns({"days": F.flatten("months.days"), "values": F.flatten("months.values")})
+        .drop("months")
     )
 
 

@@ -116,7 +116,7 @@ def year_over_year(readings: DataFrame) -> DataFrame:
     same_month = Window.partitionBy(*METER_KEY, F.month("month_start")).orderBy("month_start")
 
     def paired(values: str, partners: str) -> Column:
-        return known(F.zip_with(values, partners, lambda own, other: F.when(other.isNotNull(), own)))
+        return known(F.zip_with(values, partners, lambda a, b: F.when(b.isNotNull(), a)))
 
     return (
         monthly_values(readings)

@@ -50,7 +50,7 @@ def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def screen_records(records: DataFrame, accepted: Table, quarantine: Table) -> None:
-    """Send each record, once, to ``accepted`` or, unchanged and with its reason, to ``quarantine``."""
+    """Send each record once to ``accepted``, or unchanged and with a reason to ``quarantine``."""
     judged = records.withColumn("verdict", verdict())
     append_new(accepted, judged.where(F.col("verdict") == ACCEPTED))
     append_new(quarantine, judged.where(F.col("verdict") != ACCEPTED))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from meterledger.operators.continuity import backfill_requests
 from meterledger.operators.increments import unseen_rows
 from meterledger.operators.properties import audit_keys, cleanse_codes
 from meterledger.operators.records import normalize
@@ -13,7 +14,7 @@ from meterledger.operators.requests import Run, distinct_requests
 from meterledger.operators.responses import FAILURES, parse_bodies, received_readings, unpack
 from meterledger.sources.days import Days
 from meterledger.sources.property_files import listed_properties, parse_property_files
-from meterledger.sources.scratch import cached
+from meterledger.sources.scratch import cached, materialize
 from meterledger.sources.service import Service
 from meterledger.sources.table import Table
 
@@ -96,14 +97,29 @@ def extract_readings(properties: DataFrame, service: Service, run: Run) -> DataF
 
 
 def load_readings(properties: DataFrame, service: Service, table: Table, run: Run) -> ReadingLoad:
-    """Fetch the run's readings and append the new ones. Failed calls are counted and reported.
+    """Fetch the run's readings for the properties' codes and append the new ones."""
+    return load_requests(distinct_requests(properties, run), service, table)
+
+
+def backfill_readings(
+    properties: DataFrame, service: Service, table: Table, run: Run
+) -> ReadingLoad:
+    """Like ``load_readings``, but for a long lookback: ask only for the days that are missing."""
+    table.create_if_missing()
+    stored = table.read(Days(((run.start_date, run.run_date),)))
+    missing = backfill_requests(properties, stored, run.start_date, run.run_date, run.energy_types)
+    return load_requests(materialize(missing, "requests"), service, table)
+
+
+def load_requests(requests: DataFrame, service: Service, table: Table) -> ReadingLoad:
+    """Send the requests and append the new readings. Failed calls are counted and reported.
 
     Rows are compared in all columns, so a restated value is stored beside the earlier one.
     """
-    responses = service.call(distinct_requests(properties, run))
+    responses = service.call(requests)
     with cached(parse_bodies(responses).select("property_code", "outcome", "payload")) as parsed:
         calls = dict(parsed.groupBy("outcome").count().collect())
         failures = {outcome: calls[outcome] for outcome in FAILURES if outcome in calls}
-        if failures:
-            log.warning("%d of %d calls failed: %s", sum(failures.values()), sum(calls.values()), failures)
+        if failed := sum(failures.values()):
+            log.warning("%d of %d calls failed: %s", failed, sum(calls.values()), failures)
         return ReadingLoad(append_new(table, normalize(unpack(parsed))), calls)

@@ -5,14 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterledger import schemas
+from meterledger.functions.dates import month_start
 from meterledger.operators.increments import replace_by_key
+from meterledger.operators.integrity import suggest_locations
 from meterledger.operators.records import fetched_readings, latest_versions
 from meterledger.operators.series import usable
 from meterledger.operators.usage import monthly_totals
-from meterledger.schemas import METER_DAY_KEY, READING
+from meterledger.schemas import METER_DAY_KEY, METER_KEY, MONTHLY_TOTAL, PROPERTY_KEY, READING
 from meterledger.sources import tables
-from meterledger.sources.days import Days
+from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Table
@@ -20,46 +21,79 @@ from meterledger.sources.table import Table
 log = logging.getLogger(__name__)
 
 
-def merge_latest(records: DataFrame, table: ParquetTable) -> None:
+def merge_latest(records: DataFrame, table: Table) -> None:
     """Let the last fetched value of each meter and day replace all that is stored for it.
 
     Only the days that the records touch are read and written again.
     """
     latest = materialize(latest_versions(fetched_readings(records)).select(READING.names), "latest")
     days = table.days_of(latest)
-    table.overwrite_days(replace_by_key(table.read(days), latest, METER_DAY_KEY), days)
+    table.overwrite(replace_by_key(table.read(days), latest, METER_DAY_KEY), days)
 
 
-def compact(table: Table) -> int:
-    """Rewrite the table with each distinct row once; return the number of rows removed."""
-    before = table.read()
+def compact(table: Table, days: Days = ALL_DAYS) -> int:
+    """Rewrite the table with each distinct row once; return the number of rows removed.
+
+    It also brings a meter's month together in one file. Analyses then pack that month before
+    their shuffle, and a filter on the code skips most files. ``days`` limits the rewrite, for
+    instance to the weeks that recent loads have scattered.
+    """
+    before = table.read(days)
     rows_before = before.count()
-    table.overwrite(before.distinct())
-    removed = rows_before - table.read().count()
+    table.overwrite(_by_month_and_meter(before.distinct(), table), days)
+    removed = rows_before - table.read(days).count()
     log.info("compaction removed %d of %d rows", removed, rows_before)
     return removed
 
 
+def repair_locations(table: Table, properties: DataFrame) -> DataFrame:
+    """Move readings from misspelled locations to the listed ones; return the names changed.
+
+    No row is added or removed, and only the days that have such readings are written again.
+    """
+    suggested = suggest_locations(table.read(), properties).dropna(subset=["suggested_location"])
+    renames = materialize(suggested, "renames")
+    days = table.days_of(table.read().join(renames, PROPERTY_KEY, "left_semi"))
+    if days:
+        joined = table.read(days).join(renames, PROPERTY_KEY, "left")
+        listed_name = F.coalesce("suggested_location", "location_name")
+        table.overwrite(joined.withColumn("location_name", listed_name), days)
+    return renames
+
+
 def export_by_month(readings: DataFrame, path: str) -> ParquetTable:
-    """Publish the readings in ``path``, one folder per month, in place of any earlier export."""
+    """Publish the readings in ``path``, one folder per month, in place of any earlier export.
+
+    Nothing is shuffled: the reading table is loaded day by day, so a task holds few months.
+    """
     export = tables.reading_table(readings.sparkSession, path)
     export.overwrite(readings)
     return export
 
 
 def monthly_summary_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, schemas.MONTHLY_TOTAL, dated_by="month_start")
+    return ParquetTable(spark, path, MONTHLY_TOTAL, dated_by="month_start")
 
 
-def build_monthly_summary(readings: Table, summary: ParquetTable) -> None:
-    summary.overwrite(monthly_totals(readings.read()))
+def build_monthly_summary(readings: Table, summary: Table) -> None:
+    summary.overwrite(_by_month_and_meter(monthly_totals(readings.read()), summary))
 
 
-def refresh_monthly_summary(readings: Table, arrivals: DataFrame, summary: ParquetTable) -> None:
+def refresh_monthly_summary(readings: Table, arrivals: DataFrame, summary: Table) -> None:
     """Recompute the months that ``arrivals`` touch and leave the files of all others alone.
 
     It makes no difference whether the arrivals are in ``readings`` yet.
     """
     arrivals = usable(arrivals).select(READING.names)
     months = Days.of(arrivals, F.col("recorded_date")).whole_months()
-    summary.overwrite_days(monthly_totals(readings.read(months).unionByName(arrivals)), months)
+    summary.overwrite(monthly_totals(readings.read(months).unionByName(arrivals)), months)
+
+
+def _by_month_and_meter(rows: DataFrame, table: Table) -> DataFrame:
+    """Even ranges of rows, so that each file holds one month of a run of neighbouring meters.
+
+    Left as an aggregation delivers them, all tasks would add a file to every month. The other
+    columns take part only so that an outsized meter can be split.
+    """
+    others = [column for column in rows.columns if column not in METER_KEY]
+    return rows.repartitionByRange(month_start(table.day), *METER_KEY, *others)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from meterledger.operators.records import ACCEPTED, normalize
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
 from meterledger.operators.usage import month_overview
-from meterledger.plans import backlog, maintenance
+from meterledger.plans import backlog, history, maintenance
 from meterledger.plans.daily import run_daily_job
 from meterledger.plans.loads import append_new, load_properties, load_readings, replace_all
 from meterledger.queries.trial import (
+    HISTORY_START,
     RUN_DATE,
     cleansed_list,
     read,
@@ -88,7 +89,7 @@ class _StoppingTable(ParquetTable):
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the reading table after a backlog load was stopped mid-run and restarted."""
+    """A recovery drill: the reading table after a backlog load was stopped and restarted."""
     records = read(spark, data_dir, "api_records")
     table = trial_readings(spark, data_dir)
     progress = scratch_folder(spark, "progress")
@@ -143,10 +144,18 @@ def compact_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def repair_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading table after misspelled locations were replaced by the listed ones."""
+    table = trial_readings(spark, data_dir)
+    maintenance.repair_locations(table, read(spark, data_dir, "stored_properties"))
+    return table.read()
+
+
 def export_readings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month's folder holds after the reading table was exported."""
     readings = read(spark, data_dir, "stored_readings")
-    return month_overview(maintenance.export_by_month(readings, scratch_folder(spark, "export")).read())
+    export = maintenance.export_by_month(readings, scratch_folder(spark, "export"))
+    return month_overview(export.read())
 
 
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +166,13 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = normalize(read(spark, data_dir, "api_records"))
     maintenance.refresh_monthly_summary(readings, arrivals, summary)
     return summary.read()
+
+
+def keep_property_history(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every property's names with the dates on which they held, over the stored and new list."""
+    table = history.history_table(spark, scratch_folder(spark, "history"))
+    history.record_list(table, read(spark, data_dir, "stored_properties"), HISTORY_START)
+    history.record_list(table, cleansed_list(spark, data_dir), run_date)
+    return table.read()

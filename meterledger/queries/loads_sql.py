@@ -6,6 +6,7 @@ from meterledger.queries.shared_sql import (
     LATEST,
     METER,
     METER_DAY,
+    NAMES,
     STORED,
     WAITING,
     cleansed,
@@ -69,3 +70,11 @@ FROM stored_readings GROUP BY ALL"""
 REFRESH_MONTHLY_TOTALS = f"""
 SELECT {METER}, {month_of("recorded_date")} AS month_start, count(*) AS days, sum(reading_value) AS total
 FROM {daily(f"({STORED} UNION ALL {WAITING})")} GROUP BY ALL"""
+
+KEEP_PROPERTY_HISTORY = f"""
+WITH earlier AS {NAMES},
+     later AS (SELECT property_code, location_name, min(property_name) FROM {CLEANSED} GROUP BY ALL)
+SELECT *, DATE '2023-01-01' AS valid_from, DATE '2024-03-31' AS valid_until
+FROM (FROM earlier EXCEPT FROM later)
+UNION ALL SELECT *, DATE '2023-01-01', NULL FROM (FROM earlier INTERSECT FROM later)
+UNION ALL SELECT *, DATE '2024-03-31', NULL FROM (FROM later EXCEPT FROM earlier)"""

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterledger.models import baselines, faults, profiles
+from meterledger.models import adjusted, baselines, faults, profiles
 from meterledger.models.day_factors import day_factors
 from meterledger.models.forecast import forecast_use
 from meterledger.queries.trial import LAST_LOAD_DATE, read
@@ -15,6 +15,18 @@ def fit_day_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_factors(read(spark, data_dir, "stored_readings"))
 
 
+def weather_adjusted_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's monthly use with the day factors taken out, so that months can be compared."""
+    readings = read(spark, data_dir, "stored_readings")
+    return adjusted.adjusted_months(readings, day_factors(readings))
+
+
+def usage_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meters whose use changed for good against their peers, with the date and the ratio."""
+    readings = read(spark, data_dir, "stored_readings")
+    return adjusted.level_shifts(readings, day_factors(readings))
+
+
 def clipped_meter_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's typical daily use, undistorted by spikes."""
     return baselines.clipped_baselines(read(spark, data_dir, "stored_readings"))

@@ -1,6 +1,6 @@
 """The results of those ``models`` that are fixed exactly, stated in DuckDB SQL."""
 
-from meterledger.queries.shared_sql import DAILY, METER
+from meterledger.queries.shared_sql import DAILY, METER, month_of
 
 SCALING_PASSES = "".join(
     f""", levels_{n} AS (
@@ -32,3 +32,9 @@ WITH RECURSIVE clipping AS (
 )
 SELECT {METER}, len(kept) AS kept_days, days - len(kept) AS dropped_days, list_avg(kept) AS baseline
 FROM clipping QUALIFY row_number() OVER (PARTITION BY {METER} ORDER BY len(kept)) = 1"""
+
+WEATHER_ADJUSTED_USE = f"""
+SELECT {METER}, {month_of("recorded_date")} AS month_start, count(*) AS days,
+       sum(reading_value) AS total, total * days / sum(day_factor) AS adjusted_total
+FROM {DAILY} JOIN ({FIT_DAY_FACTORS}) USING (energy_type, recorded_date)
+GROUP BY {METER}, month_start"""

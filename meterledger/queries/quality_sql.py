@@ -76,3 +76,5 @@ WITH meters AS (
 SELECT *, CASE WHEN last_date IS NULL THEN 'never' WHEN last_date < DATE '2024-03-17' THEN 'stale'
                ELSE 'fresh' END AS freshness
 FROM meters LEFT JOIN newest USING ({METER})"""
+
+FINAL_DAILY_READINGS = f"SELECT * FROM {DAILY}"

@@ -56,7 +56,8 @@ def fetch_from_live_service(
     """Call the service named by ``spark.meterledger.service.url``; return the landed responses."""
     client = HttpClient(spark.conf.get(SERVICE_URL_SETTING))
     service = LiveService(client, response_table(spark, scratch_folder(spark, "responses")))
-    return service.call(distinct_requests(read(spark, data_dir, "stored_properties"), Run(run_date)))
+    listed = read(spark, data_dir, "stored_properties")
+    return service.call(distinct_requests(listed, Run(run_date)))
 
 
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +121,9 @@ def reading_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_unit_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters that report in an unusual unit, which the load would store unconverted."""
     return records.unusual_units(read(spark, data_dir, "api_records"))
+
+
+def convert_reading_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting records as readings in kWh or m3, marked where another unit was converted."""
+    converted = records.in_stored_units(read(spark, data_dir, "api_records"))
+    return records.normalize(converted, "record_id", "converted")

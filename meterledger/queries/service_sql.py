@@ -111,3 +111,12 @@ WITH units AS (
 )
 SELECT property_code, location_name, reporting_group, unit_name, usual_unit, count(*) AS records
 FROM units JOIN usual USING (reporting_group) WHERE unit_name <> usual_unit GROUP BY ALL"""
+
+IN_STORED_UNITS = """(
+    SELECT * REPLACE (reading_value * coalesce(factor, 1) AS reading_value),
+           factor IS NOT NULL AS converted
+    FROM api_records
+    LEFT JOIN (VALUES ('wh', 1e-3), ('mwh', 1e3), ('gwh', 1e6), ('l', 1e-3)) units(unit, factor)
+      ON unit = lower(trim(unit_name, ' ')))"""
+
+CONVERT_READING_UNITS = f"SELECT * FROM {normalized(IN_STORED_UNITS, 'record_id, converted')}"

@@ -97,7 +97,8 @@ def request_windows(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def request_addresses(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The distinct requests of a run, each with its address."""
-    return requests.with_request_url(request_windows(spark, data_dir, run_date), EXAMPLE_SERVICE_URL)
+    windows = request_windows(spark, data_dir, run_date)
+    return requests.with_request_url(windows, EXAMPLE_SERVICE_URL)
 
 
 def run_responses(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -118,7 +119,7 @@ def run_readings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def records_with_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records with the type column named as in the reading table."""
-    return read(spark, data_dir, "api_records").withColumnsRenamed({"reporting_group": "energy_type"})
+    return read(spark, data_dir, "api_records").withColumnRenamed("reporting_group", "energy_type")
 
 
 def records_without_unit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return landed_files(spark, Snapshot(spark, data_dir).path(table), TABLES[table])
 
 
-def _live_table(spark: SparkSession, data_dir: str, source: str, job_type: type, *inputs) -> DataFrame:
+def _live_table(
+    spark: SparkSession, data_dir: str, source: str, job_type: type, *inputs
+) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     job = job_type(spark, folder, *inputs)
     job.start(_stream(spark, data_dir, source), Progress(f"{folder}/checkpoint")).awaitTermination()

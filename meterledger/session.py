@@ -15,8 +15,10 @@ DEFAULT_SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Leave ``master`` out under spark-submit, which supplies it along with the cluster's sizing."""
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Leave ``master`` out under spark-submit, which supplies it and the cluster's sizing."""
     builder = SparkSession.builder.appName("meterledger")
     if master:
         builder = builder.master(master)

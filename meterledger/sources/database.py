@@ -112,12 +112,12 @@ class DatabaseTable(Table):
         return self.conform(rows.select([F.col(s).alias(c) for c, s in self._stored.items()]))
 
     def append(self, rows: DataFrame) -> DataFrame:
-        return self._publish(rows, replacing=False)
+        return self._publish(rows, replacing=Days())
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self._publish(rows, replacing=True)
+    def overwrite(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
+        self._publish(rows, replacing=days)
 
-    def _publish(self, rows: DataFrame, replacing: bool) -> DataFrame:
+    def _publish(self, rows: DataFrame, replacing: Days) -> DataFrame:
         # The rows are fixed first: they may derive from this very table, and the work of
         # computing them should not be squeezed into the few tasks that may connect.
         rows = materialize(self.conform(rows), "database-rows")
@@ -126,7 +126,7 @@ class DatabaseTable(Table):
             with self._staged(rows, expected) as staging, self._transaction() as sql:
                 columns = ", ".join(sql.quoted(stored) for stored in self._stored.values())
                 if replacing:
-                    sql.execute(f"DELETE FROM {self.name}")
+                    sql.execute(f"DELETE FROM {self.name}{self._where(replacing, sql)}")
                 sql.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
         return rows
 
@@ -155,15 +155,11 @@ class DatabaseTable(Table):
         """Reader options that leave other days in the database and read the rest in parallel."""
         stored = self._stored[self.dated_by]
         with self._transaction() as sql:
+            source = f"(SELECT * FROM {self.name}{self._where(days, sql)}) wanted_days"
             day = sql.quoted(stored)
-            source = self.name
-            if days != ALL_DAYS:
-                wanted = [f"{day} BETWEEN {{d '{a}'}} AND {{d '{b}'}}" for a, b in days.spans]
-                wanted.append(f"{day} IS NULL" if days.undated else "1 = 0")
-                source = f"(SELECT * FROM {self.name} WHERE {' OR '.join(wanted)}) wanted_days"
-            if self.database.connections == 1:
-                return {"dbtable": source}
-            first, last = sql.first_row(f"SELECT MIN({day}), MAX({day}) FROM {source}")
+            first = last = None
+            if self.database.connections > 1:
+                first, last = sql.first_row(f"SELECT MIN({day}), MAX({day}) FROM {source}")
         if first is None:
             return {"dbtable": source}
         return {
@@ -174,6 +170,15 @@ class DatabaseTable(Table):
             "numPartitions": str(self.database.connections),
         }
 
+    def _where(self, days: Days, sql: "_Statements") -> str:
+        """A clause for the rows of ``days``, with dates in the escape that JDBC defines."""
+        if days == ALL_DAYS:
+            return ""
+        day = sql.quoted(self._stored[self.dated_by])
+        wanted = [f"{day} BETWEEN {{d '{first}'}} AND {{d '{last}'}}" for first, last in days.spans]
+        wanted.append(f"{day} IS NULL" if days.undated else "1 = 0")
+        return f" WHERE {' OR '.join(wanted)}"
+
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return (
             rows.withColumnsRenamed(self._stored)

@@ -20,6 +20,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -59,10 +59,19 @@ class ParquetTable(Table):
         super().__init__(spark, schema, dated_by)
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._last_seen = Version()
 
     def version(self) -> Version:
-        names = self._versions.names()
-        return Version.from_json(self._versions.read(names[-1])) if names else Version()
+        """The current version. They are numbered without gaps, so a few probes find the last."""
+        number, step = self._last_seen.number, 1
+        while step:
+            if self._versions.has(_file_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._last_seen.number:
+            self._last_seen = Version.from_json(self._versions.read(_file_name(number)))
+        return self._last_seen
 
     def create_if_missing(self) -> None:
         current = self.version()
@@ -103,23 +112,21 @@ class ParquetTable(Table):
         self._commit(replace(current, folders=current.folders + written))
         return self._scan(list(written))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        current = self.version()
-        self._commit(Version(current.number, self._write(rows, gather_months=True)))
-
-    def overwrite_days(self, rows: DataFrame, days: Days, label: str | None = None) -> None:
-        """Replace the rows of ``days`` with ``rows``, which must all lie on those days.
+    def overwrite(self, rows: DataFrame, days: Days = ALL_DAYS, label: str | None = None) -> None:
+        """Replace the rows of ``days``, writing only the months of those days again.
 
-        Only the months of those days are written again. ``label`` is kept with the version, so
-        that a caller can tell afterwards whether a given change went through.
+        ``label`` is kept with the version, so that a caller can tell afterwards whether a given
+        change went through.
         """
         current = self.version()
+        if days == ALL_DAYS:
+            self._commit(Version(current.number, self._write(rows), label=label))
+            return
         touched = [name for name in current.folders if _touched(name, days)]
         if touched:
             neighbours = self._scan(touched).where(~days.contain(self.day))
             rows = neighbours.unionByName(self.conform(rows))
-        written = self._write(rows, gather_months=bool(touched))
-        folders = tuple(name for name in current.folders if name not in touched) + written
+        folders = tuple(name for name in current.folders if name not in touched) + self._write(rows)
         replaced = current.replaced | days if current.adopted else Days()
         self._commit(replace(current, folders=folders, replaced=replaced, label=label))
 
@@ -135,7 +142,7 @@ class ParquetTable(Table):
         paths = [f"{self.path}/data/{name}" for name in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, gather_months: bool = False) -> tuple[str, ...]:
+    def _write(self, rows: DataFrame) -> tuple[str, ...]:
         name = uuid4().hex
         target = f"{self.path}/data/{name}"
         rows = self.conform(rows)
@@ -143,16 +150,19 @@ class ParquetTable(Table):
             rows.write.parquet(target)
             return (name,)
         rows = rows.withColumn(MONTH_COLUMN, month_start(self.day))
-        if gather_months:
-            # Otherwise every task would add a file to every month, and each rewrite would
-            # multiply them. A large month is still split over many tasks.
-            rows = rows.hint("rebalance", MONTH_COLUMN)
-        rows.write.partitionBy(MONTH_COLUMN).parquet(target)
+        # Files in date order let a later read skip the days that it does not need.
+        in_order = rows.sortWithinPartitions(MONTH_COLUMN, self.dated_by)
+        in_order.write.partitionBy(MONTH_COLUMN).parquet(target)
         return tuple(f"{name}/{month}" for month in Folder(self.spark, target).names())
 
     def _commit(self, changed: Version) -> None:
         following = replace(changed, number=changed.number + 1)
-        self._versions.add(f"{following.number:08d}.json", following.to_json())
+        self._versions.add(_file_name(following.number), following.to_json())
+        self._last_seen = following
+
+
+def _file_name(version_number: int) -> str:
+    return f"{version_number:08d}.json"
 
 
 def _touched(folder: str, days: Days) -> bool:

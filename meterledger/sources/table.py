@@ -35,8 +35,8 @@ class Table(ABC):
         """Add the rows and return them as written."""
 
     @abstractmethod
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
+    def overwrite(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
+        """Replace the rows of the given days with ``rows``, which must all lie on those days."""
 
     def misfit(self) -> Column | None:
         """The condition under which a row cannot be stored unchanged, if there is one."""

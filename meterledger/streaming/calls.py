@@ -71,4 +71,4 @@ class FailureBursts:
             return
         days = Days.since(first_day)
         incidents = merge_incidents(self.table.read(days).unionByName(failures), self.gap_minutes)
-        self.table.overwrite_days(incidents, days, label)
+        self.table.overwrite(incidents, days, label)

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterledger.functions.dates import utc_day
-from meterledger.operators.increments import replace_by_key, unseen_rows
+from meterledger.operators.increments import unseen_rows
 from meterledger.operators.properties import property_names
 from meterledger.operators.records import (
-    FETCH_ORDER,
     fetched_readings,
     latest_versions,
+    newest_per_meter,
     normalize,
     restatements,
 )
@@ -23,7 +23,6 @@ from meterledger.schemas import (
     DOUBLE,
     INSTANT,
     LONG,
-    METER_KEY,
     PROPERTY_KEY,
     READING,
     TEXT,
@@ -48,7 +47,11 @@ CURRENT_VALUE = nullable_columns(
 DAILY_TOTAL = nullable_columns(recorded_date=DATE, energy_type=TEXT, meters=LONG, total=DOUBLE)
 
 NAMED_READING = StructType(
-    [*nullable_columns(record_id=LONG), *READING, *nullable_columns(property_name=TEXT, listed=BOOLEAN)]
+    [
+        *nullable_columns(record_id=LONG),
+        *READING,
+        *nullable_columns(property_name=TEXT, listed=BOOLEAN),
+    ]
 )
 
 ALERT = nullable_columns(
@@ -81,21 +84,14 @@ class CurrentValues:
         self.table = ParquetTable(spark, f"{folder}/current_values", CURRENT_VALUE)
 
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
-        newest = F.max(F.struct("recorded_date", *FETCH_ORDER, "reading_value")).alias("newest")
-        changes = (
-            fetched_readings(records)
-            .where(F.col("recorded_date") <= utc_day("fetched_at"))
-            .groupBy(METER_KEY)
-            .agg(newest)
-            .select(*METER_KEY, "newest.*")
-        )
-        return progress.start(changes, self.update, mode="update")
+        plausible = fetched_readings(records).where(F.col("recorded_date") <= utc_day("fetched_at"))
+        return progress.start(newest_per_meter(plausible), self.update, mode="update")
 
     def update(self, changes: DataFrame, _: int) -> None:
-        # One aggregation reads the batch once; a join would run the stateful step twice.
+        # Stored rows have no record id, so a change wins a tie. Unlike a join, an aggregation
+        # reads the batch once and does not run the stateful step again.
         both = self.table.read().unionByName(changes, allowMissingColumns=True)
-        newest = F.max(F.struct("recorded_date", *FETCH_ORDER, "reading_value"))
-        self.table.overwrite(both.groupBy(METER_KEY).agg(newest.alias("newest")).select(*METER_KEY, "newest.*"))
+        self.table.overwrite(newest_per_meter(both))
 
 
 class DailyTotals:
@@ -111,13 +107,13 @@ class DailyTotals:
     def update(self, readings: DataFrame, _: int) -> None:
         days = self.latest.days_of(readings)
         known = self.latest.read(days).unionByName(readings)
-        self.latest.overwrite_days(latest_versions(known), days)
+        self.latest.overwrite(latest_versions(known), days)
         totals = (
             self.latest.read(days)
             .groupBy("recorded_date", "energy_type")
             .agg(F.count("*").alias("meters"), F.sum("reading_value").alias("total"))
         )
-        self.table.overwrite_days(totals, days)
+        self.table.overwrite(totals, days)
 
 
 class NamedReadings:
@@ -159,4 +155,4 @@ class RestatementAlerts:
     def update(self, readings: DataFrame, _: int) -> None:
         days = self.history.days_of(readings)
         self.history.append(unseen_rows(readings, self.history.read(days)))
-        self.table.overwrite_days(restatements(self.history.read(days)), days)
+        self.table.overwrite(restatements(self.history.read(days)), days)

@@ -105,7 +105,7 @@ def _records(rng: random.Random) -> list[tuple]:
             rng.choice(TYPES),
             rng.choice(["North"] * 12 + LOCATIONS + ["z" * 101]),
             rng.choice(VALUES),
-            rng.choice(["kWh", "kWh", "KWH", "MWh", "m3", None]),
+            rng.choice(["kWh", "kWh", "KWH", "MWh", " wh", "m3", "L", None]),
         )
         for number in rng.sample(range(5000), 900)
     ]

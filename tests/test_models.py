@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterledger.models import baselines, faults, profiles
+from meterledger.models import adjusted, baselines, faults, profiles
 from meterledger.models.day_factors import day_factors
 from meterledger.models.forecast import forecast_use
 from meterledger.queries import models
@@ -177,3 +177,24 @@ def test_planted_faults_rank_first_with_their_symptom(spark):
     worst, sound = ranking[: len(symptoms)], ranking[len(symptoms) :]
     assert {(row.property_code, row.main_symptom) for row in worst} == set(zip(symptoms, symptoms))
     assert worst[-1].score > 3 * sound[0].score
+
+
+def test_planted_level_shifts_are_dated_and_sound_meters_left_alone(spark):
+    rng = random.Random(6)
+
+    def meter(code, ratio=1.0, since=date.max, weekend=1.0):
+        def use(when):
+            level = (ratio if when >= since else 1) * (weekend if when.weekday() >= 5 else 1)
+            return level * (2 + math.cos(season(when))) * rng.gauss(1, 0.05)
+
+        return history(code, use, range(200))
+
+    shifts = {"up": (2.0, date(2023, 3, 1)), "down": (0.6, date(2023, 6, 10))}
+    rows = [row for code, shift in shifts.items() for row in meter(code, *shift)] + ODD
+    rows += meter("slight", 1.1, date(2023, 4, 1)) + history("unused", lambda _: 0)
+    rows += [row for n in range(40) for row in meter(f"sound{n}", weekend=rng.uniform(0.2, 1))]
+    readings = readings_of(spark, rows)
+    found = adjusted.level_shifts(readings, day_factors(readings)).collect()
+    assert {row.property_code: (row.ratio, row.shift_date) for row in found} == {
+        code: (pytest.approx(ratio, rel=0.05), since) for code, (ratio, since) in shifts.items()
+    }

@@ -50,15 +50,16 @@ def test_a_read_can_be_narrowed_to_days(table):
 
 def test_overwriting_days_keeps_the_others(spark, table):
     restated = ("B", "L", day(20), "Heat", 9.0)
-    table.overwrite_days(readings_of(spark, [restated]), Days(((day(20), day(20)),), undated=True))
+    table.overwrite(readings_of(spark, [restated]), Days(((day(20), day(20)),), undated=True))
     assert bag(table.read()) == bag([JANUARY, EARLY_MARCH, EARLY_MARCH, restated])
-    table.overwrite_days(readings_of(spark, []), Days(((date(2024, 1, 1), day(1)),)))
+    table.overwrite(readings_of(spark, []), Days(((date(2024, 1, 1), day(1)),)))
     assert bag(table.read()) == bag([restated])
 
 
-@pytest.mark.parametrize("write", ["append", "overwrite", "overwrite_days"])
-def test_a_failed_write_changes_nothing(table, write):
-    days = [Days.since(day(1))] if write == "overwrite_days" else []
+@pytest.mark.parametrize(
+    ("write", "days"), [("append", []), ("overwrite", []), ("overwrite", [Days.since(day(1))])]
+)
+def test_a_failed_write_changes_nothing(table, write, days):
     with pytest.raises(Exception, match="made to fail"):
         getattr(table, write)(failing(table.read()), *days)
     assert bag(table.read()) == bag(ROWS)
@@ -77,8 +78,8 @@ def test_an_overwrite_deletes_nothing(spark, table, tmp_path):
 def test_only_the_wanted_months_are_opened(spark, tmp_path):
     table = reading_table(spark, str(tmp_path))
     table.overwrite(readings_of(spark, ROWS))
-    (file,) = table.read(Days(((day(5), day(6)),))).inputFiles()
-    assert "month=2024-03-01" in file
+    files = table.read(Days(((day(5), day(6)),))).inputFiles()
+    assert {Path(file).parent.name for file in files} == {"month=2024-03-01"}
 
 
 def test_an_existing_table_cannot_adopt(table, tmp_path):
