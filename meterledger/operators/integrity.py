@@ -66,9 +66,8 @@ def double_counted(readings: DataFrame) -> DataFrame:
     copy_key = [*site, "recorded_date", "reading_value"]
     months = materialize(monthly_values(readings), "months")
     shared = repeated_keys(months, [*site, "month_start"])
-    values = each_day(months.join(lookup_side(shared), [*site, "month_start"], "left_semi")).where(
-        F.col("reading_value") != 0
-    )
+    shared_months = months.join(lookup_side(shared), [*site, "month_start"], "left_semi")
+    values = each_day(shared_months).where(F.col("reading_value") != 0)
     copies = values.groupBy(copy_key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     totals = (
         copies.groupBy(*site, "recorded_date")

@@ -141,7 +141,7 @@ def unusual_units(records: DataFrame) -> DataFrame:
     """The meters with records in another unit than most records of their type have."""
     per_meter = (
         records.withColumn("unit_name", F.lower("unit_name"))
-        .dropna(subset=["reporting_group", "unit_name"])
+        .where("reporting_group IS NOT NULL AND unit_name IS NOT NULL")
         .groupBy(*PROPERTY_KEY, "reporting_group", "unit_name")
         .agg(F.count_distinct("record_id").alias("records"))
     )

@@ -32,12 +32,16 @@ def of_types(readings: DataFrame, energy_types: Sequence[str]) -> DataFrame:
 
 def monthly_values(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:
     """One row per ``key`` and ``month_start``. ``values`` has a slot per day, null if missing."""
+    return pack_months(usable(readings), key)
+
+
+def pack_months(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:
+    """``monthly_values`` of readings that are known to be usable."""
     slots = ", ".join(
         f"max(if(day_of_month = {day}, reading_value, null))" for day in range(1, LONGEST_MONTH + 1)
     )
     return (
-        usable(readings)
-        .withColumn("day_of_month", F.dayofmonth("recorded_date"))
+        readings.withColumn("day_of_month", F.dayofmonth("recorded_date"))
         .groupBy(*key, month_start("recorded_date").alias("month_start"))
         .agg(F.expr(f"array({slots})").alias("values"))
     )
@@ -76,8 +80,14 @@ def meter_arrays(readings: DataFrame) -> DataFrame:
 
 
 def meter_history() -> WindowSpec:
-    """A meter's daily values in date order. Range frames over it count calendar days."""
-    return Window.partitionBy(METER_KEY).orderBy(F.unix_date("recorded_date"))
+    """A meter's daily values in date order."""
+    return Window.partitionBy(METER_KEY).orderBy("recorded_date")
+
+
+def calendar_days(first: int, last: int) -> WindowSpec:
+    """A meter's daily values from ``first`` to ``last`` days after a row's; negative is before."""
+    by_day_number = Window.partitionBy(METER_KEY).orderBy(F.unix_date("recorded_date"))
+    return by_day_number.rangeBetween(first, last)
 
 
 def known(values: Column | str) -> Column:

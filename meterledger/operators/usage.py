@@ -14,12 +14,14 @@ from meterledger.functions.numbers import (
 )
 from meterledger.operators.properties import property_names
 from meterledger.operators.series import (
+    LONGEST_MONTH,
     array_sum,
+    calendar_days,
     daily_values,
     known,
-    meter_history,
     monthly_values,
     of_types,
+    pack_months,
     usable,
 )
 from meterledger.schemas import MAIN_ENERGY_TYPES, METER_KEY, PROPERTY_KEY
@@ -41,15 +43,17 @@ def side_by_side(readings: DataFrame, energy_types: Sequence[str] = MAIN_ENERGY_
 
 def monthly_totals(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:
     """Per meter and month, the number of daily values and their sum."""
-    return (
-        monthly_values(readings, key)
-        .withColumn("values", known("values"))
-        .select(
-            *key,
-            "month_start",
-            F.array_size("values").cast("long").alias("days"),
-            array_sum("values").alias("total"),
-        )
+    return _sum_months(monthly_values(readings, key), key)
+
+
+def _sum_months(months: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Spelled out, because a higher-order function would take the aggregation out of codegen.
+    slots = [f"`values`[{slot}]" for slot in range(LONGEST_MONTH)]
+    return months.selectExpr(
+        *key,
+        "month_start",
+        " + ".join(f"if({slot} IS NULL, 0L, 1L)" for slot in slots) + " AS days",
+        " + ".join(f"coalesce({slot}, 0D)" for slot in slots) + " AS total",
     )
 
 
@@ -101,7 +105,7 @@ def portfolio_totals(readings: DataFrame) -> DataFrame:
 
 def rolling_use(readings: DataFrame, window_days: int = 14) -> DataFrame:
     """Each daily value with the count, sum and mean over the calendar days that end with it."""
-    recent = meter_history().rangeBetween(1 - window_days, Window.currentRow)
+    recent = calendar_days(1 - window_days, 0)
     return (
         daily_values(readings)
         .withColumns(
@@ -146,8 +150,9 @@ def top_consumers(readings: DataFrame, count: int = 10) -> DataFrame:
     Totals are summed in whole hundredths, so that equal use ties exactly in any order of rows.
     """
     scale = 10**STORED_DECIMALS
-    hundredths = F.transform(known("values"), lambda value: F.rint(stored_precision(value) * scale))
-    totals = monthly_values(readings).withColumn("total", array_sum(hundredths) / scale)
+    hundredths = F.rint(stored_precision("reading_value") * scale)
+    in_hundredths = usable(readings).withColumn("reading_value", hundredths)
+    totals = _sum_months(pack_months(in_hundredths), METER_KEY)
     # Spark cuts each partition to its best rows before it shuffles them for this window.
     ranking = Window.partitionBy("energy_type", "month_start").orderBy(
         F.desc("total"), *PROPERTY_KEY
@@ -156,6 +161,7 @@ def top_consumers(readings: DataFrame, count: int = 10) -> DataFrame:
         totals.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
         .select("energy_type", "month_start", "place", *PROPERTY_KEY, "total")
+        .withColumn("total", F.col("total") / scale)
     )
 
 
@@ -163,7 +169,7 @@ def spikes(
     readings: DataFrame, factor: float = 4, window_days: int = 28, min_days: int = 14
 ) -> DataFrame:
     """The days on which a meter used more than ``factor`` times its recent lower median."""
-    before = meter_history().rangeBetween(-window_days, -1)
+    before = calendar_days(-window_days, -1)
     recent_days = F.array_size("recent")
     lower_median = F.get(F.sort_array("recent"), F.shiftright(recent_days - 1, 1))
     value, usual = F.col("reading_value"), F.col("usual_value")

@@ -64,7 +64,8 @@ QUALIFY count(CASE WHEN http_status = 404 OR outcome IN ('ok', 'empty') THEN 1 E
 
 PLAN_BACKFILL_REQUESTS = """
 WITH wanted AS (
-    SELECT *, CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT *, CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-03-31', INTERVAL 1 DAY))
+                   AS DATE) AS day
     FROM (SELECT property_code, unnest(['Electricity', 'Heat']) AS reporting_group
           FROM (SELECT DISTINCT property_code FROM stored_properties WHERE property_code <> ''))
 ), missing AS (
@@ -76,7 +77,8 @@ WITH wanted AS (
                          AS INTEGER) AS run
     FROM missing
 ), ranges AS (
-    SELECT *, (row_number() OVER (PARTITION BY property_code, reporting_group, run ORDER BY day) - 1) // 15 AS part
+    SELECT *, (row_number() OVER (PARTITION BY property_code, reporting_group, run ORDER BY day) - 1)
+              // 15 AS part
     FROM runs
 )
 SELECT property_code, reporting_group, min(day) AS start_date, max(day) AS end_date

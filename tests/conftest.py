@@ -13,7 +13,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # Tests run many short plans, on which the optimizing JIT compiler never pays off.
+            "spark.driver.extraJavaOptions": (
+                f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # Far from UTC, so that any date that depends on the session's zone comes out wrong.
