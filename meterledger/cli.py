@@ -52,6 +52,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         Run(options.run_date, options.lookback_days, options.energy_types),
         first=options.first,
         series_folder=f"{options.tables}/series",
+        allow_empty_list=options.allow_empty_list,
     )
     if options.output:
         result.report.write.parquet(options.output)
@@ -153,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--property-list", required=True, help="a JSON file or a folder of them")
     daily.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     daily.add_argument("--first", type=int, help="fetch and report only this many properties")
+    daily.add_argument("--allow-empty-list", action="store_true", help="let it empty the table")
     daily.add_argument("--output", help="a new folder for the report")
 
     backfill = commands.add_parser("backfill", parents=[fetching], help="fetch missing days")

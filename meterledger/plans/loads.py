@@ -73,13 +73,17 @@ def _sort_out(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]
     return rows.where(~misfit), misfits, count
 
 
-def load_properties(files: DataFrame, table: Table) -> PropertyLoad:
+def load_properties(files: DataFrame, table: Table, allow_empty: bool = True) -> PropertyLoad:
     """Replace the property table with the cleansed content of the delivered files.
 
-    Unreadable files and repeated keys are reported, but do not stop the load.
+    Unreadable files and repeated keys are reported, but do not stop the load. Without
+    ``allow_empty``, a delivery that holds no code at all is refused and the table stays.
     """
+    entries = parse_property_files(files)
+    if not allow_empty and cleanse_codes(listed_properties(entries)).isEmpty():
+        raise ValueError("the delivery holds no property code and would empty the property table")
     parsing = Observation()
-    entries = parse_property_files(files).observe(parsing, F.count_if("malformed").alias("files"))
+    entries = entries.observe(parsing, F.count_if("malformed").alias("files"))
     written = replace_all(table, cleanse_codes(listed_properties(entries)))
     unreadable_files = parsing.get.get("files", 0)
     if unreadable_files:

@@ -72,6 +72,7 @@ def run_daily_etl(
         service=recorded_service(spark, data_dir),
         run=Run(run_date, lookback_days, energy_types),
         series_folder=scratch_folder(spark, "series"),
+        allow_empty_list=True,
     )
     return result.report
 

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The daily job alone compiles more classes than the default of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Where the property side of a join measures small in every partition, readings need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

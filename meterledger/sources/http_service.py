@@ -1,6 +1,7 @@
 """Calls to the live readings service, made in parallel on the executors."""
 
 import gzip
+import math
 import time
 import urllib.error
 import urllib.request
@@ -14,11 +15,13 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterledger.operators.requests import with_request_url
 from meterledger.operators.responses import HTTP_SERVER_ERROR, HTTP_TOO_MANY_REQUESTS, is_settled
 from meterledger.schemas import REQUEST_KEY, RESPONSE
+from meterledger.sources.scratch import materialize
 from meterledger.sources.service import RecordedService
 from meterledger.sources.table import Table
 
@@ -106,15 +109,21 @@ class LiveService:
     """Calls the service and lands the raw responses in a table before anything reads them.
 
     Spark keeps the output of one attempt per task, so a response is landed once even if an
-    executor is lost. A repeated run calls only the requests that have no usable answer yet.
+    executor is lost. Requests go out in waves that are landed one by one, which bounds what such a
+    loss repeats. A repeated run calls only the requests that have no usable answer yet.
     """
 
     client: HttpClient
     landing: Table
+    requests_per_wave: int = 100_000
 
     def call(self, requests: DataFrame) -> DataFrame:
         self.landing.create_if_missing()
         days = self.landing.days_of(requests)
         settled = self.landing.read(days).where(is_settled()).select(REQUEST_KEY).distinct()
-        self.landing.append(self.client.responses(requests.join(settled, REQUEST_KEY, "left_anti")))
+        pending = materialize(requests.join(settled, REQUEST_KEY, "left_anti"), "requests")
+        waves = math.ceil(pending.count() / self.requests_per_wave)
+        for wave in range(waves):
+            of_wave = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave)
+            self.landing.append(self.client.responses(of_wave))
         return RecordedService(self.landing.read(days)).call(requests)

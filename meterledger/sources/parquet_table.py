@@ -131,7 +131,7 @@ class ParquetTable(Table):
         self._commit(replace(current, folders=folders, replaced=replaced, label=label))
 
     def unused_folders(self) -> list[str]:
-        """Leftovers of replaced versions and failed writes, for a retention job to expire."""
+        """Leftovers of replaced versions and failed writes, to expire while no job is running."""
         used = {name.partition("/")[0] for name in self.version().folders}
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]

@@ -22,7 +22,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(texts, "path string, text string").select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.ltrim("text", F.lit(BYTE_ORDER_MARK)).alias("file_text"),
+        F.regexp_replace("text", f"^{BYTE_ORDER_MARK}", "").alias("file_text"),
     )
 
 

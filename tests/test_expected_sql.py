@@ -3,7 +3,6 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark import inheritable_thread_target
 
 from meterledger.queries.catalog import all_queries
 from tests.helpers import assert_matches_sql, duckdb_over, expected_sql
@@ -25,7 +24,6 @@ def checks(request, spark, snapshot_dir, tmp_path_factory):
         "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
     }
 
-    @inheritable_thread_target(spark)
     def check(kind: str, name: str) -> None:
         result = QUERIES[name](spark, folders[kind])
         if name in STATED:

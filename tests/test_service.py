@@ -77,7 +77,8 @@ def test_failures_are_retried_landed_once_and_asked_again_next_time(spark, tmp_p
         return (404, None) if code == "unknown" else (200, "[]")
 
     client = HttpClient(URL, 5, tasks=2, attempts=2, backoff_seconds=0.01, transport=transport)
-    service = LiveService(client, response_table(spark, str(tmp_path / "landing")))
+    landing = response_table(spark, str(tmp_path / "landing"))
+    service = LiveService(client, landing, requests_per_wave=2)
     requests = requests_for(spark, ["good", "flaky", "down", "unknown"])
 
     landed = service.call(requests)
