@@ -16,7 +16,7 @@ from meterledger.schemas import MAIN_ENERGY_TYPES
 LOOKBACK_DAYS = 14
 
 # The query string that the service expects.
-QUERY_STRING = "?Record=PropertyCode&SearchString=%s&ReportingGroup=%s&StartTime=%s&EndTime=%s"
+QUERY_STRING = "Record=PropertyCode&SearchString=%s&ReportingGroup=%s&StartTime=%s&EndTime=%s"
 
 
 @dataclass(frozen=True)
@@ -69,4 +69,5 @@ def with_request_url(requests: DataFrame, base_url: str) -> DataFrame:
         F.col("start_date").cast("string"),
         F.col("end_date").cast("string"),
     )
-    return requests.withColumn("request_url", F.concat(F.lit(base_url), query))
+    address = base_url + ("&" if "?" in base_url else "?")
+    return requests.withColumn("request_url", F.concat(F.lit(address), query))

@@ -168,7 +168,10 @@ def top_consumers(readings: DataFrame, count: int = 10) -> DataFrame:
 def spikes(
     readings: DataFrame, factor: float = 4, window_days: int = 28, min_days: int = 14
 ) -> DataFrame:
-    """The days on which a meter used more than ``factor`` times its recent lower median."""
+    """The days on which a meter used more than ``factor`` times its recent lower median.
+
+    Most days do not even exceed that multiple of the recent minimum, and need no sorting.
+    """
     before = calendar_days(-window_days, -1)
     recent_days = F.array_size("recent")
     lower_median = F.get(F.sort_array("recent"), F.shiftright(recent_days - 1, 1))

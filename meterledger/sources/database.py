@@ -64,7 +64,7 @@ class Database:
             raise RuntimeError(
                 "executors cannot reach an embedded database; give the URL of a database server"
             )
-        # Derby serializes writers, so more connections would only slow it down.
+        # Derby's connections wait for each other, so more than one would only slow it down.
         return cls(f"jdbc:derby:memory:trial_{uuid4().hex};create=true", connections=1)
 
 
@@ -105,6 +105,7 @@ class DatabaseTable(Table):
             .options(**self.database.options)
             .options(url=self.database.url, dbtable=self.name)
         )
+        # Loading the plain table also registers the JDBC class that the slicing connects with.
         rows = reader.load()
         if self.dated_by:
             rows = reader.options(**self._date_slices(days)).load()

@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
     session = start_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             # Tests run many short plans, on which the optimizing JIT compiler never pays off.
             "spark.driver.extraJavaOptions": (
                 f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

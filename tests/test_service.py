@@ -33,6 +33,8 @@ def test_a_request_names_its_code_type_and_days(spark):
             "&StartTime=2024-02-28&EndTime=2024-03-01",
         )
     ]
+    ((url,),) = rows_of(with_request_url(requests, f"{URL}?version=2").select("request_url"))
+    assert url.startswith(f"{URL}?version=2&Record=")
 
 
 @pytest.mark.parametrize("wrong", [{"lookback_days": -1}, {"energy_types": "Heat"}, {"energy_types": []}])
