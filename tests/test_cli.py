@@ -1,9 +1,13 @@
+import pytest
+
 from meterledger import cli
 from meterledger.queries.catalog import all_queries
 from meterledger.queries.loads_sql import LOAD_PROPERTY_DIMENSION
-from meterledger.queries.streams_sql import STREAM_CALL_HEALTH
+from meterledger.queries.shared_sql import decoded, normalized, run_responses
+from meterledger.queries.streams_sql import STREAM_CALL_HEALTH, STREAM_NAMED_READINGS
 from meterledger.sources.snapshot import Snapshot
 from meterledger.streaming.calls import CallHealth
+from meterledger.streaming.readings import NamedReadings
 from tests.helpers import assert_matches_sql, bag, duckdb_over
 
 
@@ -13,13 +17,14 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert described.keys() == all_queries().keys() and "None" not in described.values()
 
 
-def test_the_tables_of_the_daily_job_can_be_kept_and_queried(spark, snapshot_dir, tmp_path, monkeypatch):
+@pytest.fixture
+def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda master, settings: spark)
-    source, kept = Snapshot(spark, snapshot_dir), Snapshot(spark, str(tmp_path / "tables"))
+    return lambda command, *paths: cli.main([*command.split(), *paths])
 
-    def run(command: str, *more: str) -> None:
-        cli.main([*command.split(), *more])
 
+def test_the_tables_of_the_daily_job_can_be_kept_and_queried(spark, snapshot_dir, tmp_path, run):
+    source, kept = Snapshot(spark, snapshot_dir), Snapshot(spark, str(tmp_path / "tables"))
     run(
         "daily --run-date 2024-03-31",
         *("--tables", kept.folder, "--output", str(tmp_path / "report")),
@@ -34,3 +39,23 @@ def test_the_tables_of_the_daily_job_can_be_kept_and_queried(spark, snapshot_dir
     run("stream call-health --tables", kept.folder, "--source", source.path("api_responses"))
     health = CallHealth(spark, f"{kept.folder}/live/call-health").table.read()
     assert_matches_sql(health, duckdb_over(snapshot_dir), STREAM_CALL_HEALTH)
+
+
+def test_a_backfill_and_then_streams_fill_new_tables(spark, snapshot_dir, tmp_path, run):
+    source, kept = Snapshot(spark, snapshot_dir), Snapshot(spark, str(tmp_path))
+    listed = kept.kept_table("stored_properties").adopt(source.path("stored_properties"))
+    responses, expected = source.path("api_responses"), duckdb_over(snapshot_dir)
+
+    run("backfill --since 2024-03-17 --run-date 2024-03-31 --tables", kept.folder, "--responses", responses)
+    coded = "(SELECT * FROM stored_properties WHERE property_code <> '')"
+    of_run = normalized(decoded(run_responses(coded)))
+    assert_matches_sql(kept.read("stored_readings"), expected, f"SELECT DISTINCT * FROM {of_run}")
+
+    run("stream load-responses --tables", kept.folder, "--source", responses)
+    run("compact --since 2024-03-20 --tables", kept.folder)
+    of_all = normalized(decoded("api_responses"))
+    assert_matches_sql(kept.read("stored_readings"), expected, f"SELECT DISTINCT * FROM {of_all}")
+
+    run("stream named-readings --tables", kept.folder, "--source", source.path("api_records"))
+    named = NamedReadings(spark, f"{kept.folder}/live/named-readings", listed).table.read()
+    assert_matches_sql(named, expected, STREAM_NAMED_READINGS)

@@ -4,7 +4,9 @@ import unicodedata
 import pytest
 
 from meterledger.operators.near_names import nearest_locations
+from meterledger.queries.loads import repair_orphan_locations
 from meterledger.queries.quality import match_orphan_locations
+from meterledger.queries.shared_sql import STORED
 from meterledger.schemas import PROPERTY_KEY
 from tests.helpers import bag, duckdb_over, properties_of
 
@@ -57,7 +59,7 @@ def test_masking_loses_no_near_name(spark, direct_search_limit):
     assert bag(found) == bag(by_comparing_all(wanted, listed))
 
 
-def test_orphans_of_a_snapshot(spark, snapshot_dir):
+def test_orphans_of_a_snapshot_are_matched_and_repaired(spark, snapshot_dir):
     tables = duckdb_over(snapshot_dir)
     reported, listed = (
         {pair for pair in tables.sql(query).fetchall() if None not in pair}
@@ -69,3 +71,8 @@ def test_orphans_of_a_snapshot(spark, snapshot_dir):
     expected = by_comparing_all(reported - listed, listed)
     assert any(distance is not None for *_, distance in expected)
     assert bag(match_orphan_locations(spark, snapshot_dir)) == bag(expected)
+
+    renames = {(code, name): nearest for code, name, nearest, _ in expected if nearest is not None}
+    stored = tables.sql(f"SELECT * FROM {STORED}").fetchall()
+    repaired = [(code, renames.get((code, name), name), *rest) for code, name, *rest in stored]
+    assert bag(repair_orphan_locations(spark, snapshot_dir)) == bag(repaired)
