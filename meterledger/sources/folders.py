@@ -12,6 +12,7 @@ class Folder:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(given)
         self.path: str = self._location.toString()
+        self._temporary = []
 
     def names(self) -> list[str]:
         """The visible entries in order; none if the folder does not exist."""
@@ -46,7 +47,13 @@ class Folder:
         folder = self._entry(f"{label}-{uuid4().hex}")
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
+        self._temporary.append(folder)
         return folder.toString()
 
+    def remove_temporary_folders(self) -> None:
+        """Remove now the subfolders that this very object made, and nothing else."""
+        while self._temporary:
+            self._files.delete(self._temporary.pop(), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +17,30 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that all executors can reach and that lasts as long as the application."""
-    context = spark.sparkContext
-    if not (spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()):
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="meterledger-"))
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    return Folder(spark, shared).add_temporary_folder(label)
+    return _shared_folder(spark).add_temporary_folder(label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and go on from the written files.
+class ScratchTable:
+    """A frame computed once into the shared folder; ``rows`` reads the written files.
 
     Unlike a cache this cuts the lineage and gives the optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, rows: DataFrame, label: str, options: Mapping[str, str] | None = None):
+        spark = rows.sparkSession
+        self._shared = _shared_folder(spark)
+        path = f"{self._shared.add_temporary_folder(label)}/rows"
+        rows.write.options(**options or {}).parquet(path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Free the space before the application ends. Frames built on ``rows`` stop working."""
+        self._shared.remove_temporary_folders()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Go on from a scratch table that lasts as long as the application."""
+    return ScratchTable(rows, label).rows
 
 
 @contextmanager
@@ -45,3 +51,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    if not (spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()):
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="meterledger-"))
+    return Folder(spark, spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir())
