@@ -1,68 +1,49 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.sources.scratch import materialize
 
-# Once no more links than this are left, one task resolves them sooner than further shuffles would.
-LINKS_PER_TASK = 100_000
-
 
-def connected_components(
-    links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0
-) -> DataFrame:
-    """For each ``node`` that the text columns ``source`` and ``target`` link, its ``component``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``node`` that the columns ``source`` and ``target`` link to another, its ``component``.
 
-    A component is named after one of its nodes. At each level every node merges into the
-    neighbour with the least hash, which shrinks even a chain by a constant factor, so the number
-    of levels is logarithmic. Each level is written out; no neighbour list is ever gathered.
+    A component is named after one of its nodes. At each level every node merges into its least
+    neighbour, until no link is left. The first level compares the nodes themselves and later ones
+    their hashes, which shrinks even a chain by a constant factor, so the number of levels is
+    logarithmic. Each level is written out; no neighbour list is ever gathered.
     """
-    source, target = F.col("source"), F.col("target")
-    links = materialize(
-        links.where(source != target)
-        .select(F.least(source, target).alias("source"), F.greatest(source, target).alias("target"))
-        .distinct(),
-        "links",
-    )
-    if links.count() <= links_per_task:
-        return links.coalesce(1).mapInArrow(_union_find, "node string, component string")
-
-    def ranked(node: Column) -> Column:
-        return F.struct(F.xxhash64(F.lit(level), node).alias("rank"), node.alias("node"))
+    levels = []
+    links = _distinct_links(links)
+    while not links.isEmpty():
+        hubs = _least_neighbours(links, len(levels))
+        levels.append(hubs)
+        links = _distinct_links(
+            links.join(hubs.toDF("source", "source_hub"), "source")
+            .join(hubs.toDF("target", "target_hub"), "target")
+            .select(F.col("source_hub").alias("source"), F.col("target_hub").alias("target"))
+        )
+
+    components = (levels.pop() if levels else links).toDF("node", "component")
+    for hubs in reversed(levels):
+        merged = hubs.join(components.toDF("hub", "component"), "hub", "left")
+        components = merged.select("node", F.coalesce("component", "hub").alias("component"))
+    return components
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    return materialize(links.where(F.col("source") != F.col("target")).select(*ends).distinct(), "links")
+
+
+def _least_neighbours(links: DataFrame, level: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(F.lit(level), node) if level else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     ends = links.select(
-        F.explode(F.array(source, target)).alias("node"),
-        F.least(ranked(source), ranked(target)).alias("candidate"),
-    )
-    hubs = materialize(ends.groupBy("node").agg(F.min("candidate")["node"].alias("hub")), "hubs")
-    contracted = (
-        links.join(hubs.toDF("source", "source_hub"), "source")
-        .join(hubs.toDF("target", "target_hub"), "target")
-        .select(F.col("source_hub").alias("source"), F.col("target_hub").alias("target"))
+        F.explode(F.array("source", "target")).alias("node"),
+        F.least(ranked("source"), ranked("target")).alias("candidate"),
     )
-    merged = connected_components(contracted, links_per_task, level + 1).toDF("hub", "component")
-    return hubs.join(merged, "hub", "left").select(
-        "node", F.coalesce("component", "hub").alias("component")
-    )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least node becomes the root, so a task that runs again gives the same names."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for ends in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-            least, greatest = sorted(map(root, ends))
-            parents[greatest] = least
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})
+    return materialize(ends.groupBy("node").agg(F.min("candidate")["node"].alias("hub")), "hubs")
