@@ -59,3 +59,32 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in seven-bit groups, lowest first, and the bounds between them."""
+    lengths = np.ones(len(values), np.int64)
+    longer = np.flatnonzero(values > 0x7F)
+    while len(longer):
+        lengths[longer] += 1
+        longer = longer[values[longer] >> 7 * lengths[longer] > 0]
+    bounds = bounds_of(lengths)
+    data = np.empty(bounds[-1], np.uint8)
+    places = bounds[:-1]
+    while len(places):
+        more = values > 0x7F
+        data[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
+        places, values = places[more] + 1, values[more] >> 7
+    return data, bounds
+
+
+def from_varints(data: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(data < 0x80)
+    values = data[places].astype(np.int64)
+    continued = np.concatenate([[False], data[:-1] >= 0x80])
+    longer = np.flatnonzero(continued[places])
+    while len(longer):
+        places[longer] -= 1
+        values[longer] = values[longer] << 7 | data[places[longer]] & 0x7F
+        longer = longer[continued[places[longer]]]
+    return values

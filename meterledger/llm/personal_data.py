@@ -183,10 +183,18 @@ def find_personal_data(documents: DataFrame, min_score: float = 0.5) -> DataFram
     return documents.withColumn("spans", find_spans(F.col("text").cast("string"), min_score))
 
 
-def mask_personal_data(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The same rows and columns with the personal data in ``text`` masked. Null stays null."""
+def mask_personal_data(
+    documents: DataFrame, min_score: float = 0.5, length_column: str | None = None
+) -> DataFrame:
+    """The same rows and columns with the personal data in ``text`` masked. Null stays null.
+
+    If the frame has ``length_column``, that is set to the code points of the new text.
+    """
     text = F.col("text").cast("string")
-    return documents.withColumn("text", let(find_spans(text, min_score), lambda spans: masked(text, spans)))
+    result = documents.withColumn("text", let(find_spans(text, min_score), lambda spans: masked(text, spans)))
+    if length_column not in documents.columns:
+        return result
+    return result.withColumn(length_column, F.length("text").cast(documents.schema[length_column].dataType))
 
 
 def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:

@@ -3,14 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterledger.llm.domains import DomainClassifier, fit_classifier
+from meterledger.llm.jaccard import similar_groups
+from meterledger.llm.language_model import score_documents
 from meterledger.llm.matrices import pack_matrices, write_matrices
+from meterledger.llm.mixing import fit_mixture
 from meterledger.llm.online_packing import pack_online
 from meterledger.llm.personal_data import RECOGNIZERS, find_personal_data
 from meterledger.llm.quality import judge_quality
+from meterledger.llm.repeats import remove_repeats
+from meterledger.llm.sharding import assign_shards
 from meterledger.llm.tokens import Vocabulary
 from meterledger.sources.scratch import scratch_folder
 
 SEQUENCE_LENGTH = 4096
+# The share of training tokens that each labelled domain should have.
+DOMAIN_WEIGHTS = {"clean": 0.95, "low_quality": 0.03, "toxic": 0.02}
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +29,14 @@ def word_vocabulary() -> Vocabulary:
     return Vocabulary.load("word_bpe_49k.json", end_id=1)
 
 
+def labelled_domains(spark: SparkSession, documents: DataFrame, folder: str) -> DomainClassifier:
+    """A classifier learned from the ``labels`` table. Toxic goes before low quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality")
+    domain = domain.when((F.col("toxic") == 0) & (F.col("quality") == 1), "clean")
+    labelled = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", domain.alias("domain"))
+    return fit_classifier(documents, labelled, list(DOMAIN_WEIGHTS))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """How repetitive each document is, whether it is kept, and if not, why."""
     return judge_quality(read_documents(spark, folder)).select(
@@ -36,6 +52,20 @@ def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     return write_matrices(sequences, f"{scratch_folder(spark, 'matrices')}/sequences")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document, as a digest, without passages of 35 words that occur twice."""
+    cleaned = remove_repeats(read_documents(spark, folder), window=35, keep_spacing=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the domains have their weights, four times at most."""
+    documents = read_documents(spark, folder)
+    mixture = fit_mixture(documents, labelled_domains(spark, documents, folder), DOMAIN_WEIGHTS, max_rate=4)
+    shares = (F.col("posteriors")[n].alias(f"p_{domain}") for n, domain in enumerate(DOMAIN_WEIGHTS))
+    return mixture.rates(documents).select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     placed = pack_online(read_documents(spark, folder), word_vocabulary(), SEQUENCE_LENGTH)
@@ -43,6 +73,16 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def shard_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document in eight shards of nearly equal bytes, with a checksum of its text."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    documents = read_documents(spark, folder).select("doc_id", "text", checksum.alias("text_crc32"))
+    return assign_shards(documents, shards=8).select(
+        *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, counts and a digest of the certain kinds, and all spans as ``kind:start:end``."""
     certain = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain]
@@ -61,3 +101,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.col("spans")["score"].alias("scores"),
     )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document, where a link is 85% similarity of four-word shingles."""
+    return similar_groups(read_documents(spark, folder), shingle=4, threshold=0.85)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of the corpus, a fifth of which is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
+    return score_documents(read_documents(spark, folder), ~held_out, order=3).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
