@@ -58,8 +58,10 @@ def keep_one_per_group(documents: DataFrame, shingle: int = 5, threshold: float
 
     Of rows with that same id exactly one stays. Rows without words are in no group and all stay.
     """
-    documents = documents.withColumn("text", F.col("text").cast("string"))
-    blocks = Blocks(documents)
+    # Arrow functions cannot take every column name, so the other columns travel under their numbers.
+    names = [name if name in ("doc_id", "text") else f"c{n}" for n, name in enumerate(documents.columns)]
+    rows = documents.toDF(*names).withColumn("text", F.col("text").cast("string"))
+    blocks = Blocks(rows)
     dropped = _groups(blocks, shingle, threshold, STRIPE_SHINGLES).where("row != first_row").select(
         F.shiftright("row", ROW_BITS).alias("block"),
         (F.col("row") % (1 << ROW_BITS)).cast("int").alias("place"),
@@ -70,7 +72,7 @@ def keep_one_per_group(documents: DataFrame, shingle: int = 5, threshold: float
         kept = np.delete(np.arange(block.rows.num_rows), block.notes[0]["place"].to_numpy())
         return pa.table(block.rows.take(kept))
 
-    return blocks.map(without_dropped, documents.schema, dropped)
+    return blocks.map(without_dropped, rows.schema, dropped).toDF(*documents.columns)
 
 
 def _groups(blocks: Blocks, shingle: int, threshold: float, stripe_shingles: int) -> DataFrame:
