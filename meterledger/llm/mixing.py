@@ -1,9 +1,10 @@
 """Mixing a corpus to target weights when a document's domain is only known as a probability.
 
 With rate r, a document of t tokens and posteriors p is expected to add r * t * p to the domains'
-totals. The rates, one per document, are fitted by projected gradient descent on the squared error of
-those totals. A step is one Spark aggregation; only the totals reach the driver. A document's rate is
-replayed from the short list of steps, so nothing is stored per document between them.
+totals. The rates, one per document, are fitted by projected gradient descent with momentum (Beck and
+Teboulle, 2009) on the squared error of those totals. A step is one Spark aggregation; only the totals
+reach the driver. A document's rate is replayed from the short list of steps, so nothing is stored per
+document between them.
 """
 
 import math
@@ -23,7 +24,10 @@ from meterledger.sources.scratch import ScratchTable
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. ``targets`` and ``expected`` are token totals in the order of the domains."""
+    """Fitted rates. A step is a gradient for each domain followed by the momentum.
+
+    ``targets`` and ``expected`` are token totals in the order of the domains.
+    """
 
     classifier: DomainClassifier
     max_rate: float
@@ -33,11 +37,13 @@ class Mixture:
     expected: list[float]
 
     def rate(self, posteriors: Column) -> Column:
-        def descend(rate: Column, step: Column) -> Column:
+        def descend(last_two: Column, step: Column) -> Column:
             gradient = reduce(add, (posteriors[n] * step[n] for n in range(len(self.targets))))
-            return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(self.max_rate))
+            moved = last_two[0] + step[len(self.targets)] * (last_two[0] - last_two[1]) - gradient
+            return F.array(F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.max_rate)), last_two[0])
 
-        return F.aggregate(constant(self.steps, "array<array<double>>"), F.lit(self.start), descend)
+        steps = constant(self.steps, "array<array<double>>")
+        return F.aggregate(steps, constant([self.start] * 2, "array<double>"), descend)[0]
 
     def rates(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """Each row with ``n_tokens`` (words), ``posteriors``, its ``rate`` and the ``copies`` drawn for it.
@@ -91,12 +97,19 @@ def fit_mixture(
     targets, expected = total * shares, start * available
     mixture = Mixture(classifier, float(max_rate), start, [], targets.tolist(), expected.tolist())
 
+    def error(totals: np.ndarray) -> float:
+        return (totals - targets) @ whitening @ (totals - targets)
+
+    before, streak = expected, 0
     for _ in range(max_steps if available.any() else 0):
-        mixture = replace(mixture, steps=[*mixture.steps, (whitening @ (expected - targets)).tolist()])
+        momentum = streak / (streak + 3)
+        gradient = whitening @ (expected + momentum * (expected - before) - targets)
+        mixture = replace(mixture, steps=[*mixture.steps, [*gradient.tolist(), momentum]])
         rated = table.rows.withColumn("drawn", tokens * mixture.rate(F.col("posteriors")))
         before, expected = expected, summed(rated, [F.col("drawn") * part for part in parts])
         if np.abs(expected - before).max() <= tolerance * total:
             break
+        streak = streak + 1 if error(expected) < error(before) else 0
     table.discard()
     return replace(mixture, expected=expected.tolist())
 
