@@ -85,6 +85,19 @@ class MixtureWeights:
         return usable / usable.sum()
 
 
+@dataclass(frozen=True)
+class FittedModel:
+    """The corpus with the counts of its n-grams, which stay distributed, and the mixture weights."""
+
+    blocks: Blocks
+    counts: list[DataFrame]
+    training: Tally
+    weights: MixtureWeights
+
+    def scores(self) -> DataFrame:
+        return self.blocks.map(partial(_scores, self.training, self.weights), SCORES, *self.counts)
+
+
 def score_documents(
     documents: DataFrame, learn_from: Column, order: int = 3, deleted_share: float = 0.1
 ) -> DataFrame:
@@ -99,8 +112,7 @@ def score_documents(
     are counted and scored each, null ids pass through, and a null condition is false. With nothing to
     learn from all scores are 0. No rows give no rows, and other columns are ignored.
     """
-    blocks, counts, training, weights = _fit(documents, learn_from, order, deleted_share)
-    return blocks.map(partial(_scores, training, weights), SCORES, *counts)
+    return fit_model(documents, learn_from, order, deleted_share).scores()
 
 
 def fit_weights(histogram: np.ndarray, estimates: np.ndarray, usable: np.ndarray) -> np.ndarray:
@@ -117,9 +129,10 @@ def fit_weights(histogram: np.ndarray, estimates: np.ndarray, usable: np.ndarray
     return weights
 
 
-def _fit(
-    documents: DataFrame, learn_from: Column, order: int, deleted_share: float
-) -> tuple[Blocks, list[DataFrame], Tally, MixtureWeights]:
+def fit_model(
+    documents: DataFrame, learn_from: Column, order: int = 3, deleted_share: float = 0.1
+) -> FittedModel:
+    """Count one order after another, then fit each bucket's weights in a task of its own."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     columns = F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn_from, F.lit(False))
@@ -143,7 +156,7 @@ def _fit(
         return pa.table({"bucket": [bucket], "weights": [weights.tolist()]})
 
     fitted = cells.groupBy("bucket").applyInArrow(fit_bucket, "bucket long, weights array<double>")
-    return blocks, counts, training, MixtureWeights(order, dict(fitted.collect()))
+    return FittedModel(blocks, counts, training, MixtureWeights(order, dict(fitted.collect())))
 
 
 def _begins(words: Words) -> np.ndarray:
