@@ -1,9 +1,9 @@
 """Turning documents into pieces of token ids inside tasks."""
 
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,9 @@ from meterledger.llm.words import is_space, slices
 
 # A task forgets the ids of the words it has seen once it holds this many, some 100 MB.
 REMEMBERED_WORDS = 600_000
-PROBE = "Words, it's said,  end\n\n at  spaces: 12 3 été   à\tla fin "
+# The tokenizer's results are large objects; a few hundred of them stay in the processor's cache.
+WORDS_PER_CALL = 256
+PROBE = "Words, it's said,  end\n\n at  spaces.Or stops...12 3 été \u00a0 à\tla fin "
 
 
 @dataclass(frozen=True)
@@ -49,34 +51,52 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the bounds between the texts. Null is the empty text."""
         data, text_bounds = flat_bytes(texts)
         cuts = _word_cuts(data, text_bounds)
         coded = binary_column(data, cuts).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known
-        new = [word for word in words if word not in known]
-        spelled = [word.decode(errors="replace") for word in new]
-        encodings = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-        known.update(zip(new, [array("I", encoding.ids).tobytes() for encoding in encodings]))
-        ids, bounds = flat_bytes(pa.array([known[word] for word in words], pa.binary()).take(coded.indices))
+        numbers = self._numbers_of(coded.dictionary.to_numpy(zero_copy_only=False))
+        ids, bounds = flat_bytes(self._ids.take(numbers).take(coded.indices))
         return ids.view(np.uint32), bounds[np.searchsorted(cuts, text_bounds)] // 4
 
+    def _numbers_of(self, words: np.ndarray) -> np.ndarray:
+        """Where the ids of these distinct words are remembered. New words are tokenized first."""
+        if len(self._numbers) > REMEMBERED_WORDS:
+            self._forget()
+        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
+        new = words[numbers < 0].tolist()
+        numbers[numbers < 0] = len(self._ids) + np.arange(len(new))
+        self._numbers.update(zip(new, count(len(self._ids))))
+
+        ids, bounds = [], [0]
+        for start in range(0, len(new), WORDS_PER_CALL):
+            spelled = [word.decode(errors="replace") for word in new[start : start + WORDS_PER_CALL]]
+            for encoding in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False):
+                ids += encoding.ids
+                bounds.append(len(ids))
+        self._ids = pa.concat_arrays([self._ids, binary_column(np.array(ids, np.uint32), np.array(bounds))])
+        return numbers
+
+    def _forget(self) -> None:
+        self._numbers: dict[bytes, int] = {}
+        self._ids = pa.array([], pa.large_binary())
+
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where white space follows a character that is certainly none: no token reaches across there.
+    """Where no token reaches across: before white space, and between a letter and a comma or period.
 
-    Such a character is visible ASCII, or has two bytes of which the first is not that of U+00A0.
+    White space only counts after a character that is certainly none: visible ASCII, or one of two
+    bytes of which the first is not that of the no-break space.
     """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    stop = (data == ord(",")) | (data == ord("."))
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & is_space(data[1:])
+    cut[1:-1] = visible[:-1] & is_space(data[1:]) | letter[:-1] & stop[1:]
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
