@@ -2,11 +2,9 @@
 
 import calendar
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +14,6 @@ from meterledger.functions.dates import date_literal, month_start
 
 Span = tuple[date, date]
 
-# Beyond this a filter costs more than it saves, and one span over all of them is used.
-MAX_SPANS = 64
-
 
 @dataclass(frozen=True)
 class Days:
@@ -49,8 +44,6 @@ class Days:
     @classmethod
     def _covering(cls, ranges: list[tuple[date | None, date | None]]) -> "Days":
         spans = _merged((first, last) for first, last in ranges if first)
-        if len(spans) > MAX_SPANS:
-            spans = ((spans[0][0], spans[-1][1]),)
         return cls(spans, undated=(None, None) in ranges)
 
     @classmethod
@@ -76,14 +69,22 @@ class Days:
         """A condition that is never null and that Parquet can test on its statistics."""
         if self == ALL_DAYS:
             return F.lit(True)
-        within = [day.between(date_literal(a), date_literal(b)) for a, b in self.spans]
-        dated = reduce(or_, within, F.lit(False))
+        dated = _within(day, self.spans) if self.spans else F.lit(False)
         return day.isNull() | dated if self.undated else day.isNotNull() & dated
 
 
 ALL_DAYS = Days(((date.min, date.max),), undated=True)
 
 
+def _within(day: Column, spans: Sequence[Span]) -> Column:
+    """A binary search, so that neither the depth of the condition nor a row's work grows with the spans."""
+    enclosed = day.between(date_literal(spans[0][0]), date_literal(spans[-1][1]))
+    if len(spans) == 1:
+        return enclosed
+    middle = len(spans) // 2
+    return enclosed & (_within(day, spans[:middle]) | _within(day, spans[middle:]))
+
+
 def _month_end(day: date) -> date:
     return day.replace(day=calendar.monthrange(day.year, day.month)[1])
 

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from meterledger.sources.days import MAX_SPANS, Days
+from meterledger.sources.days import Days
 from meterledger.sources.folders import Folder
-from meterledger.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from meterledger.sources.scratch import CHECKPOINT_SETTING, ScratchTable, scratch_folder
 from meterledger.sources.tables import reading_table
 from tests.helpers import bag, day, failing, readings_of
 
@@ -103,10 +103,21 @@ def test_stray_dates_do_not_widen_the_days(spark):
     )
 
 
-def test_very_scattered_days_become_one_span(spark):
-    dates = [date(1900 + year, 6, 1) for year in range(MAX_SPANS + 1)]
+def test_very_scattered_days_stay_apart(spark):
+    dates = [date(1900 + year, 6, 1) for year in range(300)]
     rows = readings_of(spark, [("A", "L", when, "Heat", 1.0) for when in dates])
-    assert Days.of(rows, F.col("recorded_date")) == Days(((dates[0], dates[-1]),))
+    days = Days.of(rows, F.col("recorded_date"))
+    assert days == Days(tuple(zip(dates, dates)))
+    around = rows.select(F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("by"), "recorded_date")
+    inside = around.where(days.contain(F.date_add("recorded_date", "by")))
+    assert bag(inside.select("by")) == bag([(0,)] * len(dates))
+
+
+def test_a_scratch_table_removes_only_its_own_folder(spark):
+    kept, dropped = ScratchTable(spark.range(3), "trial"), ScratchTable(spark.range(3), "trial")
+    (file, *_) = dropped.rows.inputFiles()
+    dropped.discard()
+    assert kept.rows.count() == 3 and not Folder(spark, file.rpartition("/")[0]).names()
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
