@@ -7,38 +7,68 @@ error object or a damaged download is never mistaken for data.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+# A key, a string value or a number. The groups hold what a skeleton keeps of each.
+_TOKEN = rf'("{_IN_STRING}")(?=\s*+:)|("){_IN_STRING}(")|-?([0-9])[0-9.eE+-]*+'
+
 
 def json_document(text: Column | str, data_type: DataType) -> Column:
-    """``text`` as ``data_type``, or null unless it is exactly one JSON value of that shape."""
-    # With a second value behind it, the parser has to read the text to its very end.
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), STRICT_JSON
-    )
+    """``text`` as ``data_type``, or null unless it is exactly one JSON value of that shape.
+
+    The type must hold a string somewhere. A second value is put behind the text, so that the parser
+    has to read to the very end, and it carries the text's own hash, which the text cannot supply.
+    """
+    seal = F.xxhash64(text).cast("string")
+    opening, closing, path = _place_of_string(data_type)
+    both = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+
+    def first_if_sealed(pair: Column) -> Column:
+        found = F.get(pair, 1)
+        for step in path:
+            found = F.get(found, step) if isinstance(step, int) else found[step]
+        return F.when((F.array_size(pair) == 2) & (found == seal), pair[0])
+
     # The lambda names the parsed pair, so that it is not parsed once for each use.
-    return F.transform(F.array(pair), lambda it: F.when(F.array_size(it) == 2, it[0]))[0]
+    return F.transform(F.array(F.from_json(both, ArrayType(data_type), STRICT_JSON)), first_if_sealed)[0]
 
 
 def json_objects(text: Column | str, fields: StructType) -> Column:
     """The elements of a JSON array as structs, or null if ``text`` is no well-formed array.
 
-    A field that is missing or of the wrong type is null. An element that is no object is null
-    and keeps its place; only arrays with such elements take the slower second parse.
+    A field that is missing or of the wrong type is null, and of a repeated key the last counts. An
+    element that is no object is null and keeps its place; only such arrays take the slower way.
     """
+    texts = ArrayType(StringType())
 
-    def object_or_null(element: Column) -> Column:
-        source = F.to_json(element)
-        return F.when(source.startswith("{"), F.from_json(source, fields, STRICT_JSON))
+    def object_or_null(source: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(source, fields, STRICT_JSON))
 
     return F.coalesce(
         json_document(text, ArrayType(fields)),
-        F.transform(json_document(text, ArrayType(VariantType())), object_or_null),
+        F.zip_with(json_document(text, texts), json_document(skeleton(text), texts), object_or_null),
     )
 
 
 def json_array_size(text: Column | str) -> Column:
     """The number of elements, or null exactly where ``json_objects`` gives null."""
-    return F.array_size(json_objects(text, StructType()))
+    return F.array_size(json_objects(text, StructType().add("", StringType())))
+
+
+def skeleton(text: Column | str) -> Column:
+    """Well-formed JSON with its keys and structure, but every string empty and every number one digit."""
+    return F.regexp_replace(text, _TOKEN, "$1$2$3$4")
+
+
+def _place_of_string(data_type: DataType) -> tuple[str, str, list[int | str]]:
+    """The JSON before and after a string in the least value of this type, and the path to it."""
+    if isinstance(data_type, ArrayType):
+        opening, closing, path = _place_of_string(data_type.elementType)
+        return f"[{opening}", f"{closing}]", [0, *path]
+    if isinstance(data_type, StructType):
+        name = next(field.name for field in data_type if field.dataType == StringType())
+        return f'{{"{name}":"', '"}', [name]
+    return '"', '"', []

@@ -91,12 +91,20 @@ def test_only_well_formed_arrays_have_a_size(evaluate):
     # Damaged on purpose for this test.
     bad = ["", "null", "{}", "<html>", "[", "[{}", "[{},]", "[] x", "[][]", "[],[]", "[]]", "['a']"]
     bad += ["[NaN]", '[{"a": tru}]', '[{"a": "\\x"}]', '[{"a": 01}]', '["a\tb"]', '"[]"', None]
+    good += ['[1,{"value":1,"value":2}]']
+    bad += ['[{"value":1}],null]', '[{"value":1}],[]] junk', '[1],["0"]]', '[{}],[{"timestamp":"0","":"0"}]]']
     expected = [len(json.loads(body)) for body in good] + [None] * len(bad)
     assert evaluate(documents.json_array_size, good + bad) == expected
     sizes = evaluate(lambda x: F.array_size(documents.json_objects(x, READING_JSON)), good + bad)
     assert sizes == expected
 
 
+def test_a_repeated_key_beside_a_stray_element_keeps_its_last_value(evaluate):
+    body = '[1, {"value": 1, "value": 2, "unit": "a\\": 5"}, "{\\"value\\": 3}", "\\u007b}"]'
+    ((number, kept, *texts),) = evaluate(lambda x: documents.json_objects(x, READING_JSON), [body])
+    assert (number, kept["value"], kept["unit"], texts) == (None, 2.0, 'a": 5', [None, None])
+
+
 def test_every_cut_of_a_document_is_rejected(evaluate):
     whole = json.dumps([{"value": "n/a", "unit": "k]W"}, {"value": 1.5, "extra": {"a": [1, [2]]}}])
     cuts = [whole[:length] for length in range(len(whole))]
