@@ -1,10 +1,11 @@
 """The property list as it is delivered: multi-line JSON files, each one whole document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterledger.functions.documents import json_document, json_objects
-from meterledger.schemas import PROPERTY, PROPERTY_FILE, PROPERTY_JSON
+from meterledger.schemas import PROPERTY, PROPERTY_FILE, PROPERTY_JSON, TEXT, nullable_columns
+from meterledger.sources.frames import frame_of
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 
@@ -17,15 +18,24 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(PROPERTY_FILE).parquet(path)
-    # The DataFrame readers skip files of zero bytes, and a failed export often leaves just that.
-    texts = spark.sparkContext.wholeTextFiles(path, spark.sparkContext.defaultParallelism)
-    return spark.createDataFrame(texts, "path string, text string").select(
+    files = spark.read.format("binaryFile").load(path)
+    # A scan skips files of zero bytes, and a failed export often leaves just that. The listing has them.
+    listing = frame_of(spark, zip(files.inputFiles()), nullable_columns(path=TEXT))
+    texts = files.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("text"))
+    listing, texts = (rows.withColumn("path", _plain_path("path")) for rows in (listing, texts))
+    empty = listing.join(texts, "path", "left_anti").withColumn("text", F.lit(""))
+    return texts.unionByName(empty).select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.regexp_replace("text", f"^{BYTE_ORDER_MARK}", "").alias("file_text"),
     )
 
 
+def _plain_path(uri: str) -> Column:
+    """Without escapes, and with one spelling of an empty host."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":///", ":/")
+
+
 def parse_property_files(files: DataFrame) -> DataFrame:
     """One row per listed property, and one ``malformed`` row for each unreadable file.
 

@@ -62,6 +62,8 @@ def test_a_folder_of_json_files_is_read_file_by_file(spark, tmp_path):
         "numbers.json": ("[{}, 1]", [unreadable]),
         "page.json": ("<html></html>", [unreadable]),
         "empty.json": ("", [unreadable]),
+        "a b+ä%41.json": ("", [unreadable]),
+        "c d+ö%42.json": ("<html>", [unreadable]),
     }
     for name, (content, _) in files.items():
         (tmp_path / name).write_bytes(content.encode())
@@ -83,11 +85,10 @@ def test_contraction_finds_the_same_components_as_a_search(spark):
         expected = [g for g in expected if g not in touched] + [set(link).union(*touched)]
 
     frame = frame_of(spark, links, nullable_columns(source=TEXT, target=TEXT))
-    for links_per_task in (5, 1000):
-        found: dict[str, list[str]] = {}
-        for node, component in rows_of(connected_components(frame, links_per_task)):
-            found.setdefault(component, []).append(node)
-        assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in expected if len(g) > 1)
+    found: dict[str, list[str]] = {}
+    for node, component in rows_of(connected_components(frame)):
+        found.setdefault(component, []).append(node)
+    assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in expected if len(g) > 1)
 
 
 def test_a_code_does_not_link_to_a_location_of_the_same_text(spark):
