@@ -9,12 +9,15 @@ from meterledger.functions.text import split_at, strip_white_space
 from meterledger.operators.components import connected_components
 from meterledger.operators.joins import lookup_side
 from meterledger.schemas import PROPERTY, PROPERTY_KEY
+from meterledger.sources.frames import frame_of
 
 # What joins several codes in one field of the list: a comma, or the Finnish word for "and".
 COMMA = ","
 CONJUNCTION = " ja "
 CODE_DELIMITERS = (COMMA, CONJUNCTION)
 
+LONGEST_SHORT_LIST = 10_000
+
 CANDIDATE_KEYS = {
     "code": ["property_code"],
     "code_location": PROPERTY_KEY,
@@ -98,6 +101,14 @@ def first_properties(properties: DataFrame, count: int) -> DataFrame:
     return properties.orderBy(*order).limit(count)
 
 
+def short_list(properties: DataFrame, count: int) -> DataFrame:
+    """The ``first_properties`` as a frame of fixed rows. They pass the driver, hence the bound."""
+    if not 0 <= count <= LONGEST_SHORT_LIST:
+        raise ValueError(f"a short list has at most {LONGEST_SHORT_LIST} rows; give a selection instead")
+    picked = first_properties(properties.select(PROPERTY.names), count)
+    return frame_of(properties.sparkSession, picked.collect(), PROPERTY)
+
+
 def property_names(properties: DataFrame) -> DataFrame:
     """One row per property with its least name, so that a join on it multiplies nothing."""
     names = properties.groupBy(PROPERTY_KEY).agg(F.min("property_name").alias("property_name"))

@@ -23,7 +23,7 @@ from meterledger.queries.trial import (
     trial_readings,
 )
 from meterledger.schemas import PROPERTY, PROPERTY_KEY, READING
-from meterledger.sources.frames import empty_frame, frame_of
+from meterledger.sources.frames import empty_frame
 
 
 def rows_with_any_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,7 @@ def first_listed(spark: SparkSession, data_dir: str, count: int = 5) -> DataFram
 
 def trial_selection(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first stored properties as the short list that a trial report starts from."""
-    picked = properties.first_properties(read(spark, data_dir, "stored_properties"), count)
-    return frame_of(spark, picked.collect(), PROPERTY)
+    return properties.short_list(read(spark, data_dir, "stored_properties"), count)
 
 
 def listed_meters(spark: SparkSession, data_dir: str) -> DataFrame:

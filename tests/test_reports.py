@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,11 +56,33 @@ def test_rows_come_in_date_order_with_undated_first(spark, snapshot_dir, query):
 
 
 def test_a_crowded_date_is_spread_over_partitions(spark):
-    copies = spark.range(30_000, numPartitions=12).select(F.lit(day(1)).alias("recorded_date"))
+    meters = spark.range(30_000, numPartitions=12).withColumn("recorded_date", F.lit(day(1)))
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     try:
-        sizes = reports.in_date_order(copies).rdd.glom().map(len).collect()
+        sizes = reports.in_date_order(meters).rdd.glom().map(len).collect()
     finally:
         spark.conf.unset(setting)
     assert sum(sizes) == 30_000 and max(sizes) <= 15_000
+
+
+def test_a_short_list_has_a_checked_bound(spark):
+    with pytest.raises(ValueError, match="at most"):
+        reports.narrow_to_first(properties_of(spark, LISTED), readings_of(spark, STORED), 10**6)
+
+
+def test_a_filter_on_the_report_reaches_the_scan(spark, snapshot_dir, capsys):
+    report = report_queries.property_energy_report(spark, snapshot_dir)
+    report.where("energy_type = 'Heat' AND recorded_date >= '2024-03-01'").explain("formatted")
+    plan = capsys.readouterr().out
+    (pushed,) = [line for line in re.findall("PushedFilters: .*", plan) if "energy_type" in line]
+    assert "EqualTo(energy_type,Heat)" in pushed and "GreaterThanOrEqual(recorded_date" in pushed
+    assert "LeftAnti" not in plan
+
+
+def test_the_report_scans_the_readings_once(spark, snapshot_dir):
+    report = report_queries.property_energy_report(spark, snapshot_dir)
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and len(re.findall(r"FileScan parquet \[[^]]*recorded_date", final)) == 1
+    assert len(re.findall("FileScan parquet", final)) == 3
