@@ -1,7 +1,8 @@
 """Use with the weather taken out, and lasting changes in it.
 
 Both start from ``day_factors``. A factor covers whatever moves all meters of a type on a day, so
-season, weekends and holidays are taken out along with the weather.
+season, weekends and holidays are taken out along with the weather. A day without a factor keeps
+its raw use, so no meter is lost.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +20,8 @@ MIN_SIGNIFICANCE = 8
 def _with_factors(readings: DataFrame, factors: DataFrame) -> DataFrame:
     # The factors are one row per fitted energy type and calendar day.
     per_day = F.broadcast(factors.select("energy_type", "recorded_date", "day_factor"))
-    return daily_values(readings).join(per_day, ["energy_type", "recorded_date"])
+    days = daily_values(readings).join(per_day, ["energy_type", "recorded_date"], "left")
+    return days.fillna({"day_factor": 1.0})
 
 
 def adjusted_months(readings: DataFrame, factors: DataFrame) -> DataFrame:

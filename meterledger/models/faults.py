@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.operators.series import array_sum, known, meter_arrays, of_types
+from meterledger.operators.series import array_sum, known, meter_arrays
 from meterledger.schemas import ENERGY_TYPES, METER_KEY
 from meterledger.sources.scratch import materialize
 
@@ -35,14 +36,17 @@ SYMPTOMS = {
 def inspection_ranking(
     readings: DataFrame, energy_types: Sequence[str] = ENERGY_TYPES, min_days: int = 28
 ) -> DataFrame:
-    """The meters with ``min_days`` values or more, most suspicious first, with their symptoms.
+    """All meters, most suspicious first, with their symptoms.
 
     What is normal is learned per energy type: a symptom earns points for how far it lies above
     the median, in units of the distance from the median to the ninth decile. Faulty meters barely
-    move either figure. The ``score`` is the length of the vector of a meter's points.
+    move either figure. The ``score`` is the length of the vector of a meter's points. Meters of other
+    types or with fewer than ``min_days`` values cannot be judged; they come last, without a score.
     """
-    meters = meter_arrays(of_types(readings, energy_types)).where(F.array_size("days") >= min_days)
-    symptoms = materialize(_symptoms(materialize(meters, "histories")), "symptoms")
+    meters = materialize(meter_arrays(readings), "histories")
+    judged = F.col("energy_type").isin(*energy_types) & (F.array_size("days") >= min_days)
+    unscored = meters.where(~judged).select(*METER_KEY, F.array_size("days").alias("days"))
+    symptoms = materialize(_symptoms(meters.where(judged)), "symptoms")
     norms = symptoms.groupBy("energy_type").agg(
         *[F.percentile_approx(name, [0.5, 0.9]).alias(f"usual_{name}") for name in SYMPTOMS]
     )
@@ -65,6 +69,7 @@ def inspection_ranking(
             "days",
             *SYMPTOMS,
         )
+        .unionByName(unscored, allowMissingColumns=True)
         .orderBy(F.desc("score"), *METER_KEY)
     )
 
@@ -74,11 +79,14 @@ def _symptoms(meters: DataFrame) -> DataFrame:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in SYMPTOMS))
     def examine(types: pa.Array, days: pa.Array, values: pa.Array) -> pa.Array:
-        findings = [
-            _examine(its_days.values.to_numpy(), its_values.values.to_numpy(), *peers[energy_type])
-            for energy_type, its_days, its_values in zip(types.to_pylist(), days, values)
-        ]
-        return pa.array(findings, pa.struct(dict.fromkeys(SYMPTOMS, pa.float64())))
+        meter = pc.list_parent_indices(days).to_numpy()
+        days, values = days.flatten().to_numpy(), values.flatten().to_numpy()
+        shifts = np.zeros(len(days))
+        for energy_type, (peer_days, peer_shifts) in peers.items():
+            own = pc.equal(types, energy_type).to_numpy(zero_copy_only=False)[meter]
+            shifts[own] = peer_shifts[np.searchsorted(peer_days, days[own])]
+        findings = _examine(meter, days, values, shifts)
+        return pa.StructArray.from_arrays([findings[name] for name in SYMPTOMS], list(SYMPTOMS))
 
     examined = meters.withColumn("findings", examine("energy_type", "days", "values"))
     return examined.select(*METER_KEY, F.array_size("days").alias("days"), "findings.*")
@@ -104,27 +112,39 @@ def _peer_use(meters: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     }
 
 
-def _examine(
-    days: np.ndarray, values: np.ndarray, peer_days: np.ndarray, peer_shifts: np.ndarray
-) -> dict[str, float]:
-    """One meter's symptoms, after the peers' shifts and its own weekly rhythm are taken out."""
+def _examine(meter: np.ndarray, days: np.ndarray, values: np.ndarray, shifts: np.ndarray) -> dict[str, np.ndarray]:
+    """Each meter's symptoms, after the peers' shifts and its own weekly rhythm are taken out.
+
+    The arrays have one entry per meter and day, ordered by both.
+    """
+    n_days = np.bincount(meter)
+    last_day = days[np.cumsum(n_days) - 1]
+    span = last_day - days[np.cumsum(n_days) - n_days] + 1
+
+    def count(owners: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, minlength=len(n_days))
+
+    def median(owners: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Not a number for a meter without any."""
+        ordered, sizes = np.append(numbers[np.lexsort((numbers, owners))], np.nan), count(owners)
+        starts = np.where(sizes > 0, np.cumsum(sizes) - sizes, len(numbers))
+        return (ordered[starts + np.maximum(sizes - 1, 0) // 2] + ordered[starts + sizes // 2]) / 2
+
     used = values > 0
-    residuals = np.log(values[used]) - peer_shifts[np.searchsorted(peer_days, days[used])]
-    weekdays = days[used] % 7
+    owner, residuals = meter[used], np.log(values[used]) - shifts[used]
+    weekdays = owner * 7 + days[used] % 7
     residuals -= np.bincount(weekdays, residuals)[weekdays] / np.bincount(weekdays)[weekdays]
-    jumps = np.diff(residuals)
-    is_recent = days[used] > days[-1] - RECENT_DAYS
-    recent, earlier = residuals[is_recent], residuals[~is_recent]
-    comparable = len(recent) and len(earlier)
-    span = days[-1] - days[0] + 1
+    jumps, follows = np.diff(residuals), owner[1:] == owner[:-1]
+    recent = days[used] > last_day[owner] - RECENT_DAYS
+    rise = median(owner[recent], residuals[recent]) - median(owner[~recent], residuals[~recent])
     bad_days = {
-        "negative_values": np.sum(values < 0),
-        "zero_values": np.sum(values == 0),
-        "frozen_values": np.sum((np.diff(values) == 0) & (values[1:] != 0)),
-        "missing_days": span - len(days),
-        "spikes": np.sum(np.minimum(residuals[1:], jumps) > math.log(SPIKE_FACTOR)),
+        "negative_values": count(meter[values < 0]),
+        "zero_values": count(meter[values == 0]),
+        "frozen_values": count(meter[1:][(np.diff(meter) == 0) & (np.diff(values) == 0) & (values[1:] != 0)]),
+        "missing_days": span - n_days,
+        "spikes": count(owner[1:][follows & (np.minimum(residuals[1:], jumps) > math.log(SPIKE_FACTOR))]),
     }
-    return {name: count / (span + BENEFIT_OF_DOUBT_DAYS) for name, count in bad_days.items()} | {
-        "erratic_use": np.median(np.abs(jumps)) if len(jumps) else 0.0,
-        "rising_use": np.median(recent) - np.median(earlier) if comparable else 0.0,
+    return {name: found / (span + BENEFIT_OF_DOUBT_DAYS) for name, found in bad_days.items()} | {
+        "erratic_use": np.nan_to_num(median(owner[1:][follows], np.abs(jumps[follows]))),
+        "rising_use": np.nan_to_num(rise),
     }

@@ -8,6 +8,7 @@ from meterledger.models import adjusted, baselines, faults, profiles
 from meterledger.models.day_factors import day_factors
 from meterledger.models.forecast import forecast_use
 from meterledger.queries.trial import LAST_LOAD_DATE, read
+from meterledger.schemas import ENERGY_TYPES
 
 
 def fit_day_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +19,13 @@ def fit_day_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_adjusted_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's monthly use with the day factors taken out, so that months can be compared."""
     readings = read(spark, data_dir, "stored_readings")
-    return adjusted.adjusted_months(readings, day_factors(readings))
+    return adjusted.adjusted_months(readings, day_factors(readings, ENERGY_TYPES))
 
 
 def usage_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters whose use changed for good against their peers, with the date and the ratio."""
     readings = read(spark, data_dir, "stored_readings")
-    return adjusted.level_shifts(readings, day_factors(readings))
+    return adjusted.level_shifts(readings, day_factors(readings, ENERGY_TYPES))
 
 
 def clipped_meter_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

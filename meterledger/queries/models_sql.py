@@ -1,6 +1,7 @@
 """The results of those ``models`` that are fixed exactly, stated in DuckDB SQL."""
 
 from meterledger.queries.shared_sql import DAILY, METER, month_of
+from meterledger.schemas import ENERGY_TYPES, MAIN_ENERGY_TYPES
 
 SCALING_PASSES = "".join(
     f""", levels_{n} AS (
@@ -13,15 +14,20 @@ SCALING_PASSES = "".join(
     for n in range(1, 11)
 )
 
-FIT_DAY_FACTORS = f"""
+
+def _day_factors(energy_types: tuple[str, ...]) -> str:
+    return f"""
 WITH positive AS MATERIALIZED (
-    SELECT * FROM {DAILY} WHERE reading_value > 0 AND energy_type IN ('Electricity', 'Heat')
+    SELECT * FROM {DAILY} WHERE reading_value > 0 AND energy_type IN {energy_types}
 ), factors_0 AS (
     SELECT DISTINCT energy_type, recorded_date, CAST(1 AS DOUBLE) AS factor FROM positive
 ){SCALING_PASSES}
 SELECT energy_type, recorded_date, factor / avg(factor) OVER (PARTITION BY energy_type) AS day_factor, meters
 FROM factors_10"""
 
+
+FIT_DAY_FACTORS = _day_factors(MAIN_ENERGY_TYPES)
+
 CLIPPED_METER_BASELINE = f"""
 WITH RECURSIVE clipping AS (
     SELECT {METER}, count(*) AS days, list(reading_value) AS kept FROM {DAILY} GROUP BY ALL
@@ -35,6 +41,6 @@ FROM clipping QUALIFY row_number() OVER (PARTITION BY {METER} ORDER BY len(kept)
 
 WEATHER_ADJUSTED_USE = f"""
 SELECT {METER}, {month_of("recorded_date")} AS month_start, count(*) AS days,
-       sum(reading_value) AS total, total * days / sum(day_factor) AS adjusted_total
-FROM {DAILY} JOIN ({FIT_DAY_FACTORS}) USING (energy_type, recorded_date)
+       sum(reading_value) AS total, total * days / sum(coalesce(day_factor, 1)) AS adjusted_total
+FROM {DAILY} LEFT JOIN ({_day_factors(ENERGY_TYPES)}) USING (energy_type, recorded_date)
 GROUP BY {METER}, month_start"""

@@ -15,6 +15,7 @@ from meterledger.queries import models
 from meterledger.queries.shared_sql import DAILY
 from meterledger.sources.snapshot import Snapshot
 from tests.helpers import INF, NAN, bag, day, duckdb_over, readings_of, rows_of
+from tests.odd_snapshot import write_snapshot
 
 START = date(2023, 1, 1)
 ODD = [("odd", "L", day(1), "Electricity", value) for value in (NAN, INF, None)]
@@ -171,9 +172,12 @@ def test_planted_faults_rank_first_with_their_symptom(spark):
         size = rng.uniform(1, 1000)
         rows += history(f"sound{number}", lambda d: size * healthy(d), range(rng.randrange(300), 400))
 
+    rows += history("new", healthy, range(5)) + history("other", healthy, energy_type="heat")
+
     ranking = faults.inspection_ranking(readings_of(spark, rows)).collect()
     symptoms = [*planted, "missing_days"]
-    assert len(ranking) == len(symptoms) + 40
+    assert [(row.property_code, row.score, row.days) for row in ranking[-2:]] == [("new", None, 5), ("other", None, 400)]
+    assert len(ranking) == len(symptoms) + 42
     worst, sound = ranking[: len(symptoms)], ranking[len(symptoms) :]
     assert {(row.property_code, row.main_symptom) for row in worst} == set(zip(symptoms, symptoms))
     assert worst[-1].score > 3 * sound[0].score
@@ -198,3 +202,22 @@ def test_planted_level_shifts_are_dated_and_sound_meters_left_alone(spark):
     assert {row.property_code: (row.ratio, row.shift_date) for row in found} == {
         code: (pytest.approx(ratio, rel=0.05), since) for code, (ratio, since) in shifts.items()
     }
+
+
+def test_rare_types_are_adjusted_and_no_meter_is_lost(spark, tmp_path):
+    rng, since = random.Random(8), date(2023, 4, 1)
+
+    def water(code, ratio=1.0):
+        def use(when):
+            return (ratio if when >= since else 1) * (2 + math.cos(season(when))) * rng.gauss(1, 0.03)
+
+        return history(code, use, range(200), "Water")
+
+    rows = water("leak", 2.0) + [row for n in range(20) for row in water(f"sound{n}")]
+    rows += history("misspelled", lambda _: 3, range(2), "water") + history("idle", lambda _: 0, range(2), "Heat")
+    folder = write_snapshot(tmp_path, {"stored_readings": rows})
+    assert [(row.property_code, row.shift_date) for row in models.usage_level_shifts(spark, folder).collect()] == [
+        ("leak", since)
+    ]
+    months = {row.property_code: row.adjusted_total for row in models.weather_adjusted_use(spark, folder).collect()}
+    assert set(months) == {row[0] for row in rows} and (months["misspelled"], months["idle"]) == (6, 0)
