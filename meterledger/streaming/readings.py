@@ -6,9 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterledger.functions.dates import utc_day
-from meterledger.operators.increments import unseen_rows
+from meterledger.functions.numbers import stored_precision
+from meterledger.operators.increments import row_changes, unseen_rows
+from meterledger.operators.joins import distinct_keys
 from meterledger.operators.properties import property_names
 from meterledger.operators.records import (
+    FETCH_ORDER,
     fetched_readings,
     latest_versions,
     newest_per_meter,
@@ -23,14 +26,18 @@ from meterledger.schemas import (
     DOUBLE,
     INSTANT,
     LONG,
+    METER_DAY_KEY,
+    METER_KEY,
     PROPERTY_KEY,
     READING,
     TEXT,
     nullable_columns,
 )
+from meterledger.sources.days import Days
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.scratch import cached
 from meterledger.sources.table import Table
+from meterledger.streaming.changes import ChangeLog
 from meterledger.streaming.runner import Progress
 
 FETCHED_READING = StructType([*nullable_columns(record_id=LONG, fetched_at=INSTANT), *READING])
@@ -81,39 +88,56 @@ class CurrentValues:
     """Each meter's newest reading. Readings dated after the day of their fetch are ignored."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = ParquetTable(spark, f"{folder}/current_values", CURRENT_VALUE)
+        order = ["recorded_date", "fetched_at"]
+        self.table = ChangeLog(spark, f"{folder}/current_values", CURRENT_VALUE, METER_KEY, order)
 
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
+        """Spark's state store holds each meter's newest reading and hands on those that a batch meets."""
         plausible = fetched_readings(records).where(F.col("recorded_date") <= utc_day("fetched_at"))
         return progress.start(newest_per_meter(plausible), self.update, mode="update")
 
     def update(self, changes: DataFrame, _: int) -> None:
-        # Stored rows have no record id, so a change wins a tie. Unlike a join, an aggregation
-        # reads the batch once and does not run the stateful step again.
-        both = self.table.read().unionByName(changes, allowMissingColumns=True)
-        self.table.overwrite(newest_per_meter(both))
+        self.table.apply(changes)
 
 
 class DailyTotals:
-    """Totals per day and type, in which a reading fetched later replaces the earlier one."""
+    """Totals per day and type, in which a reading fetched later replaces the earlier one.
+
+    A batch looks up only its own meter days, writes those that it changes, and moves the totals by
+    the differences. Readings have two decimals, so rounding a total to two undoes any drift.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.latest = ParquetTable(spark, f"{folder}/latest", FETCHED_READING, "recorded_date")
+        self.latest = ChangeLog(
+            spark, f"{folder}/latest", FETCHED_READING, METER_DAY_KEY, FETCH_ORDER, "recorded_date"
+        )
         self.table = ParquetTable(spark, f"{folder}/daily_totals", DAILY_TOTAL, "recorded_date")
 
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
         return progress.start(fetched_readings(records), self.update)
 
-    def update(self, readings: DataFrame, _: int) -> None:
-        days = self.latest.days_of(readings)
-        known = self.latest.read(days).unionByName(readings)
-        self.latest.overwrite(latest_versions(known), days)
-        totals = (
-            self.latest.read(days)
-            .groupBy("recorded_date", "energy_type")
-            .agg(F.count("*").alias("meters"), F.sum("reading_value").alias("total"))
+    def update(self, readings: DataFrame, batch_id: int) -> None:
+        with cached(latest_versions(readings)) as arrived:
+            days = self.latest.log.days_of(arrived)
+            known = self.latest.read(days, arrived.select(METER_DAY_KEY))
+            known = known.select(*METER_DAY_KEY, F.struct(*FETCH_ORDER, "reading_value").alias("old"))
+            is_newer = F.struct(*FETCH_ORDER, "reading_value") > F.col("old")
+            changes = arrived.join(known, METER_DAY_KEY, "left").where(F.col("old").isNull() | is_newer)
+            with cached(changes):
+                # The totals go first and bear the batch's number, so a replay cannot add to them twice.
+                if self.table.version().label != str(batch_id):
+                    self.table.overwrite(self._moved_totals(changes, days), days, label=str(batch_id))
+                self.latest.apply(changes)
+
+    def _moved_totals(self, changes: DataFrame, days: Days) -> DataFrame:
+        differences = changes.select(
+            "recorded_date",
+            "energy_type",
+            F.col("old").isNull().cast("long").alias("meters"),
+            (F.col("reading_value") - F.coalesce("old.reading_value", F.lit(0.0))).alias("total"),
         )
-        self.table.overwrite(totals, days)
+        both = self.table.read(days).unionByName(differences).groupBy("recorded_date", "energy_type")
+        return both.agg(F.sum("meters").alias("meters"), stored_precision(F.sum("total")).alias("total"))
 
 
 class NamedReadings:
@@ -141,18 +165,24 @@ class NamedReadings:
 class RestatementAlerts:
     """One alert for each value that differs from the one fetched before it.
 
-    The alerts of the days that a batch touches are derived anew from the kept history, so a late
-    record corrects or withdraws earlier alerts.
+    The alerts of the meter days in a batch are derived anew from the kept history, so a late record
+    corrects or withdraws earlier alerts. Only the differences are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.history = ParquetTable(spark, f"{folder}/history", FETCHED_READING, "recorded_date")
-        self.table = ParquetTable(spark, f"{folder}/alerts", ALERT, "recorded_date")
+        self.table = ChangeLog(spark, f"{folder}/alerts", ALERT, ["record_id"], dated_by="recorded_date")
 
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
         return progress.start(fetched_readings(records), self.update)
 
     def update(self, readings: DataFrame, _: int) -> None:
-        days = self.history.days_of(readings)
-        self.history.append(unseen_rows(readings, self.history.read(days)))
-        self.table.overwrite(restatements(self.history.read(days)), days)
+        with cached(readings):
+            days, touched = Days.of(readings, self.history.day), distinct_keys(readings, METER_DAY_KEY)
+
+            def own_history() -> DataFrame:
+                return self.history.read(days).join(touched, METER_DAY_KEY, "left_semi")
+
+            self.history.append(unseen_rows(readings, own_history()))
+            due, raised = restatements(own_history()), self.table.read(days, touched)
+            self.table.apply(row_changes(raised, due, ["record_id"]))
