@@ -10,14 +10,7 @@ from meterledger.functions.dates import date_literal
 from meterledger.functions.numbers import is_finite
 from meterledger.operators.properties import with_code
 from meterledger.operators.requests import LOOKBACK_DAYS, Run, each_of
-from meterledger.operators.series import (
-    daily_values,
-    each_day,
-    meter_history,
-    monthly_values,
-    of_types,
-    usable,
-)
+from meterledger.operators.series import daily_values, meter_history, of_types, usable
 from meterledger.schemas import MAIN_ENERGY_TYPES, METER_KEY, PROPERTY_KEY
 
 DAYS_PER_BLOCK = 64
@@ -163,14 +156,8 @@ def freshness(properties: DataFrame, readings: DataFrame, run: Run) -> DataFrame
     so_far = of_types(readings, run.energy_types).where(
         F.col("recorded_date") <= date_literal(run.run_date)
     )
-    last_months = (
-        monthly_values(so_far)
-        .groupBy(METER_KEY)
-        .agg(F.max(F.struct("month_start", "values")).alias("month"))
-        .select(*METER_KEY, "month.*")
-    )
     last = (
-        each_day(last_months)
+        usable(so_far)
         .groupBy(METER_KEY)
         .agg(F.max(F.struct("recorded_date", "reading_value")).alias("last"))
     )

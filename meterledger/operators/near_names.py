@@ -10,69 +10,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions.text import folded
-from meterledger.operators.joins import lookup_side
+from meterledger.operators.joins import distinct_keys
 from meterledger.schemas import PROPERTY_KEY
 from meterledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 12
 
-# A code with no more locations than this is searched directly, which is cheaper than masking.
-DIRECT_SEARCH_LIMIT = 64
 
-
-def nearest_locations(
-    wanted: DataFrame, listed: DataFrame, direct_search_limit: int = DIRECT_SEARCH_LIMIT
-) -> DataFrame:
+def nearest_locations(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """For each wanted property, the nearest listed location of its code within two edits.
 
     Both inputs hold distinct, non-null code and location pairs. Case and Unicode composition are
-    ignored. Ties go to the least name, and a property with no near name gets nulls.
+    ignored. Ties go to the least name, which then is not ``unrivalled``, and a property with no near
+    name gets nulls.
     """
-    sizes = listed.groupBy("property_code").agg(
-        (F.count("*") > direct_search_limit).alias("crowded")
-    )
-    names = materialize(
-        wanted.withColumn("is_listed", F.lit(False))
-        .unionByName(listed.withColumn("is_listed", F.lit(True)))
-        .join(lookup_side(sizes), "property_code", "left")
-        .withColumn("spelling", folded("location_name")),
-        "spellings",
-    )
-    unlisted = names.where(~F.col("is_listed"))
+    unlisted = materialize(wanted.withColumn("spelling", folded("location_name")), "spellings")
     candidates = (
-        names.where("is_listed")
-        .groupBy("property_code", "crowded", "spelling")
-        .agg(F.min("location_name").alias("location_name"))
+        listed.join(distinct_keys(unlisted, ["property_code"]), "property_code", "left_semi")
+        .groupBy("property_code", folded("location_name").alias("spelling"))
+        .agg(F.min("location_name").alias("least"), F.max("location_name").alias("greatest"))
     )
     probes = _with_search_keys(unlisted, MAX_EDITS).select(*PROPERTY_KEY, "spelling", "search_key")
     entries = _with_search_keys(candidates, 0).select(
-        "property_code",
-        "search_key",
-        F.col("location_name").alias("suggested_location"),
-        F.col("spelling").alias("listed_spelling"),
+        "property_code", "search_key", "least", "greatest", F.col("spelling").alias("listed_spelling")
     )
     nearest = (
         probes.join(entries, ["property_code", "search_key"])
         .withColumn("distance", F.levenshtein("spelling", "listed_spelling", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy(PROPERTY_KEY)
-        .agg(F.min(F.struct("distance", "suggested_location")).alias("nearest"))
+        .agg(
+            F.min(F.struct("distance", "least")).alias("first"),
+            F.max(F.struct(-F.col("distance"), "greatest")).alias("last"),
+        )
     )
     return unlisted.join(nearest, PROPERTY_KEY, "left").select(
-        *PROPERTY_KEY, "nearest.suggested_location", "nearest.distance"
+        *PROPERTY_KEY,
+        F.col("first.least").alias("suggested_location"),
+        "first.distance",
+        (F.col("first.least") == F.col("last.greatest")).alias("unrivalled"),
     )
 
 
 def _with_search_keys(names: DataFrame, max_shift: int) -> DataFrame:
-    """One row per way to mask two segments that grew or shrank by ``max_shift`` in all.
-
-    Names of codes that are not crowded get a single row with the same key.
-    """
+    """One row per way to mask two segments that grew or shrank by ``max_shift`` in all."""
 
     def each(first: Column | int, last: Column | int) -> Column:
-        choices = F.sequence(F.lit(first), F.lit(last))
-        return F.explode(F.when(F.col("crowded"), choices).otherwise(F.array(F.lit(0))))
+        return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
     left, right = F.col("left_segment"), F.col("right_segment")
     left_growth, right_growth = F.col("left_growth"), F.col("right_growth")
@@ -97,4 +82,4 @@ def _with_search_keys(names: DataFrame, max_shift: int) -> DataFrame:
         segments(left + 1, right, left_growth),
         segments(right + 1, F.lit(SEGMENTS), left_growth + right_growth),
     )
-    return masks.withColumn("search_key", F.when(F.col("crowded"), unmasked).otherwise(0))
+    return masks.withColumn("search_key", unmasked)

@@ -30,6 +30,11 @@ def of_types(readings: DataFrame, energy_types: Sequence[str]) -> DataFrame:
     return readings.where(F.col("energy_type").isin(*energy_types))
 
 
+def final_values(readings: DataFrame) -> DataFrame:
+    """One row per meter and day, for results that need no further shuffle by meter."""
+    return usable(readings).groupBy(METER_DAY_KEY).agg(F.max("reading_value").alias("reading_value"))
+
+
 def monthly_values(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:
     """One row per ``key`` and ``month_start``. ``values`` has a slot per day, null if missing."""
     return pack_months(usable(readings), key)

@@ -10,7 +10,7 @@ from meterledger.operators import continuity, integrity
 from meterledger.operators.increments import disagreements
 from meterledger.operators.records import fetched_readings, latest_versions
 from meterledger.operators.requests import Run
-from meterledger.operators.series import each_day, monthly_values, of_types, usable
+from meterledger.operators.series import final_values, of_types, usable
 from meterledger.queries.trial import LAST_LOAD_DATE, RUN_DATE, read
 from meterledger.schemas import MAIN_ENERGY_TYPES
 
@@ -47,7 +47,7 @@ def match_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For readings under an old or misspelled location, the listed location that was meant."""
     return integrity.suggest_locations(
         read(spark, data_dir, "stored_readings"), read(spark, data_dir, "stored_properties")
-    )
+    ).drop("unrivalled")
 
 
 def double_counted_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def meter_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def final_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading table with one value per meter and day, without repeats or provisional ones."""
-    return each_day(monthly_values(read(spark, data_dir, "stored_readings")))
+    return final_values(read(spark, data_dir, "stored_readings"))
