@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterledger.operators import records, responses
+from meterledger.operators import fields, records, responses
 from meterledger.operators.continuity import backfill_requests
 from meterledger.operators.increments import run_summary
 from meterledger.operators.requests import (
@@ -127,3 +127,9 @@ def convert_reading_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records as readings in kWh or m3, marked where another unit was converted."""
     converted = records.in_stored_units(read(spark, data_dir, "api_records"))
     return records.normalize(converted, "record_id", "converted")
+
+
+def audit_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that the property files and each run's responses really hold."""
+    files = fields.file_records(read(spark, data_dir, "property_files"))
+    return fields.field_census(files.unionByName(fields.response_records(read(spark, data_dir, "api_responses"))))
