@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from meterledger import schemas
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
 from meterledger.plans import backlog, maintenance
-from meterledger.plans.daily import run_daily_job
+from meterledger.plans.daily import Refresh, refresh_selection, run_daily_job
 from meterledger.plans.loads import backfill_readings
 from meterledger.queries.catalog import all_queries
 from meterledger.session import start_session
@@ -18,7 +18,7 @@ from meterledger.sources import tables
 from meterledger.sources.database import Database
 from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.http_service import HttpClient, LiveService
-from meterledger.sources.service import RecordedService, Service
+from meterledger.sources.service import ArchivedService, RecordedService, Service
 from meterledger.sources.snapshot import Snapshot
 from meterledger.sources.table import Table
 from meterledger.streaming import calls, readings
@@ -51,17 +51,31 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         _service(spark, options),
         Run(options.run_date, options.lookback_days, options.energy_types),
         first=options.first,
-        series_folder=f"{options.tables}/series",
         allow_empty_list=options.allow_empty_list,
     )
+    _deliver(result, options)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    selection = spark.read.schema(schemas.PROPERTY).parquet(options.selection)
+    run = Run(options.run_date, options.lookback_days, options.energy_types)
+    _deliver(refresh_selection(selection, _service(spark, options), _stored_tables(spark, options)[1], run), options)
+
+
+def _deliver(result: Refresh, options: argparse.Namespace) -> None:
+    """Only to new folders, so that a trial can never replace what a full run delivered."""
     if options.output:
         result.report.write.parquet(options.output)
+    if options.series_output:
+        for energy_type, series in result.series.items():
+            series.write.parquet(f"{options.series_output}/{energy_type.lower()}")
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     property_table, reading_table = _stored_tables(spark, options)
     run = Run(options.run_date, (options.run_date - options.since).days, options.energy_types)
-    backfill_readings(property_table.read(), _service(spark, options), reading_table, run)
+    service = _service(spark, options, recorded=ArchivedService)
+    backfill_readings(property_table.read(), service, reading_table, run)
 
 
 def _backlog(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,9 +113,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
+def _service(spark: SparkSession, options: argparse.Namespace, recorded: type = RecordedService) -> Service:
     if options.responses:
-        return RecordedService(spark.read.schema(schemas.RESPONSE).parquet(options.responses))
+        return recorded(spark.read.schema(schemas.RESPONSE).parquet(options.responses))
     client = HttpClient(options.service_url, options.timeout, options.tasks, options.threads)
     return LiveService(client, Snapshot(spark, options.tables).kept_table("api_responses"))
 
@@ -145,17 +159,24 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--tasks", type=int, default=HttpClient.tasks, help="tasks that call")
     fetching.add_argument("--threads", type=int, default=HttpClient.threads, help="calls per task")
 
+    reporting = argparse.ArgumentParser(add_help=False, parents=[fetching])
+    reporting.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    reporting.add_argument("--output", help="a new folder for the report")
+    reporting.add_argument("--series-output", help="a new folder for one series per energy type")
+
     parser = argparse.ArgumentParser(prog="meterledger")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the ready-made queries")
 
-    daily = commands.add_parser("daily", parents=[fetching], help="load properties and readings")
+    daily = commands.add_parser("daily", parents=[reporting], help="load properties and readings")
     daily.set_defaults(run=_daily)
     daily.add_argument("--property-list", required=True, help="a JSON file or a folder of them")
-    daily.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     daily.add_argument("--first", type=int, help="fetch and report only this many properties")
     daily.add_argument("--allow-empty-list", action="store_true", help="let it empty the table")
-    daily.add_argument("--output", help="a new folder for the report")
+
+    refresh = commands.add_parser("refresh", parents=[reporting], help="fetch for chosen properties")
+    refresh.set_defaults(run=_refresh)
+    refresh.add_argument("--selection", required=True, help="a Parquet dataset of properties")
 
     backfill = commands.add_parser("backfill", parents=[fetching], help="fetch missing days")
     backfill.set_defaults(run=_backfill)

@@ -24,19 +24,20 @@ QUARANTINED_RECORD = StructType([*schemas.RECORD, *schemas.nullable_columns(verd
 def load_backlog(records: DataFrame, table: Table, progress_folder: str) -> list[date]:
     """Append the records' new readings one run at a time, oldest first; return the runs loaded.
 
-    A run is a UTC day of fetching. Finished runs are noted in ``progress_folder``, which belongs
-    to this one backlog, and are skipped after a restart. A run that was cut short is loaded
-    again, which adds just the rows that it had not written.
+    A run is a UTC day of fetching. Finished runs are noted with their number of records in
+    ``progress_folder``, which belongs to this one backlog, and are skipped after a restart. A run
+    that was cut short or has gained late records is loaded again, which adds just what is missing.
     """
     progress = Folder(records.sparkSession, progress_folder)
-    finished = set(map(date.fromisoformat, progress.names()))
+    sizes = records.groupBy(utc_day("fetched_at")).count().collect()
+    markers, finished = {run: f"{run}_{count}" for run, count in sizes}, set(progress.names())
     readings = normalize(records, "fetched_at")
     runs = Days.of_each(readings, F.col("recorded_date"), batch=utc_day("fetched_at"))
-    pending = sorted(runs.keys() - finished)
+    pending = sorted(run for run in runs if markers[run] not in finished)
     for run_date in pending:
         of_run = readings.where(within_utc_day(F.col("fetched_at"), run_date))
         append_new(table, of_run, runs[run_date])
-        progress.add(run_date.isoformat())
+        progress.add(markers[run_date])
         log.info("loaded the run of %s", run_date)
     return pending
 

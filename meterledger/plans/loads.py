@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from meterledger.operators.continuity import backfill_requests
@@ -11,7 +11,15 @@ from meterledger.operators.increments import unseen_rows
 from meterledger.operators.properties import audit_keys, cleanse_codes
 from meterledger.operators.records import normalize
 from meterledger.operators.requests import Run, distinct_requests
-from meterledger.operators.responses import FAILURES, parse_bodies, received_readings, unpack
+from meterledger.operators.responses import (
+    FAILURES,
+    UNANSWERED,
+    parse_bodies,
+    received_readings,
+    unanswered_requests,
+    unpack,
+)
+from meterledger.sources.database import DatabaseTable
 from meterledger.sources.days import Days
 from meterledger.sources.property_files import listed_properties, parse_property_files
 from meterledger.sources.scratch import cached, materialize
@@ -62,6 +70,11 @@ def replace_all(table: Table, rows: DataFrame) -> Written:
     return Written(table.read(), misfits, misfit_count)
 
 
+def fill_if_missing(table: DatabaseTable, rows: DataFrame) -> Written | None:
+    """Create the table and give it the rows, repeats included. A table that exists is left alone."""
+    return None if table.exists() else replace_all(table, rows)
+
+
 def _sort_out(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     misfit = table.misfit()
     if misfit is None:
@@ -102,28 +115,39 @@ def extract_readings(properties: DataFrame, service: Service, run: Run) -> DataF
 
 def load_readings(properties: DataFrame, service: Service, table: Table, run: Run) -> ReadingLoad:
     """Fetch the run's readings for the properties' codes and append the new ones."""
-    return load_requests(distinct_requests(properties, run), service, table)
+    return _load_responses(service.call(distinct_requests(properties, run)), table)
 
 
 def backfill_readings(
     properties: DataFrame, service: Service, table: Table, run: Run
 ) -> ReadingLoad:
-    """Like ``load_readings``, but for a long lookback: ask only for the days that are missing."""
+    """Like ``load_readings``, but for a long lookback: ask only for the days that are missing.
+
+    Readings dated outside the days that a response was asked for are left out, so a day that has a
+    value gets no second one. Requests without any response are counted as ``unanswered``.
+    """
     table.create_if_missing()
     stored = table.read(Days(((run.start_date, run.run_date),)))
     missing = backfill_requests(properties, stored, run.start_date, run.run_date, run.energy_types)
-    return load_requests(materialize(missing, "requests"), service, table)
+    requests = materialize(missing, "requests")
+    responses = service.call(requests)
+    load = _load_responses(responses, table, F.col("recorded_date").between(F.col("start_date"), F.col("end_date")))
+    if unanswered := unanswered_requests(requests, responses).count():
+        log.warning("%d requests got no answer", unanswered)
+        load.calls_by_outcome[UNANSWERED] = unanswered
+    return load
 
 
-def load_requests(requests: DataFrame, service: Service, table: Table) -> ReadingLoad:
-    """Send the requests and append the new readings. Failed calls are counted and reported.
+def _load_responses(responses: DataFrame, table: Table, wanted: Column | None = None) -> ReadingLoad:
+    """Append the new readings that are ``wanted``. Failed calls are counted and reported.
 
     Rows are compared in all columns, so a restated value is stored beside the earlier one.
     """
-    responses = service.call(requests)
-    with cached(parse_bodies(responses).select("property_code", "outcome", "payload")) as parsed:
+    window = ["start_date", "end_date"]
+    with cached(parse_bodies(responses).select("property_code", *window, "outcome", "payload")) as parsed:
         calls = dict(parsed.groupBy("outcome").count().collect())
         failures = {outcome: calls[outcome] for outcome in FAILURES if outcome in calls}
         if failed := sum(failures.values()):
             log.warning("%d of %d calls failed: %s", failed, sum(calls.values()), failures)
-        return ReadingLoad(append_new(table, normalize(unpack(parsed))), calls)
+        readings = normalize(unpack(parsed, *window), *window)
+        return ReadingLoad(append_new(table, readings if wanted is None else readings.where(wanted)), calls)

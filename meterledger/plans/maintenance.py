@@ -1,6 +1,7 @@
 """Jobs that rewrite the reading table or keep tables derived from it."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from meterledger.operators.records import fetched_readings, latest_versions
 from meterledger.operators.series import usable
 from meterledger.operators.usage import monthly_totals
 from meterledger.schemas import METER_DAY_KEY, METER_KEY, MONTHLY_TOTAL, PROPERTY_KEY, READING
-from meterledger.sources import tables
 from meterledger.sources.days import ALL_DAYS, Days
+from meterledger.sources.folders import Folder
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Table
@@ -47,28 +48,43 @@ def compact(table: Table, days: Days = ALL_DAYS) -> int:
 
 
 def repair_locations(table: Table, properties: DataFrame) -> DataFrame:
-    """Move readings from misspelled locations to the listed ones; return the names changed.
+    """Move readings from misspelled locations to the listed ones; return all suggestions.
 
-    No row is added or removed, and only the days that have such readings are written again.
+    A name is ``renamed`` only if one listed name is nearest and has the same digits: names start with
+    a site number, so a changed digit is more likely another building. The rest are left for review.
+    No row is added or removed, and only the days that have renamed readings are written again.
     """
     suggested = suggest_locations(table.read(), properties).dropna(subset=["suggested_location"])
-    renames = materialize(suggested, "renames")
+    old_digits, new_digits = (F.regexp_replace(name, r"\D", "") for name in ("location_name", "suggested_location"))
+    safe = F.col("unrivalled") & (old_digits == new_digits)
+    suggestions = materialize(suggested.withColumn("renamed", safe), "renames")
+    renames = suggestions.where("renamed")
     days = table.days_of(table.read().join(renames, PROPERTY_KEY, "left_semi"))
     if days:
         joined = table.read(days).join(renames, PROPERTY_KEY, "left")
         listed_name = F.coalesce("suggested_location", "location_name")
         table.overwrite(joined.withColumn("location_name", listed_name), days)
-    return renames
+    return suggestions
 
 
-def export_by_month(readings: DataFrame, path: str) -> ParquetTable:
-    """Publish the readings in ``path``, one folder per month, in place of any earlier export.
+def export_by_month(readings: DataFrame, path: str) -> DataFrame:
+    """Publish the readings as a plain Parquet dataset divided by ``month``; return it as read back.
 
+    The rows are written to a hidden subfolder first, so a failed job leaves the earlier export as it
+    was. That one's months then move to ``_replaced``, which readers skip and the owner can expire.
     Nothing is shuffled: the reading table is loaded day by day, so a task holds few months.
     """
-    export = tables.reading_table(readings.sparkSession, path)
-    export.overwrite(readings)
-    return export
+    spark, name = readings.sparkSession, uuid4().hex
+    export = Folder(spark, path)
+    draft = Folder(spark, export.add_temporary_folder("_draft"))
+    rows = readings.select(*READING.names, month_start("recorded_date").alias("month"))
+    rows.write.mode("append").partitionBy("month").parquet(draft.path)
+    for source, target in ((export, Folder(spark, f"{export.path}/_replaced/{name}")), (draft, export)):
+        for month in source.names():
+            if month.startswith("month="):
+                source.move(month, target)
+    export.remove_temporary_folders()
+    return spark.read.schema(rows.schema).parquet(export.path)
 
 
 def monthly_summary_table(spark: SparkSession, path: str) -> ParquetTable:

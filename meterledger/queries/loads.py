@@ -11,8 +11,15 @@ from meterledger.operators.records import ACCEPTED, normalize
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
 from meterledger.operators.usage import month_overview
 from meterledger.plans import backlog, history, maintenance
-from meterledger.plans.daily import run_daily_job
-from meterledger.plans.loads import append_new, load_properties, load_readings, replace_all
+from meterledger.plans.daily import refresh_selection, report_selection, run_daily_job
+from meterledger.plans.loads import (
+    append_new,
+    backfill_readings,
+    fill_if_missing,
+    load_properties,
+    load_readings,
+    replace_all,
+)
 from meterledger.queries.trial import (
     HISTORY_START,
     RUN_DATE,
@@ -29,6 +36,7 @@ from meterledger.sources.database import Database
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.property_files import read_delivery
 from meterledger.sources.scratch import scratch_folder
+from meterledger.sources.service import ArchivedService
 from meterledger.sources.snapshot import Snapshot
 from meterledger.sources.tables import database_property_table, database_reading_table
 
@@ -63,7 +71,7 @@ def run_daily_etl(
     lookback_days: int = LOOKBACK_DAYS,
     energy_types: Sequence[str] = MAIN_ENERGY_TYPES,
 ) -> DataFrame:
-    """The report of the whole daily job, which also publishes one series per energy type."""
+    """The report of the whole daily job, which also delivers one series per energy type."""
     result = run_daily_job(
         spark,
         property_list=Snapshot(spark, data_dir).path("property_files"),
@@ -71,12 +79,43 @@ def run_daily_etl(
         reading_table=trial_readings(spark, data_dir),
         service=recorded_service(spark, data_dir),
         run=Run(run_date, lookback_days, energy_types),
-        series_folder=scratch_folder(spark, "series"),
         allow_empty_list=True,
     )
     return result.report
 
 
+def load_and_report_chosen(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    lookback_days: int = LOOKBACK_DAYS,
+    energy_types: Sequence[str] = MAIN_ENERGY_TYPES,
+) -> DataFrame:
+    """The whole history of the chosen properties, after fetching what is new for them alone."""
+    return refresh_selection(
+        read(spark, data_dir, "chosen_properties"),
+        recorded_service(spark, data_dir),
+        trial_readings(spark, data_dir),
+        Run(run_date, lookback_days, energy_types),
+    ).report
+
+
+def backfill_missing_readings(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HISTORY_START,
+    last_day: date = RUN_DATE,
+    energy_types: Sequence[str] = MAIN_ENERGY_TYPES,
+) -> DataFrame:
+    """The readings that close gaps older than the lookback, as appended to the reading table."""
+    return backfill_readings(
+        read(spark, data_dir, "stored_properties"),
+        ArchivedService(read(spark, data_dir, "history_responses")),
+        trial_readings(spark, data_dir),
+        Run(last_day, (last_day - first_day).days, energy_types),
+    ).written.rows
+
+
 class _LoadStopped(Exception):
     pass
 
@@ -122,6 +161,18 @@ def replace_properties_in_database(
     return replace_all(table, cleansed_list(spark, data_dir)).rows
 
 
+def report_chosen_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    energy_types: Sequence[str] = MAIN_ENERGY_TYPES,
+) -> DataFrame:
+    """The report of the chosen properties, for which the database hands out only their readings."""
+    table = database_reading_table(spark, database or trial_database(spark), trial_table_name("readings"))
+    fill_if_missing(table, read(spark, data_dir, "stored_readings"))
+    return report_selection(read(spark, data_dir, "chosen_properties"), table, energy_types)
+
+
 def validate_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's verdict, as read back from the accepted table and the quarantine."""
     accepted = backlog.accepted_table(spark, scratch_folder(spark, "accepted"))
@@ -156,7 +207,7 @@ def export_readings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month's folder holds after the reading table was exported."""
     readings = read(spark, data_dir, "stored_readings")
     export = maintenance.export_by_month(readings, scratch_folder(spark, "export"))
-    return month_overview(export.read())
+    return month_overview(export)
 
 
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

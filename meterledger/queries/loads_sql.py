@@ -78,3 +78,27 @@ SELECT *, DATE '2023-01-01' AS valid_from, DATE '2024-03-31' AS valid_until
 FROM (FROM earlier EXCEPT FROM later)
 UNION ALL SELECT *, DATE '2023-01-01', NULL FROM (FROM earlier INTERSECT FROM later)
 UNION ALL SELECT *, DATE '2024-03-31', NULL FROM (FROM later EXCEPT FROM earlier)"""
+
+
+LOAD_AND_REPORT_CHOSEN = f"""
+WITH fetched AS {normalized(decoded(run_responses("chosen_properties")))},
+     updated AS ({STORED} UNION ALL (SELECT * FROM fetched EXCEPT {STORED}))
+{report("chosen_properties", "updated")}"""
+
+REPORT_CHOSEN_FROM_DATABASE = f"""
+WITH held AS (
+    SELECT * FROM stored_readings
+    WHERE {fits("property_code", "location_name")} AND coalesce(isfinite(reading_value), true)
+      AND energy_type IN ('Electricity', 'Heat'))
+{report("chosen_properties", "held")}"""
+
+BACKFILL_MISSING_READINGS = f"""
+SELECT r.* EXCLUDE (response_id)
+FROM {normalized(decoded("history_responses"), "response_id")} r JOIN history_responses h USING (response_id)
+WHERE h.property_code IN (SELECT property_code FROM stored_properties WHERE property_code <> '')
+  AND h.reporting_group IN ('Electricity', 'Heat')
+  AND r.recorded_date BETWEEN greatest(h.start_date, DATE '2023-01-01') AND least(h.end_date, DATE '2024-03-31')
+  AND NOT EXISTS (SELECT 1 FROM stored_readings s
+                  WHERE s.property_code = h.property_code AND s.energy_type = h.reporting_group
+                    AND s.recorded_date = r.recorded_date AND isfinite(s.reading_value))
+EXCEPT SELECT * FROM {STORED}"""

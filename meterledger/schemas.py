@@ -31,7 +31,8 @@ def nullable_columns(**types: DataType) -> StructType:
 PROPERTY_KEY = ["property_code", "location_name"]
 METER_KEY = [*PROPERTY_KEY, "energy_type"]
 METER_DAY_KEY = [*PROPERTY_KEY, "recorded_date", "energy_type"]
-REQUEST_KEY = ["property_code", "reporting_group", "start_date", "end_date"]
+SERIES_KEY = ["property_code", "reporting_group"]
+REQUEST_KEY = [*SERIES_KEY, "start_date", "end_date"]
 
 # The reporting groups of the readings service. Few buildings have the last two.
 ENERGY_TYPES = ("Electricity", "Heat", "Water", "DistrictCooling")

@@ -11,9 +11,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -85,12 +86,16 @@ class DatabaseTable(Table):
         self.name = name
         self._stored = {column: (stored_names or {}).get(column, column) for column in schema.names}
 
+    def exists(self) -> bool:
+        try:
+            with self._transaction() as sql:
+                sql.execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
     def create_if_missing(self) -> None:
-        widths = ", ".join(
-            f"`{self._stored[column]}` VARCHAR({TEXT_WIDTH})" for column in self._of(StringType)
-        )
-        writer = self._writer(empty_frame(self.spark, self.schema), self.name)
-        writer.option("createTableColumnTypes", widths).mode("ignore").save()
+        self._create(empty_frame(self.spark, self.schema), self.name, with_widths=True)
 
     def misfit(self) -> Column:
         too_long = [exceeds_utf16_units(column, TEXT_WIDTH) for column in self._of(StringType)]
@@ -98,25 +103,53 @@ class DatabaseTable(Table):
         return reduce(or_, too_long + not_finite, F.lit(False))
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        return self._read(self.name, days)
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The database joins the table to the staged ``keys``, so other rows never leave it.
+
+        It may take texts for equal that are not, and the result is written to the shared folder so
+        that the staging table can go.
+        """
+        fitting = [~exceeds_utf16_units(c, TEXT_WIDTH) for c in self._of(StringType) if c in keys.columns]
+        keys = materialize(keys.dropna().where(reduce(and_, fitting, F.lit(True))).distinct(), "keys")
+        with self._staged(keys, keys.count(), with_widths=True) as staging:
+            with self._transaction() as sql:
+                columns = [sql.quoted(self._stored[column]) for column in keys.columns]
+            equal = " AND ".join(f"kept.{column} = asked.{column}" for column in columns)
+            # Distinct by the database's own comparison, so that no row is returned twice.
+            asked = f"(SELECT DISTINCT {', '.join(columns)} FROM {staging}) asked"
+            narrowed = f"(SELECT kept.* FROM {self.name} kept JOIN {asked} ON {equal}) narrowed"
+            return materialize(self._read(narrowed, ALL_DAYS), "database-rows")
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        return self._publish(rows, replacing=Days())
+
+    def overwrite(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
+        self._publish(rows, replacing=days)
+
+    def _read(self, source: str, days: Days) -> DataFrame:
         # Databases may ignore case or trailing spaces in comparisons, so Spark keeps its filters.
         reader = (
             self.spark.read.format("jdbc")
             .options(fetchsize=ROWS_PER_TRIP, pushDownPredicate=False)
             .options(**self.database.options)
-            .options(url=self.database.url, dbtable=self.name)
+            .options(url=self.database.url, dbtable=source)
         )
-        # Loading the plain table also registers the JDBC class that the slicing connects with.
+        # Loading the plain source also registers the JDBC class that the slicing connects with.
         rows = reader.load()
         if self.dated_by:
-            rows = reader.options(**self._date_slices(days)).load()
+            rows = reader.options(**self._date_slices(source, days)).load()
         # The cast sheds the declared width, which Spark would enforce on later writes.
         return self.conform(rows.select([F.col(s).alias(c) for c, s in self._stored.items()]))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        return self._publish(rows, replacing=Days())
-
-    def overwrite(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
-        self._publish(rows, replacing=days)
+    def _create(self, like: DataFrame, name: str, with_widths: bool) -> None:
+        """Texts without a declared width take nulls from Spark everywhere, but may not be comparable."""
+        writer = self._writer(like.limit(0), name).mode("ignore")
+        if with_widths:
+            texts = [self._stored[column] for column in self._of(StringType) if column in like.columns]
+            writer.option("createTableColumnTypes", ", ".join(f"`{c}` VARCHAR({TEXT_WIDTH})" for c in texts))
+        writer.save()
 
     def _publish(self, rows: DataFrame, replacing: Days) -> DataFrame:
         # The rows are fixed first: they may derive from this very table, and the work of
@@ -132,10 +165,10 @@ class DatabaseTable(Table):
         return rows
 
     @contextmanager
-    def _staged(self, rows: DataFrame, expected: int) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, expected: int, with_widths: bool = False) -> Iterator[str]:
         """A table of this call's own making that holds each of the rows exactly once."""
         staging = f"{self.name}_{uuid4().hex[:12]}"
-        self._writer(rows.limit(0), staging).save()
+        self._create(rows, staging, with_widths)
         try:
             for _ in range(STAGING_ATTEMPTS):
                 self._writer(rows, staging).mode("append").save()
@@ -152,11 +185,11 @@ class DatabaseTable(Table):
             with self._transaction() as sql:
                 sql.execute(f"DROP TABLE {staging}")
 
-    def _date_slices(self, days: Days) -> dict[str, str]:
+    def _date_slices(self, table: str, days: Days) -> dict[str, str]:
         """Reader options that leave other days in the database and read the rest in parallel."""
         stored = self._stored[self.dated_by]
         with self._transaction() as sql:
-            source = f"(SELECT * FROM {self.name}{self._where(days, sql)}) wanted_days"
+            source = f"(SELECT * FROM {table}{self._where(days, sql)}) wanted_days"
             day = sql.quoted(stored)
             first = last = None
             if self.database.connections > 1:

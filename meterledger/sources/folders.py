@@ -42,6 +42,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was added by another writer")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder of the same file system, which must not have one so named."""
+        self._files.mkdirs(target._location)
+        if target.has(name) or not self._files.rename(self._entry(name), target._entry(name)):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def add_temporary_folder(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
         folder = self._entry(f"{label}-{uuid4().hex}")

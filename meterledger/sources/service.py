@@ -4,8 +4,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterledger.schemas import REQUEST_KEY, RESPONSE
+from meterledger.schemas import REQUEST_KEY, RESPONSE, SERIES_KEY
 
 
 class Service(Protocol):
@@ -25,3 +26,19 @@ class RecordedService:
 
     def call(self, requests: DataFrame) -> DataFrame:
         return self.responses.join(requests, REQUEST_KEY, "left_semi").select(RESPONSE.names)
+
+
+@dataclass(frozen=True)
+class ArchivedService:
+    """Answers any range of days from earlier responses that were asked for other ranges.
+
+    A request receives every response that shares a day with it, marked with the shared days.
+    """
+
+    responses: DataFrame
+
+    def call(self, requests: DataFrame) -> DataFrame:
+        asked = requests.select(REQUEST_KEY).toDF(*SERIES_KEY, "asked_from", "asked_to")
+        shared = {"start_date": F.greatest("start_date", "asked_from"), "end_date": F.least("end_date", "asked_to")}
+        answers = self.responses.join(asked, SERIES_KEY).withColumns(shared)
+        return answers.where("start_date <= end_date").select(RESPONSE.names)

@@ -14,6 +14,7 @@ TABLES = {
     "stored_properties": schemas.PROPERTY,
     "chosen_properties": schemas.PROPERTY,
     "api_responses": schemas.RESPONSE,
+    "history_responses": schemas.RESPONSE,
     "api_records": schemas.RECORD,
     "stored_readings": schemas.READING,
 }

@@ -38,6 +38,13 @@ class Table(ABC):
     def overwrite(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Replace the rows of the given days with ``rows``, which must all lie on those days."""
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """Rows that include all which equal a row of ``keys`` in its columns; there may be others.
+
+        For files that is the whole table, since the caller's join will narrow the scan as well as any.
+        """
+        return self.read()
+
     def misfit(self) -> Column | None:
         """The condition under which a row cannot be stored unchanged, if there is one."""
         return None

@@ -30,18 +30,6 @@ def response_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.RESPONSE, dated_by="end_date")
 
 
-def series_table(spark: SparkSession, folder: str, energy_type: str) -> ParquetTable:
-    """The published series of one energy type, whose value column bears the type's name."""
-    name = energy_type.lower()
-    schema = schemas.nullable_columns(
-        property_code=schemas.TEXT,
-        location_name=schemas.TEXT,
-        recorded_date=schemas.DATE,
-        **{name: schemas.DOUBLE},
-    )
-    return ParquetTable(spark, f"{folder}/{name}", schema, dated_by="recorded_date")
-
-
 def database_property_table(
     spark: SparkSession, database: Database, name: str = "properties", camel_case: bool = False
 ) -> DatabaseTable:

@@ -48,9 +48,16 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "api_responses": _responses(rng),
         "api_records": _records(rng),
         "stored_readings": _readings(rng),
+        "history_responses": _history(rng),
     }
 
 
+def _history(rng: random.Random) -> list[tuple]:
+    """Responses whose ranges overlap each other and need not hold the days of their objects."""
+    starts = [rng.randint(5, 28) for _ in range(250)]
+    return [(*row[:3], day(n), day(n + rng.randint(0, 14)), *row[5:]) for row, n in zip(_responses(rng), starts)]
+
+
 def _files(rng: random.Random, listed: list[tuple]) -> list[tuple]:
     objects = [
         {"propertyName": name, "extra": {"a": [1]}, "propertyCode": code, "locationName": location}

@@ -1,9 +1,10 @@
 import pytest
 
 from meterledger import cli
+from meterledger.operators.reports import energy_series
 from meterledger.queries.catalog import all_queries
 from meterledger.queries.loads_sql import LOAD_PROPERTY_DIMENSION
-from meterledger.queries.shared_sql import decoded, normalized, run_responses
+from meterledger.queries.shared_sql import decoded, normalized
 from meterledger.queries.streams_sql import STREAM_CALL_HEALTH, STREAM_NAMED_READINGS
 from meterledger.sources.snapshot import Snapshot
 from meterledger.streaming.calls import CallHealth
@@ -36,6 +37,14 @@ def test_the_tables_of_the_daily_job_can_be_kept_and_queried(spark, snapshot_dir
     report, again = (spark.read.parquet(str(tmp_path / name)) for name in ("report", "again"))
     assert not report.dropna().isEmpty() and bag(report) == bag(again)
 
+    run(
+        "refresh --run-date 2024-03-31",
+        *("--tables", kept.folder, "--series-output", str(tmp_path / "series")),
+        *("--selection", source.path("chosen_properties"), "--responses", source.path("api_responses")),
+    )
+    heat = energy_series(source.read("chosen_properties"), kept.read("stored_readings"), "Heat")
+    assert not heat.isEmpty() and bag(spark.read.parquet(str(tmp_path / "series" / "heat"))) == bag(heat)
+
     run("stream call-health --tables", kept.folder, "--source", source.path("api_responses"))
     health = CallHealth(spark, f"{kept.folder}/live/call-health").table.read()
     assert_matches_sql(health, duckdb_over(snapshot_dir), STREAM_CALL_HEALTH)
@@ -47,9 +56,13 @@ def test_a_backfill_and_then_streams_fill_new_tables(spark, snapshot_dir, tmp_pa
     responses, expected = source.path("api_responses"), duckdb_over(snapshot_dir)
 
     run("backfill --since 2024-03-17 --run-date 2024-03-31 --tables", kept.folder, "--responses", responses)
-    coded = "(SELECT * FROM stored_properties WHERE property_code <> '')"
-    of_run = normalized(decoded(run_responses(coded)))
-    assert_matches_sql(kept.read("stored_readings"), expected, f"SELECT DISTINCT * FROM {of_run}")
+    within_range = f"""
+        SELECT DISTINCT r.* EXCLUDE (response_id)
+        FROM {normalized(decoded("api_responses"), "response_id")} r JOIN api_responses a USING (response_id)
+        WHERE a.property_code IN (SELECT property_code FROM stored_properties WHERE property_code <> '')
+          AND a.reporting_group IN ('Electricity', 'Heat')
+          AND recorded_date BETWEEN greatest(start_date, DATE '2024-03-17') AND end_date"""
+    assert_matches_sql(kept.read("stored_readings"), expected, within_range)
 
     run("stream load-responses --tables", kept.folder, "--source", responses)
     run("compact --since 2024-03-20 --tables", kept.folder)

@@ -1,8 +1,7 @@
 import random
+import re
 import unicodedata
 
-import pytest
-
 from meterledger.operators.near_names import nearest_locations
 from meterledger.queries.loads import repair_orphan_locations
 from meterledger.queries.quality import match_orphan_locations
@@ -42,8 +41,7 @@ def misspell(rng: random.Random, name: str) -> str:
     return rng.choice([name, name.upper(), unicodedata.normalize("NFD", name)])
 
 
-@pytest.mark.parametrize("direct_search_limit", [0, 20, 1000])
-def test_masking_loses_no_near_name(spark, direct_search_limit):
+def test_masking_loses_no_near_name(spark):
     rng = random.Random(5)
     lengths = [0, 1, 2, 3, 5, 11, 12, 13, 25, 40, 130]
     listed = {
@@ -55,8 +53,8 @@ def test_masking_loses_no_near_name(spark, direct_search_limit):
     def frame(pairs):
         return properties_of(spark, [(*pair, None) for pair in pairs]).select(PROPERTY_KEY)
 
-    found = nearest_locations(frame(wanted), frame(listed), direct_search_limit)
-    assert bag(found) == bag(by_comparing_all(wanted, listed))
+    found = nearest_locations(frame(wanted), frame(listed))
+    assert bag(found.drop("unrivalled")) == bag(by_comparing_all(wanted, listed))
 
 
 def test_orphans_of_a_snapshot_are_matched_and_repaired(spark, snapshot_dir):
@@ -72,7 +70,12 @@ def test_orphans_of_a_snapshot_are_matched_and_repaired(spark, snapshot_dir):
     assert any(distance is not None for *_, distance in expected)
     assert bag(match_orphan_locations(spark, snapshot_dir)) == bag(expected)
 
-    renames = {(code, name): nearest for code, name, nearest, _ in expected if nearest is not None}
+    def is_safe(code, name, nearest, distance) -> bool:
+        rivals = [other for its, other in listed if its == code and edit_distance(name, other) == distance]
+        return rivals == [nearest] and re.findall(r"\d", name) == re.findall(r"\d", nearest)
+
+    renames = {match[:2]: match[2] for match in expected if is_safe(*match)}
+    assert renames
     stored = tables.sql(f"SELECT * FROM {STORED}").fetchall()
     repaired = [(code, renames.get((code, name), name), *rest) for code, name, *rest in stored]
     assert bag(repair_orphan_locations(spark, snapshot_dir)) == bag(repaired)
