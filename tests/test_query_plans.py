@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterledger.queries import catalog, loads, streams
 
@@ -14,7 +15,7 @@ READ_ONLY = {
 }
 
 # These hand one small step to Python, in Arrow batches.
-USE_PYTHON = {"clipped_meter_baseline", "linked_property_groups"}
+USE_PYTHON = {"clipped_meter_baseline", "score_faulty_meters"}
 
 
 @pytest.fixture
@@ -26,9 +27,28 @@ def plan_of(spark, snapshot_dir, capsys):
     return plan
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that is written, which the plan of the result no longer shows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize("name", ["run_daily_etl", "upsert_latest_readings", "stream_daily_totals"])
+def test_jobs_that_write_pair_no_rows_and_call_no_python(spark, snapshot_dir, written_plans, name):
+    catalog.all_queries()[name](spark, snapshot_dir)
+    assert written_plans and not re.search("Cartesian|NestedLoop|Python|InArrow", "".join(written_plans))
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_query_pairs_all_rows_or_calls_python_row_by_row(plan_of, name):
-    plan = plan_of(name)
+def test_no_query_pairs_all_rows_or_calls_python_row_by_row(plan_of, written_plans, name):
+    plan = plan_of(name) + "".join(written_plans)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert bool(re.search("ArrowEvalPython|MapInArrow", plan)) <= (name in USE_PYTHON)
 
