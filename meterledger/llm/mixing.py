@@ -3,7 +3,7 @@
 With rate r, a document of t tokens and posteriors p is expected to add r * t * p to the domains'
 totals. The rates, one per document, are fitted by projected gradient descent with momentum (Beck and
 Teboulle, 2009) on the squared error of those totals. A step is one Spark aggregation; only the totals
-reach the driver. A document's rate is replayed from the short list of steps, so nothing is stored per
+are collected. A document's rate is replayed from the short list of steps, so nothing is stored per
 document between them.
 """
 

@@ -20,7 +20,7 @@ ID_BITS = 24
 RANGES_PER_SHARD, SAMPLES_PER_RANGE = 128, 16
 # A range is subdivided above this many times its target weight.
 OVERFULL = 2
-# The share of a shard by which a boundary may move so as not to part equal texts.
+# So as not to part equal texts, a boundary may move by this share of a shard or half the largest row.
 GROUP_TOLERANCE = 0.01
 # A row weighs its bytes and this share of the mean, so that a range of empty texts is bounded too.
 ROW_WEIGHT = 0.25
@@ -34,13 +34,14 @@ class Ranges:
     greatest: np.ndarray
     rows: np.ndarray
     size: np.ndarray
+    largest_row: np.ndarray
 
 
 def assign_shards(documents: DataFrame, shards: int = 8, range_bytes: int = 256 << 20) -> DataFrame:
     """Each row with its ``size`` (UTF-8 bytes plus 1), its ``shard`` and its gapless ``slot`` there.
 
-    The driver holds a few numbers per range, and a range has about ``range_bytes`` at most, however
-    few the shards. Shards differ by no more than a few hundredths, or by their largest document.
+    Only a few numbers per range are collected, and a range has about ``range_bytes`` at most, however
+    few the shards. A shard is off its share by a few hundredths at most, or by the largest document.
 
     A null text has size 1; a very long one is never cut. Equal texts share a shard unless that would
     upset the balance. Rows equal in id and text, null ids included, take adjacent slots. With fewer
@@ -94,22 +95,25 @@ def split_into_ranges(keys: DataFrame, at_least: int, range_bytes: int) -> Range
     row_weight = float(ROW_WEIGHT * total / max(rows, 1))
     target = float(min((total + row_weight * rows) / at_least, range_bytes))
     while True:
-        overfull = (ranges.size + row_weight * ranges.rows > OVERFULL * target) & (ranges.least < ranges.greatest)
+        overfull = ranges.size + row_weight * ranges.rows > OVERFULL * target
+        overfull &= ranges.least < ranges.greatest
         if not overfull.any():
             return ranges
         weight = F.col("size") + row_weight
-        chance = look_up(F.col("key"), ranges.least[1:], chance=overfull * (SAMPLES_PER_RANGE / target))["chance"]
-        drawn = keys.where(uniform(F.col("key"), F.lit(len(splitters))) < chance * weight)
+        rate = look_up(F.col("key"), ranges.least[1:], rate=overfull * (SAMPLES_PER_RANGE / target))["rate"]
+        drawn = keys.where(uniform(F.col("key"), F.lit(len(splitters))) < rate * weight)
         # Each drawn row stands for the weight that it took to draw one; equal keys are drawn together.
         sample = drawn.groupBy("key").agg(F.greatest(F.sum(weight), F.lit(target / SAMPLES_PER_RANGE)))
         found = _quantiles(*(column.to_numpy() for column in sample.toArrow().sort_by("key").columns), target)
         # The greatest key splits its range in any case, so the loop ends whatever the sample held.
         splitters = np.unique(np.concatenate([splitters, found, ranges.greatest[overfull]]))
-        ranges = _measure(keys, look_up(F.col("key"), splitters, range=np.arange(len(splitters) + 1))["range"])
+        numbers = np.arange(len(splitters) + 1)
+        ranges = _measure(keys, look_up(F.col("key"), splitters, number=numbers)["number"])
 
 
 def _measure(keys: DataFrame, number: Column) -> Ranges:
-    measured = keys.groupBy(number.alias("range")).agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"))
+    figures = F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size")
+    measured = keys.groupBy(number.alias("range")).agg(*figures)
     return Ranges(*(column.to_numpy() for column in measured.toArrow().sort_by("range").columns[1:]))
 
 
@@ -135,5 +139,6 @@ def _shards_of(ranges: Ranges, shards: int) -> np.ndarray:
         return allowed[np.searchsorted(middles, wanted)]
 
     exact, whole = nearest(np.arange(len(reached))), nearest(np.flatnonzero(between_groups))
-    cuts = np.where(np.abs(reached[whole] - wanted) <= GROUP_TOLERANCE * share, whole, exact)
+    leeway = max(GROUP_TOLERANCE * share, ranges.largest_row.max(initial=0) / 2)
+    cuts = np.where(np.abs(reached[whole] - wanted) <= leeway, whole, exact)
     return np.searchsorted(np.sort(cuts), np.arange(len(ranges.size)), "right")
