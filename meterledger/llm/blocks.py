@@ -3,7 +3,11 @@
 A Spark row for every n-gram would be many times the size of the corpus. So documents are written
 once in compressed blocks, and keys travel as arrays: each block adds up its own keys and sends every
 hash range its share, a task per range adds up the shares, and the totals return in the order asked.
-A key is sent once per block however frequent it is, so no key can overload a task.
+A key is sent once per block however frequent it is.
+
+With more ranges than a block can usefully address, shares go to wider ranges first, where relays
+merge those of many blocks and pass them on like blocks of their own. Shares thus stay long, and a
+task hears from a bounded number of senders, at any size of corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +28,8 @@ from meterledger.sources.scratch import ScratchTable
 
 # A range gets the keys of this much text, at most about half a million of them.
 TEXT_BYTES_PER_RANGE = 3 << 20
+# The most ranges to which one block or relay sends.
+FAN_OUT = 1 << 14
 # Rows here are large and already compressed, so writers must look at their size after each one.
 LARGE_ROWS = {
     "parquet.block.size": str(16 << 20),
@@ -32,6 +38,8 @@ LARGE_ROWS = {
 }
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW_BITS = 20
+SHARES = "block long, place int, n_keys long, keys binary, data binary"
+TOTALS = "block long, place int, data binary, distinct array<long>, total array<long>"
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,7 @@ class Blocks:
     def __init__(self, *parts: DataFrame):
         self._spark, self._parts = parts[0].sparkSession, len(parts)
         schema = "block long, text_bytes long, data binary"
-        packed = [rows.mapInArrow(partial(_pack, part, len(parts)), schema) for part, rows in enumerate(parts)]
+        packed = [rows.mapInArrow(partial(_pack, n, len(parts)), schema) for n, rows in enumerate(parts)]
         self._table = ScratchTable(reduce(DataFrame.union, packed), "blocks", LARGE_ROWS)
         text_bytes = self._table.rows.agg(F.sum("text_bytes")).first()[0] or 0
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
@@ -109,19 +117,26 @@ class Blocks:
 
         Its arrays ``distinct`` and ``total`` add up to the keys and the occurrences of each tally.
         """
-        shares = self.map(
-            partial(_shares, keys_of, self._ranges),
-            "block long, place int, n_keys long, keys binary, data binary",
-            *notes,
-        )
-        totals = shares.groupBy("place").applyInArrow(
-            _add_up, "block long, place int, data binary, distinct array<long>, total array<long>"
-        )
-        return written(totals, "counts").rows
+        ranges = min(self._ranges, FAN_OUT)
+        return self._totals(self.map(partial(_shares, keys_of, ranges), SHARES, *notes), ranges).rows
 
     def discard(self) -> None:
         self._table.discard()
 
+    def _totals(self, shares: DataFrame, ranges: int) -> ScratchTable:
+        if ranges == self._ranges:
+            return written(shares.groupBy("place").applyInArrow(_add_up, TOTALS), "counts")
+        relays, finer = -(-self._ranges // ranges), min(self._ranges, ranges * FAN_OUT)
+        relay = F.col("place").cast("long") * relays + F.pmod(F.xxhash64("block"), F.lit(relays))
+        held = written(shares.withColumn("relay", relay), "shares")
+        by_relay = held.rows.groupBy("relay")
+        totals = self._totals(by_relay.applyInArrow(lambda rows: _relay(finer, rows), SHARES), finer)
+        answers = by_relay.cogroup(totals.rows.groupBy("block")).applyInArrow(_hand_back, TOTALS)
+        result = written(answers, "counts")
+        held.discard()
+        totals.discard()
+        return result
+
 
 def written(rows: DataFrame, label: str) -> ScratchTable:
     """A scratch table whose shuffle files are freed at once, since nothing will read them again."""
@@ -174,12 +189,37 @@ def _shares(keys_of: KeysOf, n_ranges: int, block: Block) -> pa.Table:
     distinct, index = _distinct(keys)
     counted = (index if tally is None else index[tally] for tally in tallies)
     counts = np.column_stack([np.bincount(each, minlength=len(distinct)) for each in counted])
+    return _split(block.id, distinct, counts, n_ranges)
+
+
+def _relay(n_ranges: int, shares: pa.Table) -> pa.Table:
+    distinct, _, counts = _merged(shares)
+    return _split(shares["relay"][0].as_py(), distinct, counts, n_ranges)
+
+
+def _add_up(shares: pa.Table) -> pa.Table:
+    _, index, totals = _merged(shares)
+    return _answers(shares, totals.take(index, axis=0), np.count_nonzero(totals, axis=0), totals.sum(axis=0))
+
+
+def _hand_back(shares: pa.Table, answers: pa.Table) -> pa.Table:
+    distinct, index, own = _merged(shares)
+    totals = from_varints(flat_bytes(answers.sort_by("place")["data"])[0]).reshape(len(distinct), -1)
+    summaries = (
+        answers[name].combine_chunks().flatten().to_numpy().reshape(-1, own.shape[1]).sum(axis=0)
+        for name in ("distinct", "total")
+    )
+    return _answers(shares, totals.take(index, axis=0), *summaries)
+
+
+def _split(sender: int, distinct: np.ndarray, counts: np.ndarray, n_ranges: int) -> pa.Table:
+    """One share for each range that holds any of the keys, which are in ascending order."""
     place = (distinct[:, 0] >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
     places, sizes = np.unique(place, return_counts=True)
     bounds = bounds_of(sizes)
     return pa.table(
         {
-            "block": np.full(len(places), block.id),
+            "block": np.full(len(places), sender),
             "place": places.astype(np.int32),
             "n_keys": sizes,
             "keys": binary_column(distinct.ravel(), bounds * distinct.shape[1]).cast(pa.binary()),
@@ -188,20 +228,26 @@ def _shares(keys_of: KeysOf, n_ranges: int, block: Block) -> pa.Table:
     )
 
 
-def _add_up(shares: pa.Table) -> pa.Table:
-    bounds = bounds_of(shares["n_keys"].to_numpy())
+def _merged(shares: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of the shares, where each sent key is among them, and their summed counts."""
+    sent = shares["n_keys"].to_numpy().sum()
     keys = np.require(flat_bytes(shares["keys"])[0].view(np.uint64), requirements="A")
-    counts = from_varints(flat_bytes(shares["data"])[0]).reshape(bounds[-1], -1)
-    _, index = _distinct(keys.reshape(bounds[-1], -1))
-    totals = np.column_stack([np.bincount(index, tally) for tally in counts.T]).astype(np.int64)
+    counts = from_varints(flat_bytes(shares["data"])[0]).reshape(sent, -1)
+    distinct, index = _distinct(keys.reshape(sent, -1))
+    sums = np.column_stack([np.bincount(index, tally) for tally in counts.T])
+    return distinct, index, sums.astype(np.int64)
+
+
+def _answers(shares: pa.Table, totals: np.ndarray, distinct: np.ndarray, total: np.ndarray) -> pa.Table:
+    """A row for each share with the totals of its keys. The first also carries the two summaries."""
     rest = [None] * (shares.num_rows - 1)
     return pa.table(
         {
             "block": shares["block"],
             "place": shares["place"],
-            "data": _count_column(totals.take(index, axis=0), bounds),
-            "distinct": [np.count_nonzero(totals, axis=0).tolist(), *rest],
-            "total": [totals.sum(axis=0).tolist(), *rest],
+            "data": _count_column(totals, bounds_of(shares["n_keys"].to_numpy())),
+            "distinct": [distinct.tolist(), *rest],
+            "total": [total.tolist(), *rest],
         }
     )
 

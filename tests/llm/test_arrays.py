@@ -1,12 +1,16 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterledger.llm import blocks as blocks_module
 from meterledger.llm.arrays import from_varints, to_varints
 from meterledger.llm.blocks import Blocks
 from meterledger.llm.words import RollingHash, Words, slices
-from tests.llm.corpus import frame, records, words
+from tests.llm.corpus import frame, prose, records, words
 
 TEXTS = st.lists(st.none() | st.text("ab \n\t\x0b\x1fé😀 ", max_size=12), max_size=6)
 
@@ -53,3 +57,23 @@ def test_wide_keys_that_agree_in_their_first_half_are_counted_apart(spark):
     blocks = Blocks(frame(spark, [(n, "") for n in range(10)]))
     found = records(blocks.map(report, "doc_id long, all long, low long", blocks.count(keys_of)))
     assert {(row["doc_id"] % 3, row["all"], row["low"]) for row in found} == {(0, 4, 2), (1, 3, 2), (2, 3, 1)}
+
+
+@pytest.mark.parametrize("fan_out", [2, 4, 1000])
+def test_relays_change_no_count(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks_module, "FAN_OUT", fan_out)
+    rows = [(n, prose(n, 40 * n, 400)) for n in range(40)]
+    expected = Counter(word for _, text in rows for word in words(text))
+
+    def keys_of(block):
+        return Words(block.rows["text"]).hashes, [None]
+
+    def report(block):
+        found = Words(block.rows["text"])
+        return pa.table({"word": found.spellings.cast(pa.string()), "n": block.totals(0, found.hashes)[:, 0]})
+
+    blocks = Blocks(frame(spark, rows, partitions=5))
+    counts = blocks.count(keys_of)
+    assert set(blocks.map(report, "word string, n long", counts).collect()) == set(expected.items())
+    summary = counts.selectExpr("sum(`distinct`[0])", "sum(total[0])").first()
+    assert summary == (len(expected), expected.total())
