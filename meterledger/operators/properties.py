@@ -102,7 +102,7 @@ def first_properties(properties: DataFrame, count: int) -> DataFrame:
 
 
 def short_list(properties: DataFrame, count: int) -> DataFrame:
-    """The ``first_properties`` as a frame of fixed rows. They pass the driver, hence the bound."""
+    """The ``first_properties`` as a frame of fixed rows. They are collected, hence the bound."""
     if not 0 <= count <= LONGEST_SHORT_LIST:
         raise ValueError(f"a short list has at most {LONGEST_SHORT_LIST} rows; give a selection instead")
     picked = first_properties(properties.select(PROPERTY.names), count)
