@@ -44,11 +44,14 @@ class DomainClassifier:
             lambda total, word: F.zip_with(total, evidence[word], lambda a, b: a + b),
         )
 
+        def exponentiated(odds: Column) -> Column:
+            return F.transform(odds, lambda each: F.exp(each - F.array_max(odds)))
+
         def normalized(weights: Column) -> Column:
             total = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
             return F.transform(weights, lambda weight: weight / total)
 
-        return let(odds, lambda odds: let(F.transform(odds, lambda x: F.exp(x - F.array_max(odds))), normalized))
+        return let(let(odds, exponentiated), normalized)
 
 
 def fit_classifier(

@@ -29,7 +29,9 @@ class Fingerprinter:
     bits: int = 4
 
     def __post_init__(self):
-        if self.shingle < 1 or self.bins < 1 or self.bits not in (1, 2, 4, 8, 16) or self.bins * self.bits % 64:
+        if self.shingle < 1 or self.bins < 1:
+            raise ValueError("shingle and bins must be positive")
+        if self.bits not in (1, 2, 4, 8, 16) or self.bins * self.bits % 64:
             raise ValueError("bits must be a power of two up to 16, and the bins must fill 64-bit words")
 
     def fingerprint(self, text: Column) -> Column:

@@ -76,27 +76,38 @@ def keep_one_per_group(documents: DataFrame, shingle: int = 5, threshold: float
 
 
 def _groups(blocks: Blocks, shingle: int, threshold: float, stripe_shingles: int) -> DataFrame:
+    """Per ``row``: its id and set size, and its group's least id, ``first_row`` and size."""
     if shingle < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle must be positive and threshold in (0, 1]")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     frequencies = blocks.count(lambda block: (_shingle_sets(block, shingle)[0], [None]))
     sets = written(blocks.map(partial(_ordered_sets, shingle, exact), SETS, frequencies), "sets").rows
+    linkable = sets.where("may_link")
 
+    classes = _classes_of_equal_sets(linkable)
+    members = _cell_members(linkable.join(classes, "node", "semi"), stripe_shingles)
+    components = connected_components(_links(members, linkable, exact, stripe_shingles))
+
+    own = ["row", "doc_id", "n_shingles"]
+    linked = linkable.join(_groups_of_classes(classes, components), DIGEST)
+    linked = linked.select(*own, "first.doc_id", "first.row", "group_size")
+    alone = sets.where("NOT may_link").select(*own, "doc_id", "row", F.lit(1))
+    return linked.union(alone).toDF(*own, "component_id", "first_row", "group_size")
+
+
+def _classes_of_equal_sets(sets: DataFrame) -> DataFrame:
+    """Per digest, the ``node`` that stands for the class, its ``first`` document and its ``size``."""
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    copies = sets.where("may_link").groupBy(DIGEST)
-    classes = copies.agg(F.min("node").alias("node"), F.min(first).alias("first"), F.count("*").alias("size"))
-    classes = written(classes, "classes").rows
-    members = written(_cell_members(sets.join(classes, "node", "semi"), stripe_shingles), "cells").rows
-    components = connected_components(_links(members, sets, exact, stripe_shingles))
+    figures = F.min("node").alias("node"), F.min(first).alias("first"), F.count("*").alias("size")
+    return written(sets.groupBy(DIGEST).agg(*figures), "classes").rows
+
 
+def _groups_of_classes(classes: DataFrame, components: DataFrame) -> DataFrame:
+    """Per digest, the ``first`` document and the ``group_size`` of the class's whole component."""
     named = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = written(named, "components").rows
     whole = named.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("group_size"))
-    of_class = named.select(*DIGEST, "component").join(lookup_side(whole), "component")
-    own = ["row", "doc_id", "n_shingles"]
-    linked = sets.where("may_link").join(of_class, DIGEST).select(*own, "first.doc_id", "first.row", "group_size")
-    alone = sets.where("NOT may_link").select(*own, "doc_id", "row", F.lit(1))
-    return linked.union(alone).toDF(*own, "component_id", "first_row", "group_size")
+    return named.select(*DIGEST, "component").join(lookup_side(whole), "component")
 
 
 def _shingle_sets(block: Block, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +153,9 @@ def _cell_members(nodes: DataFrame, stripe_shingles: int) -> DataFrame:
     entries = nodes.select("node", weight, F.explode("prefix").alias("shingle"))
     leaders = entries.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
     leaders = lookup_side(leaders.where("n > 1").drop("n"))
-    members = written(entries.join(leaders, "shingle").select("cell", "node", "weight").distinct(), "members").rows
-    return members.join(_stripes(members, stripe_shingles, "stripes"), "cell")
+    members = entries.join(leaders, "shingle").select("cell", "node", "weight").distinct()
+    members = written(members, "members").rows
+    return written(members.join(_stripes(members, stripe_shingles, "stripes"), "cell"), "cells").rows
 
 
 def _stripes(members: DataFrame, stripe_shingles: int, name: str) -> DataFrame:
@@ -151,6 +163,12 @@ def _stripes(members: DataFrame, stripe_shingles: int, name: str) -> DataFrame:
 
 
 def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, stripe_shingles: int) -> DataFrame:
+    """The edges of all spanning forests. A task searches one tile: a cell, a stripe and a batch.
+
+    First every stripe is searched with its leader. Sets that reach the leader are connected already,
+    so only the strays go on, in batches that each meet every stripe.
+    """
+
     def own(stripes: str) -> Column:
         return F.array(F.pmod(F.xxhash64("node"), F.col(stripes)))
 
@@ -162,18 +180,20 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, stripe_shin
         return rows.select("cell", "stripe", "batch", "node", "root", F.lit(probes).alias("probes"))
 
     def searched(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(sets.where("may_link").select("node", "n_shingles", "shingles"), "node")
+        loaded = tiles.join(sets.select("node", "n_shingles", "shingles"), "node")
         grouped = loaded.drop("node").withColumnRenamed("root", "node").groupBy("cell", "stripe", "batch")
         found = grouped.applyInArrow(lambda tile: connect(threshold, tile), "cell long, node long, root long")
         return written(found.distinct(), "forests").rows
 
     stripes = F.when(F.col("node") == F.col("cell"), every("stripes")).otherwise(own("stripes"))
-    forests = searched(dealt(members.withColumn("root", F.col("node")), stripes, F.array(F.lit(0)), True))
+    unconnected = members.withColumn("root", F.col("node"))
+    forests = searched(dealt(unconnected, stripes, F.array(F.lit(0)), probes=True))
 
     striped = members.where("stripes > 1").join(forests, ["cell", "node"])
     strays = striped.where("root != cell")
     if not strays.isEmpty():
         striped = striped.join(_stripes(strays, stripe_shingles, "batches"), "cell")
-        searching = dealt(striped.where("root != cell"), every("stripes"), own("batches"), True)
-        forests = forests.union(searched(searching.union(dealt(striped, own("stripes"), every("batches"), False))))
+        searching = dealt(striped.where("root != cell"), every("stripes"), own("batches"), probes=True)
+        waiting = dealt(striped, own("stripes"), every("batches"), probes=False)
+        forests = forests.union(searched(searching.union(waiting)))
     return forests.select(F.col("node").alias("source"), F.col("root").alias("target"))

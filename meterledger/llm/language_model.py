@@ -200,7 +200,8 @@ def _histogram(order: int, retained: Tally, block: Block) -> pa.Table:
         codes = codes << CELL_BITS | half_octaves.astype(np.int64)
     cells, index = np.unique(codes, return_inverse=True)
     summed = {f"sum_{n}": np.bincount(index, values) for n, values in enumerate(estimates.values)}
-    return pa.table({"bucket": cells >> CELL_BITS * order, "cell": cells, "n": 1.0 * np.bincount(index)} | summed)
+    counts = np.bincount(index).astype(float)
+    return pa.table({"bucket": cells >> CELL_BITS * order, "cell": cells, "n": counts} | summed)
 
 
 def _scores(training: Tally, weights: MixtureWeights, block: Block) -> pa.Table:

@@ -155,7 +155,7 @@ def find_spans(
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become one."""
-    ordered = F.array_sort(F.transform(spans, lambda span: F.struct(span["start"], span["end"], span["kind"])))
+    by_start = F.transform(spans, lambda span: F.struct(span["start"], span["end"], span["kind"]))
 
     def rebuild(chars: Column, ordered: Column, reached: Column) -> Column:
         def lead_in(span: Column, index: Column) -> Column:
@@ -171,7 +171,7 @@ def masked(text: Column, spans: Column) -> Column:
         reach = _running(ordered["end"], F.greatest)
         return let(reach, lambda reach: let(F.split(text, ""), lambda chars: rebuild(chars, ordered, reach)))
 
-    return F.when(F.size(spans) > 0, let(ordered, with_reach)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.array_sort(by_start), with_reach)).otherwise(text)
 
 
 def find_personal_data(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -226,8 +226,8 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
-    score = recognizer.score + SUPPORT * mentions(recognizer.supporting) - DOUBT * mentions(recognizer.doubting)
-    return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 2)
+    moved = SUPPORT * mentions(recognizer.supporting) - DOUBT * mentions(recognizer.doubting)
+    return F.round(F.least(F.greatest(recognizer.score + moved, F.lit(0.0)), F.lit(1.0)), 2)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column], step: int = 128) -> Column:

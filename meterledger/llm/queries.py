@@ -55,7 +55,8 @@ def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document, as a digest, without passages of 35 words that occur twice."""
     cleaned = remove_repeats(read_documents(spark, folder), window=35, keep_spacing=False)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed")
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,5 +113,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a trigram model of the corpus, a fifth of which is held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
     return score_documents(read_documents(spark, folder), ~held_out, order=3).select(
-        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id",
+        (~F.col("learned")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
     )

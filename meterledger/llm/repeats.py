@@ -26,7 +26,9 @@ from meterledger.llm.words import BASES, RollingHash, Words, scramble
 ROUNDS = 8
 # Shorter symbols are shared by chance too often to rule anything out.
 HIGH_LEVEL_WORDS = 4
-CLEANED = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
+CLEANED = (
+    "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
+)
 
 
 class Symbols(NamedTuple):
@@ -131,7 +133,8 @@ def _suspect_windows(block: Block, words: Words, window: int) -> tuple[np.ndarra
     ruled_out = covered(np.maximum(unique.high - window, 0), unique.low + 1, len(words) + 1)
     starts = words.window_starts(window)
     starts = starts[~ruled_out[starts]]
-    return starts, np.column_stack([RollingHash(words.hashes, base)(starts, starts + window) for base in BASES])
+    halves = [RollingHash(words.hashes, base)(starts, starts + window) for base in BASES]
+    return starts, np.column_stack(halves)
 
 
 def _cleaned(window: int, keep_spacing: bool, block: Block) -> pa.Table:
