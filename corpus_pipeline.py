@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is written to the shared folder and read again, so it works on exactly what the stage
-before it kept, and a lost executor costs only part of one stage.
+before it kept, and a lost executor costs only part of one stage. A stage reads
+``doc_id`` and ``text`` and hands all other columns through, whatever their names. Texts of any
+length are taken whole, null ids pass through, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py INPUT OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.llm.jaccard import keep_one_per_group
@@ -12,6 +18,7 @@ from meterledger.llm.online_packing import pack_online
 from meterledger.llm.personal_data import mask_personal_data
 from meterledger.llm.quality import keep_good
 from meterledger.llm.queries import SEQUENCE_LENGTH, labelled_domains, read_documents, word_vocabulary
+from meterledger.session import start_session
 from meterledger.sources.scratch import ScratchTable
 
 # Low-quality text that got past the rules is not wanted; a little toxic text teaches what it is.
@@ -19,12 +26,18 @@ TRAINING_WEIGHTS = {"clean": 0.99, "low_quality": 0.0, "toxic": 0.01}
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Short, repetitive and symbol-ridden documents go, null and empty texts among them."""
+    """Short, repetitive and symbol-ridden documents go, null and empty texts among them.
+
+    Rows are judged alone, so repeated rows stay or go together.
+    """
     return keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, one row with the least id stays."""
+    """Of documents linked by 80% of their five-word shingles, one row with the least id stays.
+
+    That holds for repeated rows too. Null and empty texts are linked to nothing and stay.
+    """
     return keep_one_per_group(docs, shingle=5, threshold=0.8)
 
 
@@ -34,13 +47,19 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Clean documents are used once and the others thinned to their weights; no row is repeated."""
+    """Clean documents are used once and the others thinned to their weights; no row is repeated.
+
+    Null and empty texts count as no tokens, and rows equal in id and text stay or go together.
+    """
     classifier = labelled_domains(spark, docs, sf_dir)
     return fit_mixture(docs, classifier, TRAINING_WEIGHTS, max_rate=1).resample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a sequence. Null is empty."""
+    """One row per piece of a document, with its ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and repeated rows are each packed.
+    """
     return pack_online(docs, word_vocabulary(), SEQUENCE_LENGTH)
 
 
@@ -54,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of the folder. No rows give no rows at every stage."""
+    """Apply the stages to the ``documents`` table of the folder."""
     docs, previous = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         table = ScratchTable(stage(spark, docs, sf_dir), name)
@@ -62,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = table.rows, table
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mask, mix and pack a corpus.")
+    parser.add_argument("input", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
