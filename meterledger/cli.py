@@ -59,7 +59,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     selection = spark.read.schema(schemas.PROPERTY).parquet(options.selection)
     run = Run(options.run_date, options.lookback_days, options.energy_types)
-    _deliver(refresh_selection(selection, _service(spark, options), _stored_tables(spark, options)[1], run), options)
+    _, reading_table = _stored_tables(spark, options)
+    _deliver(refresh_selection(selection, _service(spark, options), reading_table, run), options)
 
 
 def _deliver(result: Refresh, options: argparse.Namespace) -> None:

@@ -112,7 +112,9 @@ def _peer_use(meters: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     }
 
 
-def _examine(meter: np.ndarray, days: np.ndarray, values: np.ndarray, shifts: np.ndarray) -> dict[str, np.ndarray]:
+def _examine(
+    meter: np.ndarray, days: np.ndarray, values: np.ndarray, shifts: np.ndarray
+) -> dict[str, np.ndarray]:
     """Each meter's symptoms, after the peers' shifts and its own weekly rhythm are taken out.
 
     The arrays have one entry per meter and day, ordered by both.

@@ -88,7 +88,8 @@ def _typed_fields(record: Column) -> Column:
     start = F.struct(whole.alias("last"), F.array().cast(FIELDS).alias("all"))
     rounds = F.array_repeat(F.lit(0), F.regexp_count(record, F.lit(r"\{")))
     fields = F.aggregate(rounds, start, open_objects)["all"]
-    return F.array_distinct(F.transform(fields, lambda field: F.struct(field["path"], _type_of(field["value"]))))
+    typed = F.transform(fields, lambda field: F.struct(field["path"], _type_of(field["value"])))
+    return F.array_distinct(typed)
 
 
 def _fields_of(parent: Column) -> Column:

@@ -119,8 +119,9 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def unanswered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests for whose days not even a partial or failed response came."""
     answered = responses.select(REQUEST_KEY).distinct().toDF("code", "group", "first_day", "last_day")
-    overlap = "property_code = code AND reporting_group = group AND first_day <= end_date AND start_date <= last_day"
-    return requests.join(answered, F.expr(overlap), "left_anti")
+    same_series = F.expr("property_code = code AND reporting_group = group")
+    overlap = F.expr("first_day <= end_date AND start_date <= last_day")
+    return requests.join(answered, same_series & overlap, "left_anti")
 
 
 def unsettled_requests(responses: DataFrame) -> DataFrame:

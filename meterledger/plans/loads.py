@@ -131,7 +131,7 @@ def backfill_readings(
     missing = backfill_requests(properties, stored, run.start_date, run.run_date, run.energy_types)
     requests = materialize(missing, "requests")
     responses = service.call(requests)
-    load = _load_responses(responses, table, F.col("recorded_date").between(F.col("start_date"), F.col("end_date")))
+    load = _load_responses(responses, table, F.expr("recorded_date BETWEEN start_date AND end_date"))
     if unanswered := unanswered_requests(requests, responses).count():
         log.warning("%d requests got no answer", unanswered)
         load.calls_by_outcome[UNANSWERED] = unanswered

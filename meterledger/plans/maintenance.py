@@ -55,8 +55,8 @@ def repair_locations(table: Table, properties: DataFrame) -> DataFrame:
     No row is added or removed, and only the days that have renamed readings are written again.
     """
     suggested = suggest_locations(table.read(), properties).dropna(subset=["suggested_location"])
-    old_digits, new_digits = (F.regexp_replace(name, r"\D", "") for name in ("location_name", "suggested_location"))
-    safe = F.col("unrivalled") & (old_digits == new_digits)
+    digits = [F.regexp_replace(name, r"\D", "") for name in ("location_name", "suggested_location")]
+    safe = F.col("unrivalled") & (digits[0] == digits[1])
     suggestions = materialize(suggested.withColumn("renamed", safe), "renames")
     renames = suggestions.where("renamed")
     days = table.days_of(table.read().join(renames, PROPERTY_KEY, "left_semi"))

@@ -97,7 +97,8 @@ SELECT r.* EXCLUDE (response_id)
 FROM {normalized(decoded("history_responses"), "response_id")} r JOIN history_responses h USING (response_id)
 WHERE h.property_code IN (SELECT property_code FROM stored_properties WHERE property_code <> '')
   AND h.reporting_group IN ('Electricity', 'Heat')
-  AND r.recorded_date BETWEEN greatest(h.start_date, DATE '2023-01-01') AND least(h.end_date, DATE '2024-03-31')
+  AND r.recorded_date BETWEEN greatest(h.start_date, DATE '2023-01-01')
+                          AND least(h.end_date, DATE '2024-03-31')
   AND NOT EXISTS (SELECT 1 FROM stored_readings s
                   WHERE s.property_code = h.property_code AND s.energy_type = h.reporting_group
                     AND s.recorded_date = r.recorded_date AND isfinite(s.reading_value))

@@ -132,4 +132,5 @@ def convert_reading_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the property files and each run's responses really hold."""
     files = fields.file_records(read(spark, data_dir, "property_files"))
-    return fields.field_census(files.unionByName(fields.response_records(read(spark, data_dir, "api_responses"))))
+    bodies = fields.response_records(read(spark, data_dir, "api_responses"))
+    return fields.field_census(files.unionByName(bodies))

@@ -21,7 +21,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path)
     # A scan skips files of zero bytes, and a failed export often leaves just that. The listing has them.
     listing = frame_of(spark, zip(files.inputFiles()), nullable_columns(path=TEXT))
-    texts = files.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("text"))
+    texts = files.selectExpr("_metadata.file_path AS path", "CAST(content AS STRING) AS text")
     listing, texts = (rows.withColumn("path", _plain_path("path")) for rows in (listing, texts))
     empty = listing.join(texts, "path", "left_anti").withColumn("text", F.lit(""))
     return texts.unionByName(empty).select(

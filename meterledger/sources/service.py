@@ -39,6 +39,6 @@ class ArchivedService:
 
     def call(self, requests: DataFrame) -> DataFrame:
         asked = requests.select(REQUEST_KEY).toDF(*SERIES_KEY, "asked_from", "asked_to")
-        shared = {"start_date": F.greatest("start_date", "asked_from"), "end_date": F.least("end_date", "asked_to")}
-        answers = self.responses.join(asked, SERIES_KEY).withColumns(shared)
+        first, last = F.greatest("start_date", "asked_from"), F.least("end_date", "asked_to")
+        answers = self.responses.join(asked, SERIES_KEY).withColumns({"start_date": first, "end_date": last})
         return answers.where("start_date <= end_date").select(RESPONSE.names)

@@ -176,7 +176,8 @@ def test_planted_faults_rank_first_with_their_symptom(spark):
 
     ranking = faults.inspection_ranking(readings_of(spark, rows)).collect()
     symptoms = [*planted, "missing_days"]
-    assert [(row.property_code, row.score, row.days) for row in ranking[-2:]] == [("new", None, 5), ("other", None, 400)]
+    unscored = [(row.property_code, row.score, row.days) for row in ranking[-2:]]
+    assert unscored == [("new", None, 5), ("other", None, 400)]
     assert len(ranking) == len(symptoms) + 42
     worst, sound = ranking[: len(symptoms)], ranking[len(symptoms) :]
     assert {(row.property_code, row.main_symptom) for row in worst} == set(zip(symptoms, symptoms))

@@ -130,7 +130,8 @@ def test_a_reading_is_new_only_in_the_first_run_that_brings_it(result):
 def test_delays_count_only_arrivals_that_were_seen(result):
     fetched = [(24, 25), (25, 25), (25, 28), (26, 28), (27, 29), (28, 30), (31, 30)]
     records = [record(n, at(run, 23), str(day(when)), 1.0) for n, (when, run) in enumerate(fetched)]
-    assert result(service.reading_arrival_delay, api_records=records) == bag([("Heat", 0, 1, 0.25), ("Heat", 2, 3, 1.0)])
+    delays = result(service.reading_arrival_delay, api_records=records)
+    assert delays == bag([("Heat", 0, 1, 0.25), ("Heat", 2, 3, 1.0)])
 
 
 def test_the_usual_unit_ignores_case_and_redeliveries_and_breaks_ties_by_name(result):
@@ -156,7 +157,8 @@ def test_list_changes_compare_least_names_and_untrimmed_codes(result):
 
 def test_a_missing_code_or_an_empty_array_needs_no_retry(result):
     answers = [response(1, 404, None, "unknown"), response(2, 200, "[]", "empty"), response(3, 500, None, "empty")]
-    answers += [response(5, None, None, error="timeout"), response(4, 200, "[{"), response(6, 206, "[]", fetched_at=at(30))]
+    answers += [response(5, None, None, error="timeout"), response(4, 200, "[{")]
+    answers += [response(6, 206, "[]", fetched_at=at(30))]
     assert result(service.retry_failed_requests, api_responses=answers) == bag(
         [("A", "Heat", day(17), day(31), 3, at(31), None, "timeout")]
     )
