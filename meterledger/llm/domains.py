@@ -1,4 +1,9 @@
-"""A naive Bayes classifier of documents into domains, learned and applied with Spark's own functions."""
+"""A classifier of documents into domains that runs on Spark's own functions.
+
+Spark picks the telling words of a bounded labelled sample, and a multinomial logistic regression is
+fitted to which of them occur. Unlike naive Bayes it does not count correlated words twice, such as
+the function words of one language, so its posteriors can be used as shares.
+"""
 
 import json
 from collections.abc import Sequence
@@ -10,12 +15,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterledger.llm.arrays import bounds_of, owners
 from meterledger.llm.columns import id_and_text, let
 
 # A word is evidence only if its chi-square statistic is far beyond chance, even among a million words.
-MIN_CHI_SQUARE = 30.0
-# Each domain's rate for a word is drawn towards the overall rate by this many imagined documents.
-SMOOTHING = 2.0
+MIN_CHI_SQUARE, MIN_DOCUMENTS = 30.0, 3
+# The weight of the squared coefficients against the summed log loss, and the steps that minimise both.
+PENALTY, STEPS = 0.1, 200
 
 
 def words_of(text: Column) -> Column:
@@ -73,9 +79,8 @@ def fit_classifier(
     examples = id_and_text(documents).join(F.broadcast(sample), "doc_id")
     per_domain = [F.count_if(F.col("domain") == name).alias(f"n_{n}") for n, name in enumerate(domains)]
     sizes = np.array(examples.agg(*per_domain).first(), float)
-    priors = np.log((sizes + 0.5) / (sizes + 0.5).sum())
     if np.count_nonzero(sizes) < 2:
-        return DomainClassifier(tuple(domains), priors.tolist(), {})
+        return DomainClassifier(tuple(domains), np.log(sizes + 0.5).tolist(), {})
 
     present = examples.select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
     counts = [F.col(f"n_{n}") for n in range(len(domains))]
@@ -83,11 +88,37 @@ def fit_classifier(
     deviations = (F.pow(count - rate * size, 2) / size for count, size in zip(counts, sizes.tolist()) if size)
     chi_square = F.try_divide(reduce(add, deviations), rate * (1 - rate))
     telling = present.groupBy("word").agg(*per_domain).where(chi_square >= MIN_CHI_SQUARE)
+    telling = telling.where(reduce(add, counts) >= MIN_DOCUMENTS)
     rows = telling.orderBy(chi_square.desc(), "word").limit(max_words).collect()
-
     # Spark searches a map from its start, so the commonest words go first.
-    rows.sort(key=lambda row: -sum(row[1:]))
-    seen = np.array([row[1:] for row in rows], float).reshape(-1, len(domains))
-    rates = (seen + SMOOTHING * seen.sum(axis=1, keepdims=True) / sizes.sum()) / (sizes + SMOOTHING)
-    evidence = dict(zip((row["word"] for row in rows), np.log(rates / (1 - rates)).tolist()))
-    return DomainClassifier(tuple(domains), (priors + np.log1p(-rates).sum(axis=0)).tolist(), evidence)
+    words = [row["word"] for row in sorted(rows, key=lambda row: -sum(row[1:]))]
+
+    found = F.array_intersect(words_of(F.col("text")), constant(words, "array<string>"))
+    patterns = examples.groupBy(F.array_sort(found).alias("words")).agg(*per_domain)
+    patterns = sorted(patterns.orderBy(F.xxhash64("words")).limit(max_labelled).collect())
+    numbers = {word: number for number, word in enumerate(words, 1)}
+    features = [[0, *(numbers[word] for word in pattern["words"])] for pattern in patterns]
+    baseline, *evidence = _logistic_regression(features, np.array([row[1:] for row in patterns])).tolist()
+    return DomainClassifier(tuple(domains), baseline, dict(zip(words, evidence)))
+
+
+def _logistic_regression(features: list[list[int]], counts: np.ndarray) -> np.ndarray:
+    """Coefficients by feature and class, from the features of each pattern and its examples per class.
+
+    Steps use Böhning's (1992) fixed bound on the curvature, with momentum.
+    """
+    present, bounds = np.concatenate(features), bounds_of(np.array(list(map(len, features))))
+    pattern, sizes = owners(bounds), counts.sum(axis=1, keepdims=True)
+    scaled = np.zeros((len(features), present.max() + 1), np.float32)
+    scaled[pattern, present] = np.sqrt(sizes[pattern, 0])
+    step_sizes = np.linalg.inv(0.5 * (scaled.T @ scaled) + PENALTY * np.eye(scaled.shape[1]))
+
+    weights = before = np.zeros((scaled.shape[1], counts.shape[1]))
+    for step in range(STEPS):
+        ahead = weights + step / (step + 3) * (weights - before)
+        odds = np.add.reduceat(ahead[present], bounds[:-1])
+        chances = np.exp(odds - odds.max(axis=1, keepdims=True))
+        errors = sizes * chances / chances.sum(axis=1, keepdims=True) - counts
+        gradient = np.column_stack([np.bincount(present, column[pattern]) for column in errors.T])
+        before, weights = weights, ahead - step_sizes @ (gradient + PENALTY * ahead)
+    return weights
