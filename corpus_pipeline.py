@@ -21,8 +21,8 @@ from meterledger.llm.queries import SEQUENCE_LENGTH, labelled_domains, read_docu
 from meterledger.session import start_session
 from meterledger.sources.scratch import ScratchTable
 
-# Low-quality text that got past the rules is not wanted; a little toxic text teaches what it is.
-TRAINING_WEIGHTS = {"clean": 0.99, "low_quality": 0.0, "toxic": 0.01}
+# No weight is zero: every clean document belongs a little to the other domains, and would have to go.
+TRAINING_WEIGHTS = {"clean": 0.98, "low_quality": 0.01, "toxic": 0.01}
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
