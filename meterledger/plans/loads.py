@@ -19,7 +19,6 @@ from meterledger.operators.responses import (
     unanswered_requests,
     unpack,
 )
-from meterledger.sources.database import DatabaseTable
 from meterledger.sources.days import Days
 from meterledger.sources.property_files import listed_properties, parse_property_files
 from meterledger.sources.scratch import cached, materialize
@@ -70,9 +69,16 @@ def replace_all(table: Table, rows: DataFrame) -> Written:
     return Written(table.read(), misfits, misfit_count)
 
 
-def fill_if_missing(table: DatabaseTable, rows: DataFrame) -> Written | None:
-    """Create the table and give it the rows, repeats included. A table that exists is left alone."""
-    return None if table.exists() else replace_all(table, rows)
+def fill_if_missing(table: Table, rows: DataFrame) -> Written | None:
+    """Create the table and give it the rows, repeats included. One that has rows is left alone.
+
+    An empty table is what a fill leaves behind that was cut short, so it counts as missing.
+    """
+    table.create_if_missing()
+    if not table.read().isEmpty():
+        return None
+    fitting, misfits, misfit_count = _sort_out(table, table.conform(rows))
+    return Written(table.append(fitting), misfits, misfit_count)
 
 
 def _sort_out(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:

@@ -14,7 +14,6 @@ from functools import reduce
 from operator import and_, or_
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -86,14 +85,6 @@ class DatabaseTable(Table):
         self.name = name
         self._stored = {column: (stored_names or {}).get(column, column) for column in schema.names}
 
-    def exists(self) -> bool:
-        try:
-            with self._transaction() as sql:
-                sql.execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
-        return True
-
     def create_if_missing(self) -> None:
         self._create(empty_frame(self.spark, self.schema), self.name, with_widths=True)
 

@@ -116,7 +116,7 @@ class DailyTotals:
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
         return progress.start(fetched_readings(records), self.update)
 
-    def update(self, readings: DataFrame, batch_id: int) -> None:
+    def update(self, readings: DataFrame, _: int) -> None:
         with cached(latest_versions(readings)) as arrived:
             days = self.latest.log.days_of(arrived)
             known = self.latest.read(days, arrived.select(METER_DAY_KEY))
@@ -124,9 +124,10 @@ class DailyTotals:
             is_newer = F.struct(*FETCH_ORDER, "reading_value") > F.col("old")
             changes = arrived.join(known, METER_DAY_KEY, "left").where(F.col("old").isNull() | is_newer)
             with cached(changes):
-                # The totals go first and bear the batch's number, so a replay cannot add to them twice.
-                if self.table.version().label != str(batch_id):
-                    self.table.overwrite(self._moved_totals(changes, days), days, label=str(batch_id))
+                # The totals go first and name the state they build on, so a replay cannot move them twice.
+                basis = str(self.latest.log.version().number)
+                if self.table.version().label != basis:
+                    self.table.overwrite(self._moved_totals(changes, days), days, label=basis)
                 self.latest.apply(changes)
 
     def _moved_totals(self, changes: DataFrame, days: Days) -> DataFrame:
