@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 
 from meterledger.llm.columns import let, uniform, unused_name
 from meterledger.llm.domains import DomainClassifier, constant, words_of
-from meterledger.sources.scratch import ScratchTable
+from meterledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates. A step is a gradient for each domain followed by the momentum.
 
-    ``targets`` and ``expected`` are token totals in the order of the domains.
+    ``targets`` and ``expected`` are token totals in the order of the domains. ``memberships`` is the
+    written table of the rows that the rates were fitted to.
     """
 
     classifier: DomainClassifier
+    memberships: DataFrame
     max_rate: float
     start: float
     steps: list[list[float]]
@@ -45,20 +47,24 @@ class Mixture:
         steps = constant(self.steps, "array<array<double>>")
         return F.aggregate(steps, constant([self.start] * 2, "array<double>"), descend)[0]
 
-    def rates(self, documents: DataFrame, seed: int = 0) -> DataFrame:
-        """Each row with ``n_tokens`` (words), ``posteriors``, its ``rate`` and the ``copies`` drawn for it.
+    def rates(self, seed: int = 0) -> DataFrame:
+        """Per fitted row: ``doc_id``, ``n_tokens`` (words), ``posteriors``, ``rate`` and the ``copies`` drawn.
 
-        A null or empty text has no tokens and the posteriors of a text without evidence. Rows equal in
-        id and text get the same draw. Other columns stay; one named like a result is replaced.
+        No text is read again. A null or empty text has no tokens and the posteriors of a text without
+        evidence. Rows equal in id and text get the same draw.
         """
-        rated = _memberships(documents, self.classifier).withColumn("rate", self.rate(F.col("posteriors")))
-        return rated.withColumn("copies", _copies(F.col("rate"), seed))
+        rated = self.memberships.withColumn("rate", self.rate(F.col("posteriors")))
+        return rated.withColumn("copies", _copies(F.col("rate"), F.col("digest"), seed)).drop("digest")
 
     def resample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
-        """The mixed corpus: each row as often as ``rates`` says, with the columns it came with."""
+        """The mixed corpus: each row as often as ``rates`` says, with the columns it came with.
+
+        Texts are classified again rather than shuffled to their rates, so new documents work too.
+        """
         rate = let(self.classifier.posteriors(words_of(F.col("text"))), self.rate)
         copy = unused_name(documents, "copy")
-        return documents.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _copies(rate, seed)))).drop(copy)
+        repeats = F.array_repeat(F.lit(0), _copies(rate, _digest(), seed))
+        return documents.withColumn(copy, F.explode(repeats)).drop(copy)
 
 
 def fit_mixture(
@@ -83,19 +89,19 @@ def fit_mixture(
     if set(weights) - set(classifier.domains) or shares.min() < 0 or not shares.sum() > 0:
         raise ValueError("weights must be of the classifier's domains, non-negative and not all zero")
     shares /= shares.sum()
-    table = ScratchTable(_memberships(documents.select("text"), classifier).drop("text"), "memberships")
+    table = materialize(_memberships(documents, classifier), "memberships")
     tokens, parts = F.col("n_tokens"), [F.col("posteriors")[n] for n in range(len(shares))]
 
     def summed(rows: DataFrame, terms: list[Column]) -> np.ndarray:
         return np.array([total or 0.0 for total in rows.agg(*map(F.sum, terms)).first()])
 
     # Errors are weighed by the inverse of this matrix, which makes 1 the longest safe step.
-    overlap = summed(table.rows, [tokens * a * b for a in parts for b in parts]).reshape(len(shares), -1)
+    overlap = summed(table, [tokens * a * b for a in parts for b in parts]).reshape(len(shares), -1)
     whitening, available = np.linalg.pinv(overlap, 1e-9, hermitian=True), overlap.sum(axis=1)
     total = available[shares.argmax()] / shares.max() if total_tokens is None else total_tokens
     start = float(min(total / available.sum() if available.any() else 1, max_rate))
     targets, expected = total * shares, start * available
-    mixture = Mixture(classifier, float(max_rate), start, [], targets.tolist(), expected.tolist())
+    mixture = Mixture(classifier, table, float(max_rate), start, [], targets.tolist(), expected.tolist())
 
     def error(totals: np.ndarray) -> float:
         return (totals - targets) @ whitening @ (totals - targets)
@@ -105,21 +111,28 @@ def fit_mixture(
         momentum = streak / (streak + 3)
         gradient = whitening @ (expected + momentum * (expected - before) - targets)
         mixture = replace(mixture, steps=[*mixture.steps, [*gradient.tolist(), momentum]])
-        rated = table.rows.withColumn("drawn", tokens * mixture.rate(F.col("posteriors")))
+        rated = table.withColumn("drawn", tokens * mixture.rate(F.col("posteriors")))
         before, expected = expected, summed(rated, [F.col("drawn") * part for part in parts])
         if np.abs(expected - before).max() <= tolerance * total:
             break
         streak = streak + 1 if error(expected) < error(before) else 0
-    table.discard()
     return replace(mixture, expected=expected.tolist())
 
 
 def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    words = unused_name(documents, "words")
-    results = {"n_tokens": F.size(words).cast("long"), "posteriors": classifier.posteriors(F.col(words))}
-    return documents.withColumn(words, words_of(F.col("text"))).withColumns(results).drop(words)
+    split = documents.select("doc_id", _digest().alias("digest"), words_of(F.col("text")).alias("words"))
+    return split.select(
+        "doc_id",
+        "digest",
+        F.size("words").cast("long").alias("n_tokens"),
+        classifier.posteriors(F.col("words")).alias("posteriors"),
+    )
+
+
+def _digest() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
-def _copies(rate: Column, seed: int) -> Column:
+def _copies(rate: Column, digest: Column, seed: int) -> Column:
     """The rate rounded up or down at random, so that it is the expected number of copies."""
-    return F.floor(rate + uniform(F.lit(seed), F.col("doc_id"), F.col("text"))).cast("int")
+    return F.floor(rate + uniform(F.lit(seed), digest)).cast("int")

@@ -64,7 +64,7 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_documents(spark, folder)
     mixture = fit_mixture(documents, labelled_domains(spark, documents, folder), DOMAIN_WEIGHTS, max_rate=4)
     shares = (F.col("posteriors")[n].alias(f"p_{domain}") for n, domain in enumerate(DOMAIN_WEIGHTS))
-    return mixture.rates(documents).select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+    return mixture.rates().select("doc_id", "n_tokens", *shares, "rate", "copies")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
