@@ -14,8 +14,8 @@ READ_ONLY = {
     and name not in ("fetch_from_live_service", "table_after_append")
 }
 
-# These hand one small step to Python, in Arrow batches.
-USE_PYTHON = {"clipped_meter_baseline", "score_faulty_meters"}
+# These hand one small step to Python, in Arrow batches. Spark has no Unicode normalisation of its own.
+USE_PYTHON = {"clipped_meter_baseline", "score_faulty_meters", "match_orphan_locations"}
 
 
 @pytest.fixture
