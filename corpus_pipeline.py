@@ -23,6 +23,8 @@ from meterledger.sources.scratch import ScratchTable
 
 # No weight is zero: every clean document belongs a little to the other domains, and would have to go.
 TRAINING_WEIGHTS = {"clean": 0.98, "low_quality": 0.01, "toxic": 0.01}
+# The operators work on 2 MB of text at a time, so Spark's much larger batches would only take memory.
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,6 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are judged alone, so repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     return keep_good(docs)
 
 
@@ -38,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     That holds for repeated rows too. Null and empty texts are linked to nothing and stay.
     """
+    _use_small_batches(spark)
     return keep_one_per_group(docs, shingle=5, threshold=0.8)
 
 
@@ -60,9 +64,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone, and repeated rows are each packed.
     """
+    _use_small_batches(spark)
     return pack_online(docs, word_vocabulary(), SEQUENCE_LENGTH)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """The setting is read when a stage's result is written, so it stays in the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", drop_low_quality),
     ("near_duplicates", drop_near_duplicates),
