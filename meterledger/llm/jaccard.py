@@ -7,10 +7,13 @@
 3. Each cell is searched with adaptive prefixes and reports a spanning forest, never its pairs. A
    large cell is searched in stripes; sets that do not reach the leader then meet every stripe.
 4. The forests are joined into connected components.
+
+``similarity_join`` searches the same cells for the links themselves, where groups are not enough.
 """
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from meterledger.llm.arrays import binary_column, bounds_of, list_column, owners, ranges, sums
 from meterledger.llm.blocks import ROW_BITS, Block, Blocks, written
 from meterledger.llm.columns import id_and_text
-from meterledger.llm.prefix_search import connect, slack_of
+from meterledger.llm.prefix_search import connect, similar_pairs, slack_of
 from meterledger.llm.words import Words, scramble
 from meterledger.operators.components import connected_components
 from meterledger.operators.joins import lookup_side
@@ -29,6 +32,7 @@ SETS = (
     "row long, node long, doc_id long, n_shingles long, may_link boolean, digest long, second_digest long, "
     "prefix array<long>, shingles binary"
 )
+LINKS = "node long, links array<struct<partner: long, similarity: double>>"
 DIGEST = ["digest", "second_digest"]
 # The shingles that a stripe should hold, and how many a set counts for beyond its own.
 STRIPE_SHINGLES, SET_OVERHEAD = 400_000, 50
@@ -75,13 +79,66 @@ def keep_one_per_group(documents: DataFrame, shingle: int = 5, threshold: float
     return blocks.map(without_dropped, rows.schema, dropped).toDF(*documents.columns)
 
 
+class SimilarityJoin(NamedTuple):
+    """Documents with equal sets form a class, named by its least id; links run between classes.
+
+    ``pairs`` has ``left_id``, ``right_id`` and their Jaccard ``similarity``, the lesser id on the left.
+    ``members`` has each ``doc_id`` with ``n_shingles``, its ``class_id`` and ``n_links``, the number of
+    other documents that it is linked to, its own copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similarity_join(
+    documents: DataFrame, shingle: int = 5, threshold: float = 0.8, stripe_shingles: int = STRIPE_SHINGLES
+) -> SimilarityJoin:
+    """Every link between different sets, once, without expanding copies into pairs.
+
+    Sets, links and odd rows are as in ``similar_groups``; a document without words is a class of its
+    own. A task compares two stripes at most, but the work follows the number of links, so use
+    ``similar_groups`` where very many near copies only have to be grouped.
+    """
+    exact, blocks = _exact(threshold), Blocks(id_and_text(documents))
+    sets = _written_sets(blocks, shingle, exact)
+    blocks.discard()
+    linkable = sets.where("may_link")
+    classes = _classes_of_equal_sets(linkable)
+    cells = _cell_members(linkable.join(classes, "node", "semi"), stripe_shingles)
+
+    named = classes.select("node", "first.doc_id", "size")
+    links = _all_links(cells, linkable, exact).join(named, "node")
+    links = written(links.join(named.toDF("partner", "partner_id", "partner_size"), "partner"), "pairs").rows
+    ends = F.sort_array(F.array("doc_id", "partner_id"))
+    pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
+
+    reached = links.select("node", "partner_size").union(links.select("partner", "size"))
+    reached = reached.groupBy("node").agg(F.sum("partner_size").alias("reached"))
+    n_links = (F.col("size") - 1 + F.coalesce("reached", F.lit(0))).alias("n_links")
+    counted = classes.join(reached, "node", "left").select(*DIGEST, "first", n_links)
+    linked = linkable.join(counted, DIGEST).select("doc_id", "n_shingles", "first.doc_id", "n_links")
+    alone = sets.where("NOT may_link").select("doc_id", "n_shingles", "doc_id", F.lit(0))
+    return SimilarityJoin(pairs, linked.union(alone).toDF("doc_id", "n_shingles", "class_id", "n_links"))
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _written_sets(blocks: Blocks, shingle: int, threshold: Fraction) -> DataFrame:
+    if shingle < 1:
+        raise ValueError("shingle must be positive")
+    frequencies = blocks.count(lambda block: (_shingle_sets(block, shingle)[0], [None]))
+    return written(blocks.map(partial(_ordered_sets, shingle, threshold), SETS, frequencies), "sets").rows
+
+
 def _groups(blocks: Blocks, shingle: int, threshold: float, stripe_shingles: int) -> DataFrame:
     """Per ``row``: its id and set size, and its group's least id, ``first_row`` and size."""
-    if shingle < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle must be positive and threshold in (0, 1]")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    frequencies = blocks.count(lambda block: (_shingle_sets(block, shingle)[0], [None]))
-    sets = written(blocks.map(partial(_ordered_sets, shingle, exact), SETS, frequencies), "sets").rows
+    exact = _exact(threshold)
+    sets = _written_sets(blocks, shingle, exact)
     linkable = sets.where("may_link")
 
     classes = _classes_of_equal_sets(linkable)
@@ -197,3 +254,13 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, stripe_shin
         waiting = dealt(striped, own("stripes"), every("batches"), probes=False)
         forests = forests.union(searched(searching.union(waiting)))
     return forests.select(F.col("node").alias("source"), F.col("root").alias("target"))
+
+
+def _all_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``node``, a greater ``partner`` and their ``similarity``. A task searches two stripes of one cell."""
+    met = members.withColumn("stripe", F.pmod(F.xxhash64("node"), F.col("stripes")))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("stripes") - 1)))
+    tile = F.least("stripe", "other").alias("low"), F.greatest("stripe", "other").alias("high")
+    tiles = met.select("cell", *tile, "stripe", "node").join(sets.select("node", "n_shingles", "shingles"), "node")
+    found = tiles.groupBy("cell", "low", "high").applyInArrow(lambda rows: similar_pairs(threshold, rows), LINKS)
+    return found.select("node", F.inline("links")).distinct()

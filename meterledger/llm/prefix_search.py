@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from meterledger.llm.arrays import bounds_of, flat_bytes, owners, ranges, sums
+from meterledger.llm.arrays import bounds_of, flat_bytes, list_column, owners, ranges, sums
 
 MAX_MATCHES = 8
 # What one more step costs beyond the list entries it reads, counted in such entries.
@@ -68,12 +68,14 @@ class PrefixIndex:
         found = np.flatnonzero(wanted & (matches >= required))
         return found[np.argsort(-matches[found], kind="stable")], required
 
-    def verified(self, probe: int, others: np.ndarray) -> np.ndarray:
+    def verified(self, probe: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``others`` that are similar, and the shingles that each has in common with the probe."""
         own, lengths = self._shingles_of(probe), self._listed[others]
         self._marks[own] = True
         common = sums(self._marks[self._shingles[ranges(self._bounds[others], lengths)]], bounds_of(lengths))
         self._marks[own] = False
-        return others[self._similar(probe, others, common)]
+        similar = self._similar(probe, others, common)
+        return others[similar], common[similar]
 
     def _shingles_of(self, number: int) -> np.ndarray:
         return self._shingles[self._bounds[number] : self._bounds[number + 1]]
@@ -99,9 +101,7 @@ def connect(threshold: Fraction, sets: pa.Table) -> pa.Table:
     """
     sets = sets.sort_by("node")
     nodes, leader = sets["node"].to_numpy(), sets["cell"][0].as_py()
-    data, bounds = flat_bytes(sets["shingles"])
-    index = PrefixIndex(data.view(np.uint64), bounds // 8, sets["n_shingles"].to_numpy(), threshold)
-    roots = nodes.copy()
+    index, roots = _index_of(sets, threshold), nodes.copy()
     for probe in np.flatnonzero(sets["probes"].to_numpy()):
         if roots[probe] == leader and nodes[probe] != leader:
             continue
@@ -109,6 +109,31 @@ def connect(threshold: Fraction, sets: pa.Table) -> pa.Table:
         for others in (candidates[:FIRST_VERIFIED], candidates[FIRST_VERIFIED:]):
             others = others[roots[others] != roots[probe]]
             if len(others):
-                joined = np.append(roots[index.verified(probe, others)], roots[probe])
+                joined = np.append(roots[index.verified(probe, others)[0]], roots[probe])
                 roots[np.isin(roots, joined)] = joined.min()
     return pa.table({"cell": sets["cell"], "node": nodes, "root": roots})
+
+
+def similar_pairs(threshold: Fraction, sets: pa.Table) -> pa.Table:
+    """A row for each ``node`` with the greater nodes that are similar, and the ``similarity`` of each.
+
+    If the sets are of two stripes, only pairs with one set of each are looked for.
+    """
+    sets = sets.sort_by("node")
+    nodes, sizes, stripes = (sets[name].to_numpy() for name in ("node", "n_shingles", "stripe"))
+    index, one_stripe = _index_of(sets, threshold), stripes.min() == stripes.max()
+    partners, similarities = [], []
+    for probe in range(len(nodes)):
+        wanted = (nodes > nodes[probe]) & (one_stripe | (stripes != stripes[probe]))
+        others, common = index.verified(probe, index.candidates(probe, wanted)[0])
+        partners.append(nodes[others])
+        similarities.append(common / (sizes[probe] + sizes[others] - common))
+    found = pa.StructArray.from_arrays(
+        [np.concatenate(partners), np.concatenate(similarities)], ["partner", "similarity"]
+    )
+    return pa.table({"node": nodes, "links": list_column(found, bounds_of(np.array([*map(len, partners)])))})
+
+
+def _index_of(sets: pa.Table, threshold: Fraction) -> PrefixIndex:
+    data, bounds = flat_bytes(sets["shingles"])
+    return PrefixIndex(data.view(np.uint64), bounds // 8, sets["n_shingles"].to_numpy(), threshold)

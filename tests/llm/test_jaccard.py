@@ -3,9 +3,10 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from meterledger.llm.arrays import bounds_of
-from meterledger.llm.jaccard import keep_one_per_group, similar_groups
+from meterledger.llm.jaccard import keep_one_per_group, similar_groups, similarity_join
 from meterledger.llm.prefix_search import PrefixIndex
 from meterledger.llm.queries import similar_document_groups
 from tests.llm.corpus import edited, folded, frame, prose, records, stored_rows, with_clashing_columns
@@ -29,6 +30,20 @@ def all_pairs(rows, size: int, percent: int) -> Counter:
     return Counter(zip((doc_id for doc_id, _ in rows), map(len, sets), least, map(len, groups)))
 
 
+def all_links(rows, size: int, percent: int) -> tuple[Counter, Counter]:
+    sets = [frozenset(shingles(text, size)) for _, text in rows]
+    ids = {one: [doc_id for (doc_id, _), other in zip(rows, sets) if other == one] for one in sets if one}
+    least = {one: min(set(own) - {None}, default=None) for one, own in ids.items()}
+    pairs, members = Counter(), Counter()
+    for (doc_id, _), one in zip(rows, sets):
+        near = [other for other in ids if one and 100 * len(one & other) >= percent * len(one | other)]
+        members[doc_id, len(one), least.get(one, doc_id), sum(len(ids[other]) for other in near) - bool(one)] += 1
+        for other in near:
+            if other != one and least[one] < least[other]:
+                pairs[least[one], least[other], len(one & other) / len(one | other)] = 1
+    return pairs, members
+
+
 def found(result) -> Counter:
     return Counter(tuple(row.values()) for row in records(result))
 
@@ -62,6 +77,15 @@ def test_cells_searched_in_stripes_lose_no_link(spark):
     assert found(similar_groups(frame(spark, rows), 5, 0.8, stripe_shingles=700)) == all_pairs(rows, 5, 80)
 
 
+@pytest.mark.parametrize("stripe_shingles", [700, 400_000])
+def test_the_join_gives_each_link_once_and_counts_copies(spark, awkward_rows, stripe_shingles):
+    rows = [*awkward_rows[:-1], *families(), (None, families()[0][1])]
+    joined = similarity_join(with_clashing_columns(frame(spark, rows)), 5, 0.8, stripe_shingles)
+    pairs, members = all_links(rows, 5, 80)
+    assert len(pairs) > 100
+    assert (found(joined.pairs), found(joined.members)) == (pairs, members)
+
+
 def test_longer_prefixes_rule_out_candidates_but_no_link():
     chance = np.random.default_rng(1)
     sets = [np.sort(chance.choice(600, 100, replace=False)) for _ in range(300)]
@@ -72,7 +96,7 @@ def test_longer_prefixes_rule_out_candidates_but_no_link():
         candidates, required = index.candidates(probe, np.arange(len(sets)) != probe)
         sharing = sum(bool(set(sets[probe][:21]) & set(other[:21])) for other in sets)
         assert required > 1 and len(candidates) < sharing / 4
-        assert index.verified(probe, candidates).tolist() == [300 + probe]
+        assert [part.tolist() for part in index.verified(probe, candidates)] == [[300 + probe], [92]]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -88,6 +112,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_rows_and_no_words(spark):
     assert records(keep_one_per_group(frame(spark, []))) == []
+    assert [records(part) for part in similarity_join(frame(spark, []))] == [[], []]
     assert found(similar_groups(frame(spark, [(1, None), (2, " ")]))) == Counter([(1, 0, 1, 1), (2, 0, 2, 1)])
 
 
