@@ -47,7 +47,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus as written matrices of byte-level ids, from which every text can be decoded again."""
-    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=50256)
+    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=50256, specials_as_text=True)
     sequences = pack_matrices(read_documents(spark, folder), vocabulary, SEQUENCE_LENGTH)
     return write_matrices(sequences, f"{scratch_folder(spark, 'matrices')}/sequences")
 

@@ -22,14 +22,19 @@ PROBE = "Words, it's said,  end\n\n at  spaces.Or stops...12 3 été \u00a0 à\t
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A ``tokenizers`` definition and the id that ends a document. It travels with the tasks."""
+    """A ``tokenizers`` definition and the id that ends a document. It travels with the tasks.
+
+    With ``specials_as_text`` a document that spells out a special token gets ordinary ids for it, so
+    that it cannot pass for a document boundary and is not lost in decoding.
+    """
 
     definition: str
     size: int
     end_id: int
+    specials_as_text: bool = False
 
     @classmethod
-    def load(cls, file: str, end_id: int, folder: str | None = None) -> "Vocabulary":
+    def load(cls, file: str, end_id: int, folder: str | None = None, specials_as_text: bool = False) -> "Vocabulary":
         """Read ``file`` from ``folder``, by default from the one that TOKENIZER_DIR names.
 
         Raises ValueError for a tokenizer whose ids for a word depend on the words around it.
@@ -39,18 +44,19 @@ class Vocabulary:
         whole = encoder.tokenizer.encode(PROBE, add_special_tokens=False).ids
         if encoder.encode(pa.array([PROBE]))[0].tolist() != whole:
             raise ValueError(f"{file} does not tokenize word by word")
-        return cls(definition, max(encoder.tokenizer.get_vocab_size(), end_id + 1), end_id)
+        return cls(definition, max(encoder.tokenizer.get_vocab_size(), end_id + 1), end_id, specials_as_text)
 
 
 class Encoder:
     """Gives the tokenizer's ids for whole texts, but asks it only once for each distinct word."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = specials_as_text
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +115,7 @@ def pieces(
     The columns are ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, the last as little-endian
     unsigned 32-bit integers.
     """
-    encoder = Encoder(vocabulary.definition)
+    encoder = Encoder(vocabulary.definition, vocabulary.specials_as_text)
     for batch in slices(batches):
         ids, bounds = encoder.encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], vocabulary.end_id), np.diff(bounds) + 1

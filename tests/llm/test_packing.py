@@ -129,6 +129,15 @@ def test_written_matrices_decode_to_the_texts(spark, small_dir):
     assert sequences.num_rows <= 1.01 * sum(sequences["n_tokens"].to_pylist()) / 4096 + 1
 
 
+def test_a_text_that_spells_the_end_token_is_not_ended_by_it(spark, tmp_path):
+    rows = [(1, "files end with <|endoftext|>, and this one goes on"), (2, "<|endoftext|>")]
+    frame(spark, rows, partitions=1).write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = token_matrices(spark, str(tmp_path)).toArrow()
+    used = as_matrices(sequences).input_ids[0, : sequences["n_tokens"][0].as_py()]
+    assert used.tolist().count(50256) == len(rows)
+    assert sorted(decoded(sequences, 4096)) == rows
+
+
 def test_small_pools_lose_nothing_of_awkward_rows(spark):
     chance = random.Random(1)
     texts = dict(ODD_ROWS) | {n: prose(n, chance.randrange(2000)) for n in range(700)} | {700: prose(7, 30_000)}
