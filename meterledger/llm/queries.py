@@ -53,10 +53,14 @@ def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document, as a digest, without passages of 35 words that occur twice."""
+    """What is left of each document, as a digest, without passages of 35 words that occur twice.
+
+    ``removed`` lists those passages as ``start:end``, in words from 0 and with the end exclusive.
+    """
     cleaned = remove_repeats(read_documents(spark, folder), window=35, keep_spacing=False)
     digest = F.sha2("text", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed")
+    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, F.array_join(spans, ",").alias("removed"))
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
