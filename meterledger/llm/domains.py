@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterledger.llm.arrays import bounds_of, owners
 from meterledger.llm.columns import id_and_text, let
+from meterledger.sources.scratch import ScratchTable
 
 # A word is evidence only if its chi-square statistic is far beyond chance, even among a million words.
 MIN_CHI_SQUARE, MIN_DOCUMENTS = 30.0, 3
@@ -71,18 +72,28 @@ def fit_classifier(
 
     At most ``max_labelled`` labels are used, chosen by hash, and the ``max_words`` most telling words are
     kept; these two bound what is broadcast and collected. Repeated labels count once, and those with
-    a null or another domain not at all. Without any label all domains are equally likely.
+    a null or another domain not at all. Without any label all domains are equally likely. The corpus is
+    scanned once, for the sampled documents' words.
     """
     labels = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "domain")
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(*domains)).distinct()
     sample = labels.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled)
-    examples = id_and_text(documents).join(F.broadcast(sample), "doc_id")
+    sampled = id_and_text(documents).join(F.broadcast(sample), "doc_id")
+    distinct_words = F.array_distinct(words_of(F.col("text"))).alias("words")
+    examples = ScratchTable(sampled.select("domain", distinct_words), "examples")
+    classifier = _fitted(examples.rows, domains, max_labelled, max_words)
+    examples.discard()
+    return classifier
+
+
+def _fitted(examples: DataFrame, domains: Sequence[str], max_patterns: int, max_words: int) -> DomainClassifier:
+    """From rows of a ``domain`` and distinct ``words``. Rows with the same telling words are one pattern."""
     per_domain = [F.count_if(F.col("domain") == name).alias(f"n_{n}") for n, name in enumerate(domains)]
     sizes = np.array(examples.agg(*per_domain).first(), float)
     if np.count_nonzero(sizes) < 2:
         return DomainClassifier(tuple(domains), np.log(sizes + 0.5).tolist(), {})
 
-    present = examples.select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
+    present = examples.select("domain", F.explode("words").alias("word"))
     counts = [F.col(f"n_{n}") for n in range(len(domains))]
     rate = reduce(add, counts) / float(sizes.sum())
     deviations = (F.pow(count - rate * size, 2) / size for count, size in zip(counts, sizes.tolist()) if size)
@@ -93,9 +104,9 @@ def fit_classifier(
     # Spark searches a map from its start, so the commonest words go first.
     words = [row["word"] for row in sorted(rows, key=lambda row: -sum(row[1:]))]
 
-    found = F.array_intersect(words_of(F.col("text")), constant(words, "array<string>"))
+    found = F.array_intersect("words", constant(words, "array<string>"))
     patterns = examples.groupBy(F.array_sort(found).alias("words")).agg(*per_domain)
-    patterns = sorted(patterns.orderBy(F.xxhash64("words")).limit(max_labelled).collect())
+    patterns = sorted(patterns.orderBy(F.xxhash64("words")).limit(max_patterns).collect())
     numbers = {word: number for number, word in enumerate(words, 1)}
     features = [[0, *(numbers[word] for word in pattern["words"])] for pattern in patterns]
     baseline, *evidence = _logistic_regression(features, np.array([row[1:] for row in patterns])).tolist()
