@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.llm.arrays import bounds_of, owners
 from meterledger.llm.columns import id_and_text, let
 from meterledger.sources.scratch import ScratchTable
 
@@ -23,6 +22,7 @@ from meterledger.sources.scratch import ScratchTable
 MIN_CHI_SQUARE, MIN_DOCUMENTS = 30.0, 3
 # The weight of the squared coefficients against the summed log loss, and the steps that minimise both.
 PENALTY, STEPS = 0.1, 200
+ROWS_AT_ONCE = 1_000
 
 
 def words_of(text: Column) -> Column:
@@ -105,31 +105,33 @@ def _fitted(examples: DataFrame, domains: Sequence[str], max_patterns: int, max_
     words = [row["word"] for row in sorted(rows, key=lambda row: -sum(row[1:]))]
 
     found = F.array_intersect("words", constant(words, "array<string>"))
-    patterns = examples.groupBy(F.array_sort(found).alias("words")).agg(*per_domain)
+    # As one string a pattern takes a tenth of the memory that a list of its words would once collected.
+    patterns = examples.groupBy(F.array_join(F.array_sort(found), " ").alias("words")).agg(*per_domain)
     patterns = sorted(patterns.orderBy(F.xxhash64("words")).limit(max_patterns).collect())
     numbers = {word: number for number, word in enumerate(words, 1)}
-    features = [[0, *(numbers[word] for word in pattern["words"])] for pattern in patterns]
+    features = np.zeros((len(patterns), 1 + len(words)), np.float32)
+    for row, pattern in zip(features, patterns):
+        row[[0, *(numbers[word] for word in pattern["words"].split(" ") if word)]] = 1
     baseline, *evidence = _logistic_regression(features, np.array([row[1:] for row in patterns])).tolist()
     return DomainClassifier(tuple(domains), baseline, dict(zip(words, evidence)))
 
 
-def _logistic_regression(features: list[list[int]], counts: np.ndarray) -> np.ndarray:
+def _logistic_regression(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Coefficients by feature and class, from the features of each pattern and its examples per class.
 
     Steps use Böhning's (1992) fixed bound on the curvature, with momentum.
     """
-    present, bounds = np.concatenate(features), bounds_of(np.array(list(map(len, features))))
-    pattern, sizes = owners(bounds), counts.sum(axis=1, keepdims=True)
-    scaled = np.zeros((len(features), present.max() + 1), np.float32)
-    scaled[pattern, present] = np.sqrt(sizes[pattern, 0])
-    step_sizes = np.linalg.inv(0.5 * (scaled.T @ scaled) + PENALTY * np.eye(scaled.shape[1]))
+    sizes = counts.sum(axis=1, keepdims=True).astype(np.float32)
+    parts = (slice(start, start + ROWS_AT_ONCE) for start in range(0, len(features), ROWS_AT_ONCE))
+    curvature = 0.5 * sum((features[part] * sizes[part]).T @ features[part] for part in parts)
+    step_sizes = np.linalg.inv(curvature + PENALTY * np.eye(features.shape[1]))
 
-    weights = before = np.zeros((scaled.shape[1], counts.shape[1]))
+    weights = before = np.zeros((features.shape[1], counts.shape[1]))
     for step in range(STEPS):
         ahead = weights + step / (step + 3) * (weights - before)
-        odds = np.add.reduceat(ahead[present], bounds[:-1])
+        odds = features @ ahead.astype(np.float32)
         chances = np.exp(odds - odds.max(axis=1, keepdims=True))
         errors = sizes * chances / chances.sum(axis=1, keepdims=True) - counts
-        gradient = np.column_stack([np.bincount(present, column[pattern]) for column in errors.T])
+        gradient = features.T @ errors.astype(np.float32)
         before, weights = weights, ahead - step_sizes @ (gradient + PENALTY * ahead)
     return weights
