@@ -86,7 +86,7 @@ def _backlog(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     days = Days.since(options.since) if options.since else ALL_DAYS
-    maintenance.compact(_stored_tables(spark, options)[1], days)
+    maintenance.compact(_stored_tables(spark, options)[1], days, options.buckets)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -188,9 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     waiting.add_argument("--records", required=True, help="a Parquet dataset of records")
     waiting.add_argument("--progress", required=True, help="a folder for this backlog's progress")
 
-    compact = commands.add_parser("compact", parents=[stored], help="remove repeated readings")
+    compact = commands.add_parser("compact", parents=[stored], help="remove repeats, lay out by property")
     compact.set_defaults(run=_compact)
     compact.add_argument("--since", type=date.fromisoformat, help="leave earlier days as they are")
+    compact.add_argument("--buckets", type=int, help="for a whole table; by default as its size calls for")
 
     stream = commands.add_parser("stream", parents=[stored], help="keep a live table")
     stream.set_defaults(run=_stream)

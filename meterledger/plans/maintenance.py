@@ -13,9 +13,11 @@ from meterledger.operators.records import fetched_readings, latest_versions
 from meterledger.operators.series import usable
 from meterledger.operators.usage import monthly_totals
 from meterledger.schemas import METER_DAY_KEY, METER_KEY, MONTHLY_TOTAL, PROPERTY_KEY, READING
+from meterledger.sources.buckets import Layout
 from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.folders import Folder
 from meterledger.sources.parquet_table import ParquetTable
+from meterledger.sources.reading_table import ReadingTable
 from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Table
 
@@ -32,16 +34,20 @@ def merge_latest(records: DataFrame, table: Table) -> None:
     table.overwrite(replace_by_key(table.read(days), latest, METER_DAY_KEY), days)
 
 
-def compact(table: Table, days: Days = ALL_DAYS) -> int:
+def compact(table: Table, days: Days = ALL_DAYS, buckets: int | None = None) -> int:
     """Rewrite the table with each distinct row once; return the number of rows removed.
 
-    It also brings a meter's month together in one file. Analyses then pack that month before
-    their shuffle, and a filter on the code skips most files. ``days`` limits the rewrite, for
-    instance to the weeks that recent loads have scattered.
+    A whole table of files is laid out in ``buckets`` by property, by default as many as its size calls
+    for. Reports then shuffle no readings for their join, and a selection reads only its own buckets.
+    ``days`` limits the rewrite, for instance to the weeks that recent loads have scattered; those are
+    written by month. Either way a meter's month comes together, which analyses pack before their shuffle.
     """
     before = table.read(days)
     rows_before = before.count()
-    table.overwrite(_by_month_and_meter(before.distinct(), table), days)
+    if isinstance(table, ReadingTable) and days == ALL_DAYS:
+        table.overwrite_in_buckets(before.distinct(), Layout.fit(before, buckets))
+    else:
+        table.overwrite(_by_month_and_meter(before.distinct(), table), days)
     removed = rows_before - table.read(days).count()
     log.info("compaction removed %d of %d rows", removed, rows_before)
     return removed

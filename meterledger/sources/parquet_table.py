@@ -39,6 +39,9 @@ class Version:
     replaced: Days = Days()
     label: str | None = None
 
+    def folders_of(self, days: Days) -> list[str]:
+        return [name for name in self.folders if _touched(name, days)]
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=date.isoformat, indent=1)
 
@@ -85,9 +88,14 @@ class ParquetTable(Table):
         self._commit(Version(adopted=Folder(self.spark, dataset).path))
         return self
 
+    def start_as(self, original: "ParquetTable") -> None:
+        """Start a new table with the rows of another. What that one has adopted is shared, not copied."""
+        own_rows = self._write(original.written_since(Version()))
+        self._commit(replace(original.version(), number=0, folders=own_rows))
+
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         current = self.version()
-        folders = [name for name in current.folders if _touched(name, days)]
+        folders = current.folders_of(days)
         if current.adopted:
             rows = self.conform(self.spark.read.schema(self.schema).parquet(current.adopted))
             if current.replaced:
@@ -122,7 +130,7 @@ class ParquetTable(Table):
         if days == ALL_DAYS:
             self._commit(Version(current.number, self._write(rows), label=label))
             return
-        touched = [name for name in current.folders if _touched(name, days)]
+        touched = current.folders_of(days)
         if touched:
             neighbours = self._scan(touched).where(~days.contain(self.day))
             rows = neighbours.unionByName(self.conform(rows))

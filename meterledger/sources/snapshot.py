@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterledger import schemas
 from meterledger.sources import tables
+from meterledger.sources.buckets import History
 from meterledger.sources.parquet_table import ParquetTable
 
 TABLES = {
@@ -48,11 +49,16 @@ class Snapshot:
             return self.kept_table(table).read()
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
+    def history(self) -> History:
+        """The reading table, with its buckets if it is kept here and has been compacted."""
+        table = "stored_readings"
+        return self.kept_table(table).history() if self._is_kept(table) else History(self.read(table))
+
     def fork(self, table: str, path: str) -> ParquetTable:
         """A new table in ``path`` that starts with the rows of ``table`` and can be changed."""
         forked = KEPT_BY_DAILY_JOB[table](self.spark, path)
         if self._is_kept(table):
-            forked.overwrite(self.read(table))
+            forked.start_as(self.kept_table(table))
         else:
             forked.adopt(self.path(table))
         return forked

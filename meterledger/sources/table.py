@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from meterledger.functions.dates import utc_day
+from meterledger.sources.buckets import History
 from meterledger.sources.days import ALL_DAYS, Days
 
 
@@ -17,6 +18,9 @@ class Table(ABC):
     ``dated_by`` names the date or timestamp column by which reads can be narrowed.
     """
 
+    # The columns by which ``read_for`` finds all rows of a property, even one without a location.
+    looked_up_by = ["property_code"]
+
     def __init__(self, spark: SparkSession, schema: StructType, dated_by: str | None = None):
         self.spark = spark
         self.schema = schema
@@ -38,10 +42,14 @@ class Table(ABC):
     def overwrite(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Replace the rows of the given days with ``rows``, which must all lie on those days."""
 
+    def history(self, days: Days = ALL_DAYS) -> History:
+        """The rows of the given days, with what joins and lookups can use of how they lie."""
+        return History(self.read(days))
+
     def read_for(self, keys: DataFrame) -> DataFrame:
         """Rows that include all which equal a row of ``keys`` in its columns; there may be others.
 
-        For files that is the whole table, since the caller's join will narrow the scan as well as any.
+        Later writes must not show in the result.
         """
         return self.read()
 

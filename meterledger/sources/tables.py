@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from meterledger import schemas
 from meterledger.sources.database import Database, DatabaseTable
 from meterledger.sources.parquet_table import ParquetTable
+from meterledger.sources.reading_table import ReadingTable
 
 # For databases whose columns are named like the fields of the property list.
 CAMEL_CASE_NAMES = {
@@ -21,8 +22,8 @@ def property_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.PROPERTY)
 
 
-def reading_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, schemas.READING, dated_by="recorded_date")
+def reading_table(spark: SparkSession, path: str) -> ReadingTable:
+    return ReadingTable(spark, path)
 
 
 def response_table(spark: SparkSession, path: str) -> ParquetTable:
