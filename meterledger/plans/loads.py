@@ -1,11 +1,14 @@
 """The steps that bring properties and readings into their tables."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from meterledger.operators.bloom import BloomFilter
 from meterledger.operators.continuity import backfill_requests
 from meterledger.operators.increments import unseen_rows
 from meterledger.operators.properties import audit_keys, cleanse_codes
@@ -50,16 +53,28 @@ class ReadingLoad:
     calls_by_outcome: dict[str, int]
 
 
-def append_new(table: Table, rows: DataFrame, days: Days | None = None) -> Written:
-    """Append each distinct row that the table lacks, so that repeating a load adds nothing.
+def missing_rows(
+    table: Table, rows: DataFrame, days: Days | None = None, excerpt: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct row that the table lacks, at a cost that follows ``rows`` and not the table.
 
-    Only the days that ``rows`` touch are read from the table, not its whole history. Unless the
-    caller knows those ``days``, finding them takes a pass over ``rows`` of its own.
+    Only the days and the buckets that ``rows`` touch are read, and of those rows only the ones that pass
+    a Bloom filter of ``rows`` are shuffled for the exact comparison. A caller can name the ``days``, or
+    give an ``excerpt`` that holds every stored row which could be equal, so that the table is not read.
+    ``rows`` are gone over several times and should be cheap or cached.
     """
+    if excerpt is None:
+        excerpt = table.history(table.days_of(rows) if days is None else days).near(rows).rows
+    return unseen_rows(rows, BloomFilter.of(rows, rows.count()).possible_matches(excerpt))
+
+
+def append_new(
+    table: Table, rows: DataFrame, days: Days | None = None, excerpt: DataFrame | None = None
+) -> Written:
+    """Append the ``missing_rows``, so that repeating a load adds nothing."""
     table.create_if_missing()
     fitting, misfits, misfit_count = _sort_out(table, table.conform(rows))
-    stored = table.read(table.days_of(fitting) if days is None else days)
-    return Written(table.append(unseen_rows(fitting, stored)), misfits, misfit_count)
+    return Written(table.append(missing_rows(table, fitting, days, excerpt)), misfits, misfit_count)
 
 
 def replace_all(table: Table, rows: DataFrame) -> Written:
@@ -120,8 +135,27 @@ def extract_readings(properties: DataFrame, service: Service, run: Run) -> DataF
 
 
 def load_readings(properties: DataFrame, service: Service, table: Table, run: Run) -> ReadingLoad:
-    """Fetch the run's readings for the properties' codes and append the new ones."""
-    return _load_responses(service.call(distinct_requests(properties, run)), table)
+    """Fetch the run's readings for the properties' codes and append the new ones.
+
+    Rows are compared in all columns, so a restated value is stored beside the earlier one.
+    """
+    with _received(service.call(distinct_requests(properties, run))) as (readings, calls):
+        return ReadingLoad(append_new(table, readings), calls)
+
+
+def load_selection(
+    selection: DataFrame, service: Service, table: Table, run: Run
+) -> tuple[ReadingLoad, DataFrame]:
+    """Like ``load_readings``; also gives rows of the updated table that include all of the selection's.
+
+    The table is asked once, for the selected properties and for those that the service answers with.
+    That excerpt serves to tell what is new, and with the appended rows it is the whole history.
+    """
+    table.create_if_missing()
+    with _received(service.call(distinct_requests(selection, run))) as (readings, calls):
+        excerpt = table.read_for(selection.select(table.looked_up_by).union(readings.select(table.looked_up_by)))
+        written = append_new(table, readings, excerpt=excerpt)
+    return ReadingLoad(written, calls), excerpt.unionByName(written.rows)
 
 
 def backfill_readings(
@@ -137,17 +171,19 @@ def backfill_readings(
     missing = backfill_requests(properties, stored, run.start_date, run.run_date, run.energy_types)
     requests = materialize(missing, "requests")
     responses = service.call(requests)
-    load = _load_responses(responses, table, F.expr("recorded_date BETWEEN start_date AND end_date"))
+    with _received(responses) as (readings, calls):
+        written = append_new(table, readings.where("recorded_date BETWEEN start_date AND end_date"))
     if unanswered := unanswered_requests(requests, responses).count():
         log.warning("%d requests got no answer", unanswered)
-        load.calls_by_outcome[UNANSWERED] = unanswered
-    return load
+        calls[UNANSWERED] = unanswered
+    return ReadingLoad(written, calls)
 
 
-def _load_responses(responses: DataFrame, table: Table, wanted: Column | None = None) -> ReadingLoad:
-    """Append the new readings that are ``wanted``. Failed calls are counted and reported.
+@contextmanager
+def _received(responses: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """The readings, each with the days that were asked for, and the number of calls per outcome.
 
-    Rows are compared in all columns, so a restated value is stored beside the earlier one.
+    Bodies are parsed once for all that happens inside the block. Failed calls are reported.
     """
     window = ["start_date", "end_date"]
     with cached(parse_bodies(responses).select("property_code", *window, "outcome", "payload")) as parsed:
@@ -155,5 +191,4 @@ def _load_responses(responses: DataFrame, table: Table, wanted: Column | None =
         failures = {outcome: calls[outcome] for outcome in FAILURES if outcome in calls}
         if failed := sum(failures.values()):
             log.warning("%d of %d calls failed: %s", failed, sum(calls.values()), failures)
-        readings = normalize(unpack(parsed, *window), *window)
-        return ReadingLoad(append_new(table, readings if wanted is None else readings.where(wanted)), calls)
+        yield normalize(unpack(parsed, *window), *window), calls

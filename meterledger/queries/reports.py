@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.operators import reports
 from meterledger.operators.sketches import sample_properties
-from meterledger.queries.trial import cleansed_list, read
+from meterledger.queries.trial import chosen_and_history, cleansed_list, read, stored_history
+from meterledger.sources.buckets import History
 
 
-def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read(spark, data_dir, "stored_properties"), read(spark, data_dir, "stored_readings")
-
-
-def _chosen(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read(spark, data_dir, "chosen_properties"), read(spark, data_dir, "stored_readings")
+def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, History]:
+    return read(spark, data_dir, "stored_properties"), stored_history(spark, data_dir)
 
 
 def property_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +29,7 @@ def electricity_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_five_report(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The report for just the first properties of the new list, as a quick trial."""
-    readings = read(spark, data_dir, "stored_readings")
+    readings = stored_history(spark, data_dir)
     return reports.property_report(
         *reports.narrow_to_first(cleansed_list(spark, data_dir), readings, count)
     )
@@ -40,12 +37,12 @@ def first_five_report(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
 
 def readings_of_chosen_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading table cut down to the properties that a user chose."""
-    return reports.readings_of(*_chosen(spark, data_dir))
+    return reports.readings_of(*chosen_and_history(spark, data_dir))
 
 
 def matched_property_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen properties that have readings, with their names and readings by date."""
-    return reports.in_date_order(reports.matched_readings(*_chosen(spark, data_dir)))
+    return reports.matched_report(*chosen_and_history(spark, data_dir))
 
 
 def sample_property_histories(

@@ -9,14 +9,15 @@ from meterledger.functions.dates import written_date
 from meterledger.functions.numbers import stored_precision
 from meterledger.functions.text import split_at
 from meterledger.operators import properties, reports, requests, responses
-from meterledger.operators.increments import unseen_rows
+from meterledger.operators.date_order import in_date_order
 from meterledger.operators.records import normalize
 from meterledger.operators.requests import Run
 from meterledger.operators.series import of_types
-from meterledger.plans.loads import append_new, extract_readings
+from meterledger.plans.loads import append_new, extract_readings, missing_rows
 from meterledger.queries.trial import (
     EXAMPLE_SERVICE_URL,
     RUN_DATE,
+    chosen_and_history,
     cleansed_list,
     read,
     recorded_service,
@@ -166,8 +167,7 @@ def stored_in_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unstored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct waiting readings that the reading table lacks. Nothing is written."""
-    waiting, table = waiting_readings(spark, data_dir), trial_readings(spark, data_dir)
-    return unseen_rows(waiting, table.read(table.days_of(waiting)))
+    return missing_rows(trial_readings(spark, data_dir), waiting_readings(spark, data_dir))
 
 
 def table_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def table_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading table in date order, undated rows first."""
-    return reports.in_date_order(read(spark, data_dir, "stored_readings"))
+    return in_date_order(read(spark, data_dir, "stored_readings"))
 
 
 def readings_of_type(spark: SparkSession, data_dir: str, energy_type: str = "Heat") -> DataFrame:
@@ -189,20 +189,14 @@ def readings_of_type(spark: SparkSession, data_dir: str, energy_type: str = "Hea
 
 def chosen_with_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen properties with their readings, unsorted; those with none appear once."""
-    return reports.all_with_readings(
-        read(spark, data_dir, "chosen_properties"), read(spark, data_dir, "stored_readings")
-    )
+    return reports.all_with_readings(*chosen_and_history(spark, data_dir))
 
 
 def chosen_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report for the chosen properties; those without readings keep their code and location."""
-    return reports.in_date_order(chosen_with_readings(spark, data_dir))
+    return reports.property_report(*chosen_and_history(spark, data_dir))
 
 
 def chosen_series(spark: SparkSession, data_dir: str, energy_type: str = "Heat") -> DataFrame:
     """One type's series for the chosen properties, with the value named after the type."""
-    return reports.energy_series(
-        read(spark, data_dir, "chosen_properties"),
-        read(spark, data_dir, "stored_readings"),
-        energy_type,
-    )
+    return reports.energy_series(*chosen_and_history(spark, data_dir), energy_type)

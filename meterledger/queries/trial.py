@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.operators.properties import cleanse_codes
+from meterledger.sources.buckets import History
 from meterledger.sources.database import Database
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.scratch import scratch_folder
@@ -27,6 +28,16 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Snapshot(spark, data_dir).read(table)
 
 
+def stored_history(spark: SparkSession, data_dir: str) -> History:
+    return Snapshot(spark, data_dir).history()
+
+
+def chosen_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, History]:
+    """The chosen properties, and the part of the reading table in which their readings lie."""
+    chosen = read(spark, data_dir, "chosen_properties")
+    return chosen, stored_history(spark, data_dir).near(chosen)
+
+
 def cleansed_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse_codes(read(spark, data_dir, "raw_properties"))
 

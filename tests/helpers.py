@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +22,12 @@ from meterledger.sources.snapshot import TABLES
 
 NAN, INF = math.nan, math.inf
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+_COUNTED_STEPS = {
+    "FileSourceScanExec": ("scan", "numOutputRows"),
+    "ShuffleExchangeExec": ("shuffle", "shuffleRecordsWritten"),
+}
+
 
 def day(number: int) -> date:
     """The given day of March 2024; other numbers run on into the months next to it."""
@@ -113,3 +122,46 @@ def failing(readings: DataFrame) -> DataFrame:
     """The readings, but any job that computes them fails."""
     trap = F.raise_error(F.concat_ws(" ", F.lit("made to fail at"), "property_code"))
     return readings.withColumn("reading_value", trap.cast("double"))
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Step(NamedTuple):
+    name: str
+    columns: set[str]
+    rows: int
+
+
+def steps_of(result: DataFrame) -> list[Step]:
+    """Run the frame, and tell how many rows each of its scans read and each of its shuffles wrote."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    steps, waiting = [], [execution.executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(n) for n in range(node.children().size())]
+        if kind in _COUNTED_STEPS:
+            name, metric = _COUNTED_STEPS[kind]
+            steps.append(Step(name, set(node.schema().fieldNames()), node.metrics().apply(metric).value()))
+    return steps
+
+
+def rows_in(steps: list[Step], name: str, column: str) -> int:
+    """The rows of all steps of that ``name`` which carry the column."""
+    return sum(step.rows for step in steps if step.name == name and column in step.columns)

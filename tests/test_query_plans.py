@@ -75,7 +75,6 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
         ("normalize_readings", 0),
         ("sample_property_histories", 0),
         ("daily_energy_wide", 1),
-        ("unstored_readings", 1),
         ("rolling_fortnight_use", 2),
         ("stuck_meters", 2),
         ("fit_seasonal_baseline", 2),
@@ -85,6 +84,11 @@ def test_number_of_shuffles(plan_of, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
 
 
+def test_the_difference_shuffles_rows_once_and_otherwise_only_its_filter(plan_of):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(\w+)", plan_of("unstored_readings"), re.MULTILINE)
+    assert sorted(shuffled) == ["bloom_block", "property_code"]
+
+
 @pytest.mark.parametrize(
     "name", ["decode_responses", "run_readings", "fetch_request_outcomes", "energy_type_coverage"]
 )
