@@ -7,13 +7,20 @@ error object or a damaged download is never mistaken for data.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The session setting under which a VARIANT takes an object with a repeated key.
+LAST_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# The types of a VARIANT's JSON values that are neither numbers, containers nor null.
+VARIANT_TEXTS = ("STRING", "BOOLEAN")
 
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
 # A key, a string value or a number. The groups hold what a skeleton keeps of each.
 _TOKEN = rf'("{_IN_STRING}")(?=\s*+:)|("){_IN_STRING}(")|-?([0-9])[0-9.eE+-]*+'
+# The first element that is no object opens the array or follows an object, and is no key.
+_OTHER_FIRST_ELEMENT = r"^\s*+\[\s*+[^{\]]"
+_OTHER_ELEMENT_AFTER_OBJECT = rf'\}}\s*+,\s*+(?!\{{|"{_IN_STRING}"\s*+:)'
 
 
 def json_document(text: Column | str, data_type: DataType) -> Column:
@@ -40,17 +47,47 @@ def json_objects(text: Column | str, fields: StructType) -> Column:
     """The elements of a JSON array as structs, or null if ``text`` is no well-formed array.
 
     A field that is missing or of the wrong type is null, and of a repeated key the last counts. An
-    element that is no object is null and keeps its place; only such arrays take the slower way.
+    element that is no object is null and keeps its place.
+
+    The text is parsed once: straight into structs, or as a VARIANT if it may hold other elements. Only
+    what VARIANT refuses is tried again, which without ``LAST_KEY_COUNTS`` includes a repeated key.
     """
+    text = F.col(text) if isinstance(text, str) else text
+    mixed = F.coalesce(_objects_of_variant(text, fields), _objects_one_by_one(text, fields))
+    may_be_mixed = text.rlike(_OTHER_FIRST_ELEMENT) | text.rlike(_OTHER_ELEMENT_AFTER_OBJECT)
+    return F.when(may_be_mixed, mixed).otherwise(json_document(text, ArrayType(fields)))
+
+
+def _objects_of_variant(text: Column, fields: StructType) -> Column:
+    """Sealed as in ``json_document``. A cast would turn "1.5" and true into numbers, so those come as they are."""
+    seal = F.xxhash64(text).cast("string")
+    texts = {field.name for field in fields if field.dataType == StringType()}
+    untyped = StructType([StructField(name, StringType() if name in texts else VariantType()) for name in fields.names])
+
+    def value_of(element: Column, field: StructField) -> Column:
+        value = element[field.name]
+        if field.name in texts:
+            return value
+        return F.when(~F.schema_of_variant(value).isin(*VARIANT_TEXTS), value.try_cast(field.dataType))
+
+    def typed(element: Column) -> Column:
+        return F.when(element.isNotNull(), F.struct(*(value_of(element, field).alias(field.name) for field in fields)))
+
+    def first_if_sealed(pair: Column) -> Column:
+        elements = F.try_variant_get(pair, "$[0]", "variant").try_cast(ArrayType(untyped))
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.transform(elements, typed))
+
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.transform(F.array(both), first_if_sealed)[0]
+
+
+def _objects_one_by_one(text: Column, fields: StructType) -> Column:
     texts = ArrayType(StringType())
 
     def object_or_null(source: Column, outline: Column) -> Column:
         return F.when(outline.startswith("{"), F.from_json(source, fields, STRICT_JSON))
 
-    return F.coalesce(
-        json_document(text, ArrayType(fields)),
-        F.zip_with(json_document(text, texts), json_document(skeleton(text), texts), object_or_null),
-    )
+    return F.zip_with(json_document(text, texts), json_document(skeleton(text), texts), object_or_null)
 
 
 def json_array_size(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from meterledger.functions import dates, documents, numbers, text
 from meterledger.operators.properties import CODE_DELIMITERS
 from meterledger.schemas import DOUBLE, INSTANT, READING_JSON, TEXT, nullable_columns
 from meterledger.sources.frames import frame_of
-from tests.helpers import INF, NAN, at, day
+from tests.helpers import INF, NAN, at, day, settings
 
 HOUSE = chr(0x1F3E0)
 
@@ -105,6 +105,34 @@ def test_a_repeated_key_beside_a_stray_element_keeps_its_last_value(evaluate):
     assert (number, kept["value"], kept["unit"], texts) == (None, 2.0, 'a": 5', [None, None])
 
 
+@pytest.fixture
+def only_variants(monkeypatch):
+    """Any parse but the one into a VARIANT fails the job."""
+
+    def forbidden(text, data_type):
+        return F.raise_error(F.concat(F.lit("parsed again: "), text)).cast(data_type)
+
+    monkeypatch.setattr(documents, "json_document", forbidden)
+
+
+def test_a_body_with_stray_elements_is_parsed_once(spark, evaluate, only_variants):
+    def values(body):
+        return documents.json_objects(body, READING_JSON)["value"]
+
+    cases = {' [\n7, {"value": 1}]': [None, 1], '[{"value": 2} ,\t"a\\":"]': [2, None], "[{},[{}],null]": [None] * 3}
+    assert evaluate(values, cases) == list(cases.values())
+    with settings(spark, documents.LAST_KEY_COUNTS):
+        assert evaluate(values, ['[1, {"value": 1, "value": 2}]']) == [[None, 2]]
+
+
+def test_damage_is_found_behind_a_stray_element_too(evaluate):
+    whole = '[7, {"value": 1.5, "unit": "k]W"}, [2]]'
+    # Damaged on purpose for this test.
+    damaged = [whole[:length] for length in range(len(whole))] + [whole + end for end in ("]", " x", ",1", ',"0"]')]
+    damaged += [whole.replace("7", other) for other in ("NaN", "'a'", "07", "7,", '"\t"', "tru")]
+    assert set(evaluate(documents.json_array_size, damaged)) == {None}
+
+
 def test_every_cut_of_a_document_is_rejected(evaluate):
     whole = json.dumps([{"value": "n/a", "unit": "k]W"}, {"value": 1.5, "extra": {"a": [1, [2]]}}])
     cuts = [whole[:length] for length in range(len(whole))]
