@@ -1,16 +1,17 @@
-"""Which fields and types the JSON inputs really hold, so that a changed format gets noticed."""
+"""Which fields, types and values the JSON inputs really hold, so that a changed format gets noticed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from meterledger.functions.documents import json_array_size, json_document, skeleton
+from meterledger.functions.documents import VARIANT_TEXTS, json_array_size, json_document, skeleton
 from meterledger.operators.responses import HTTP_OK
-from meterledger.schemas import PROPERTY_JSON
+from meterledger.schemas import EXTRA_FIELDS, PROPERTY, PROPERTY_JSON
 from meterledger.sources.scratch import materialize
 
 SOURCE = ["source_table", "run_date"]
 FIELDS = "array<struct<path: string, value: string>>"
+NODES = "array<struct<path: string, value: variant, type: string>>"
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -68,6 +69,49 @@ def field_census(records: DataFrame) -> DataFrame:
     )
 
 
+def extra_values(properties: DataFrame) -> DataFrame:
+    """One row for each string, boolean or number in a property's ``extra_fields``, at any depth.
+
+    ``field_path`` joins keys and array places with dots. Numbers are a ``number_value`` and the others a
+    ``text_value``. A property without any such value appears once, with nulls. Nothing is shuffled.
+    """
+    is_text, value = F.col("type").isin(*VARIANT_TEXTS), F.col("value")
+    return properties.select(*PROPERTY.names, F.inline_outer(_leaves(F.col(EXTRA_FIELDS)))).select(
+        *PROPERTY.names,
+        F.col("path").alias("field_path"),
+        F.when(is_text, value.cast("string")).alias("text_value"),
+        F.when(~is_text, value.cast("double")).alias("number_value"),
+    )
+
+
+def _leaves(document: Column) -> Column:
+    """The ``NODES`` of a VARIANT that are neither containers nor null. Each round opens one level."""
+
+    def is_container(node: Column) -> Column:
+        return node["type"].contains("<")
+
+    def children(node: Column) -> Column:
+        def child(key: Column, value: Column) -> Column:
+            return F.struct(F.concat_ws(".", node["path"], key), value, F.schema_of_variant(value))
+
+        fields = F.map_entries(node["value"].try_cast("map<string, variant>"))
+        elements = node["value"].try_cast("array<variant>")
+        return F.coalesce(
+            F.transform(fields, lambda field: child(field["key"], field["value"])).cast(NODES),
+            F.transform(elements, lambda element, place: child(place, element)).cast(NODES),
+        )
+
+    def open_level(levels: Column, _: Column) -> Column:
+        containers = F.filter(F.element_at(levels, -1), is_container)
+        opened = F.array_append(levels, F.flatten(F.transform(containers, children)))
+        return F.when(F.array_size(F.element_at(levels, -1)) > 0, opened).otherwise(levels)
+
+    root = F.array(F.array(F.struct(F.lit(None), document, F.schema_of_variant(document))))
+    rounds = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(document), F.lit(r"[{\[]")))
+    nodes = F.flatten(F.aggregate(rounds, root.cast(f"array<{NODES}>"), open_level))
+    return F.filter(nodes, lambda node: ~is_container(node) & (node["type"] != "VOID"))
+
+
 def _elements(array_text: Column) -> Column:
     return json_document(skeleton(array_text), ArrayType(StringType()))
 

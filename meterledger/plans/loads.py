@@ -22,6 +22,7 @@ from meterledger.operators.responses import (
     unanswered_requests,
     unpack,
 )
+from meterledger.schemas import EXTRA_FIELDS
 from meterledger.sources.days import Days
 from meterledger.sources.property_files import listed_properties, parse_property_files
 from meterledger.sources.scratch import cached, materialize
@@ -111,9 +112,10 @@ def load_properties(files: DataFrame, table: Table, allow_empty: bool = True) ->
     """Replace the property table with the cleansed content of the delivered files.
 
     Unreadable files and repeated keys are reported, but do not stop the load. Without
-    ``allow_empty``, a delivery that holds no code at all is refused and the table stays.
+    ``allow_empty``, a delivery that holds no code at all is refused and the table stays. A table with
+    a column for them also gets all other fields of the list.
     """
-    entries = parse_property_files(files)
+    entries = parse_property_files(files, extra_fields=EXTRA_FIELDS in table.schema.names)
     if not allow_empty and cleanse_codes(listed_properties(entries)).isEmpty():
         raise ValueError("the delivery holds no property code and would empty the property table")
     parsing = Observation()

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT = StringType()
@@ -51,6 +52,10 @@ PROPERTY_FILE = nullable_columns(file_id=LONG, file_name=TEXT, file_text=TEXT)
 
 PROPERTY = nullable_columns(property_code=TEXT, location_name=TEXT, property_name=TEXT)
 
+# Whatever else the list says about a property, as one object.
+EXTRA_FIELDS = "extra_fields"
+WHOLE_PROPERTY = StructType([*PROPERTY, StructField(EXTRA_FIELDS, VariantType())])
+
 READING = nullable_columns(
     property_code=TEXT,
     location_name=TEXT,
@@ -59,6 +64,8 @@ READING = nullable_columns(
     reading_value=DOUBLE,
 )
 
+READING_VERSION = StructType([*READING, *nullable_columns(known_from=INSTANT, known_until=INSTANT)])
+
 # The SQL database keeps the date ahead of the location.
 DATABASE_READING = nullable_columns(
     property_code=TEXT,

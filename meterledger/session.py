@@ -1,8 +1,9 @@
 """A Spark session for running the library's jobs from the command line or from tests."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,3 +26,20 @@ def start_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has these settings as well.
+
+    They hold for all that is built on the result. The caller's session and its other jobs are untouched.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    copy = spark.newSession()
+    for key, value in (inherited | dict(settings)).items():
+        copy.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -3,31 +3,38 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterledger.functions.documents import json_document, json_objects
-from meterledger.schemas import PROPERTY, PROPERTY_FILE, PROPERTY_JSON, TEXT, nullable_columns
+from meterledger.functions.documents import LAST_KEY_COUNTS, json_document, json_objects
+from meterledger.schemas import EXTRA_FIELDS, PROPERTY, PROPERTY_FILE, PROPERTY_JSON, TEXT, nullable_columns
+from meterledger.session import with_settings
 from meterledger.sources.frames import frame_of
+from meterledger.sources.json_parts import CHUNK_BYTES, FEW_ROWS, json_parts
+from meterledger.sources.scratch import ScratchTable
 
-BYTE_ORDER_MARK = chr(0xFEFF)
 
+def read_delivery(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The delivered files, each with its id, name and text.
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file, with its id, name and whole text.
+    ``path`` is a JSON file, a folder of them, or a ``.parquet`` archive that holds such rows already,
+    which is how a delivery of very many small files is best kept.
 
-    ``path`` is a JSON file, a folder of them, or a ``.parquet`` archive that holds such rows
-    already, which is how a delivery of very many small files is best kept.
+    A large file is read by many tasks and comes as many rows of about ``chunk_bytes``, each an array of
+    its own. If any of them is unreadable, the file comes as one row with an empty text instead.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(PROPERTY_FILE).parquet(path)
-    files = spark.read.format("binaryFile").load(path)
+    with json_parts(spark, path, chunk_bytes) as parts:
+        sound = (F.col("parts") == 1) | (F.array_size(_listed(F.col("text"))) > 0).eqNullSafe(True)
+        judged = parts.select(_plain_path("path").alias("path"), "text", sound.alias("sound"))
+        judged = ScratchTable(judged, "delivery", FEW_ROWS).rows
+    texts = judged.join(judged.where("NOT sound").select("path").distinct(), "path", "left_anti").drop("sound")
     # A scan skips files of zero bytes, and a failed export often leaves just that. The listing has them.
-    listing = frame_of(spark, zip(files.inputFiles()), nullable_columns(path=TEXT))
-    texts = files.selectExpr("_metadata.file_path AS path", "CAST(content AS STRING) AS text")
-    listing, texts = (rows.withColumn("path", _plain_path("path")) for rows in (listing, texts))
-    empty = listing.join(texts, "path", "left_anti").withColumn("text", F.lit(""))
+    listing = frame_of(spark, zip(spark.read.text(path).inputFiles()), nullable_columns(path=TEXT))
+    listing = listing.withColumn("path", _plain_path("path"))
+    empty = listing.join(texts.select("path").distinct(), "path", "left_anti").withColumn("text", F.lit(""))
     return texts.unionByName(empty).select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.regexp_replace("text", f"^{BYTE_ORDER_MARK}", "").alias("file_text"),
+        F.col("text").alias("file_text"),
     )
 
 
@@ -36,29 +43,56 @@ def _plain_path(uri: str) -> Column:
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":///", ":/")
 
 
-def parse_property_files(files: DataFrame) -> DataFrame:
+def parse_property_files(files: DataFrame, extra_fields: bool = False) -> DataFrame:
     """One row per listed property, and one ``malformed`` row for each unreadable file.
 
     A readable file is an array of objects or a single object. Nothing is taken from a damaged
     file, not even its first objects: half a list would look like a list of fewer buildings.
+
+    ``extra_fields`` adds a VARIANT column of that name: an object of all other fields, whatever they are,
+    with their nesting and types. Of a repeated key the last value counts, at any depth.
     """
-    listed = F.when(
-        F.col("file_text").rlike(r"^\s*\{"), F.array(json_document("file_text", PROPERTY_JSON))
-    ).otherwise(json_objects("file_text", PROPERTY_JSON))
-    unreadable = F.array(F.lit(None).cast(PROPERTY_JSON))
-    entries = F.transform(
-        F.array(listed),
-        lambda objects: F.when(F.forall(objects, F.isnotnull), objects).otherwise(unreadable),
-    )
-    return files.select("file_id", F.explode(F.flatten(entries)).alias("entry")).select(
+    text = F.col("file_text")
+    entries = F.coalesce(_listed(text), F.array(F.lit(None).cast(PROPERTY_JSON)))
+    if extra_fields:
+        parsed = with_settings(files, LAST_KEY_COUNTS).withColumn("entry", entries)
+        parsed = parsed.withColumn(EXTRA_FIELDS, F.when(F.get("entry", 0).isNotNull(), _other_fields(text)))
+        rows = parsed.select("file_id", F.inline(F.arrays_zip("entry", F.coalesce(EXTRA_FIELDS, F.array()))))
+        rows = rows.toDF("file_id", "entry", EXTRA_FIELDS)
+    else:
+        rows = files.select("file_id", F.explode(entries).alias("entry"))
+    return rows.select(
         "file_id",
         F.col("entry.locationName").alias("location_name"),
         F.col("entry.propertyCode").alias("property_code"),
         F.col("entry.propertyName").alias("property_name"),
         F.col("entry").isNull().alias("malformed"),
+        *rows.columns[2:],
     )
 
 
 def listed_properties(entries: DataFrame) -> DataFrame:
     """The properties among the rows of ``parse_property_files``, not yet cleansed."""
-    return entries.where(~F.col("malformed")).select(PROPERTY.names)
+    extra = [EXTRA_FIELDS] if EXTRA_FIELDS in entries.columns else []
+    return entries.where(~F.col("malformed")).select(*PROPERTY.names, *extra)
+
+
+def _is_lone_object(text: Column) -> Column:
+    return text.rlike(r"^\s*\{")
+
+
+def _listed(text: Column) -> Column:
+    """The objects of a readable text; null for any other."""
+    lone = F.array(json_document(text, PROPERTY_JSON))
+    listed = F.when(_is_lone_object(text), lone).otherwise(json_objects(text, PROPERTY_JSON))
+    return F.transform(F.array(listed), lambda objects: F.when(F.forall(objects, F.isnotnull), objects))[0]
+
+
+def _other_fields(text: Column) -> Column:
+    """Each object of a readable text without the fields that have columns of their own."""
+    array = F.when(_is_lone_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+
+    def without_known(fields: Column) -> Column:
+        return F.to_variant_object(F.map_filter(fields, lambda key, _: ~key.isin(PROPERTY_JSON.names)))
+
+    return F.transform(F.parse_json(array).cast("array<map<string, variant>>"), without_known)

@@ -18,8 +18,9 @@ CAMEL_CASE_NAMES = {
 }
 
 
-def property_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, schemas.PROPERTY)
+def property_table(spark: SparkSession, path: str, extra_fields: bool = False) -> ParquetTable:
+    """A table can be opened either way at any time. Rows written without ``extra_fields`` have null there."""
+    return ParquetTable(spark, path, schemas.WHOLE_PROPERTY if extra_fields else schemas.PROPERTY)
 
 
 def reading_table(spark: SparkSession, path: str) -> ReadingTable:
