@@ -2,18 +2,19 @@
 
 import gzip
 import math
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,18 +22,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from meterledger.operators.requests import with_request_url
 from meterledger.operators.responses import HTTP_SERVER_ERROR, HTTP_TOO_MANY_REQUESTS, is_settled
 from meterledger.schemas import REQUEST_KEY, RESPONSE
+from meterledger.sources.pacing import Clock, NotSent, Pacer, asked_pause
 from meterledger.sources.scratch import materialize
 from meterledger.sources.service import RecordedService
 from meterledger.sources.table import Table
 
-# A transport gets a request row and a timeout in seconds, and gives status and body or raises.
-Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
+
+class Answer(NamedTuple):
+    status: int | None = None
+    body: str | None = None
+    retry_after: str | None = None
+    error: str | None = None
+
+
+# A transport gets a request row and a timeout in seconds. It raises, or gives status and body, followed
+# by the Retry-After header if there is one.
+Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None] | tuple[int, str | None, str]]
 
 # Bodies can be large, so a task holds only this many per thread before it hands them to Spark.
 CALLS_PER_THREAD_AND_BATCH = 16
 
 
-def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
+def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str] | tuple[int, str, str]:
     headers = {"Accept": "application/json", "Accept-Encoding": "gzip"}
     try:
         answer = urllib.request.urlopen(
@@ -45,15 +56,20 @@ def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
         if answer.headers.get("Content-Encoding") == "gzip":
             body = gzip.decompress(body)
         charset = answer.headers.get_content_charset("utf-8-sig")
-        return answer.status, body.decode(charset, errors="replace")
+        return answer.status, body.decode(charset, errors="replace"), *answer.headers.get_all("Retry-After", [])[:1]
 
 
 @dataclass(frozen=True)
 class HttpClient:
     """How to call. At most ``tasks * threads`` calls are open at once, on any size of cluster.
 
+    With ``calls_per_second`` no more than that many start, retries included; each task has an equal share.
+    Leave Spark's speculation off, since a second copy of a task would use the same turns.
+
     A call that gets no answer, a 429 or a 5xx is tried ``attempts`` times in all, with a pause
-    that starts at ``backoff_seconds`` and doubles.
+    that starts at ``backoff_seconds`` and doubles. A ``Retry-After`` on such an answer stops all threads of
+    its task for that long. If that is beyond ``longest_pause_seconds``, the task reports its other requests
+    as failed without sending them, and the next run asks for them again.
     """
 
     base_url: str
@@ -63,6 +79,13 @@ class HttpClient:
     attempts: int = 3
     backoff_seconds: float = 1.0
     transport: Transport = http_get
+    calls_per_second: float | None = None
+    longest_pause_seconds: float = 300.0
+    clock: Clock = Clock()
+
+    def __post_init__(self) -> None:
+        if self.calls_per_second is not None and not 0 < self.calls_per_second < math.inf:
+            raise ValueError("calls_per_second must be a positive number")
 
     def responses(self, requests: DataFrame) -> DataFrame:
         """One row per attempt. Every action on the result calls the service again."""
@@ -71,39 +94,51 @@ class HttpClient:
         return spread.mapInArrow(self._call_all, RESPONSE)
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(RESPONSE)
+        schema, task = to_arrow_schema(RESPONSE), TaskContext.get().partitionId()
+        pacer = Pacer(self.clock, self.calls_per_second, task, self.tasks, self.longest_pause_seconds)
         requests = (request for batch in batches for request in batch.to_pylist())
         with ThreadPoolExecutor(self.threads) as pool:
             for group in batched(requests, self.threads * CALLS_PER_THREAD_AND_BATCH):
-                rows = [row for tries in pool.map(self._call, group) for row in tries]
+                rows = [row for tries in pool.map(partial(self._call, pacer), group) for row in tries]
                 yield pa.RecordBatch.from_pylist(rows, schema)
+        pacer.sit_out_pause()
 
-    def _call(self, request: Mapping[str, Any]) -> list[dict[str, Any]]:
+    def _call(self, pacer: Pacer, request: Mapping[str, Any]) -> list[dict[str, Any]]:
         tries = []
         for attempt in range(self.attempts):
             if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            status, body, error = None, None, None
-            started = datetime.now(UTC)
+                self.clock.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
-                status, body = self.transport(request, self.timeout_seconds)
+                pacer.wait_for_turn()
+            except NotSent as refusal:
+                return [*tries, _response(request, self.clock.now(), _failed(refusal))]
+            started = self.clock.now()
+            try:
+                answer = Answer(*self.transport(request, self.timeout_seconds))
             except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
-            tries.append(
-                {column: request[column] for column in REQUEST_KEY}
-                | {
-                    "response_id": uuid4().int >> 65,
-                    "fetched_at": started,
-                    "http_status": status,
-                    "response_body": body,
-                    "error_text": error,
-                }
-            )
-            if status not in (None, HTTP_TOO_MANY_REQUESTS) and status < HTTP_SERVER_ERROR:
+                answer = _failed(failure)
+            tries.append(_response(request, started, answer))
+            if answer.status not in (None, HTTP_TOO_MANY_REQUESTS) and answer.status < HTTP_SERVER_ERROR:
                 break
+            if seconds := asked_pause(answer.retry_after, self.clock.now()):
+                pacer.pause(seconds)
         return tries
 
 
+def _failed(failure: Exception) -> Answer:
+    return Answer(error=f"{type(failure).__name__}: {failure}")
+
+
+def _response(request: Mapping[str, Any], started: float, answer: Answer) -> dict[str, Any]:
+    return {column: request[column] for column in REQUEST_KEY} | {
+        "response_id": uuid4().int >> 65,
+        "fetched_at": datetime.fromtimestamp(started, UTC),
+        "http_status": answer.status,
+        "response_body": answer.body,
+        "error_text": answer.error,
+    }
+
+
 @dataclass(frozen=True)
 class LiveService:
     """Calls the service and lands the raw responses in a table before anything reads them.
