@@ -17,11 +17,25 @@ DAYS_PER_BLOCK = 64
 
 
 def missing_stretches(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per ``key``, each longest stretch of days without a row between two days with one.
+    """Per ``key``, each longest stretch of days without a row between two days with one."""
+    return (
+        _edges(rows, key)
+        .where(F.col("closes") & (F.datediff("following", "day") > 1))
+        .select(
+            *key,
+            F.date_add("day", 1).alias("gap_start"),
+            F.date_sub("following", 1).alias("gap_end"),
+            (F.datediff("following", "day") - 1).alias("missing_days"),
+        )
+    )
+
+
+def _edges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per ``key``, each ``day`` that opens or ``closes`` a stretch of days with rows, and the ``following`` one.
 
     Presence is kept as one bit per day, 64 days to a number, so that months of a meter's rows
-    collapse into one before they are shuffled. Only the days that open or close a stretch of
-    present days are unpacked again.
+    collapse into one before they are shuffled. Only these days are unpacked again. A stretch also
+    closes where its number ends, and the next then opens on the day after.
     """
     day = F.unix_date("recorded_date")
     offset = F.pmod(day, DAYS_PER_BLOCK)
@@ -39,17 +53,7 @@ def missing_stretches(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             (F.bit_get(F.shiftrightunsigned(present, 1), "offset") == 0).alias("closes"),
         )
     )
-    following = F.lead("day").over(Window.partitionBy(*key).orderBy("day"))
-    return (
-        edges.withColumn("following", following)
-        .where(F.col("closes") & (F.datediff("following", "day") > 1))
-        .select(
-            *key,
-            F.date_add("day", 1).alias("gap_start"),
-            F.date_sub("following", 1).alias("gap_end"),
-            (F.datediff("following", "day") - 1).alias("missing_days"),
-        )
-    )
+    return edges.withColumn("following", F.lead("day").over(Window.partitionBy(*key).orderBy("day")))
 
 
 def _bit(position: Column) -> Column:
@@ -61,6 +65,44 @@ def meter_gaps(readings: DataFrame) -> DataFrame:
     return missing_stretches(usable(readings), METER_KEY)
 
 
+def daily_attendance(readings: DataFrame, run: Run) -> DataFrame:
+    """Per type and day up to the run's: the ``due_meters``, the ``missing_meters`` among them, and ``outage``.
+
+    A meter is due if it reported within the lookback before that day. It is an outage, most likely a lost
+    load, if more than half of them are missing. Days on which no meter is due have no row.
+
+    A meter is not expanded into its days. Each of its stretches says on which days the two counts rise
+    and fall, these steps are summed before their shuffle, and a running sum over the calendar does the rest.
+    """
+    last_day = date_literal(run.run_date)
+    reported = usable(of_types(readings, run.energy_types)).where(F.col("recorded_date") <= last_day)
+    day, following = F.col("day"), F.col("following")
+    horizon, goes_on = F.date_add(day, run.lookback_days), ~F.col("closes") & (run.lookback_days > 0)
+    last_due = F.when(goes_on, following).otherwise(F.least(horizon, following))
+    last_missing = F.when(goes_on, day).otherwise(F.least(horizon, F.date_sub(following, 1)))
+
+    def step(after: Column, due: int, missing: int) -> Column:
+        return F.struct(F.date_add(after, 1).alias("day"), F.lit(due).alias("due"), F.lit(missing).alias("missing"))
+
+    steps = F.inline(F.array(step(day, 1, 1), step(last_due, -1, 0), step(last_missing, 0, -1)))
+    calendar = Window.partitionBy("energy_type").orderBy("day")
+    levels = (
+        _edges(reported, METER_KEY)
+        .select("energy_type", steps)
+        .groupBy("energy_type", "day")
+        .agg(F.sum("due").alias("due"), F.sum("missing").alias("missing"))
+        .withColumns({f"{count}_meters": F.sum(count).over(calendar) for count in ("due", "missing")})
+        .withColumn("until", F.least(F.date_sub(F.lead(day).over(calendar), 1), last_day))
+    )
+    return levels.where("due_meters > 0 AND day <= until").select(
+        "energy_type",
+        F.explode(F.sequence(day, "until")).alias("recorded_date"),
+        "due_meters",
+        "missing_meters",
+        F.expr("2 * missing_meters > due_meters AS outage"),
+    )
+
+
 def backfill_requests(
     properties: DataFrame,
     readings: DataFrame,

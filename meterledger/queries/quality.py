@@ -1,5 +1,6 @@
 """Queries that look for what is missing, stale or wrong in the reading table."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from meterledger.functions.dates import date_literal
 from meterledger.operators import continuity, integrity
 from meterledger.operators.increments import disagreements
 from meterledger.operators.records import fetched_readings, latest_versions
-from meterledger.operators.requests import Run
+from meterledger.operators.requests import LOOKBACK_DAYS, Run
 from meterledger.operators.series import final_values, of_types, usable
 from meterledger.queries.trial import LAST_LOAD_DATE, RUN_DATE, read
 from meterledger.schemas import MAIN_ENERGY_TYPES
@@ -60,6 +61,18 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuity.meter_gaps(read(spark, data_dir, "stored_readings"))
 
 
+def find_load_outages(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    lookback_days: int = LOOKBACK_DAYS,
+    energy_types: Sequence[str] = MAIN_ENERGY_TYPES,
+) -> DataFrame:
+    """For each day, how many recently active meters lack a reading: a lost load or single faults."""
+    run = Run(run_date, lookback_days, energy_types)
+    return continuity.daily_attendance(read(spark, data_dir, "stored_readings"), run)
+
+
 def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's daily series, with gaps of up to two weeks filled along a straight line."""
     return continuity.interpolate_gaps(read(spark, data_dir, "stored_readings"))

@@ -78,3 +78,12 @@ SELECT *, CASE WHEN last_date IS NULL THEN 'never' WHEN last_date < DATE '2024-0
 FROM meters LEFT JOIN newest USING ({METER})"""
 
 FINAL_DAILY_READINGS = f"SELECT * FROM {DAILY}"
+
+FIND_LOAD_OUTAGES = f"""
+WITH reported AS (SELECT {METER_DAY} FROM {DAILY} WHERE energy_type IN ('Electricity', 'Heat')),
+     due AS (SELECT DISTINCT {METER}, recorded_date + CAST(unnest(range(1, 15)) AS INTEGER) AS recorded_date
+             FROM reported)
+SELECT energy_type, recorded_date, count(*) AS due_meters, count(*) - count(present) AS missing_meters,
+       2 * missing_meters > due_meters AS outage
+FROM due LEFT JOIN (SELECT *, true AS present FROM reported) USING ({METER_DAY})
+WHERE recorded_date <= DATE '2024-03-31' GROUP BY energy_type, recorded_date"""
