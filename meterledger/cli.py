@@ -3,13 +3,14 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from meterledger import schemas
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
-from meterledger.plans import backlog, maintenance
+from meterledger.operators.versions import known_at
+from meterledger.plans import backlog, history, maintenance
 from meterledger.plans.daily import Refresh, refresh_selection, run_daily_job
 from meterledger.plans.loads import backfill_readings
 from meterledger.queries.catalog import all_queries
@@ -17,6 +18,7 @@ from meterledger.session import start_session
 from meterledger.sources import tables
 from meterledger.sources.database import Database
 from meterledger.sources.days import ALL_DAYS, Days
+from meterledger.sources.frames import empty_frame
 from meterledger.sources.http_service import HttpClient, LiveService
 from meterledger.sources.service import ArchivedService, RecordedService, Service
 from meterledger.sources.snapshot import Snapshot
@@ -47,7 +49,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     result = run_daily_job(
         spark,
         options.property_list,
-        *_stored_tables(spark, options),
+        *_stored_tables(spark, options, options.extra_fields),
         _service(spark, options),
         Run(options.run_date, options.lookback_days, options.energy_types),
         first=options.first,
@@ -89,6 +91,19 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.compact(_stored_tables(spark, options)[1], days, options.buckets)
 
 
+def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = history.version_table(spark, f"{options.tables}/reading_versions")
+    if options.rebuild:
+        records, responses = (
+            spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+            for paths, schema in ((options.records, schemas.RECORD), (options.responses, schemas.RESPONSE))
+        )
+        landed = Snapshot(spark, options.tables).kept_table("api_responses").read()
+        history.rebuild_versions(records, landed.unionByName(responses), table)
+    if options.output:
+        known_at(table.read(), options.as_of).write.parquet(options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     folder = f"{options.tables}/live/{options.job}"
     progress = Progress(f"{folder}/checkpoint", options.interval)
@@ -117,16 +132,23 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _service(spark: SparkSession, options: argparse.Namespace, recorded: type = RecordedService) -> Service:
     if options.responses:
         return recorded(spark.read.schema(schemas.RESPONSE).parquet(options.responses))
-    client = HttpClient(options.service_url, options.timeout, options.tasks, options.threads)
+    client = HttpClient(
+        *(options.service_url, options.timeout, options.tasks, options.threads),
+        calls_per_second=options.calls_per_second,
+        longest_pause_seconds=options.longest_pause,
+    )
     return LiveService(client, Snapshot(spark, options.tables).kept_table("api_responses"))
 
 
-def _stored_tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Table, Table]:
+def _stored_tables(spark: SparkSession, options: argparse.Namespace, extra_fields: bool = False) -> tuple[Table, Table]:
     """The property and reading tables: in the database if one is set, else in the folder."""
     database = Database.from_settings(spark)
     if database is None:
         folder = Snapshot(spark, options.tables)
-        return folder.kept_table("stored_properties"), folder.kept_table("stored_readings")
+        listed = tables.property_table(spark, folder.kept_table("stored_properties").path, extra_fields)
+        return listed, folder.kept_table("stored_readings")
+    if extra_fields:
+        raise ValueError("extra fields can be kept in a Parquet table only, not in a database")
     return (
         tables.database_property_table(spark, database, options.property_table, options.camel_case),
         tables.database_reading_table(spark, database, options.reading_table, options.camel_case),
@@ -159,6 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--timeout", type=float, default=HttpClient.timeout_seconds)
     fetching.add_argument("--tasks", type=int, default=HttpClient.tasks, help="tasks that call")
     fetching.add_argument("--threads", type=int, default=HttpClient.threads, help="calls per task")
+    fetching.add_argument("--calls-per-second", type=float, help="the most that all tasks together may start")
+    fetching.add_argument(
+        "--longest-pause", type=float, default=HttpClient.longest_pause_seconds, help="seconds to wait if asked to"
+    )
 
     reporting = argparse.ArgumentParser(add_help=False, parents=[fetching])
     reporting.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
@@ -174,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--property-list", required=True, help="a JSON file or a folder of them")
     daily.add_argument("--first", type=int, help="fetch and report only this many properties")
     daily.add_argument("--allow-empty-list", action="store_true", help="let it empty the table")
+    daily.add_argument("--extra-fields", action="store_true", help="keep all other fields of the list too")
 
     refresh = commands.add_parser("refresh", parents=[reporting], help="fetch for chosen properties")
     refresh.set_defaults(run=_refresh)
@@ -193,6 +220,14 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--since", type=date.fromisoformat, help="leave earlier days as they are")
     compact.add_argument("--buckets", type=int, help="for a whole table; by default as its size calls for")
 
+    versions = commands.add_parser("versions", parents=[stored], help="rebuild or read when each value held")
+    versions.set_defaults(run=_versions)
+    versions.add_argument("--rebuild", action="store_true", help="from the landed responses and those named")
+    versions.add_argument("--records", nargs="+", help="Parquet datasets of records")
+    versions.add_argument("--responses", nargs="+", help="Parquet datasets of further responses")
+    versions.add_argument("--output", help="a new folder for the readings as known, by default the final ones")
+    versions.add_argument("--as-of", type=datetime.fromisoformat, help="an instant such as 2024-03-28T12:00Z")
+
     stream = commands.add_parser("stream", parents=[stored], help="keep a live table")
     stream.set_defaults(run=_stream)
     stream.add_argument(

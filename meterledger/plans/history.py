@@ -1,4 +1,4 @@
-"""A history of the property list, which the daily overwrite would otherwise lose."""
+"""Histories of what the two main tables forget: earlier property lists, and when each reading held."""
 
 from datetime import date
 
@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from meterledger.functions.dates import date_literal
 from meterledger.operators.properties import property_names
-from meterledger.schemas import DATE, PROPERTY, nullable_columns
+from meterledger.operators.versions import reading_versions, sightings
+from meterledger.schemas import DATE, PROPERTY, READING_VERSION, nullable_columns
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.table import Table
 
@@ -42,3 +43,16 @@ def record_list(history: Table, properties: DataFrame, as_of: date) -> None:
         .withColumn("valid_until", F.when(F.col("listed").isNull(), today))
     )
     history.overwrite(ended.unionByName(versions.drop("listed")))
+
+
+def version_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, READING_VERSION, dated_by="recorded_date")
+
+
+def rebuild_versions(records: DataFrame, responses: DataFrame, table: Table) -> DataFrame:
+    """Replace the table with the ``reading_versions`` of everything fetched; return it as read back.
+
+    Failed responses are skipped. A failed write raises and leaves the earlier rebuild standing.
+    """
+    table.overwrite(reading_versions(sightings(records, responses)))
+    return table.read()

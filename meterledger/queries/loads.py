@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterledger.operators.fields import extra_values
 from meterledger.operators.records import ACCEPTED, normalize
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
 from meterledger.operators.usage import month_overview
@@ -38,7 +39,7 @@ from meterledger.sources.property_files import read_delivery
 from meterledger.sources.scratch import scratch_folder
 from meterledger.sources.service import ArchivedService
 from meterledger.sources.snapshot import Snapshot
-from meterledger.sources.tables import database_property_table, database_reading_table
+from meterledger.sources.tables import database_property_table, database_reading_table, property_table
 
 
 def load_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,13 @@ def load_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_properties(files, trial_properties(spark, data_dir)).written.rows
 
 
+def load_extra_property_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every further value of the delivered list, read from a property table that was loaded with them."""
+    files = read_delivery(spark, Snapshot(spark, data_dir).path("property_files"))
+    table = property_table(spark, trial_properties(spark, data_dir).path, extra_fields=True)
+    return extra_values(load_properties(files, table).written.rows)
+
+
 def load_daily_readings(
     spark: SparkSession,
     data_dir: str,
@@ -228,3 +236,10 @@ def keep_property_history(
     history.record_list(table, read(spark, data_dir, "stored_properties"), HISTORY_START)
     history.record_list(table, cleansed_list(spark, data_dir), run_date)
     return table.read()
+
+
+def rebuild_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the service ever gave for a meter day, with the time in which it held."""
+    responses = read(spark, data_dir, "api_responses").unionByName(read(spark, data_dir, "history_responses"))
+    table = history.version_table(spark, scratch_folder(spark, "versions"))
+    return history.rebuild_versions(read(spark, data_dir, "api_records"), responses, table)

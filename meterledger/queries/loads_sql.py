@@ -3,10 +3,13 @@
 from meterledger.queries.shared_sql import (
     CLEANSED,
     FILE_ENTRIES,
+    FILE_OBJECTS,
+    IS_USABLE,
     LATEST,
     METER,
     METER_DAY,
     NAMES,
+    READING,
     STORED,
     WAITING,
     cleansed,
@@ -103,3 +106,42 @@ WHERE h.property_code IN (SELECT property_code FROM stored_properties WHERE prop
                   WHERE s.property_code = h.property_code AND s.energy_type = h.reporting_group
                     AND s.recorded_date = r.recorded_date AND isfinite(s.reading_value))
 EXCEPT SELECT * FROM {STORED}"""
+
+LOAD_EXTRA_PROPERTY_FIELDS = f"""
+WITH RECURSIVE objects AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, * FROM {FILE_OBJECTS} WHERE property_code <> ''
+), nodes (number, field_path, node) AS (
+    SELECT number, field.key, field.value FROM objects, json_each(item) field
+    WHERE field.key NOT IN ('propertyCode', 'locationName', 'propertyName')
+    UNION ALL
+    SELECT number, field_path || '.' || field.key, field.value FROM nodes, json_each(node) field
+    WHERE json_type(node) IN ('OBJECT', 'ARRAY')
+), leaves AS (
+    SELECT number, field_path, node ->> '$' AS written, json_type(node) IN ('VARCHAR', 'BOOLEAN') AS is_text
+    FROM nodes WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL')
+)
+SELECT unnest(regexp_split_to_array(property_code, ',| ja ')) AS property_code, location_name, property_name,
+       field_path, CASE WHEN is_text THEN written END AS text_value,
+       CASE WHEN NOT is_text THEN CAST(written AS DOUBLE) END AS number_value
+FROM objects LEFT JOIN leaves USING (number)"""
+
+
+def _sightings(responses: str) -> str:
+    return f"""
+    SELECT fetched_at, r.* EXCLUDE (response_id)
+    FROM {normalized(decoded(responses), "response_id")} r JOIN {responses} USING (response_id)"""
+
+
+REBUILD_READING_HISTORY = f"""
+WITH sighted AS (
+    FROM {normalized("api_records", "fetched_at")}
+    UNION ALL {_sightings("api_responses")} UNION ALL {_sightings("history_responses")}
+), per_instant AS (
+    SELECT {METER_DAY}, max(reading_value) AS reading_value, fetched_at AS known_from
+    FROM sighted WHERE {IS_USABLE} GROUP BY ALL
+), changes AS (
+    FROM per_instant
+    QUALIFY reading_value IS DISTINCT FROM lag(reading_value) OVER (PARTITION BY {METER_DAY} ORDER BY known_from)
+)
+SELECT {READING}, known_from, lead(known_from) OVER (PARTITION BY {METER_DAY} ORDER BY known_from) AS known_until
+FROM changes"""

@@ -153,7 +153,7 @@ NAMES = """(
     SELECT property_code, location_name, min(property_name) AS property_name
     FROM stored_properties GROUP BY ALL)"""
 
-FILE_ENTRIES = """(
+FILE_OBJECTS = """(
     WITH documents AS (
         SELECT file_id, CASE WHEN json_valid(file_text) THEN file_text END AS document
         FROM property_files
@@ -167,6 +167,8 @@ FILE_ENTRIES = """(
         FROM lists
     )
     SELECT file_id, item ->> 'locationName' AS location_name, item ->> 'propertyCode' AS property_code,
-           item ->> 'propertyName' AS property_name, malformed
+           item ->> 'propertyName' AS property_name, malformed, item
     FROM (SELECT file_id, malformed, unnest(CASE WHEN malformed THEN [NULL::JSON] ELSE items END) AS item
           FROM checked))"""
+
+FILE_ENTRIES = f"(SELECT * EXCLUDE (item) FROM {FILE_OBJECTS})"
