@@ -27,6 +27,48 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_totals(values: Column, combine: Callable[[Column, Column], Column], step: int = 128) -> Column:
+    """0 and the running totals of a non-empty array.
+
+    Appending copies an array, so the totals are built ``step`` at a time and joined at the end.
+    """
+
+    def extend(totals: Column, value: Column) -> Column:
+        return F.array_append(totals, combine(F.element_at(totals, -1), value))
+
+    def in_steps(values: Column) -> Column:
+        def add_step(steps: Column, start: Column) -> Column:
+            carried = F.slice(F.element_at(steps, -1), -1, 1)
+            totals = F.aggregate(F.slice(values, start, step), carried, extend)
+            return F.array_append(steps, F.slice(totals, 2, step))
+
+        starts = F.sequence(F.lit(1), F.size(values), F.lit(step))
+        return F.flatten(F.aggregate(starts, F.array(F.array(F.lit(0))).cast("array<array<int>>"), add_step))
+
+    return let(values, in_steps)
+
+
+def matches_of(text: Column, pattern: str) -> Column:
+    """Each leftmost ``match`` with its ``start`` and exclusive ``end`` in code points. Null has none.
+
+    Spark reports no positions, so they are summed up from the matches and the gaps between them.
+    """
+
+    def located(matches: Column, gaps: Column) -> Column:
+        def placed(match: Column, end: Column) -> Column:
+            return F.struct(match.alias("match"), (end - F.length(match)).alias("start"), end.alias("end"))
+
+        strides = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
+        ends = running_totals(strides, lambda total, stride: total + stride)
+        return F.zip_with(matches, F.slice(ends, 2, F.size(matches)), placed)
+
+    def if_any(matches: Column) -> Column:
+        found = let(F.split(text, pattern), lambda gaps: located(matches, gaps))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+
+
 def uniform(*values: Column) -> Column:
     """A draw from [0, 1) that the values decide, so that a task that runs again draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

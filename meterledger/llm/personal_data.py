@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.llm.columns import let
+from meterledger.llm.columns import let, running_totals
 
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
@@ -168,7 +168,7 @@ def masked(text: Column, spans: Column) -> Column:
         return F.array_join(F.concat(F.transform(ordered, lead_in), rest), "")
 
     def with_reach(ordered: Column) -> Column:
-        reach = _running(ordered["end"], F.greatest)
+        reach = running_totals(ordered["end"], F.greatest)
         return let(reach, lambda reach: let(F.split(text, ""), lambda chars: rebuild(chars, ordered, reach)))
 
     return F.when(F.size(spans) > 0, let(F.array_sort(by_start), with_reach)).otherwise(text)
@@ -208,7 +208,7 @@ def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
             fields = F.struct(F.lit(recognizer.kind), end - F.length(match), end, score)
             return F.when(recognizer.confirm(match), fields)
 
-        running = _running(strides, lambda total, stride: total + stride)
+        running = running_totals(strides, lambda total, stride: total + stride)
         spans = let(running, lambda ends: F.transform(matches, lambda match, i: span(match, i, ends)))
         floor = 0.0 if recognizer.certain else min_score
         return F.filter(spans.cast(SPANS), lambda span: span["score"] >= floor)
@@ -228,24 +228,3 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
 
     moved = SUPPORT * mentions(recognizer.supporting) - DOUBT * mentions(recognizer.doubting)
     return F.round(F.least(F.greatest(recognizer.score + moved, F.lit(0.0)), F.lit(1.0)), 2)
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column], step: int = 128) -> Column:
-    """0 and the running totals of a non-empty array.
-
-    Appending copies an array, so the totals are built ``step`` at a time and joined at the end.
-    """
-
-    def extend(totals: Column, value: Column) -> Column:
-        return F.array_append(totals, combine(F.element_at(totals, -1), value))
-
-    def in_steps(values: Column) -> Column:
-        def add_step(steps: Column, start: Column) -> Column:
-            carried = F.slice(F.element_at(steps, -1), -1, 1)
-            totals = F.aggregate(F.slice(values, start, step), carried, extend)
-            return F.array_append(steps, F.slice(totals, 2, step))
-
-        starts = F.sequence(F.lit(1), F.size(values), F.lit(step))
-        return F.flatten(F.aggregate(starts, F.array(F.array(F.lit(0))).cast("array<array<int>>"), add_step))
-
-    return let(values, in_steps)
