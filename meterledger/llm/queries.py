@@ -10,8 +10,11 @@ from meterledger.llm.matrices import pack_matrices, write_matrices
 from meterledger.llm.mixing import fit_mixture
 from meterledger.llm.online_packing import pack_online
 from meterledger.llm.personal_data import RECOGNIZERS, find_personal_data
+from meterledger.llm.postings import Bm25, write_index
 from meterledger.llm.quality import judge_quality
+from meterledger.llm.ranked_search import search
 from meterledger.llm.repeats import remove_repeats
+from meterledger.llm.secret_scan import BY_LOOK, find_secrets
 from meterledger.llm.sharding import assign_shards
 from meterledger.llm.tokens import Vocabulary
 from meterledger.sources.scratch import scratch_folder
@@ -88,26 +91,46 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, counts and a digest of the certain kinds, and all spans as ``kind:start:end``."""
-    certain = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain]
+def _span_summary(spans: Column, base_kinds: list[str]) -> list[Column]:
+    """A count for each of the base kinds, a digest of their spans, and all spans as ``kind:start:end``."""
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(entries, ",")
 
+    return [
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    ]
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of the certain kinds, and all spans as ``kind:start:end``."""
+    certain = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain]
     return find_personal_data(read_documents(spark, folder)).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
-        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-        F.col("spans")["score"].alias("scores"),
+        "doc_id", *_span_summary(F.col("spans"), certain), F.col("spans")["score"].alias("scores")
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of what looks like a secret, and all spans, parsed keys included."""
+    confirmed = F.size(F.filter("secrets", lambda secret: secret["confirmed"])).cast("long")
+    return find_secrets(read_documents(spark, folder)).select(
+        "doc_id", *_span_summary(F.col("secrets"), list(BY_LOOK)), confirmed.alias("n_confirmed")
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item of the ``benchmark`` table the 50 documents that match it best, where a leak would be."""
+    path = f"{scratch_folder(spark, 'index')}/shards"
+    index = write_index(read_documents(spark, folder), path, Bm25(k1_tenths=20, b_percent=50))
+    return search(index, spark.read.parquet(f"{folder}/benchmark.parquet"), k=50)
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document, where a link is 85% similarity of four-word shingles."""
     return similar_groups(read_documents(spark, folder), shingle=4, threshold=0.85)

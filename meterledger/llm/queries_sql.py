@@ -51,3 +51,26 @@ reach AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, count(*) AS group_size
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles"""
+
+
+def _terms(table: str, key: str) -> str:
+    folded = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return rf"""(
+    SELECT {key}, unnest(regexp_extract_all({folded}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM {table})"""
+
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS MATERIALIZED (SELECT doc_id, term, count(*) AS tf FROM {_terms("documents", "doc_id")} GROUP BY ALL),
+     lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+     norms AS (SELECT doc_id, 50 + 50 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+     weights AS (
+         SELECT term, CAST(floor(1000 * ln((SELECT 2 * count(*) + 2 FROM lengths) / (2 * count(*) + 1))) AS BIGINT) AS w
+         FROM postings GROUP BY term),
+     scores AS (
+         SELECT item_id, doc_id, CAST(sum(w * (1000000000 * tf // (1000 * tf + 20 * m))) AS BIGINT) AS score
+         FROM (SELECT DISTINCT * FROM {_terms("benchmark", "item_id")})
+         JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50"""
