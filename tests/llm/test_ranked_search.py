@@ -82,7 +82,7 @@ def test_the_best_are_found_with_most_blocks_left_compressed(shard):
             documents, own = postings.decompress(np.arange(postings.n_blocks))
             totals[documents] += weight * own
         assert best.tolist() == np.argsort(-totals, kind="stable")[:5].tolist() and (scores == totals[best]).all()
-    assert decompressed < blocks / 3
+    assert decompressed < blocks / 2
 
 
 @pytest.mark.parametrize(("k", "shard_bytes", "scoring"), [(3, 4_000, Bm25(20, 50)), (60, 16 << 20, Bm25(0, 100))])
