@@ -6,6 +6,7 @@ the function words of one language, so its posteriors can be used as shares.
 """
 
 import json
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,13 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.llm.columns import id_and_text, let
+from meterledger.llm.regression import fit_softmax
 from meterledger.sources.scratch import ScratchTable
 
 # A word is evidence only if its chi-square statistic is far beyond chance, even among a million words.
 MIN_CHI_SQUARE, MIN_DOCUMENTS = 30.0, 3
-# The weight of the squared coefficients against the summed log loss, and the steps that minimise both.
-PENALTY, STEPS = 0.1, 200
-ROWS_AT_ONCE = 1_000
 
 
 def words_of(text: Column) -> Column:
@@ -34,6 +33,23 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def places_in(vocabulary: Sequence[str], words: Column) -> Column:
+    """The distinct places in ``vocabulary`` of those of the words that it has.
+
+    Spark searches a map from its start, so the vocabulary is dealt into as many tiny maps as it has words.
+    A lookup then costs the same however many there are.
+    """
+    buckets = [{} for _ in range(len(vocabulary) + 1)]
+    for place, word in enumerate(vocabulary):
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = place
+    table = constant(buckets, "array<map<string, int>>")
+
+    def place_of(word: Column) -> Column:
+        return F.get(table, (F.crc32(word.cast("binary")) % len(buckets)).cast("int"))[word]
+
+    return F.array_compact(F.array_distinct(F.transform(words, place_of)))
+
+
 @dataclass(frozen=True)
 class DomainClassifier:
     """Log odds per domain: ``baseline`` for a text without any evidence, plus ``evidence`` per word."""
@@ -44,11 +60,11 @@ class DomainClassifier:
 
     def posteriors(self, words: Column) -> Column:
         """The probability of each domain given which of the telling words occur."""
-        evidence = constant(self.evidence, "map<string, array<double>>")
+        evidence = constant(list(self.evidence.values()), "array<array<double>>")
         odds = F.aggregate(
-            F.array_intersect(words, constant(list(self.evidence), "array<string>")),
+            places_in(list(self.evidence), words),
             constant(self.baseline, "array<double>"),
-            lambda total, word: F.zip_with(total, evidence[word], lambda a, b: a + b),
+            lambda total, place: F.zip_with(total, evidence[place], lambda a, b: a + b),
         )
 
         def exponentiated(odds: Column) -> Column:
@@ -62,31 +78,26 @@ class DomainClassifier:
 
 
 def fit_classifier(
-    documents: DataFrame,
-    labelled: DataFrame,
-    domains: Sequence[str],
-    max_labelled: int = 10_000,
-    max_words: int = 1_000,
+    documents: DataFrame, labelled: DataFrame, domains: Sequence[str], max_labelled: int = 10_000
 ) -> DomainClassifier:
     """Learn from the documents to which ``labelled`` (``doc_id``, ``domain``) gives one of ``domains``.
 
-    At most ``max_labelled`` labels are used, chosen by hash, and the ``max_words`` most telling words are
-    kept; these two bound what is broadcast and collected. Repeated labels count once, and those with
-    a null or another domain not at all. Without any label all domains are equally likely. The corpus is
-    scanned once, for the sampled documents' words.
+    At most ``max_labelled`` labels are used, chosen by hash, each with one text: the greatest, if its id has
+    several. That bounds what is broadcast and collected; every telling word of this sample is kept. Repeated
+    labels count once, and those with a null or another domain not at all. Without any label all domains are
+    equally likely. The corpus is scanned once, for the sampled documents' words.
     """
     labels = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "domain")
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(*domains)).distinct()
     sample = labels.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled)
-    sampled = id_and_text(documents).join(F.broadcast(sample), "doc_id")
-    distinct_words = F.array_distinct(words_of(F.col("text"))).alias("words")
-    examples = ScratchTable(sampled.select("domain", distinct_words), "examples")
-    classifier = _fitted(examples.rows, domains, max_labelled, max_words)
+    sampled = id_and_text(documents).join(F.broadcast(sample), "doc_id").groupBy("doc_id", "domain")
+    examples = ScratchTable(sampled.agg(F.array_distinct(words_of(F.max("text"))).alias("words")), "examples")
+    classifier = _fitted(examples.rows, domains)
     examples.discard()
     return classifier
 
 
-def _fitted(examples: DataFrame, domains: Sequence[str], max_patterns: int, max_words: int) -> DomainClassifier:
+def _fitted(examples: DataFrame, domains: Sequence[str]) -> DomainClassifier:
     """From rows of a ``domain`` and distinct ``words``. Rows with the same telling words are one pattern."""
     per_domain = [F.count_if(F.col("domain") == name).alias(f"n_{n}") for n, name in enumerate(domains)]
     sizes = np.array(examples.agg(*per_domain).first(), float)
@@ -100,38 +111,12 @@ def _fitted(examples: DataFrame, domains: Sequence[str], max_patterns: int, max_
     chi_square = F.try_divide(reduce(add, deviations), rate * (1 - rate))
     telling = present.groupBy("word").agg(*per_domain).where(chi_square >= MIN_CHI_SQUARE)
     telling = telling.where(reduce(add, counts) >= MIN_DOCUMENTS)
-    rows = telling.orderBy(chi_square.desc(), "word").limit(max_words).collect()
-    # Spark searches a map from its start, so the commonest words go first.
-    words = [row["word"] for row in sorted(rows, key=lambda row: -sum(row[1:]))]
-
-    found = F.array_intersect("words", constant(words, "array<string>"))
-    # As one string a pattern takes a tenth of the memory that a list of its words would once collected.
-    patterns = examples.groupBy(F.array_join(F.array_sort(found), " ").alias("words")).agg(*per_domain)
-    patterns = sorted(patterns.orderBy(F.xxhash64("words")).limit(max_patterns).collect())
-    numbers = {word: number for number, word in enumerate(words, 1)}
-    features = np.zeros((len(patterns), 1 + len(words)), np.float32)
-    for row, pattern in zip(features, patterns):
-        row[[0, *(numbers[word] for word in pattern["words"].split(" ") if word)]] = 1
-    baseline, *evidence = _logistic_regression(features, np.array([row[1:] for row in patterns])).tolist()
+    words = sorted(telling.select("word").toArrow()["word"].to_pylist())
+
+    # The place after the last word stands for the baseline, which every pattern has.
+    pattern = F.array_append(F.sort_array(places_in(words, F.col("words"))), len(words)).alias("pattern")
+    patterns = examples.groupBy(pattern).agg(*per_domain).withColumn("order", F.xxhash64("pattern")).toArrow()
+    features, *examples_per_domain, _ = (column.combine_chunks() for column in patterns.sort_by("order").columns)
+    coefficients = fit_softmax(features.values.to_numpy(), features.offsets.to_numpy(), np.array(examples_per_domain))
+    *evidence, baseline = coefficients.T.tolist()
     return DomainClassifier(tuple(domains), baseline, dict(zip(words, evidence)))
-
-
-def _logistic_regression(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Coefficients by feature and class, from the features of each pattern and its examples per class.
-
-    Steps use Böhning's (1992) fixed bound on the curvature, with momentum.
-    """
-    sizes = counts.sum(axis=1, keepdims=True).astype(np.float32)
-    parts = (slice(start, start + ROWS_AT_ONCE) for start in range(0, len(features), ROWS_AT_ONCE))
-    curvature = 0.5 * sum((features[part] * sizes[part]).T @ features[part] for part in parts)
-    step_sizes = np.linalg.inv(curvature + PENALTY * np.eye(features.shape[1]))
-
-    weights = before = np.zeros((features.shape[1], counts.shape[1]))
-    for step in range(STEPS):
-        ahead = weights + step / (step + 3) * (weights - before)
-        odds = features @ ahead.astype(np.float32)
-        chances = np.exp(odds - odds.max(axis=1, keepdims=True))
-        errors = sizes * chances / chances.sum(axis=1, keepdims=True) - counts
-        gradient = features.T @ errors.astype(np.float32)
-        before, weights = weights, ahead - step_sizes @ (gradient + PENALTY * ahead)
-    return weights

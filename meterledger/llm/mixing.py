@@ -7,10 +7,12 @@ are collected. A document's rate is replayed from the short list of steps, so no
 document between them.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 from operator import add
 
 import numpy as np
@@ -21,6 +23,8 @@ from meterledger.llm.columns import let, uniform, unused_name
 from meterledger.llm.domains import DomainClassifier, constant, words_of
 from meterledger.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -73,14 +77,15 @@ def fit_mixture(
     weights: Mapping[str, float],
     total_tokens: float | None = None,
     max_rate: float = math.inf,
-    max_steps: int = 40,
+    max_steps: int | None = None,
     tolerance: float = 1e-4,
 ) -> Mixture:
     """Rates from 0 to ``max_rate`` whose expected domain totals are ``total_tokens`` split by ``weights``.
 
     By default the total is such that the domain of greatest weight, the first of equal ones, is used
     exactly once. Targets that cannot be met are approached as nearly as the bounds allow. Descent ends
-    when no total moves by more than ``tolerance`` of the whole.
+    when no total moves by more than ``tolerance`` of the whole. A caller who sets ``max_steps`` is warned
+    if they end it sooner.
 
     All rows count, with their whole texts: repeated rows each, null and empty texts as no tokens.
     Without any tokens every rate is 1, or ``max_rate`` if that is less. Other columns are ignored.
@@ -107,7 +112,10 @@ def fit_mixture(
         return (totals - targets) @ whitening @ (totals - targets)
 
     before, streak = expected, 0
-    for _ in range(max_steps if available.any() else 0):
+    for taken in count() if available.any() else ():
+        if taken == max_steps:
+            log.warning("the rates had not converged after %d steps", taken)
+            break
         momentum = streak / (streak + 3)
         gradient = whitening @ (expected + momentum * (expected - before) - targets)
         mixture = replace(mixture, steps=[*mixture.steps, [*gradient.tolist(), momentum]])
