@@ -17,6 +17,28 @@ SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.3, 0.25
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -58,6 +80,16 @@ def _has_byte_parts(match: Column) -> Column:
 
 _PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax|telefon|téléphone|teléfono"
 _NUMBER_WORDS = "order|invoice|serial|tracking|isbn|sku"
+_CARD_WORDS = "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta"
+# The country says where an IBAN ends, whatever follows it. One of another country ends where its groups do.
+_IBAN = "|".join(
+    [
+        *(rf"(?:{'|'.join(countries.split())})(?:\x20?[A-Z0-9]){{{n - 2}}}" for n, countries in IBAN_COUNTRIES.items()),
+        r"[A-Z0-9]{4}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3})?)",
+    ]
+)
+# Sixteen digits in fours, or fifteen as four, six and five.
+_CARD = r"(?:[0-9]{4}[\x20-]?){3}[0-9]{4}|[0-9]{4}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5}"
 
 RECOGNIZERS = (
     Recognizer(
@@ -84,7 +116,7 @@ RECOGNIZERS = (
         r"[0-9](?:[\x20-]?[0-9]){12,}+",
         _passes_luhn,
         0.7,
-        "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
+        _CARD_WORDS,
         _NUMBER_WORDS,
         certain=True,
     ),
@@ -99,12 +131,21 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3})?)\b",
+        rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{_IBAN})\b",
         _passes_mod_97,
         0.8,
         "iban|account|bank|konto|compte|cuenta",
         "example|sample",
     ),
+    # An expiry date or a security code runs on from the number, so that all digits together fail as a card.
+    Recognizer(
+        "card_details",
+        rf"(?<![0-9])(?:{_CARD})(?:[\x20-](?:[01]?[0-9][/-](?:20)?[0-9]{{2}}|[0-9]{{3,4}})(?![0-9])){{1,2}}",
+        lambda match: _passes_luhn(F.regexp_extract(match, f"^(?:{_CARD})(?![0-9])", 0)),
+        0.6,
+        _CARD_WORDS,
+        _NUMBER_WORDS,
+    ),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -188,7 +229,8 @@ def mask_personal_data(
 ) -> DataFrame:
     """The same rows and columns with the personal data in ``text`` masked. Null stays null.
 
-    If the frame has ``length_column``, that is set to the code points of the new text.
+    If the frame has ``length_column``, that is set to the code points of the new text. Texts of any length
+    are masked whole, repeated rows are each masked, and no rows give no rows.
     """
     text = F.col("text").cast("string")
     result = documents.withColumn("text", let(find_spans(text, min_score), lambda spans: masked(text, spans)))

@@ -109,3 +109,17 @@ def test_the_query_reports_the_whole_table_without_python(spark, snapshot_dir):
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and row["spans"].startswith(listed)
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
     assert not found
+
+
+def test_account_and_card_numbers_are_masked_whatever_follows_them(spark):
+    # The numbers are the examples that banks publish for tests.
+    texts = {
+        "iban ES91 2100 0418 4502 0005 1332 12 May": "iban [IBAN] 12 May",
+        "iban BE68 5390 0754 7034 OPEN now": "iban [IBAN] OPEN now",
+        "iban MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban [IBAN]",
+        "card 4111 1111 1111 1111 12/27": "card [CARD_DETAILS]",
+        "pay 3782-822463-10005 1/2027 1234.": "pay [CARD_DETAILS].",
+        "card 4111 1111 1111 1112 11/27": "card 4111 1111 1111 1112 11/27",
+    }
+    result = mask_personal_data(frame(spark, list(enumerate(texts))))
+    assert {row["doc_id"]: row["text"] for row in records(result)} == dict(enumerate(texts.values()))
