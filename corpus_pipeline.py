@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is written to the shared folder and read again, so it works on exactly what the stage
-before it kept, and a lost executor costs only part of one stage. A stage reads
-``doc_id`` and ``text`` and hands all other columns through, whatever their names. Texts of any
+before it kept, and a lost executor costs only part of one stage. A stage reads ``doc_id`` and
+``text``, and all but the last hand the other columns through, whatever their names. Texts of any
 length are taken whole, null ids pass through, and no rows give no rows.
 
     spark-submit corpus_pipeline.py INPUT OUTPUT
@@ -24,7 +24,7 @@ from meterledger.sources.scratch import ScratchTable
 # No weight is zero: every clean document belongs a little to the other domains, and would have to go.
 TRAINING_WEIGHTS = {"clean": 0.98, "low_quality": 0.01, "toxic": 0.01}
 # The operators work on 2 MB of text at a time, so Spark's much larger batches would only take memory.
-ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +69,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """The setting is read when a stage's result is written, so it stays in the session."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """The setting is read when a stage's result is written, so it stays until ``run`` restores it."""
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 STAGES = [
@@ -84,12 +84,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of the folder."""
-    docs, previous = read_documents(spark, sf_dir), None
-    for name, stage in STAGES:
-        table = ScratchTable(stage(spark, docs, sf_dir), name)
-        if previous:
-            previous.discard()
-        docs, previous = table.rows, table
+    docs, previous, batch_bytes = read_documents(spark, sf_dir), None, spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            table = ScratchTable(stage(spark, docs, sf_dir), name)
+            if previous:
+                previous.discard()
+            docs, previous = table.rows, table
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 
