@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterledger.sources.scratch import materialize
+from tests.helpers import bag, settings
 from tests.llm.corpus import ODD_ROWS, edited, frame, prose, records, with_clashing_columns
 
 
@@ -46,11 +47,21 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, folder):
     assert {row["doc_id"] for row in records(corpus_pipeline.run(spark, folder))} == set(kept["packing"])
 
 
+def test_a_run_leaves_the_session_as_it_was(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    with settings(spark, {corpus_pipeline.ARROW_BATCH_SETTING: "12345678"}):
+        corpus_pipeline.run(spark, folder)
+        assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "12345678"
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, name, stage):
     rows = [*ODD_ROWS, (1, prose(1, 40_000))]
     docs = with_clashing_columns(as_documents(spark, rows))
     result = stage(spark, docs, folder)
-    assert name == "packing" or result.dtypes == docs.dtypes
-    assert {row["doc_id"] for row in records(result)} <= {doc_id for doc_id, _ in rows}
+    if name == "packing":
+        assert bag(result.where("piece = 0").select("doc_id")) == bag([row[:1] for row in rows])
+    else:
+        staying = {"quality_rules": rows[-1:], "near_duplicates": list(set(rows))}.get(name, rows)
+        assert result.dtypes == docs.dtypes and bag(result.select("doc_id", "text")) == bag(staying)
     assert records(stage(spark, docs.limit(0), folder)) == []
