@@ -11,7 +11,7 @@ task hears from a bounded number of senders, at any size of corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -144,6 +144,22 @@ def written(rows: DataFrame, label: str) -> ScratchTable:
         return ScratchTable(rows, label, {"parquet.block.size": LARGE_ROWS["parquet.block.size"]})
 
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def working_tables() -> Iterator[Keep]:
+    """A function that has a frame ``written`` and reads it back. Its tables go at the end of the block."""
+    with ExitStack() as tables:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            table = written(rows, "work")
+            tables.callback(table.discard)
+            return table.rows
+
+        yield keep
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

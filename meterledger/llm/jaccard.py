@@ -2,11 +2,12 @@
 
 1. Shingles are counted over the corpus, and each document's set is ordered from rare to frequent.
    A set with too many shingles of its own cannot be similar to any other and takes no further part.
-2. Equal sets become one node. Every shingle in a prefix gets the least node that has it there as its
-   leader, and a node joins the cell of each of its leaders. Similar sets share a cell.
-3. Each cell is searched with adaptive prefixes and reports a spanning forest, never its pairs. A
-   large cell is searched in stripes; sets that do not reach the leader then meet every stripe.
-4. The forests are joined into connected components.
+2. Equal sets become one node. Every shingle in a prefix gets a leader among the sets of each size that
+   have it there, and a node joins the cell of each of its leaders. Similar sets share a cell.
+3. The cells are searched with adaptive prefixes, on sketches alone. Nodes that may be linked there form a
+   new cell; most nodes are in none.
+4. Only the new cells receive whole sets. They report spanning forests, never their pairs, and the forests
+   are joined into connected components.
 
 ``similarity_join`` searches the same cells for the links themselves, where groups are not enough.
 """
@@ -21,21 +22,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.llm.arrays import binary_column, bounds_of, list_column, owners, ranges, sums
-from meterledger.llm.blocks import ROW_BITS, Block, Blocks, written
+from meterledger.llm.blocks import ROW_BITS, Block, Blocks, Keep, working_tables, written
 from meterledger.llm.columns import id_and_text
-from meterledger.llm.prefix_search import connect, similar_pairs, slack_of
+from meterledger.llm.prefix_search import (
+    IndexOf,
+    SketchIndex,
+    bitmap_words,
+    connect,
+    exact_index,
+    parity_bitmaps,
+    similar_pairs,
+    sketch_lengths,
+    slack_of,
+)
 from meterledger.llm.words import Words, scramble
 from meterledger.operators.components import connected_components
 from meterledger.operators.joins import lookup_side
 
 SETS = (
     "row long, node long, doc_id long, n_shingles long, may_link boolean, digest long, second_digest long, "
-    "prefix array<long>, shingles binary"
+    "n_shared long, prefix array<long>, sketch binary, bitmap binary, shingles binary"
 )
+SKETCHES, WHOLE_SETS = ["node", "n_shingles", "n_shared", "sketch", "bitmap"], ["node", "n_shingles", "shingles"]
 LINKS = "node long, links array<struct<partner: long, similarity: double>>"
 DIGEST = ["digest", "second_digest"]
-# The shingles that a stripe should hold, and how many a set counts for beyond its own.
-STRIPE_SHINGLES, SET_OVERHEAD = 400_000, 50
+# The shingles that a stripe should hold at most and at least, and how many a set counts for beyond its own.
+STRIPE_SHINGLES, LEAST_STRIPE_SHINGLES, SET_OVERHEAD = 400_000, 5_000, 50
+# A stripe holds this many sketches in the place of one whole set.
+SKETCHES_PER_SET = 4
 
 
 def similar_groups(
@@ -60,10 +74,12 @@ def similar_groups(
 def keep_one_per_group(documents: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each group of ``similar_groups`` the row with the least id, with all its columns.
 
-    Of rows with that same id exactly one stays. Rows without words are in no group and all stay.
+    Of rows with that same id exactly one stays. Rows without words are in no group and all stay. No rows
+    give no rows. Columns are found in any case and keep their names.
     """
     # Arrow functions cannot take every column name, so the other columns travel under their numbers.
-    names = [name if name in ("doc_id", "text") else f"c{n}" for n, name in enumerate(documents.columns)]
+    spelled = enumerate(map(str.lower, documents.columns))
+    names = [name if name in ("doc_id", "text") else f"c{n}" for n, name in spelled]
     rows = documents.toDF(*names).withColumn("text", F.col("text").cast("string"))
     blocks = Blocks(rows)
     dropped = _groups(blocks, shingle, threshold, STRIPE_SHINGLES).where("row != first_row").select(
@@ -101,25 +117,25 @@ def similarity_join(
     ``similar_groups`` where very many near copies only have to be grouped.
     """
     exact, blocks = _exact(threshold), Blocks(id_and_text(documents))
-    sets = _written_sets(blocks, shingle, exact)
-    blocks.discard()
-    linkable = sets.where("may_link")
-    classes = _classes_of_equal_sets(linkable)
-    cells = _cell_members(linkable.join(classes, "node", "semi"), stripe_shingles)
-
-    named = classes.select("node", "first.doc_id", "size")
-    links = _all_links(cells, linkable, exact).join(named, "node")
-    links = written(links.join(named.toDF("partner", "partner_id", "partner_size"), "partner"), "pairs").rows
+    with working_tables() as keep:
+        sets = keep(_sets(blocks, shingle, exact))
+        blocks.discard()
+        linkable = sets.where("may_link")
+        classes = keep(_classes_of_equal_sets(linkable))
+        cells = _screened_cells(linkable, classes, exact, stripe_shingles, keep)
+
+        named = classes.select("node", "first.doc_id", "size")
+        links = _all_links(cells, linkable, exact, stripe_shingles).join(named, "node")
+        links = written(links.join(named.toDF("partner", "partner_id", "partner_size"), "partner"), "pairs").rows
+        reached = links.select("node", "partner_size").union(links.select("partner", "size"))
+        reached = reached.groupBy("node").agg(F.sum("partner_size").alias("reached"))
+        n_links = (F.col("size") - 1 + F.coalesce("reached", F.lit(0))).alias("n_links")
+        counted = classes.join(reached, "node", "left").select(*DIGEST, "first", n_links)
+        linked = linkable.join(counted, DIGEST).select("doc_id", "n_shingles", "first.doc_id", "n_links")
+        alone = sets.where("NOT may_link").select("doc_id", "n_shingles", "doc_id", F.lit(0))
+        members = written(linked.union(alone).toDF("doc_id", "n_shingles", "class_id", "n_links"), "members").rows
     ends = F.sort_array(F.array("doc_id", "partner_id"))
-    pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
-
-    reached = links.select("node", "partner_size").union(links.select("partner", "size"))
-    reached = reached.groupBy("node").agg(F.sum("partner_size").alias("reached"))
-    n_links = (F.col("size") - 1 + F.coalesce("reached", F.lit(0))).alias("n_links")
-    counted = classes.join(reached, "node", "left").select(*DIGEST, "first", n_links)
-    linked = linkable.join(counted, DIGEST).select("doc_id", "n_shingles", "first.doc_id", "n_links")
-    alone = sets.where("NOT may_link").select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    return SimilarityJoin(pairs, linked.union(alone).toDF("doc_id", "n_shingles", "class_id", "n_links"))
+    return SimilarityJoin(links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity"), members)
 
 
 def _exact(threshold: float) -> Fraction:
@@ -128,41 +144,41 @@ def _exact(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _written_sets(blocks: Blocks, shingle: int, threshold: Fraction) -> DataFrame:
+def _sets(blocks: Blocks, shingle: int, threshold: Fraction) -> DataFrame:
     if shingle < 1:
         raise ValueError("shingle must be positive")
     frequencies = blocks.count(lambda block: (_shingle_sets(block, shingle)[0], [None]))
-    return written(blocks.map(partial(_ordered_sets, shingle, threshold), SETS, frequencies), "sets").rows
+    return blocks.map(partial(_ordered_sets, shingle, threshold), SETS, frequencies)
 
 
 def _groups(blocks: Blocks, shingle: int, threshold: float, stripe_shingles: int) -> DataFrame:
     """Per ``row``: its id and set size, and its group's least id, ``first_row`` and size."""
     exact = _exact(threshold)
-    sets = _written_sets(blocks, shingle, exact)
-    linkable = sets.where("may_link")
-
-    classes = _classes_of_equal_sets(linkable)
-    members = _cell_members(linkable.join(classes, "node", "semi"), stripe_shingles)
-    components = connected_components(_links(members, linkable, exact, stripe_shingles))
-
-    own = ["row", "doc_id", "n_shingles"]
-    linked = linkable.join(_groups_of_classes(classes, components), DIGEST)
-    linked = linked.select(*own, "first.doc_id", "first.row", "group_size")
-    alone = sets.where("NOT may_link").select(*own, "doc_id", "row", F.lit(1))
-    return linked.union(alone).toDF(*own, "component_id", "first_row", "group_size")
+    with working_tables() as keep:
+        sets = keep(_sets(blocks, shingle, exact))
+        linkable = sets.where("may_link")
+        classes = keep(_classes_of_equal_sets(linkable))
+        cells = _screened_cells(linkable, classes, exact, stripe_shingles, keep)
+        whole_sets, index_of = linkable.select(WHOLE_SETS), partial(exact_index, threshold=exact)
+        forests = _forests(cells, whole_sets, index_of, stripe_shingles, keep)
+        components = connected_components(forests.toDF("source", "target"))
+
+        own = ["row", "doc_id", "n_shingles"]
+        linked = linkable.join(_groups_of_classes(classes, components, keep), DIGEST)
+        linked = linked.select(*own, "first.doc_id", "first.row", "group_size")
+        alone = sets.where("NOT may_link").select(*own, "doc_id", "row", F.lit(1))
+        return written(linked.union(alone).toDF(*own, "component_id", "first_row", "group_size"), "groups").rows
 
 
 def _classes_of_equal_sets(sets: DataFrame) -> DataFrame:
     """Per digest, the ``node`` that stands for the class, its ``first`` document and its ``size``."""
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    figures = F.min("node").alias("node"), F.min(first).alias("first"), F.count("*").alias("size")
-    return written(sets.groupBy(DIGEST).agg(*figures), "classes").rows
+    return sets.groupBy(DIGEST).agg(F.min("node").alias("node"), F.min(first).alias("first"), F.count("*").alias("size"))
 
 
-def _groups_of_classes(classes: DataFrame, components: DataFrame) -> DataFrame:
+def _groups_of_classes(classes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
     """Per digest, the ``first`` document and the ``group_size`` of the class's whole component."""
-    named = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = written(named, "components").rows
+    named = keep(classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     whole = named.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("group_size"))
     return named.select(*DIGEST, "component").join(lookup_side(whole), "component")
 
@@ -185,9 +201,14 @@ def _ordered_sets(shingle: int, threshold: Fraction, block: Block) -> pa.Table:
     may_link = prefix_lengths > 0
 
     listed = np.flatnonzero(may_link[document] & (frequency > 1))
-    ordered = hashes[listed[np.lexsort((hashes[listed], frequency[listed], document[listed]))]]
-    ordered_bounds = bounds_of((sizes - unshared) * may_link)
+    listed = listed[np.lexsort((hashes[listed], frequency[listed], document[listed]))]
+    ordered, ordered_bounds = hashes[listed], bounds_of((sizes - unshared) * may_link)
     prefixes = ordered[ranges(ordered_bounds[:-1], prefix_lengths)].view(np.int64)
+    words = bitmap_words(sizes) * may_link
+    lengths = sketch_lengths(frequency[listed], ordered_bounds, prefix_lengths, words)
+    # Half a hash will do in a sketch, since a chance match only lets a candidate through.
+    sketches = (ordered[ranges(ordered_bounds[:-1], lengths)] >> np.uint64(32)).astype(np.uint32)
+    bitmaps = parity_bitmaps(ordered, ordered_bounds, words)
     rows = block.row_keys()
     return pa.table(
         {
@@ -198,69 +219,115 @@ def _ordered_sets(shingle: int, threshold: Fraction, block: Block) -> pa.Table:
             "may_link": may_link,
             "digest": sums(hashes, bounds, np.uint64).view(np.int64),
             "second_digest": sums(scramble(hashes), bounds, np.uint64).view(np.int64),
+            "n_shared": sizes - unshared,
             "prefix": list_column(prefixes, bounds_of(prefix_lengths)),
+            "sketch": binary_column(sketches, bounds_of(lengths)).cast(pa.binary()),
+            "bitmap": binary_column(bitmaps, bounds_of(words)).cast(pa.binary()),
             "shingles": binary_column(ordered, ordered_bounds).cast(pa.binary()),
         }
     )
 
 
-def _cell_members(nodes: DataFrame, stripe_shingles: int) -> DataFrame:
-    """``cell``, ``node``, its ``weight`` and the cell's number of ``stripes``."""
-    weight = (F.col("n_shingles") + SET_OVERHEAD).alias("weight")
-    entries = nodes.select("node", weight, F.explode("prefix").alias("shingle"))
-    leaders = entries.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
-    leaders = lookup_side(leaders.where("n > 1").drop("n"))
-    members = entries.join(leaders, "shingle").select("cell", "node", "weight").distinct()
-    members = written(members, "members").rows
-    return written(members.join(_stripes(members, stripe_shingles, "stripes"), "cell"), "cells").rows
+def _screened_cells(
+    sets: DataFrame, classes: DataFrame, threshold: Fraction, stripe_shingles: int, keep: Keep
+) -> DataFrame:
+    """Cells of the nodes whose sketches may be linked. Any two similar nodes share one."""
+    cells = _weighed(_cell_members(sets.join(classes, "node", "semi"), threshold), sets, keep)
+    index_of = partial(SketchIndex, threshold=threshold)
+    possible = _forests(cells, sets.select(SKETCHES), index_of, SKETCHES_PER_SET * stripe_shingles, keep)
+    return _weighed(possible.withColumnRenamed("root", "cell"), sets, keep)
+
+
+def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``cell`` and ``node``. Two similar sets meet under their first common shingle and the lesser one's size class.
+
+    What comes before that shingle is lost to their overlap, so its position bounds the size of a partner:
+    the entry's ``reach``. Only a *host*, whose reach is its own size at least, can be the lesser of the two.
+    """
+    size, top, bottom = F.col("n_shingles"), threshold.numerator, threshold.denominator
+    reach = F.expr(f"(n_shared - pos) * {top + bottom} div {top} - n_shingles")
+    least_partner = F.expr(f"(n_shingles * {top} + {bottom - 1}) div {bottom}")
+
+    def size_class(count: Column) -> Column:
+        return F.floor(2 * F.log2(count))
+
+    placed = nodes.select("node", "n_shingles", "n_shared", F.posexplode("prefix").alias("pos", "shingle"))
+    classes = F.sequence(size_class(least_partner), size_class(F.least(reach, size)))
+    entries = placed.where(reach >= least_partner).select(
+        "node", "n_shingles", "shingle", reach.alias("reach"), F.explode(classes).alias("size_class")
+    )
+    is_host = (F.col("reach") >= size) & (F.col("size_class") == size_class(size))
+    leaders = entries.groupBy("shingle", "size_class").agg(
+        F.min(F.when(is_host, F.col("node"))).alias("cell"),
+        F.min(F.when(is_host, size)).alias("least_host"),
+        F.count("*").alias("entries"),
+    )
+    leaders = lookup_side(leaders.where("entries > 1 AND cell IS NOT NULL"))
+    return entries.join(leaders, ["shingle", "size_class"]).where("reach >= least_host").select("cell", "node")
 
 
-def _stripes(members: DataFrame, stripe_shingles: int, name: str) -> DataFrame:
-    return lookup_side(members.groupBy("cell").agg(F.ceil(F.sum("weight") / stripe_shingles).alias(name)))
+def _weighed(members: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
+    """Each ``node`` of each ``cell`` that has several, with its ``weight`` and the ``load`` of the whole cell."""
+    weights = sets.select("node", (F.col("n_shingles") + SET_OVERHEAD).alias("weight"))
+    members = keep(members.distinct().join(weights, "node"))
+    loads = members.groupBy("cell").agg(F.sum("weight").alias("load"), F.count("*").alias("nodes"))
+    return keep(members.join(lookup_side(loads.where("nodes > 1")), "cell"))
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, stripe_shingles: int) -> DataFrame:
-    """The edges of all spanning forests. A task searches one tile: a cell, a stripe and a batch.
+def _forests(cells: DataFrame, sets: DataFrame, index_of: IndexOf, stripe_shingles: int, keep: Keep) -> DataFrame:
+    """Rows of ``node`` and ``root``, such that two nodes have a root in common if a cell links them.
 
-    First every stripe is searched with its leader. Sets that reach the leader are connected already,
-    so only the strays go on, in batches that each meet every stripe.
+    A task searches one tile: a cell, a stripe and a batch. First each stripe is searched with its leader;
+    a cell is striped if it is much of all work, or more than a task should hold. Sets that reach the leader
+    are connected already, so only the strays go on, in batches that each meet every stripe.
     """
 
-    def own(stripes: str) -> Column:
-        return F.array(F.pmod(F.xxhash64("node"), F.col(stripes)))
+    def own(count: str) -> Column:
+        return F.array(F.pmod(F.xxhash64("node"), F.col(count)))
 
-    def every(stripes: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.col(stripes) - 1)
+    def every(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
     def dealt(rows: DataFrame, stripes: Column, batches: Column, probes: bool) -> DataFrame:
         rows = rows.withColumn("stripe", F.explode(stripes)).withColumn("batch", F.explode(batches))
         return rows.select("cell", "stripe", "batch", "node", "root", F.lit(probes).alias("probes"))
 
     def searched(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(sets.select("node", "n_shingles", "shingles"), "node")
-        grouped = loaded.drop("node").withColumnRenamed("root", "node").groupBy("cell", "stripe", "batch")
-        found = grouped.applyInArrow(lambda tile: connect(threshold, tile), "cell long, node long, root long")
-        return written(found.distinct(), "forests").rows
-
-    stripes = F.when(F.col("node") == F.col("cell"), every("stripes")).otherwise(own("stripes"))
-    unconnected = members.withColumn("root", F.col("node"))
-    forests = searched(dealt(unconnected, stripes, F.array(F.lit(0)), probes=True))
-
-    striped = members.where("stripes > 1").join(forests, ["cell", "node"])
-    strays = striped.where("root != cell")
-    if not strays.isEmpty():
-        striped = striped.join(_stripes(strays, stripe_shingles, "batches"), "cell")
-        searching = dealt(striped.where("root != cell"), every("stripes"), own("batches"), probes=True)
-        waiting = dealt(striped, own("stripes"), every("batches"), probes=False)
-        forests = forests.union(searched(searching.union(waiting)))
-    return forests.select(F.col("node").alias("source"), F.col("root").alias("target"))
-
-
-def _all_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+        loaded = tiles.join(sets, "node").drop("node").withColumnRenamed("root", "node")
+        # Sketches are small for the work they make, so Spark is kept from merging tasks by their bytes.
+        grouped = loaded.repartition(tasks, "cell", "stripe", "batch").groupBy("cell", "stripe", "batch")
+        found = grouped.applyInArrow(lambda tile: connect(index_of, tile), "cell long, node long, root long")
+        return keep(found.distinct())
+
+    all_work = cells.agg(F.sum("weight")).first()[0] or 0
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(all_work // LEAST_STRIPE_SHINGLES, partitions), 1)
+    even_stripe = min(max(all_work // tasks, LEAST_STRIPE_SHINGLES), stripe_shingles)
+    cells = cells.withColumn("stripes", F.ceil(F.col("load") / even_stripe))
+    with_leader = F.when(F.col("node") == F.col("cell"), every("stripes")).otherwise(own("stripes"))
+    forests = searched(dealt(cells.withColumn("root", F.col("node")), with_leader, F.array(F.lit(0)), probes=True))
+
+    striped = cells.where("stripes > 1").join(forests, ["cell", "node"])
+    strays = striped.where("root != cell").groupBy("cell").agg(F.sum("weight").alias("stray_load"))
+    if strays.isEmpty():
+        return forests.select("node", "root")
+    # Every stripe gets a copy of the strays, so where they are many the stripes are as large as they may be.
+    affordable = F.least("stripes", F.floor(F.col("load") / F.col("stray_load")))
+    stripes, batches = (F.ceil(F.col(load) / stripe_shingles) for load in ("load", "stray_load"))
+    tiled = striped.join(lookup_side(strays), "cell")
+    tiled = tiled.withColumns({"stripes": F.greatest(affordable, stripes), "batches": batches})
+    searching = dealt(tiled.where("root != cell"), every("stripes"), own("batches"), probes=True)
+    waiting = dealt(tiled, own("stripes"), every("batches"), probes=False)
+    merged = searched(searching.union(waiting)).where("node != root").toDF("cell", "root", "new_root")
+    return forests.select("node", "root").union(forests.join(merged, ["cell", "root"]).select("node", "new_root"))
+
+
+def _all_links(cells: DataFrame, sets: DataFrame, threshold: Fraction, stripe_shingles: int) -> DataFrame:
     """``node``, a greater ``partner`` and their ``similarity``. A task searches two stripes of one cell."""
-    met = members.withColumn("stripe", F.pmod(F.xxhash64("node"), F.col("stripes")))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("stripes") - 1)))
+    stripes = F.ceil(F.col("load") / stripe_shingles)
+    met = cells.withColumn("stripe", F.pmod(F.xxhash64("node"), stripes))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), stripes - 1)))
     tile = F.least("stripe", "other").alias("low"), F.greatest("stripe", "other").alias("high")
-    tiles = met.select("cell", *tile, "stripe", "node").join(sets.select("node", "n_shingles", "shingles"), "node")
+    tiles = met.select("cell", *tile, "stripe", "node").join(sets.select(WHOLE_SETS), "node")
     found = tiles.groupBy("cell", "low", "high").applyInArrow(lambda rows: similar_pairs(threshold, rows), LINKS)
     return found.select("node", F.inline("links")).distinct()

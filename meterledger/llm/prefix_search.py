@@ -2,8 +2,12 @@
 
 Sets are in one global order, rarest shingle first. A set may lose ``slack`` shingles and still be
 similar to another. If two sets are similar, their first ``slack + k`` shingles have ``k`` in common.
+
+The same search runs on whole sets and on *sketches*: a lengthened prefix and a parity bitmap (Sandes,
+Teodoro and Melo, 2020). Sketches are a fraction of the size, rule out nearly all pairs and never a link.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -11,107 +15,182 @@ import pyarrow as pa
 
 from meterledger.llm.arrays import bounds_of, flat_bytes, list_column, owners, ranges, sums
 
-MAX_MATCHES = 8
 # What one more step costs beyond the list entries it reads, counted in such entries.
 STEP_COST = 200
 FIRST_VERIFIED = 8
+# A bitmap has at least this many bits per shingle, and a power of two of 64-bit words.
+BITS_PER_SHINGLE = 2
+# Comparing this many words of two bitmaps costs as much as reading one list entry.
+WORDS_PER_ENTRY = 3
 
 
 def slack_of(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
 
 
+def bitmap_words(sizes: np.ndarray) -> np.ndarray:
+    return np.int64(1) << np.frexp(BITS_PER_SHINGLE * sizes // 64)[1]
+
+
+def parity_bitmaps(shingles: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps in bits."""
+    owner, starts = owners(bounds), bounds_of(words)
+    bit = shingles.view(np.int64) & (64 * words - 1)[owner]
+    bitmaps = np.zeros(starts[-1], np.int64)
+    np.bitwise_xor.at(bitmaps, starts[owner] + (bit >> 6), 1 << (bit & 63))
+    return bitmaps
+
+
+def sketch_lengths(frequencies: np.ndarray, bounds: np.ndarray, basic: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each ordered set, the prefix length from ``basic`` on at which its search is estimated to be cheapest.
+
+    A prefix meets as many list entries as other sets have its shingles. With ``k`` matches required, one
+    ``k``-th as many candidates are left at most, and each of them costs a comparison of bitmaps.
+    """
+    owner, met = owners(bounds), bounds_of(frequencies - 1)
+    lengths = np.arange(1, len(owner) + 1) - bounds[owner]
+    matches = lengths - basic[owner] + 1
+    costs = (met[1:] - met[bounds[owner]]) * (1 + words[owner] / WORDS_PER_ENTRY / np.maximum(matches, 1))
+    costs[matches < 1] = np.inf
+    least, chosen = np.full(len(basic), np.inf), np.zeros_like(basic)
+    np.minimum.at(least, owner, costs)
+    np.maximum.at(chosen, owner, lengths * (costs == least[owner]))
+    return chosen
+
+
 class PrefixIndex:
-    """Sets of the given ``sizes``, of which ``shingles`` lists all but those that no other set has.
+    """Sets of the given ``sizes``. Of the ``shared`` shingles that other sets have too, ``shingles`` lists the first.
 
-    A shingle's level is 0 in the basic prefix and k at the k-th place after it. The index has a list
-    of sets for each shingle and level, so a longer prefix only reads what the shorter one did not.
+    By default it lists them all. A shingle's level is 0 in the basic prefix and k at the k-th place after
+    it. Each shingle's list of sets is in order of level, so a longer prefix only reads on where the shorter
+    one stopped.
     """
 
-    def __init__(self, shingles: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, threshold: Fraction):
+    def __init__(
+        self,
+        shingles: np.ndarray,
+        bounds: np.ndarray,
+        sizes: np.ndarray,
+        threshold: Fraction,
+        shared: np.ndarray | None = None,
+    ):
         distinct, self._shingles = np.unique(shingles, return_inverse=True)
         self._bounds, self._sizes, self._threshold = bounds, sizes, threshold
-        self._listed = np.diff(bounds)
-        self._slack = slack_of(sizes, threshold)
-        self._basic = self._slack + 1 - (sizes - self._listed)
+        self._listed = self._verifying_costs = np.diff(bounds)
+        self._shared = self._listed if shared is None else shared
+        self._basic = slack_of(sizes, threshold) + 1 - (sizes - self._shared)
+        self._most_matches = self._listed - self._basic + 1
         self._marks = np.zeros(len(distinct), bool)
 
-        indexed = np.minimum(self._basic + MAX_MATCHES - 1, self._listed)
-        owner = owners(bounds_of(indexed))
-        places = ranges(np.zeros_like(indexed), indexed)
-        levels = np.maximum(places - self._basic[owner] + 1, 0)
-        lists = self._shingles[bounds[owner] + places] * MAX_MATCHES + levels
-        order = np.argsort(lists)
-        self._lists, self._entries = lists[order], owner[order]
+        owner = owners(bounds)
+        levels = np.maximum(np.arange(len(owner)) - bounds[owner] - self._basic[owner] + 1, 0)
+        self._levels = self._most_matches.max()
+        keys = self._shingles * self._levels + levels
+        order = np.argsort(keys)
+        self._keys, self._entries = keys[order], owner[order]
 
     def candidates(self, probe: int, wanted: np.ndarray) -> tuple[np.ndarray, int]:
         """The ``wanted`` sets that may be similar, likeliest first, and the matches that were required.
 
-        The prefix grows while verifying the candidates that one more match could rule out would cost
-        more than reading the further lists.
+        The required matches double while verifying the candidates that this could rule out would cost
+        more than reading the further entries. A set with a shorter sketch needs only what that can show.
         """
-        own = self._shingles_of(probe) * MAX_MATCHES
+        own = self._shingles_of(probe) * self._levels
         basic, required = self._basic[probe], 1
-        wanted = wanted & self._similar(probe, slice(None), np.minimum(self._listed, self._listed[probe]))
-        matches = self._matches(*self._locate(own[:basic]))
-        while required < min(MAX_MATCHES, self._sizes[probe] - self._slack[probe]):
-            saving = self._listed[wanted & (matches == required)].sum()
+        read = np.searchsorted(self._keys, own)
+        ends = np.searchsorted(self._keys, own[:basic] + required)
+        matches = self._matches(read[:basic], ends)
+        found = np.flatnonzero(wanted & (matches > 0))
+        found = found[self._similar(probe, found, np.minimum(self._shared[found], self._shared[probe]))]
+        while required < self._most_matches[probe]:
+            more = min(2 * required, self._most_matches[probe])
+            needed = np.minimum(self._most_matches[found], more)
+            saving = self._verifying_costs[found[matches[found] < needed]].sum()
             if saving <= STEP_COST:
                 break
-            length = basic + required - 1
-            further = np.concatenate([own[:length] + required, own[length] + np.arange(required + 1)])
-            starts, lengths = self._locate(further)
-            if saving <= STEP_COST + lengths.sum():
+            read[: len(ends)] = ends
+            ends = np.searchsorted(self._keys, own[: basic + more - 1] + more)
+            if saving <= STEP_COST + (ends - read[: len(ends)]).sum():
                 break
-            matches += self._matches(starts, lengths)
-            required += 1
-        found = np.flatnonzero(wanted & (matches >= required))
-        return found[np.argsort(-matches[found], kind="stable")], required
+            matches += self._matches(read[: len(ends)], ends)
+            found, required = found[matches[found] >= needed], more
+        return found[np.argsort(-matches[found])], required
 
     def verified(self, probe: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of ``others`` that are similar, and the shingles that each has in common with the probe."""
+        common = self._common(probe, others)
+        similar = self._similar(probe, others, common)
+        return others[similar], common[similar]
+
+    def _common(self, probe: int, others: np.ndarray) -> np.ndarray:
         own, lengths = self._shingles_of(probe), self._listed[others]
         self._marks[own] = True
         common = sums(self._marks[self._shingles[ranges(self._bounds[others], lengths)]], bounds_of(lengths))
         self._marks[own] = False
-        similar = self._similar(probe, others, common)
-        return others[similar], common[similar]
+        return common
 
     def _shingles_of(self, number: int) -> np.ndarray:
         return self._shingles[self._bounds[number] : self._bounds[number + 1]]
 
-    def _similar(self, probe: int, others: np.ndarray | slice, common: np.ndarray) -> np.ndarray:
+    def _similar(self, probe: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
         union = self._sizes[probe] + self._sizes[others] - common
         return common * self._threshold.denominator >= union * self._threshold.numerator
 
-    def _locate(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = np.searchsorted(self._lists, lists)
-        return starts, np.searchsorted(self._lists, lists, "right") - starts
+    def _matches(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.bincount(self._entries[ranges(starts, ends - starts)], minlength=len(self._sizes))
+
 
-    def _matches(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return np.bincount(self._entries[ranges(starts, lengths)], minlength=len(self._sizes))
+class SketchIndex(PrefixIndex):
+    """An index of sketches. What it verifies is that two sets may be similar, by an upper bound on their overlap."""
 
+    def __init__(self, sets: pa.Table, threshold: Fraction):
+        data, bounds = flat_bytes(sets["sketch"])
+        sizes, shared = sets["n_shingles"].to_numpy(), sets["n_shared"].to_numpy()
+        super().__init__(data.view(np.uint32), bounds // 4, sizes, threshold, shared)
 
-def connect(threshold: Fraction, sets: pa.Table) -> pa.Table:
-    """Each ``node`` of one ``cell`` with the least node that it is connected to here, as ``root``.
+        # Folding a bitmap onto itself gives the one that the set would have at that lesser width.
+        data, bounds = flat_bytes(sets["bitmap"])
+        width = np.diff(bounds).min()
+        self._bitmaps = np.bitwise_xor.reduceat(data.reshape(-1, width), bounds[:-1] // width).view(np.uint64)
+        self._verifying_costs = np.full(len(sizes), self._bitmaps.shape[1] / WORDS_PER_ENTRY)
 
+    def _common(self, probe: int, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        return (self._shared[probe] + self._shared[others] - differing) // 2
+
+
+def exact_index(sets: pa.Table, threshold: Fraction) -> PrefixIndex:
+    data, bounds = flat_bytes(sets["shingles"])
+    return PrefixIndex(data.view(np.uint64), bounds // 8, sets["n_shingles"].to_numpy(), threshold)
+
+
+IndexOf = Callable[[pa.Table], PrefixIndex]
+
+
+def connect(index_of: IndexOf, sets: pa.Table) -> pa.Table:
+    """Each ``node`` of one ``cell`` with the ``root`` of the nodes that it is connected to here.
+
+    That is the node which the cell is named after if they include it, and otherwise their least.
     Rows with one node are known to be connected. Only rows marked ``probes`` search, and only among
-    the sets that they are not yet connected to. Once the node that the cell is named after has
+    the sets that have not searched and that they are not yet connected to. Once the cell's own node has
     searched, the sets connected to it need not: any other set finds its links to them itself.
     """
-    sets = sets.sort_by("node")
-    nodes, leader = sets["node"].to_numpy(), sets["cell"][0].as_py()
-    index, roots = _index_of(sets, threshold), nodes.copy()
+    leader, nodes = sets["cell"][0].as_py(), sets["node"].to_numpy()
+    sets = sets.take(np.lexsort((nodes, nodes != leader)))
+    nodes, index = sets["node"].to_numpy(), index_of(sets)
+    _, first_rows, numbers = np.unique(nodes, return_index=True, return_inverse=True)
+    roots, unsearched = first_rows[numbers], np.ones(len(nodes), bool)
     for probe in np.flatnonzero(sets["probes"].to_numpy()):
-        if roots[probe] == leader and nodes[probe] != leader:
+        if nodes[roots[probe]] == leader and nodes[probe] != leader:
             continue
-        candidates, _ = index.candidates(probe, roots != roots[probe])
+        unsearched[probe] = False
+        candidates, _ = index.candidates(probe, unsearched & (roots != roots[probe]))
         for others in (candidates[:FIRST_VERIFIED], candidates[FIRST_VERIFIED:]):
             others = others[roots[others] != roots[probe]]
-            if len(others):
-                joined = np.append(roots[index.verified(probe, others)[0]], roots[probe])
+            if len(others) and len(linked := index.verified(probe, others)[0]):
+                joined = np.append(roots[linked], roots[probe])
                 roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"cell": sets["cell"], "node": nodes, "root": roots})
+    return pa.table({"cell": sets["cell"], "node": nodes, "root": nodes[roots]})
 
 
 def similar_pairs(threshold: Fraction, sets: pa.Table) -> pa.Table:
@@ -121,7 +200,7 @@ def similar_pairs(threshold: Fraction, sets: pa.Table) -> pa.Table:
     """
     sets = sets.sort_by("node")
     nodes, sizes, stripes = (sets[name].to_numpy() for name in ("node", "n_shingles", "stripe"))
-    index, one_stripe = _index_of(sets, threshold), stripes.min() == stripes.max()
+    index, one_stripe = exact_index(sets, threshold), stripes.min() == stripes.max()
     partners, similarities = [], []
     for probe in range(len(nodes)):
         wanted = (nodes > nodes[probe]) & (one_stripe | (stripes != stripes[probe]))
@@ -132,8 +211,3 @@ def similar_pairs(threshold: Fraction, sets: pa.Table) -> pa.Table:
         [np.concatenate(partners), np.concatenate(similarities)], ["partner", "similarity"]
     )
     return pa.table({"node": nodes, "links": list_column(found, bounds_of(np.array([*map(len, partners)])))})
-
-
-def _index_of(sets: pa.Table, threshold: Fraction) -> PrefixIndex:
-    data, bounds = flat_bytes(sets["shingles"])
-    return PrefixIndex(data.view(np.uint64), bounds // 8, sets["n_shingles"].to_numpy(), threshold)

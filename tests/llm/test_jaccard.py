@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from meterledger.llm import jaccard
 from meterledger.llm.arrays import bounds_of
 from meterledger.llm.jaccard import keep_one_per_group, similar_groups, similarity_join
 from meterledger.llm.prefix_search import PrefixIndex
@@ -86,6 +87,38 @@ def test_the_join_gives_each_link_once_and_counts_copies(spark, awkward_rows, st
     assert (found(joined.pairs), found(joined.members)) == (pairs, members)
 
 
+def templated(count: int) -> list[tuple]:
+    """One text of 400 words in which 20 slots take one of 8 values: about 70% alike, and hardly ever 85%."""
+    chance = random.Random(9)
+    return [
+        (number, " ".join(f"t{n}" if n % 20 != 10 else f"s{n}v{chance.randrange(8)}" for n in range(400)))
+        for number in range(count)
+    ]
+
+
+def test_whole_sets_travel_only_where_their_sketches_may_be_linked(spark, monkeypatch):
+    rows = templated(300)
+    rows += [(1_000 + number, edited(text, number, 2)) for number, text in rows[:5]]
+    receiving, forests = [], jaccard._forests
+
+    def counting(cells, sets, *rest):
+        receiving.append(("shingles" in sets.columns, cells.count()))
+        return forests(cells, sets, *rest)
+
+    monkeypatch.setattr(jaccard, "_forests", counting)
+    assert found(similar_groups(frame(spark, rows), 4, 0.85)) == all_pairs(rows, 4, 85)
+    (_, sketches), (_, whole_sets) = sorted(receiving)
+    assert sketches > len(rows) and 10 <= whole_sets < 30
+
+
+@pytest.mark.parametrize("percent", [30, 67])
+def test_no_link_is_lost_between_sets_of_any_sizes(spark, percent):
+    chance = random.Random(percent)
+    rows = [(n, prose(n, chance.choice([1, 2, 3, 5, 8, 13, 30, 50, 90]), 150)) for n in range(250)]
+    rows += [(500 + n, " ".join(f"r{word}" for word in range(size))) for n, size in enumerate(range(1, 140, 3))]
+    assert found(similarity_join(frame(spark, rows), 1, percent / 100, 3_000).pairs) == all_links(rows, 1, percent)[0]
+
+
 def test_longer_prefixes_rule_out_candidates_but_no_link():
     chance = np.random.default_rng(1)
     sets = [np.sort(chance.choice(600, 100, replace=False)) for _ in range(300)]
@@ -110,6 +143,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     )
 
 
+def test_columns_may_be_spelled_in_any_case(spark):
+    kept = keep_one_per_group(frame(spark, [(1, "a b"), (2, "a b")]).toDF("Doc_Id", "Text"))
+    assert records(kept) == [{"Doc_Id": 1, "Text": "a b"}]
+
+
 def test_no_rows_and_no_words(spark):
     assert records(keep_one_per_group(frame(spark, []))) == []
     assert [records(part) for part in similarity_join(frame(spark, []))] == [[], []]
