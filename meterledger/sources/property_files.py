@@ -26,7 +26,9 @@ def read_delivery(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
         sound = (F.col("parts") == 1) | (F.array_size(_listed(F.col("text"))) > 0).eqNullSafe(True)
         judged = parts.select(_plain_path("path").alias("path"), "text", sound.alias("sound"))
         judged = ScratchTable(judged, "delivery", FEW_ROWS).rows
-    texts = judged.join(judged.where("NOT sound").select("path").distinct(), "path", "left_anti").drop("sound")
+    # A shuffle by path would give a whole file to one task. The damaged paths are fewer than Spark's own listing.
+    damaged = F.broadcast(judged.where("NOT sound").select("path").distinct())
+    texts = judged.join(damaged, "path", "left_anti").drop("sound")
     # A scan skips files of zero bytes, and a failed export often leaves just that. The listing has them.
     listing = frame_of(spark, zip(spark.read.text(path).inputFiles()), nullable_columns(path=TEXT))
     listing = listing.withColumn("path", _plain_path("path"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterledger.sources import json_parts as splitter
 from meterledger.sources.json_parts import json_parts
 from meterledger.sources.property_files import parse_property_files, read_delivery
-from tests.helpers import bag, rows_of, settings
+from tests.helpers import NO_BROADCASTS, bag, rows_of, settings
 
 UNREADABLE = (None, None, None, True)
 # Everything that could mislead a reader that starts in the middle.
@@ -80,7 +80,8 @@ def test_one_file_is_read_and_parsed_by_several_tasks(spark, tmp_path, monkeypat
         return scratch_table(rows, *arguments)
 
     monkeypatch.setattr(splitter, "ScratchTable", counting)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.files.openCostInBytes": "1k"}):
+    splits = {"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.files.openCostInBytes": "1k"}
+    with settings(spark, splits | NO_BROADCASTS):
         delivery = read_delivery(spark, str(tmp_path / "all.json"), chunk_bytes=5_000)
         parsed = parse_property_files(delivery).groupBy(F.spark_partition_id()).count()
         per_task = [count for _, count in rows_of(parsed)]
