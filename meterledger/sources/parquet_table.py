@@ -174,7 +174,9 @@ def _file_name(version_number: int) -> str:
 
 
 def _touched(folder: str, days: Days) -> bool:
-    if days == ALL_DAYS:
-        return True
+    return days == ALL_DAYS or days.touch_month(month_of(folder))
+
+
+def month_of(folder: str) -> date | None:
     month = folder.rpartition("=")[2]
-    return days.touch_month(None if month == UNDATED_MONTH else date.fromisoformat(month))
+    return None if month == UNDATED_MONTH else date.fromisoformat(month)

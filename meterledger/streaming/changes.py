@@ -1,5 +1,6 @@
 """A live table to which a batch adds only what it changes."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,28 @@ from pyspark.sql.types import StructType
 
 from meterledger.schemas import BOOLEAN, LONG, nullable_columns
 from meterledger.sources.days import ALL_DAYS, Days
-from meterledger.sources.parquet_table import ParquetTable
+from meterledger.sources.parquet_table import ParquetTable, month_of
 
-# Superseded rows are cleared away after this many batches, which spreads that cost thinly.
+# A month is rewritten once this many batches have added to it, which spreads that cost thinly.
 BATCHES_PER_COMPACTION = 500
 
 
+def scattered_months(table: ParquetTable) -> Days:
+    """The months that are due to be rewritten. A table without dates counts as one."""
+    folders = table.version().folders
+    if not table.dated_by:
+        return ALL_DAYS if len(folders) >= BATCHES_PER_COMPACTION else Days()
+    due = {month for month, count in Counter(map(month_of, folders)).items() if count >= BATCHES_PER_COMPACTION}
+    return Days(tuple((month, month) for month in due - {None}), None in due).whole_months()
+
+
+def append_batch(table: ParquetTable, rows: DataFrame) -> None:
+    """Append to a live table, and gather the months that too many batches have scattered."""
+    table.append(rows)
+    if months := scattered_months(table):
+        table.overwrite(table.read(months), months)
+
+
 class ChangeLog:
     """Appended changes, of which a read returns the last for each ``key``.
 
@@ -46,9 +63,9 @@ class ChangeLog:
         if "withdrawn" not in changes.columns:
             changes = changes.withColumn("withdrawn", F.lit(False))
         revision = self.log.version().number + 1
-        written = self.log.append(changes.withColumn("revision", F.lit(revision)))
-        if revision % BATCHES_PER_COMPACTION == 0:
-            self.compact(self.log.days_of(written))
+        self.log.append(changes.withColumn("revision", F.lit(revision)))
+        if months := scattered_months(self.log):
+            self.compact(months)
 
     def compact(self, days: Days = ALL_DAYS) -> None:
         """Rewrite the months of ``days`` with their current rows only."""

@@ -37,7 +37,7 @@ from meterledger.sources.days import Days
 from meterledger.sources.parquet_table import ParquetTable
 from meterledger.sources.scratch import cached
 from meterledger.sources.table import Table
-from meterledger.streaming.changes import ChangeLog
+from meterledger.streaming.changes import ChangeLog, append_batch
 from meterledger.streaming.runner import Progress
 
 FETCHED_READING = StructType([*nullable_columns(record_id=LONG, fetched_at=INSTANT), *READING])
@@ -155,12 +155,8 @@ class NamedReadings:
         # A redelivery is a copy and so has the same date; other days need not be searched.
         written = self.table.read(self.table.days_of(readings))
         names = property_names(self.properties.read()).withColumn("listed", F.lit(True))
-        self.table.append(
-            readings.distinct()
-            .join(written, "record_id", "left_anti")
-            .join(names, PROPERTY_KEY, "left")
-            .fillna({"listed": False})
-        )
+        new = readings.distinct().join(written, "record_id", "left_anti")
+        append_batch(self.table, new.join(names, PROPERTY_KEY, "left").fillna({"listed": False}))
 
 
 class RestatementAlerts:
@@ -184,6 +180,6 @@ class RestatementAlerts:
             def own_history() -> DataFrame:
                 return self.history.read(days).join(touched, METER_DAY_KEY, "left_semi")
 
-            self.history.append(unseen_rows(readings, own_history()))
+            append_batch(self.history, unseen_rows(readings, own_history()))
             due, raised = restatements(own_history()), self.table.read(days, touched)
             self.table.apply(row_changes(raised, due, ["record_id"]))
