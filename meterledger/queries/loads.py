@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterledger.operators.fields import extra_values
 from meterledger.operators.records import ACCEPTED, normalize
+from meterledger.operators.reports import property_report
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
 from meterledger.operators.usage import month_overview
 from meterledger.plans import backlog, history, maintenance
@@ -204,6 +205,14 @@ def compact_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def report_after_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report once the table has been compacted into buckets and the waiting records loaded on top."""
+    table = trial_readings(spark, data_dir)
+    maintenance.compact(table)
+    append_new(table, normalize(read(spark, data_dir, "api_records")))
+    return property_report(read(spark, data_dir, "stored_properties"), table.history())
+
+
 def repair_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading table after misspelled locations were replaced by the listed ones."""
     table = trial_readings(spark, data_dir)

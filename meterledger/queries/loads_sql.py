@@ -64,6 +64,8 @@ SELECT * FROM latest UNION ALL SELECT * FROM {STORED} ANTI JOIN latest USING ({M
 
 COMPACT_STORED_READINGS = f"SELECT DISTINCT * FROM {STORED}"
 
+REPORT_AFTER_COMPACTION = report("stored_properties", f"({STORED} UNION {WAITING})")
+
 EXPORT_READINGS_BY_MONTH = f"""
 SELECT {month_of("recorded_date")} AS month_start, count(*) AS row_count,
        min(recorded_date) AS first_date, max(recorded_date) AS last_date,
