@@ -72,7 +72,8 @@ def pack_matrices(
     the cumulative segment lengths from 0, and ``doc_ids`` and ``pieces`` say where each segment is from.
 
     A task packs about ``pool_tokens`` at a time, which bounds its memory, and returns the emptiest
-    sequence to the next pool. Nothing is shuffled.
+    sequence to the next pool. Of equally long pieces the earlier goes first, and of equally full
+    sequences the one that was used last. Nothing is shuffled.
 
     A null or empty text is the end id alone. A document over ``capacity`` is cut into numbered pieces
     without losing an id. Repeated rows and null ids are packed like any other, no rows give no rows,

@@ -36,8 +36,8 @@ ANCHORS_AT_ONCE = 256
 # Spark reads a row group at a time, and a row is a whole block.
 ROW_GROUPS = {"parquet.block.row.count.limit": "64"}
 
-INTEGERS = pa.list_(pa.int64())
-ZONE_MAP = {"low": INTEGERS, "high": INTEGERS, "least_label": pa.int64(), "greatest_label": pa.int64(), "n_ids": pa.int64()}
+INTEGER, INTEGERS = pa.int64(), pa.list_(pa.int64())
+ZONE_MAP = {"low": INTEGERS, "high": INTEGERS, "least_label": INTEGER, "greatest_label": INTEGER, "n_ids": INTEGER}
 CONTENT = {"ids": INTEGERS, "labels": INTEGERS, "vectors": pa.binary()}
 BLOCK = pa.schema({"block": pa.int32(), **ZONE_MAP, **CONTENT, "segment": pa.int32()})
 
@@ -88,8 +88,8 @@ class VectorBlocks:
         """
         routes = written(self.routes(anchors, wanted), "routes").rows
         chosen = routes.where(F.array_size("blocks") > 0).select("segment", F.explode("blocks").alias("block"))
-        blocks = self.blocks.join(chosen.distinct(), ["segment", "block"], "semi")
-        found = visit(blocks, routes.drop("blocks"), "segment", partial(_find, wanted), FOUND, self.segments, "position")
+        blocks, visitors = self.blocks.join(chosen.distinct(), ["segment", "block"], "semi"), routes.drop("blocks")
+        found = visit(blocks, visitors, "segment", partial(_find, wanted), FOUND, self.segments, "position")
         best_first = Window.partitionBy(*ANCHOR_KEY, "window").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= wanted.count)
 

@@ -87,9 +87,9 @@ def best_rows(blocks: pa.Table, anchors: pa.RecordBatch, wanted: Wanted) -> tupl
         fitting = (reach.labels[readers, None] == labels) == wanted.same_label
         reader, row = np.nonzero(fitting & (products >= reach.floors[readers].min(axis=1, keepdims=True)))
         anchor, score, found = readers[reader], products[reader, row, None].astype(np.int64), ids[row, None]
-        last_score, last_id = best_scores[anchor, :, -1], best_ids[anchor, :, -1]
+        better = (score > best_scores[anchor, :, -1]) | (found < best_ids[anchor, :, -1])
         inside = (reach.floors[anchor] <= score) & (score <= reach.ceilings[anchor])
-        hit, window = np.nonzero(inside & ((score > last_score) | (found < last_id)) & (found != reach.ids[anchor, None]))
+        hit, window = np.nonzero(inside & better & (found != reach.ids[anchor, None]))
         _merge(best_scores, best_ids, anchor[hit] * shape[1] + window, score[hit, 0], found[hit, 0])
         np.maximum(reach.floors, best_scores[:, :, -1], out=reach.floors)
     filled = best_scores > -EXACT

@@ -1,9 +1,12 @@
+from itertools import chain, count
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterledger.llm.fingerprints import EMPTY, Fingerprinter, add_fingerprints, as_hex
+from meterledger.llm.words import BASES, Words, scramble
 from tests.llm.corpus import edited, frame, prose, records, with_clashing_columns
 from tests.llm.test_jaccard import shingles
 
@@ -48,3 +51,22 @@ def test_awkward_rows_get_whole_fingerprints(spark, awkward_rows):
     assert of[9001] == of[9002] == of[9003] != of[9004] == of[1000]
     assert 0.35 < np.mean([a == b for a, b in zip(of[8000], of[1001])]) < 0.7
     assert records(add_fingerprints(frame(spark, []))) == []
+
+
+def test_fingerprints_equal_those_of_a_plain_loop():
+    def mixed(value: int) -> int:
+        return int(scramble(np.array([value % 2**64], np.uint64))[0])
+
+    def plainly(text: str) -> list[int]:
+        least = {}
+        for value in sorted(Words(pa.array([text]), fold_case=True).shingles(5)[0].tolist()):
+            least.setdefault(value >> 56, value)
+        nibbles = []
+        for own in range(256):
+            path = chain([own], (mixed(own * BASES[0] + step) >> 56 for step in count(1)))
+            nibbles.append(mixed(next(least[each] for each in path if each in least) + own) & 15)
+        return nibbles
+
+    texts = [prose(length, length) for length in (7, 30, 200, 3_000)]
+    for text, packed in zip(texts, Fingerprinter().of_texts(pa.array(texts)).to_pylist(), strict=True):
+        assert [word >> shift & 15 for word in packed for shift in range(0, 64, 4)] == plainly(text)

@@ -151,3 +151,19 @@ def test_small_pools_lose_nothing_of_awkward_rows(spark):
 @pytest.mark.parametrize("pack", [pack_online, pack_matrices])
 def test_no_rows_give_no_sequences(spark, pack):
     assert records(pack(frame(spark, []), word_vocabulary())) == []
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 40), max_size=200), st.integers(1, 6))
+def test_the_bitset_places_as_a_scan_of_the_open_bins_does(lengths, limit):
+    bins, rooms, opened = OpenBins(40, limit), {}, 0
+    for length in lengths:
+        # Of equally full bins, the one that was used last counts as the fuller.
+        fullest_first = sorted(reversed(rooms), key=rooms.get)
+        number = next((each for each in fullest_first if rooms[each] >= length), opened)
+        if number == opened and length < 40 and len(rooms) == limit:
+            del rooms[fullest_first[0]]
+        room, opened = rooms.pop(number, 40), max(opened, number + 1)
+        if room > length:
+            rooms[number] = room - length
+        assert bins.place(length) == (number, 40 - room)

@@ -54,7 +54,8 @@ def shard():
     texts = [prose(n, 20 + n % 90, 3_000) for n in range(6_000)]
     all_terms, lengths = terms_of(pa.array(texts))
     norms = Bm25().norms(lengths, len(texts), int(lengths.sum()))
-    return texts, norms, {row.pop("term"): row for row in pa.table(posting_lists(all_terms, lengths, norms)).to_pylist()}
+    lists = pa.table(posting_lists(all_terms, lengths, norms)).to_pylist()
+    return texts, norms, {row.pop("term"): row for row in lists}
 
 
 def test_every_block_decompresses_alone_and_knows_its_maximum(shard):

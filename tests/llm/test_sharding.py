@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +68,13 @@ def test_the_query_balances_the_whole_table(spark, snapshot_dir):
     )
     sizes = shard_sizes(placed, 8)
     assert max(abs(size - sum(sizes) / 8) for size in sizes) <= max(row["size"] for row in placed)
+
+
+def test_shards_are_those_of_a_plain_sort_and_cut_but_for_their_edges(spark):
+    rows = [(n, f"{n} " * (1 + n % 50)) for n in range(6_000)]
+    placed = records(assign_shards(frame(spark, rows), shards=4).withColumn("order", F.xxhash64("text")))
+    in_order = sorted(placed, key=lambda row: row["order"])
+    assert in_order == sorted(placed, key=lambda row: (row["shard"], row["slot"]))
+    total = sum(row["size"] for row in placed)
+    for row, reached in zip(in_order, accumulate(row["size"] for row in in_order)):
+        assert row["shard"] - 0.02 <= 4 * reached / total <= row["shard"] + 1.02
