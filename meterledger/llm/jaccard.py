@@ -50,6 +50,8 @@ DIGEST = ["digest", "second_digest"]
 STRIPE_SHINGLES, LEAST_STRIPE_SHINGLES, SET_OVERHEAD = 400_000, 5_000, 50
 # A stripe holds this many sketches in the place of one whole set.
 SKETCHES_PER_SET = 4
+# Each batch of strays costs two copies of its cell. This many are worth it just to spread the work.
+STRAY_BATCHES = 6
 
 
 def similar_groups(
@@ -173,7 +175,8 @@ def _groups(blocks: Blocks, shingle: int, threshold: float, stripe_shingles: int
 def _classes_of_equal_sets(sets: DataFrame) -> DataFrame:
     """Per digest, the ``node`` that stands for the class, its ``first`` document and its ``size``."""
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    return sets.groupBy(DIGEST).agg(F.min("node").alias("node"), F.min(first).alias("first"), F.count("*").alias("size"))
+    figures = F.min("node").alias("node"), F.min(first).alias("first"), F.count("*").alias("size")
+    return sets.groupBy(DIGEST).agg(*figures)
 
 
 def _groups_of_classes(classes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
@@ -311,11 +314,9 @@ def _forests(cells: DataFrame, sets: DataFrame, index_of: IndexOf, stripe_shingl
     strays = striped.where("root != cell").groupBy("cell").agg(F.sum("weight").alias("stray_load"))
     if strays.isEmpty():
         return forests.select("node", "root")
-    # Every stripe gets a copy of the strays, so where they are many the stripes are as large as they may be.
-    affordable = F.least("stripes", F.floor(F.col("load") / F.col("stray_load")))
-    stripes, batches = (F.ceil(F.col(load) / stripe_shingles) for load in ("load", "stray_load"))
-    tiled = striped.join(lookup_side(strays), "cell")
-    tiled = tiled.withColumns({"stripes": F.greatest(affordable, stripes), "batches": batches})
+    side = F.least(F.greatest(F.col("stray_load") / STRAY_BATCHES, F.lit(even_stripe)), F.lit(stripe_shingles))
+    grid = {"stripes": F.ceil(F.col("load") / side), "batches": F.ceil(F.col("stray_load") / side)}
+    tiled = striped.join(lookup_side(strays), "cell").withColumns(grid)
     searching = dealt(tiled.where("root != cell"), every("stripes"), own("batches"), probes=True)
     waiting = dealt(tiled, own("stripes"), every("batches"), probes=False)
     merged = searched(searching.union(waiting)).where("node != root").toDF("cell", "root", "new_root")
