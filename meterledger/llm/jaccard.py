@@ -36,12 +36,13 @@ from meterledger.llm.prefix_search import (
     slack_of,
 )
 from meterledger.llm.words import Words, scramble
+from meterledger.operators.bloom import BloomFilter
 from meterledger.operators.components import connected_components
 from meterledger.operators.joins import lookup_side
 
 SETS = (
     "row long, node long, doc_id long, n_shingles long, may_link boolean, digest long, second_digest long, "
-    "n_shared long, prefix array<long>, sketch binary, bitmap binary, shingles binary"
+    "n_shared long, prefix array<long>, holders array<long>, sketch binary, bitmap binary, shingles binary"
 )
 SKETCHES, WHOLE_SETS = ["node", "n_shingles", "n_shared", "sketch", "bitmap"], ["node", "n_shingles", "shingles"]
 LINKS = "node long, links array<struct<partner: long, similarity: double>>"
@@ -206,7 +207,7 @@ def _ordered_sets(shingle: int, threshold: Fraction, block: Block) -> pa.Table:
     listed = np.flatnonzero(may_link[document] & (frequency > 1))
     listed = listed[np.lexsort((hashes[listed], frequency[listed], document[listed]))]
     ordered, ordered_bounds = hashes[listed], bounds_of((sizes - unshared) * may_link)
-    prefixes = ordered[ranges(ordered_bounds[:-1], prefix_lengths)].view(np.int64)
+    in_prefix = listed[ranges(ordered_bounds[:-1], prefix_lengths)]
     words = bitmap_words(sizes) * may_link
     lengths = sketch_lengths(frequency[listed], ordered_bounds, prefix_lengths, words)
     # Half a hash will do in a sketch, since a chance match only lets a candidate through.
@@ -223,7 +224,8 @@ def _ordered_sets(shingle: int, threshold: Fraction, block: Block) -> pa.Table:
             "digest": sums(hashes, bounds, np.uint64).view(np.int64),
             "second_digest": sums(scramble(hashes), bounds, np.uint64).view(np.int64),
             "n_shared": sizes - unshared,
-            "prefix": list_column(prefixes, bounds_of(prefix_lengths)),
+            "prefix": list_column(hashes[in_prefix].view(np.int64), bounds_of(prefix_lengths)),
+            "holders": list_column(frequency[in_prefix], bounds_of(prefix_lengths)),
             "sketch": binary_column(sketches, bounds_of(lengths)).cast(pa.binary()),
             "bitmap": binary_column(bitmaps, bounds_of(words)).cast(pa.binary()),
             "shingles": binary_column(ordered, ordered_bounds).cast(pa.binary()),
@@ -235,7 +237,7 @@ def _screened_cells(
     sets: DataFrame, classes: DataFrame, threshold: Fraction, stripe_shingles: int, keep: Keep
 ) -> DataFrame:
     """Cells of the nodes whose sketches may be linked. Any two similar nodes share one."""
-    cells = _weighed(_cell_members(sets.join(classes, "node", "semi"), threshold), sets, keep)
+    cells = _weighed(_cell_members(sets.join(classes.select("node", "size"), "node"), threshold), sets, keep)
     index_of = partial(SketchIndex, threshold=threshold)
     possible = _forests(cells, sets.select(SKETCHES), index_of, SKETCHES_PER_SET * stripe_shingles, keep)
     return _weighed(possible.withColumnRenamed("root", "cell"), sets, keep)
@@ -246,6 +248,7 @@ def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
     What comes before that shingle is lost to their overlap, so its position bounds the size of a partner:
     the entry's ``reach``. Only a *host*, whose reach is its own size at least, can be the lesser of the two.
+    A shingle that only the node's own copies hold leads to no one.
     """
     size, top, bottom = F.col("n_shingles"), threshold.numerator, threshold.denominator
     reach = F.expr(f"(n_shared - pos) * {top + bottom} div {top} - n_shingles")
@@ -254,7 +257,8 @@ def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     def size_class(count: Column) -> Column:
         return F.floor(2 * F.log2(count))
 
-    placed = nodes.select("node", "n_shingles", "n_shared", F.posexplode("prefix").alias("pos", "shingle"))
+    open_prefix = F.expr("zip_with(prefix, holders, (shingle, holders) -> if(holders > size, shingle, NULL))")
+    placed = nodes.select("node", "n_shingles", "n_shared", F.posexplode(open_prefix).alias("pos", "shingle")).dropna()
     classes = F.sequence(size_class(least_partner), size_class(F.least(reach, size)))
     entries = placed.where(reach >= least_partner).select(
         "node", "n_shingles", "shingle", reach.alias("reach"), F.explode(classes).alias("size_class")
@@ -295,20 +299,23 @@ def _forests(cells: DataFrame, sets: DataFrame, index_of: IndexOf, stripe_shingl
         rows = rows.withColumn("stripe", F.explode(stripes)).withColumn("batch", F.explode(batches))
         return rows.select("cell", "stripe", "batch", "node", "root", F.lit(probes).alias("probes"))
 
-    def searched(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(sets, "node").drop("node").withColumnRenamed("root", "node")
+    def searched(members: DataFrame, tiles: DataFrame) -> DataFrame:
+        # Most sets are in no tile, and would otherwise be shuffled for the join all the same.
+        needed = BloomFilter.of(members.select("node"), all_members).possible_matches(sets)
+        loaded = tiles.join(needed, "node").drop("node").withColumnRenamed("root", "node")
         # Sketches are small for the work they make, so Spark is kept from merging tasks by their bytes.
         grouped = loaded.repartition(tasks, "cell", "stripe", "batch").groupBy("cell", "stripe", "batch")
         found = grouped.applyInArrow(lambda tile: connect(index_of, tile), "cell long, node long, root long")
         return keep(found.distinct())
 
-    all_work = cells.agg(F.sum("weight")).first()[0] or 0
+    all_members, all_work = cells.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
     partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(min(all_work // LEAST_STRIPE_SHINGLES, partitions), 1)
     even_stripe = min(max(all_work // tasks, LEAST_STRIPE_SHINGLES), stripe_shingles)
     cells = cells.withColumn("stripes", F.ceil(F.col("load") / even_stripe))
     with_leader = F.when(F.col("node") == F.col("cell"), every("stripes")).otherwise(own("stripes"))
-    forests = searched(dealt(cells.withColumn("root", F.col("node")), with_leader, F.array(F.lit(0)), probes=True))
+    unconnected = cells.withColumn("root", F.col("node"))
+    forests = searched(cells, dealt(unconnected, with_leader, F.array(F.lit(0)), probes=True))
 
     striped = cells.where("stripes > 1").join(forests, ["cell", "node"])
     strays = striped.where("root != cell").groupBy("cell").agg(F.sum("weight").alias("stray_load"))
@@ -316,10 +323,10 @@ def _forests(cells: DataFrame, sets: DataFrame, index_of: IndexOf, stripe_shingl
         return forests.select("node", "root")
     side = F.least(F.greatest(F.col("stray_load") / STRAY_BATCHES, F.lit(even_stripe)), F.lit(stripe_shingles))
     grid = {"stripes": F.ceil(F.col("load") / side), "batches": F.ceil(F.col("stray_load") / side)}
-    tiled = striped.join(lookup_side(strays), "cell").withColumns(grid)
+    tiled = keep(striped.join(lookup_side(strays), "cell").withColumns(grid))
     searching = dealt(tiled.where("root != cell"), every("stripes"), own("batches"), probes=True)
     waiting = dealt(tiled, own("stripes"), every("batches"), probes=False)
-    merged = searched(searching.union(waiting)).where("node != root").toDF("cell", "root", "new_root")
+    merged = searched(tiled, searching.union(waiting)).where("node != root").toDF("cell", "root", "new_root")
     return forests.select("node", "root").union(forests.join(merged, ["cell", "root"]).select("node", "new_root"))
 
 
