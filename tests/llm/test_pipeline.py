@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meterledger.llm.columns import uniform
 from meterledger.sources.scratch import materialize
 from tests.helpers import bag, settings
 from tests.llm.corpus import ODD_ROWS, edited, frame, prose, records, with_clashing_columns
@@ -62,6 +63,9 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, n
     if name == "packing":
         assert bag(result.where("piece = 0").select("doc_id")) == bag([row[:1] for row in rows])
     else:
-        staying = {"quality_rules": rows[-1:], "near_duplicates": list(set(rows))}.get(name, rows)
+        # The one label leaves every text 60% clean, and this rate brings such texts nearest to the weights.
+        rate = 0.6 / 0.98 * (0.98 * 0.6 + 0.02 * 0.2) / (0.6**2 + 2 * 0.2**2)
+        drawn = frame(spark, rows).where(uniform(F.lit(0), F.xxhash64("doc_id", "text")) >= 1 - rate)
+        staying = {"quality_rules": rows[-1:], "near_duplicates": list(set(rows)), "mixing": drawn}.get(name, rows)
         assert result.dtypes == docs.dtypes and bag(result.select("doc_id", "text")) == bag(staying)
     assert records(stage(spark, docs.limit(0), folder)) == []
