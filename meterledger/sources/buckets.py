@@ -120,7 +120,7 @@ class Buckets:
         table, unless that has been done. No metastore is needed.
         """
         folder = Folder(spark, path)
-        if not folder.has(LAYOUT_FILE):
+        if not (folder.exists() and folder.has(LAYOUT_FILE)):
             return None
         layout, name = Layout(**json.loads(folder.read(LAYOUT_FILE))), _table_name(folder)
         if not spark.catalog.tableExists(name):

@@ -21,6 +21,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def exists(self) -> bool:
+        """False also for a file, below which some file systems refuse to look."""
+        return self._files.isDirectory(self._location)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
