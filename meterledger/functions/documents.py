@@ -54,7 +54,7 @@ def json_objects(text: Column | str, fields: StructType) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     mixed = F.coalesce(_objects_of_variant(text, fields), _objects_one_by_one(text, fields))
-    may_be_mixed = text.rlike(_OTHER_FIRST_ELEMENT) | text.rlike(_OTHER_ELEMENT_AFTER_OBJECT)
+    may_be_mixed = (~text.startswith("[{") & text.rlike(_OTHER_FIRST_ELEMENT)) | text.rlike(_OTHER_ELEMENT_AFTER_OBJECT)
     return F.when(may_be_mixed, mixed).otherwise(json_document(text, ArrayType(fields)))
 
 
