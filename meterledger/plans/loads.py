@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from meterledger.operators.bloom import BloomFilter
 from meterledger.operators.continuity import backfill_requests
-from meterledger.operators.increments import unseen_rows
+from meterledger.operators.difference import rows_not_in
 from meterledger.operators.properties import audit_keys, cleanse_codes
 from meterledger.operators.records import normalize
 from meterledger.operators.requests import Run, distinct_requests
@@ -23,6 +22,7 @@ from meterledger.operators.responses import (
     unpack,
 )
 from meterledger.schemas import EXTRA_FIELDS
+from meterledger.sources.buckets import History
 from meterledger.sources.days import Days
 from meterledger.sources.property_files import listed_properties, parse_property_files
 from meterledger.sources.scratch import cached, materialize
@@ -59,14 +59,13 @@ def missing_rows(
 ) -> DataFrame:
     """Each distinct row that the table lacks, at a cost that follows ``rows`` and not the table.
 
-    Only the days and the buckets that ``rows`` touch are read, and of those rows only the ones that pass
-    a Bloom filter of ``rows`` are shuffled for the exact comparison. A caller can name the ``days``, or
-    give an ``excerpt`` that holds every stored row which could be equal, so that the table is not read.
-    ``rows`` are gone over several times and should be cheap or cached.
+    Only the days that ``rows`` touch are read. A caller can name the ``days``, or give an ``excerpt``
+    that holds every stored row which could be equal, so that the table is not read. ``rows`` are gone
+    over several times and should be cheap or cached.
     """
-    if excerpt is None:
-        excerpt = table.history(table.days_of(rows) if days is None else days).near(rows).rows
-    return unseen_rows(rows, BloomFilter.of(rows, rows.count()).possible_matches(excerpt))
+    if excerpt is not None:
+        return rows_not_in(rows, History(excerpt))
+    return rows_not_in(rows, table.history(table.days_of(rows) if days is None else days))
 
 
 def append_new(

@@ -13,7 +13,7 @@ from meterledger.operators.records import fetched_readings, latest_versions
 from meterledger.operators.series import usable
 from meterledger.operators.usage import monthly_totals
 from meterledger.schemas import METER_DAY_KEY, METER_KEY, MONTHLY_TOTAL, PROPERTY_KEY, READING
-from meterledger.sources.buckets import Layout
+from meterledger.sources.buckets import Buckets, History, Layout
 from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.folders import Folder
 from meterledger.sources.parquet_table import ParquetTable
@@ -45,7 +45,7 @@ def compact(table: Table, days: Days = ALL_DAYS, buckets: int | None = None) ->
     before = table.read(days)
     rows_before = before.count()
     if isinstance(table, ReadingTable) and days == ALL_DAYS:
-        table.overwrite_in_buckets(before.distinct(), Layout.fit(before, buckets))
+        table.overwrite_with(compacted(table.history(), buckets))
     else:
         table.overwrite(_by_month_and_meter(before.distinct(), table), days)
     removed = rows_before - table.read(days).count()
@@ -53,6 +53,18 @@ def compact(table: Table, days: Days = ALL_DAYS, buckets: int | None = None) ->
     return removed
 
 
+def compacted(history: History, buckets: int | None = None) -> Buckets:
+    """Each distinct reading once, in buckets.
+
+    Rows that lie in buckets stay there, and only those loaded since are shuffled. All are dealt anew if
+    the table or one of its properties has outgrown the layout, or another number of buckets is asked for.
+    """
+    standing, fitted = history.buckets, Layout.fit(history.rows, buckets)
+    if standing and buckets in (None, standing.layout.buckets) and standing.layout.suffices_for(fitted):
+        return standing.absorb(history.loose)
+    return Buckets.of(history.rows.distinct(), fitted)
+
+
 def repair_locations(table: Table, properties: DataFrame) -> DataFrame:
     """Move readings from misspelled locations to the listed ones; return all suggestions.
 

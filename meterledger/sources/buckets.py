@@ -9,10 +9,14 @@ so each bucket is also a partition of its own::
 
 No task can split a bucket. A property with outsized history is therefore dealt into *stripes*, which
 fall into different buckets, and its listing meets each of them.
+
+Other readings can be dealt as the buckets are. Spark keeps that partitioning through a union, so an
+aggregation over both, such as a difference or the removal of repeats, moves no row of the buckets.
 """
 
 import json
 import math
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 from hashlib import sha256
 
@@ -34,6 +38,8 @@ LAYOUT_FILE = "_layout.json"
 ROWS_PER_BUCKET, LEAST_BUCKETS, MOST_BUCKETS = 30_000_000, 128, 100_000
 # A stripe is small against a bucket, so that buckets stay even, but holds years of an ordinary property.
 STRIPES_PER_BUCKET, LEAST_STRIPE_ROWS = 16, 5_000
+# A layout is kept until the table or a property needs more than this many times its buckets or stripes.
+MOST_GROWTH = 2
 # Parquet skips whole pages, so a file has enough of them to tell its months apart.
 PAGES_PER_FILE, PAGE_ROWS = 32, (200, 20_000)
 
@@ -64,12 +70,26 @@ class Layout:
         crowded = sorted(map(list, sizes.where("stripes > 1").collect()))
         return cls(buckets, crowded, min(max(total // (buckets * PAGES_PER_FILE), PAGE_ROWS[0]), PAGE_ROWS[1]))
 
+    def suffices_for(self, fitted: "Layout") -> bool:
+        """Whether the readings to which the other layout was ``fitted`` still lie evenly enough in this one."""
+        stripes = dict(self.crowded)
+        outgrown = (needed > MOST_GROWTH * stripes.get(key, 1) for key, needed in fitted.crowded)
+        return fitted.buckets <= MOST_GROWTH * self.buckets and not any(outgrown)
+
     def place(self, readings: DataFrame) -> DataFrame:
         """Each reading with its ``stripe``, ``month`` and ``bucket``."""
         stripe = F.pmod(F.xxhash64(*READING.names), F.col("stripes")).cast("int")
         striped = self._with_stripes(readings).withColumns({"stripe": stripe, "month": month_start("recorded_date")})
         return striped.withColumn("bucket", self._bucket()).select(PLACED_READING.names)
 
+    def deal(self, placed: DataFrame) -> DataFrame:
+        """The ``placed`` readings with one partition per bucket, as a scan of the table has."""
+        return placed.repartition(self.buckets, *BUCKET_KEY)
+
+    def rows_per_bucket(self, readings: DataFrame) -> dict[int, int]:
+        """How many of the readings belong in each bucket that gets any."""
+        return dict(self.place(readings).groupBy("bucket").count().collect())
+
     def spread(self, properties: DataFrame) -> DataFrame:
         """Each row once for each ``stripe`` of its property, which for nearly all of them is once."""
         stripe = F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
@@ -92,25 +112,28 @@ class Layout:
 
 @dataclass(frozen=True)
 class Buckets:
-    """A written table with its layout. ``rows`` has the columns of ``PLACED_READING``."""
+    """Readings with their layout and one partition per bucket. ``rows`` has the columns of ``PLACED_READING``."""
 
     rows: DataFrame
     layout: Layout
 
     @classmethod
-    def write(cls, readings: DataFrame, layout: Layout, path: str) -> "Buckets":
+    def of(cls, readings: DataFrame, layout: Layout) -> "Buckets":
+        return cls(layout.deal(layout.place(readings)), layout)
+
+    def save(self, path: str) -> "Buckets":
         """Write the readings to a new folder. It counts as buckets only once it is complete.
 
         A file is in order of month and meter, so a read of some days skips the others, and analyses
         can pack a meter's month before their shuffle.
         """
-        folder = Folder(readings.sparkSession, path)
-        placed = layout.place(readings).repartition(layout.buckets, *BUCKET_KEY)
-        writer = placed.write.format("parquet").option("parquet.page.row.count.limit", layout.page_rows)
+        spark, layout = self.rows.sparkSession, self.layout
+        folder = Folder(spark, path)
+        writer = self.rows.write.format("parquet").option("parquet.page.row.count.limit", layout.page_rows)
         writer = writer.partitionBy("bucket").bucketBy(layout.buckets, *BUCKET_KEY)
         writer.sortBy("month", *METER_KEY, "recorded_date").saveAsTable(_table_name(folder), path=folder.path)
         folder.add(LAYOUT_FILE, json.dumps(asdict(layout)))
-        return cls.open(readings.sparkSession, path)
+        return self.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Buckets | None":
@@ -139,8 +162,13 @@ class Buckets:
 
     def near(self, properties: DataFrame) -> "Buckets":
         """Just the buckets in which these properties lie. The files of the others are not even listed."""
-        numbers = ", ".join(map(str, self.layout.buckets_of(properties)))
-        return self.where(F.expr(f"bucket IN ({numbers or 'NULL'})"))
+        return self.where(in_buckets(self.layout.buckets_of(properties)))
+
+    def absorb(self, readings: DataFrame) -> "Buckets":
+        """Each distinct row of the buckets and of ``readings`` once. Only ``readings`` are shuffled."""
+        # Copies share a stripe, so they are combined before one task would get them all.
+        dealt = self.layout.deal(self.layout.place(readings.distinct()))
+        return replace(self, rows=self.rows.unionByName(dealt).distinct())
 
     def join(self, properties: DataFrame, how: str) -> DataFrame:
         """The readings joined where they lie, whatever the size of ``properties``."""
@@ -185,6 +213,11 @@ class History:
 Readings = DataFrame | History
 
 
+def in_buckets(numbers: Collection[int]) -> Column:
+    """As SQL text, since ``isin`` makes a call to the JVM for every number."""
+    return F.expr(f"bucket IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
+
+
 def _property_hash() -> Column:
     return F.xxhash64(*PROPERTY_KEY)
 

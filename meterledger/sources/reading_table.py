@@ -46,8 +46,12 @@ class ReadingTable(ParquetTable):
 
     def overwrite_in_buckets(self, rows: DataFrame, layout: Layout) -> None:
         """Replace all rows, as ``overwrite`` does, and lay the new ones out by property."""
+        self.overwrite_with(Buckets.of(self.conform(rows), layout))
+
+    def overwrite_with(self, buckets: Buckets) -> None:
+        """Replace all rows with ones that are laid out already."""
         current, path = self.version(), f"{self._layouts.path}/{uuid4().hex}"
-        Buckets.write(self.conform(rows), layout, path)
+        buckets.save(path)
         self._commit(Version(current.number, adopted=path))
 
     def unused_folders(self) -> list[str]:

@@ -126,7 +126,7 @@ def test_a_dominant_property_is_spread_over_the_buckets(spark, tmp_path):
         "sqrt(id) AS reading_value",
     )
     layout = Layout.fit(readings, buckets=16, least_stripe_rows=1)
-    sizes = Buckets.write(readings, layout, str(tmp_path / "rows")).rows.groupBy("bucket").count().collect()
+    sizes = Buckets.of(readings, layout).save(str(tmp_path / "rows")).rows.groupBy("bucket").count().collect()
     assert 0 < len(layout.crowded) <= STRIPES_PER_BUCKET * 16
     assert sum(size for _, size in sizes) == 60_000 and max(size for _, size in sizes) < 2 * 60_000 / 16
     assert len(list(tmp_path.rglob("*.parquet"))) == 16
