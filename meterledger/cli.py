@@ -147,10 +147,8 @@ def _stored_tables(spark: SparkSession, options: argparse.Namespace, extra_field
         folder = Snapshot(spark, options.tables)
         listed = tables.property_table(spark, folder.kept_table("stored_properties").path, extra_fields)
         return listed, folder.kept_table("stored_readings")
-    if extra_fields:
-        raise ValueError("extra fields can be kept in a Parquet table only, not in a database")
     return (
-        tables.database_property_table(spark, database, options.property_table, options.camel_case),
+        tables.database_property_table(spark, database, options.property_table, options.camel_case, extra_fields),
         tables.database_reading_table(spark, database, options.reading_table, options.camel_case),
     )
 

@@ -16,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType, VariantType
 
 from meterledger.functions.numbers import is_finite
 from meterledger.functions.text import exceeds_utf16_units
@@ -69,7 +69,11 @@ class Database:
 
 
 class DatabaseTable(Table):
-    """The table ``name``. ``stored_names`` maps columns that the database names differently."""
+    """The table ``name``. ``stored_names`` maps columns that the database names differently.
+
+    A VARIANT column is stored as JSON in a text column without a width. A table that lacks it gets it
+    added, with null in the rows that it has.
+    """
 
     def __init__(
         self,
@@ -87,6 +91,8 @@ class DatabaseTable(Table):
 
     def create_if_missing(self) -> None:
         self._create(empty_frame(self.spark, self.schema), self.name, with_widths=True)
+        for column in self._of(VariantType):
+            self._add_text_column(self._stored[column])
 
     def misfit(self) -> Column:
         too_long = [exceeds_utf16_units(column, TEXT_WIDTH) for column in self._of(StringType)]
@@ -131,8 +137,9 @@ class DatabaseTable(Table):
         rows = reader.load()
         if self.dated_by:
             rows = reader.options(**self._date_slices(source, days)).load()
+        rows = rows.select([F.col(s).alias(c) for c, s in self._stored.items()])
         # The cast sheds the declared width, which Spark would enforce on later writes.
-        return self.conform(rows.select([F.col(s).alias(c) for c, s in self._stored.items()]))
+        return self.conform(rows.withColumns({column: F.parse_json(column) for column in self._of(VariantType)}))
 
     def _create(self, like: DataFrame, name: str, with_widths: bool) -> None:
         """Texts without a declared width take nulls from Spark everywhere, but may not be comparable."""
@@ -142,6 +149,15 @@ class DatabaseTable(Table):
             writer.option("createTableColumnTypes", ", ".join(f"`{c}` VARCHAR({TEXT_WIDTH})" for c in texts))
         writer.save()
 
+    def _add_text_column(self, column: str) -> None:
+        """Unless the table has it, with the type that Spark would give it in a new table."""
+        jvm = self.spark._jvm.org.apache.spark.sql
+        own_type = jvm.jdbc.JdbcDialects.get(self.database.url).getJDBCType(jvm.types.DataTypes.StringType)
+        definition = own_type.get().databaseTypeDefinition() if own_type.isDefined() else "TEXT"
+        with self._transaction() as sql:
+            if column.lower() not in map(str.lower, sql.columns_of(self.name)):
+                sql.execute(f"ALTER TABLE {self.name} ADD {sql.quoted(column)} {definition}")
+
     def _publish(self, rows: DataFrame, replacing: Days) -> DataFrame:
         # The rows are fixed first: they may derive from this very table, and the work of
         # computing them should not be squeezed into the few tasks that may connect.
@@ -206,7 +222,8 @@ class DatabaseTable(Table):
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return (
-            rows.withColumnsRenamed(self._stored)
+            rows.withColumns({column: F.to_json(column) for column in self._of(VariantType) if column in rows.columns})
+            .withColumnsRenamed(self._stored)
             .write.format("jdbc")
             .options(batchsize=ROWS_PER_TRIP, numPartitions=self.database.connections)
             .options(**self.database.options)
@@ -247,6 +264,10 @@ class _Statements:
     def execute(self, sql: str) -> None:
         self._statement.execute(sql)
 
+    def columns_of(self, table: str) -> list[str]:
+        columns = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        return [columns.getColumnName(i + 1) for i in range(columns.getColumnCount())]
+
     def first_row(self, sql: str) -> list[str | None]:
         result = self._statement.executeQuery(sql)
         result.next()

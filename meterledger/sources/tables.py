@@ -12,6 +12,7 @@ CAMEL_CASE_NAMES = {
     "property_code": "propertyCode",
     "location_name": "locationName",
     "property_name": "propertyName",
+    "extra_fields": "extraFields",
     "recorded_date": "recordedDate",
     "energy_type": "EnergyType",
     "reading_value": "Value",
@@ -33,10 +34,15 @@ def response_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def database_property_table(
-    spark: SparkSession, database: Database, name: str = "properties", camel_case: bool = False
+    spark: SparkSession,
+    database: Database,
+    name: str = "properties",
+    camel_case: bool = False,
+    extra_fields: bool = False,
 ) -> DatabaseTable:
     names = CAMEL_CASE_NAMES if camel_case else None
-    return DatabaseTable(spark, database, name, schemas.PROPERTY, stored_names=names)
+    schema = schemas.WHOLE_PROPERTY if extra_fields else schemas.PROPERTY
+    return DatabaseTable(spark, database, name, schema, stored_names=names)
 
 
 def database_reading_table(

@@ -11,8 +11,9 @@ from meterledger.functions.documents import LAST_KEY_COUNTS
 from meterledger.operators.fields import extra_values
 from meterledger.plans.loads import load_properties
 from meterledger.schemas import PROPERTY_FILE, PROPERTY_JSON
+from meterledger.sources.database import Database
 from meterledger.sources.frames import frame_of
-from meterledger.sources.tables import property_table
+from meterledger.sources.tables import database_property_table, property_table
 from tests.helpers import bag, properties_of, responses_of, rows_of
 
 DEEP = "1"
@@ -73,6 +74,22 @@ def test_a_table_that_lacked_them_gets_all_fields_with_their_nesting_and_types(s
     assert {spark.conf.get(setting) for setting in LAST_KEY_COUNTS} == {"false"}
 
 
+def test_a_database_table_that_lacked_them_gets_them_at_any_length(spark, files):
+    database = Database.embedded(spark)
+    plain, whole = (database_property_table(spark, database, "listed", True, extra) for extra in (False, True))
+    plain.create_if_missing()
+    plain.overwrite(properties_of(spark, [("Old", "L", None)]))
+    for _ in range(2):
+        whole.create_if_missing()
+    assert rows_of(extra_values(whole.read())) == [("Old", "L", None, None, None, None)]
+
+    wordy = json.dumps([{"propertyCode": "H", "notes": "ä" * 50_000}, {"propertyCode": "I" * 101, "area": 1}])
+    load = load_properties(files.union(frame_of(spark, [(99, "wordy.json", wordy)], PROPERTY_FILE)), whole)
+    expected = [row for text in TEXTS[:4] for row in plainly_listed(text)] + plainly_listed(wordy)[:1]
+    assert (load.unreadable_files, load.written.set_aside_count) == (4, 1)
+    assert bag(extra_values(whole.read())) == bag(expected) and plain.read().count() == 9
+
+
 def test_a_failed_load_raises_and_keeps_the_earlier_fields(spark, files, tmp_path):
     table = property_table(spark, str(tmp_path), extra_fields=True)
     load_properties(files.where("file_id = 1"), table)
