@@ -7,6 +7,7 @@ import base64
 import json
 import re
 from contextlib import suppress
+from typing import NamedTuple
 
 _BASE64, _LINE_BREAK = "[A-Za-z0-9+/_-]", r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+"
 _ARMOUR = r"-----{} [A-Z0-9\x20]{{0,20}}PRIVATE KEY(?: BLOCK)?-----"
@@ -14,8 +15,12 @@ _ARMOURED = _ARMOUR.format("BEGIN") + r"((?:[^-]++|-(?!----))*+)" + _ARMOUR.form
 _RUN = rf"(?<!{_BASE64}){_BASE64}{{40,}}+(?:{_LINE_BREAK}{_BASE64}{{40,}}+)*+({_LINE_BREAK}{_BASE64}++)?+={{0,2}}"
 # Base64 of a JSON object starts with "ey" or "ew".
 _DOTTED = r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]{14,}+(?:\.[A-Za-z0-9_-]*+){2,4}"
+# A JSON object without inner ones that names a key type, also if it stands escaped in a string.
+_WEB_KEY = r'\{(?=[^{}]*?"kty\\?")[^{}]*+\}'
 # What is worth decoding. Java and Python read these patterns alike, and in linear time.
-CANDIDATES = (f"{_ARMOURED}|{_RUN}", _DOTTED)
+CANDIDATES = (f"{_ARMOURED}|{_RUN}", _DOTTED, _WEB_KEY)
+# A DER sequence in base64 or hex, after a sign that ends a name or a path but is part of base64 too.
+_GLUED_SEQUENCE = re.compile("(?<=[/_+-])(?:M[A-I]|(?:0x)?30)")
 
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # Object identifiers as DER holds them. The first four are X25519, X448, Ed25519 and Ed448, with their key bytes.
@@ -35,20 +40,85 @@ SEAL_BYTES = {
     **{f"A{bits}GCM": (12, 16) for bits in (128, 192, 256)},
     **{f"A{bits}CBC-HS{2 * bits}": (16, bits // 8) for bits in (128, 192, 256)},
 }
+# The bytes of a private value and of each coordinate on the curves of a JSON Web Key (RFC 7518, 8037 and 8812).
+WEB_CURVE_BYTES = {
+    **{"P-256": 32, "P-384": 48, "P-521": 66, "secp256k1": 32},
+    **{"Ed25519": 32, "Ed448": 57, "X25519": 32, "X448": 56},
+}
+LEAST_SYMMETRIC_BYTES, LEAST_MODULUS_BITS = 16, 512
+
+
+class Confirmed(NamedTuple):
+    """A secret's kind, and where it starts and ends in its candidate."""
+
+    kind: str
+    start: int
+    end: int
 
 
-def confirm(candidate: str) -> tuple[str, int] | None:
-    """The kind of secret that a match of ``CANDIDATES`` starts with, and its length; None if it is none."""
+def confirm(candidate: str) -> Confirmed | None:
+    """The secret in a match of ``CANDIDATES``; None if it holds none."""
     if armoured := re.fullmatch(_ARMOURED, candidate):
         kind = _armoured_kind(armoured[1])
-        return kind and (kind, len(candidate))
+        return kind and Confirmed(kind, 0, len(candidate))
+    if candidate.startswith("{"):
+        kind = _web_key_kind(candidate)
+        return kind and Confirmed(kind, 0, len(candidate))
     if "." in candidate:
         return _web_token(candidate.split("."))
     # The short line after a long one may be the end of the key or the next line of the text.
     last_line = re.fullmatch(_RUN, candidate).start(1)
     for length in (len(candidate), last_line):
         if length > 0 and (kind := _encoded_kind(re.sub(_LINE_BREAK, "", candidate[:length]))):
-            return kind, length
+            return Confirmed(kind, 0, length)
+    return _glued_key(candidate)
+
+
+def _glued_key(run: str) -> Confirmed | None:
+    """The first DER key that is one part of a path or a name. Its own length tells where it ends."""
+    for opening in _GLUED_SEQUENCE.finditer(run):
+        in_hex, first = opening[0].endswith("30"), opening.end() - 2
+        decode = bytes.fromhex if in_hex else _from_base64
+        with suppress(ValueError):
+            size = _key_size(decode(run[first : first + 12]))
+            end = first + (2 * size if in_hex else -(-4 * size // 3))
+            _require(end <= len(run))
+            kind = _der_key(decode(run[first:end]))
+            return Confirmed(kind, opening.start(), len(run) if run.startswith("=", end) else end)
+    return None
+
+
+def _key_size(head: bytes) -> int:
+    """The bytes of a DER sequence that begins as a key does, from its first few."""
+    reader = _Reader(head)
+    _, length = reader.take(2)
+    _require(length <= 0x82)
+    length = reader.number(length & 0x7F) if length & 0x80 else length
+    header = len(head) - reader.left
+    _require(reader.number(1) in (INTEGER, SEQUENCE))
+    return header + length
+
+
+def _web_key_kind(text: str) -> str | None:
+    """A JSON Web Key whose private members decode to what its type and its public members call for."""
+    with suppress(ValueError, RecursionError):
+        fields = json.loads(text if '"kty"' in text else json.loads(f'"{text}"'))
+
+        def member(name: str) -> bytes:
+            _require(isinstance(fields.get(name), str))
+            return _from_base64(fields[name])
+
+        match fields.get("kty"):
+            case "oct" if len(member("k")) >= LEAST_SYMMETRIC_BYTES:
+                return "symmetric_key"
+            case "EC" | "OKP" if len(member("d")) == len(member("x")) == WEB_CURVE_BYTES.get(str(fields.get("crv"))):
+                return "ec_private_key"
+            case "RSA":
+                modulus, secret = (int.from_bytes(member(name)) for name in "nd")
+                _require(modulus.bit_length() >= LEAST_MODULUS_BITS and modulus >> 64 < secret < modulus)
+                primes = (int.from_bytes(member(name)) for name in "pq" if name in fields)
+                _require(all(prime > 1 and modulus % prime == 0 for prime in primes))
+                return "rsa_private_key"
     return None
 
 
@@ -67,7 +137,7 @@ def _kind_of(data: bytes) -> str:
     text = data.decode()
     inner = (confirm(match[0]) for pattern in CANDIDATES for match in re.finditer(pattern, text))
     _require(found := next(filter(None, inner), None))
-    return found[0]
+    return found.kind
 
 
 def _armoured_kind(content: str) -> str | None:
@@ -81,16 +151,16 @@ def _armoured_kind(content: str) -> str | None:
     return _encoded_kind(body)
 
 
-def _web_token(parts: list[str]) -> tuple[str, int] | None:
+def _web_token(parts: list[str]) -> Confirmed | None:
     """A header that names an algorithm, and a signature or seal of the size that this algorithm gives."""
     with suppress(ValueError, RecursionError):
         header, _, signature = map(_from_base64, parts[:3])
         _require(isinstance(fields := json.loads(header), dict) and "alg" in fields)
         if len(signature) in SIGNATURE_BYTES.get(str(fields["alg"]), []):
-            return "signed_token", len(".".join(parts[:3]))
+            return Confirmed("signed_token", 0, len(".".join(parts[:3])))
         _, _, vector, _, tag = map(_from_base64, parts)
         if (len(vector), len(tag)) == SEAL_BYTES.get(str(fields.get("enc"))):
-            return "encrypted_token", len(".".join(parts))
+            return Confirmed("encrypted_token", 0, len(".".join(parts)))
     return None
 
 

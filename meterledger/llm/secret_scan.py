@@ -19,7 +19,7 @@ BY_LOOK = {
     "access": (r"(AKIA[A-Z0-9]{16,}+)", 20),
     "hex": (r"([0-9a-f]{24,}+)", 24),
 }
-VERDICTS = pa.list_(pa.struct({"kind": pa.string(), "length": pa.int32()}))
+VERDICTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -52,11 +52,11 @@ def mask_secrets(documents: DataFrame, confirmed_only: bool = False) -> DataFram
 def _with_secrets(documents: DataFrame, name: str) -> DataFrame:
     text = F.col("text").cast("string")
     proposed = documents.withColumn(name, F.concat(*(matches_of(text, pattern) for pattern in CANDIDATES)))
-    verdicts = F.arrow_udf(_verdicts, "array<struct<kind: string, length: int>>")(F.col(name)["match"])
+    verdicts = F.arrow_udf(_verdicts, "array<struct<kind: string, start: int, end: int>>")(F.col(name)["match"])
 
     def confirmed(candidate: Column, verdict: Column) -> Column:
-        start = candidate["start"]
-        span = _span(len(BY_LOOK), verdict["kind"], start, start + verdict["length"], start)
+        start, end = (candidate["start"] + verdict[side] for side in ("start", "end"))
+        span = _span(len(BY_LOOK), verdict["kind"], start, end, start)
         return F.when(verdict.isNotNull(), span)
 
     spans = F.concat(*(_by_look(text, kind) for kind in BY_LOOK), F.zip_with(name, verdicts, confirmed))
