@@ -27,7 +27,7 @@ TRAINING, RETAINED = 0, 1
 REST, DELETED = 0, 1
 # A bucket has one digit per order: the binary length of the context's count, so 0 if it is unseen.
 CLASS_BITS, CELL_BITS = 6, 7
-MAX_ORDER, MAX_STEPS, TOLERANCE = 5, 200, 1e-5
+MAX_ORDER, TOLERANCE = 5, 1e-5
 SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -118,15 +118,17 @@ def score_documents(
 def fit_weights(histogram: np.ndarray, estimates: np.ndarray, usable: np.ndarray) -> np.ndarray:
     """The mixture weights under which tokens with these ``estimates`` (one row each) are likeliest.
 
-    Each usable estimate is credited with one token beforehand, so that no weight becomes zero.
+    Each usable estimate is credited with one token beforehand, so that no weight becomes zero. That also
+    makes the likelihood strictly concave, so the steps converge, and they go on until they have.
     """
     weights = usable / usable.sum()
-    for _ in range(MAX_STEPS):
+    while True:
         expected = weights * (histogram / (estimates @ weights) @ estimates) + usable
         before, weights = weights, expected / expected.sum()
+        if not np.isfinite(weights).all():
+            raise ValueError("every token needs a usable estimate above zero")
         if np.abs(weights - before).max() < TOLERANCE:
-            break
-    return weights
+            return weights
 
 
 def fit_model(

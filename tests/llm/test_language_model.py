@@ -98,3 +98,12 @@ def test_the_query_beats_its_base_on_held_out_documents(spark, small_dir):
     assert {row["doc_id"]: base_of(row) for row in scored} == {n: direct.base(text) for n, text in texts.items()}
     assert {row["doc_id"] for row in scored if row["held_out"]} == held_out
     assert sum(row["score"] - row["base_score"] for row in scored if row["held_out"]) > 0
+
+
+def test_weights_of_nearly_equal_estimates_are_fitted_to_the_end():
+    # A step moves these weights very little: after 200 the first is still below 0.7.
+    estimates, usable = np.array([[0.53, 0.47], [0.47, 0.53]]), np.ones(2)
+    histogram = 1e9 * estimates @ [0.9, 0.1]
+    assert fit_weights(histogram, estimates, usable) == pytest.approx([0.9, 0.1], abs=0.01)
+    with np.errstate(all="ignore"), pytest.raises(ValueError, match="above zero"):
+        fit_weights(histogram, np.zeros((2, 2)), usable)
