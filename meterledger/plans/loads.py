@@ -23,7 +23,7 @@ from meterledger.operators.responses import (
 )
 from meterledger.schemas import EXTRA_FIELDS
 from meterledger.sources.buckets import History
-from meterledger.sources.days import Days
+from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.property_files import listed_properties, parse_property_files
 from meterledger.sources.scratch import cached, materialize
 from meterledger.sources.service import Service
@@ -65,7 +65,10 @@ def missing_rows(
     """
     if excerpt is not None:
         return rows_not_in(rows, History(excerpt))
-    return rows_not_in(rows, table.history(table.days_of(rows) if days is None else days))
+    if days is not None:
+        return rows_not_in(rows, table.history(days))
+    days, count = Days.with_count(rows, table.day) if table.dated_by else (ALL_DAYS, None)
+    return rows_not_in(rows, table.history(days), count)
 
 
 def append_new(

@@ -29,8 +29,13 @@ class Days:
         A stray reading dated 1970 therefore adds one day and not fifty years. One row per
         calendar month is collected, however many rows there are.
         """
-        months = rows.groupBy(month_start(day)).agg(F.min(day), F.max(day)).collect()
-        return cls._covering([(first, last) for _, first, last in months])
+        return cls.with_count(rows, day)[0]
+
+    @classmethod
+    def with_count(cls, rows: DataFrame, day: Column) -> tuple["Days", int]:
+        """``Days.of`` the rows and their number, in one pass."""
+        months = rows.groupBy(month_start(day)).agg(F.min(day), F.max(day), F.count("*")).collect()
+        return cls._covering([(first, last) for _, first, last, _ in months]), sum(count for *_, count in months)
 
     @classmethod
     def of_each(cls, rows: DataFrame, day: Column, batch: Column) -> dict[Any, "Days"]:
