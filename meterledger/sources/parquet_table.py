@@ -56,6 +56,9 @@ class Version:
 class ParquetTable(Table):
     """A table in ``path``, divided by calendar month if it is ``dated_by`` a column."""
 
+    # The order of a day's rows within a file.
+    order_within_day: list[str] = []
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, dated_by: str | None = None
     ):
@@ -159,7 +162,7 @@ class ParquetTable(Table):
             return (name,)
         rows = rows.withColumn(MONTH_COLUMN, month_start(self.day))
         # Files in date order let a later read skip the days that it does not need.
-        in_order = rows.sortWithinPartitions(MONTH_COLUMN, self.dated_by)
+        in_order = rows.sortWithinPartitions(MONTH_COLUMN, self.dated_by, *self.order_within_day)
         in_order.write.partitionBy(MONTH_COLUMN).parquet(target)
         return tuple(f"{name}/{month}" for month in Folder(self.spark, target).names())
 

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from meterledger.operators.joins import distinct_keys
 from meterledger.schemas import PROPERTY_KEY, READING
 from meterledger.sources.buckets import Buckets, History, Layout
+from meterledger.sources.code_ranges import CodeRanges
 from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.folders import Folder
 from meterledger.sources.parquet_table import ParquetTable, Version
-from meterledger.sources.scratch import materialize
+from meterledger.sources.scratch import cached, materialize
 
 
 class ReadingTable(ParquetTable):
     """A Parquet table whose adopted dataset may be ``Buckets``."""
 
-    looked_up_by = PROPERTY_KEY
+    looked_up_by = order_within_day = PROPERTY_KEY
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, READING, dated_by="recorded_date")
@@ -37,12 +38,15 @@ class ReadingTable(ParquetTable):
     def read_for(self, keys: DataFrame) -> DataFrame:
         """The readings of the properties in ``keys``, nulls being equal, as a copy in the shared folder.
 
-        Only their buckets and the loose rows are read, and only once however often the result is used.
+        Of the buckets only theirs are opened, and of all files only the pages that may hold their codes are
+        read. That happens once, however often the result is used.
         """
         hashed = {"property_hash": F.xxhash64(*PROPERTY_KEY)}
-        wanted = distinct_keys(keys.withColumns(hashed), list(hashed))
-        found = self.history().near(keys).rows.withColumns(hashed).join(wanted, list(hashed), "left_semi")
-        return materialize(found.select(READING.names), "readings")
+        with cached(keys.select(PROPERTY_KEY).distinct()) as properties:
+            nearby = self.history().near(properties).where(CodeRanges.of(properties).condition())
+            wanted = distinct_keys(properties.withColumns(hashed), list(hashed))
+            found = nearby.rows.withColumns(hashed).join(wanted, list(hashed), "left_semi")
+            return materialize(found.select(READING.names), "readings")
 
     def overwrite_in_buckets(self, rows: DataFrame, layout: Layout) -> None:
         """Replace all rows, as ``overwrite`` does, and lay the new ones out by property."""
