@@ -10,6 +10,7 @@ A file is a well-formed array exactly if all its parts are well-formed and none
 nothing here judges the text: a damaged file may be cut anywhere, and the parser finds it out.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -30,6 +31,8 @@ LONGEST_PART = 128 << 20
 FEW_ROWS = {"parquet.block.row.count.limit": "64", "parquet.enable.dictionary": "false"}
 # The text source drops a byte order mark, which the size of the file still counts.
 BYTE_ORDER_MARK_BYTES = 3
+# The endings of the files that the text source unpacks.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 OUTLINE = pa.struct([("rise", pa.int64()), ("comma", pa.int64()), ("comma_depth", pa.int64())])
 CHUNKS = (
@@ -46,18 +49,33 @@ def json_parts(
     """Inside the block: each file's ``path``, its number of ``parts``, and a row with the ``text`` of each.
 
     A file that fits one chunk is one part, unchanged but for a byte order mark. An empty file has no
-    part, and neither has one in which a part would exceed ``longest_part`` bytes.
+    part, and neither has one in which a part would exceed ``longest_part`` bytes. Compressed files are
+    unpacked, by one task each unless their format can be split, and their parts are spread like any others.
     """
     pieces = spark.read.text(path, lineSep="}").selectExpr(
         "_metadata.file_path AS path", "_metadata.file_size", "_metadata.file_block_start AS split", "binary(value)"
     )
     chunks = ScratchTable(pieces.mapInArrow(partial(_chunks, chunk_bytes), CHUNKS), "chunks", FEW_ROWS)
     try:
-        yield _glued(chunks.rows, _fragments(_cuts(chunks.rows.drop("data")), longest_part))
+        outlined = chunks.rows.drop("data")
+        if any(re.search(COMPRESSED, name) for name in pieces.inputFiles()):
+            outlined = _with_unpacked_sizes(outlined, path)
+        yield _glued(chunks.rows, _fragments(_cuts(outlined), longest_part))
     finally:
         chunks.discard()
 
 
+def _with_unpacked_sizes(chunks: DataFrame, path: str) -> DataFrame:
+    """The chunks of compressed files with the size of the text as their ``file_size``.
+
+    Splitting at another sign counts a closing brace at the very end, which splitting at those cannot see.
+    """
+    pieces = chunks.sparkSession.read.text(path, lineSep="{").where(F.col("_metadata.file_name").rlike(COMPRESSED))
+    size = F.sum(F.octet_length("value") + 1) - 1
+    sizes = pieces.groupBy(F.col("_metadata.file_path").alias("path")).agg(size.alias("unpacked"))
+    return chunks.join(sizes, "path", "left").withColumn("file_size", F.coalesce("unpacked", "file_size"))
+
+
 def _cuts(chunks: DataFrame) -> DataFrame:
     """Each chunk with its true ``length``, the ``part`` in which it starts, and its ``cut`` if it has one."""
     file = Window.partitionBy("path")
