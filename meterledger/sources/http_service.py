@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Accumulator, AccumulatorParam, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,11 +59,22 @@ def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str] | tu
         return answer.status, body.decode(charset, errors="replace"), *answer.headers.get_all("Retry-After", [])[:1]
 
 
+class Latest(AccumulatorParam):
+    """The latest instant that any task reports. A task that runs twice cannot distort it."""
+
+    def zero(self, value: float) -> float:
+        return -math.inf
+
+    def addInPlace(self, value1: float, value2: float) -> float:
+        return max(value1, value2)
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How to call. At most ``tasks * threads`` calls are open at once, on any size of cluster.
 
     With ``calls_per_second`` no more than that many start, retries included; each task has an equal share.
+    A 429 halves that task's rate, which then recovers call by call.
     Leave Spark's speculation off, since a second copy of a task would use the same turns.
 
     A call that gets no answer, a 429 or a 5xx is tried ``attempts`` times in all, with a pause
@@ -87,20 +98,28 @@ class HttpClient:
         if self.calls_per_second is not None and not 0 < self.calls_per_second < math.inf:
             raise ValueError("calls_per_second must be a positive number")
 
-    def responses(self, requests: DataFrame) -> DataFrame:
-        """One row per attempt. Every action on the result calls the service again."""
+    def responses(self, requests: DataFrame, pause_end: Accumulator | None = None) -> DataFrame:
+        """One row per attempt. Every action on the result calls the service again.
+
+        All tasks keep the pause that ``pause_end`` holds now, and report to it the ones that they are asked for.
+        """
+        pause_end = pause_end or _no_pause(requests)
         addressed = with_request_url(requests, self.base_url)
         spread = addressed.repartition(self.tasks, *REQUEST_KEY)
-        return spread.mapInArrow(self._call_all, RESPONSE)
+        return spread.mapInArrow(partial(self._call_all, pause_end.value, pause_end), RESPONSE)
 
-    def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _call_all(
+        self, not_before: float, pause_end: Accumulator, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         schema, task = to_arrow_schema(RESPONSE), TaskContext.get().partitionId()
         pacer = Pacer(self.clock, self.calls_per_second, task, self.tasks, self.longest_pause_seconds)
+        pacer.pause(not_before - self.clock.now())
         requests = (request for batch in batches for request in batch.to_pylist())
         with ThreadPoolExecutor(self.threads) as pool:
             for group in batched(requests, self.threads * CALLS_PER_THREAD_AND_BATCH):
                 rows = [row for tries in pool.map(partial(self._call, pacer), group) for row in tries]
                 yield pa.RecordBatch.from_pylist(rows, schema)
+        pause_end.add(pacer.paused_until)
         pacer.sit_out_pause()
 
     def _call(self, pacer: Pacer, request: Mapping[str, Any]) -> list[dict[str, Any]]:
@@ -118,13 +137,20 @@ class HttpClient:
             except Exception as failure:
                 answer = _failed(failure)
             tries.append(_response(request, started, answer))
-            if answer.status not in (None, HTTP_TOO_MANY_REQUESTS) and answer.status < HTTP_SERVER_ERROR:
+            if answer.status == HTTP_TOO_MANY_REQUESTS:
+                pacer.slow_down(started)
+            elif answer.status is not None and answer.status < HTTP_SERVER_ERROR:
+                pacer.speed_up()
                 break
             if seconds := asked_pause(answer.retry_after, self.clock.now()):
                 pacer.pause(seconds)
         return tries
 
 
+def _no_pause(requests: DataFrame) -> Accumulator:
+    return requests.sparkSession.sparkContext.accumulator(-math.inf, Latest())
+
+
 def _failed(failure: Exception) -> Answer:
     return Answer(error=f"{type(failure).__name__}: {failure}")
 
@@ -146,6 +172,8 @@ class LiveService:
     Spark keeps the output of one attempt per task, so a response is landed once even if an
     executor is lost. Requests go out in waves that are landed one by one, which bounds what such a
     loss repeats. A repeated run calls only the requests that have no usable answer yet.
+
+    A pause that one task is asked for binds all tasks of the later waves.
     """
 
     client: HttpClient
@@ -158,7 +186,8 @@ class LiveService:
         settled = self.landing.read(days).where(is_settled()).select(REQUEST_KEY).distinct()
         pending = materialize(requests.join(settled, REQUEST_KEY, "left_anti"), "requests")
         waves = math.ceil(pending.count() / self.requests_per_wave)
+        pause_end = _no_pause(requests)
         for wave in range(waves):
             of_wave = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave)
-            self.landing.append(self.client.responses(of_wave))
+            self.landing.append(self.client.responses(of_wave, pause_end))
         return RecordedService(self.landing.read(days)).call(requests)

@@ -3,6 +3,10 @@
 Tasks cannot talk to each other, so they share the clock instead. Time is cut into turns of one call
 each, and task ``n`` of ``tasks`` owns every turn whose number leaves the remainder ``n``. The rate then
 holds from the first call on, across waves and restarted tasks, as well as the machines' clocks agree.
+
+The service may bear less than that rate. A task that is told so halves the share of its turns that it
+uses, and wins it back a little with each call that is accepted (Chiu and Jain, 1989). Tasks that act
+alike in this way settle on even shares of what the service allows.
 """
 
 import math
@@ -11,6 +15,9 @@ import time
 from datetime import UTC
 from email.utils import parsedate_to_datetime
 
+# The least share of its turns that a task uses, and what each accepted call adds to the share.
+LEAST_SHARE, SHARE_REGAINED = 1 / 64, 1 / 256
+
 
 class Clock:
     """Seconds since 1970."""
@@ -33,6 +40,7 @@ class Pacer:
         self._clock, self._rate, self._longest_pause = clock, calls_per_second, longest_pause
         self._task, self._tasks = task % tasks, tasks
         self._last_cycle = self._paused_until = -math.inf
+        self._share, self._slowed_at = 1.0, -math.inf
         self._queue, self._pausing = threading.Lock(), threading.Lock()
 
     def wait_for_turn(self) -> None:
@@ -52,6 +60,21 @@ class Pacer:
         with self._pausing:
             self._paused_until = max(self._paused_until, self._clock.now() + seconds)
 
+    @property
+    def paused_until(self) -> float:
+        return self._paused_until
+
+    def slow_down(self, started: float) -> None:
+        """For a call that was one too many. Calls that were under way together count as one."""
+        with self._pausing:
+            if started > self._slowed_at:
+                self._share, self._slowed_at = max(self._share / 2, LEAST_SHARE), self._clock.now()
+
+    def speed_up(self) -> None:
+        """For a call that was accepted."""
+        with self._pausing:
+            self._share = min(self._share + SHARE_REGAINED, 1.0)
+
     def sit_out_pause(self) -> None:
         """For the end of a task, since the task that follows would know nothing of the pause."""
         if 0 < (rest := self._paused_until - self._clock.now()) <= self._longest_pause:
@@ -61,7 +84,7 @@ class Pacer:
         if self._rate is None:
             return earliest
         cycle = math.ceil((earliest * self._rate - self._task) / self._tasks)
-        self._last_cycle = max(cycle, self._last_cycle + 1)
+        self._last_cycle = max(cycle, self._last_cycle + math.ceil(1 / self._share))
         return max((self._last_cycle * self._tasks + self._task) / self._rate, earliest)
 
 

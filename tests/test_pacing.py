@@ -87,6 +87,50 @@ def test_a_long_pause_ends_the_run_and_the_next_run_asks_again(spark, tmp_path):
     assert bag(run(200, "[]")) == bag(refused + [(200, None)] * 5)
 
 
+def test_a_long_pause_binds_all_tasks_of_the_later_waves(spark, tmp_path):
+    def transport(request, timeout):
+        return 503, None, "86400"
+
+    client = HttpClient(URL, tasks=2, threads=1, attempts=1, transport=transport, clock=made_up_clock())
+    service = LiveService(client, response_table(spark, str(tmp_path)), requests_per_wave=20)
+    landed = service.call(requests_for(spark, map(str, range(60))))
+    assert bag(landed.select("http_status", F.left("error_text", F.lit(7)))) == {(503, None): 2, (None, "NotSent"): 58}
+
+
+def test_a_rate_that_is_too_high_settles_near_what_the_service_bears(spark):
+    clock, accepted = made_up_clock(), [0.0]
+
+    def five_a_second(request, timeout):
+        if clock.now() - accepted[-1] < 0.199:
+            return 429, None
+        accepted.append(clock.now())
+        return 200, "[]"
+
+    pace = {"calls_per_second": 20, "backoff_seconds": 0, "clock": clock}
+    client = HttpClient(URL, tasks=1, threads=1, transport=five_a_second, **pace)
+    calls = calls_of(client, requests_for(spark, map(str, range(1_000))))
+    assert sum(status == 200 for _, _, status, _ in calls) == 1_000
+    assert len(calls) < 1_050 and calls[-1][0] < 1.25 * 1_000 / 5
+
+
+def test_refusals_that_come_together_halve_the_rate_once_and_it_recovers():
+    clock = made_up_clock()
+    pacer = Pacer(clock, calls_per_second=10, task=0, tasks=1, longest_pause=60)
+
+    def next_gap() -> float:
+        before = clock.now()
+        pacer.wait_for_turn()
+        return round(clock.now() - before, 3)
+
+    next_gap()
+    for _ in range(8):
+        pacer.slow_down(started=clock.now())
+    assert next_gap() == 0.2
+    for _ in range(1_000):
+        pacer.speed_up()
+    assert next_gap() == 0.1
+
+
 def test_the_threads_of_a_task_share_its_turns():
     clock = made_up_clock()
     pacer = Pacer(clock, calls_per_second=10, task=1, tasks=2, longest_pause=60)
