@@ -6,7 +6,10 @@ Public keys, certificates and digests decode as well, but have none of these sha
 import base64
 import json
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 from contextlib import suppress
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 _BASE64, _LINE_BREAK = "[A-Za-z0-9+/_-]", r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+"
@@ -19,8 +22,8 @@ _DOTTED = r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]{14,}+(?:\.[A-Za-z0-9_-]*+){2,4}
 _WEB_KEY = r'\{(?=[^{}]*?"kty\\?")[^{}]*+\}'
 # What is worth decoding. Java and Python read these patterns alike, and in linear time.
 CANDIDATES = (f"{_ARMOURED}|{_RUN}", _DOTTED, _WEB_KEY)
-# A DER sequence in base64 or hex, after a sign that ends a name or a path but is part of base64 too.
-_GLUED_SEQUENCE = re.compile("(?<=[/_+-])(?:M[A-I]|(?:0x)?30)")
+# How a DER sequence starts in base64 or hex, and the signs that end a name or a path but are base64 too.
+_SEQUENCE_START, _SEPARATORS = re.compile("M[A-I]|(?:0x)?30"), tuple("/_+-")
 
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # Object identifiers as DER holds them. The first four are X25519, X448, Ed25519 and Ed448, with their key bytes.
@@ -56,36 +59,61 @@ class Confirmed(NamedTuple):
     end: int
 
 
-def confirm(candidate: str) -> Confirmed | None:
-    """The secret in a match of ``CANDIDATES``; None if it holds none."""
+def confirm(candidate: str) -> list[Confirmed]:
+    """The secrets in a match of ``CANDIDATES``, in order and without overlap."""
     if armoured := re.fullmatch(_ARMOURED, candidate):
         kind = _armoured_kind(armoured[1])
-        return kind and Confirmed(kind, 0, len(candidate))
-    if candidate.startswith("{"):
+    elif candidate.startswith("{"):
         kind = _web_key_kind(candidate)
-        return kind and Confirmed(kind, 0, len(candidate))
-    if "." in candidate:
-        return _web_token(candidate.split("."))
+    elif "." in candidate:
+        token = _web_token(candidate.split("."))
+        return [token] if token else []
+    else:
+        return _secrets_of_run(candidate)
+    return [Confirmed(kind, 0, len(candidate))] if kind else []
+
+
+def _secrets_of_run(run: str) -> list[Confirmed]:
+    """Lines of base64 or hex are one secret, or a list of several, or hold keys among other values."""
+    lines = re.split(_LINE_BREAK, run)
+    joined, last_break = "".join(lines), re.fullmatch(_RUN, run).start(1)
+    if kind := _encoded_kind(joined):
+        return [Confirmed(kind, 0, len(run))]
     # The short line after a long one may be the end of the key or the next line of the text.
-    last_line = re.fullmatch(_RUN, candidate).start(1)
-    for length in (len(candidate), last_line):
-        if length > 0 and (kind := _encoded_kind(re.sub(_LINE_BREAK, "", candidate[:length]))):
-            return Confirmed(kind, 0, length)
-    return _glued_key(candidate)
-
-
-def _glued_key(run: str) -> Confirmed | None:
-    """The first DER key that is one part of a path or a name. Its own length tells where it ends."""
-    for opening in _GLUED_SEQUENCE.finditer(run):
+    if last_break > 0 and (kind := _encoded_kind("".join(lines[:-1]))):
+        return [Confirmed(kind, 0, last_break)]
+
+    bounds = [*accumulate(map(len, lines), initial=0)]
+    line_starts = [0, *(line_break.end() for line_break in re.finditer(_LINE_BREAK, run))]
+
+    def in_run(place: int) -> int:
+        line = bisect_right(bounds, place) - 1
+        return line_starts[line] + place - bounds[line]
+
+    found = [*_embedded_keys(joined, set(bounds))]
+    if len(lines) > 1:
+        kinds = map(_encoded_kind, lines)
+        found += [Confirmed(kind, *span) for kind, span in zip(kinds, pairwise(bounds)) if kind]
+    secrets, reached = [], 0
+    for kind, start, end in sorted(found, key=lambda secret: (secret.start, -secret.end)):
+        if start >= reached:
+            secrets.append(Confirmed(kind, in_run(start), in_run(end - 1) + 1))
+            reached = end
+    return secrets
+
+
+def _embedded_keys(text: str, line_ends: set[int]) -> Iterator[Confirmed]:
+    """DER keys that follow a separator, or end at one or with a line. Their own length tells where they end."""
+    for opening in _SEQUENCE_START.finditer(text):
         in_hex, first = opening[0].endswith("30"), opening.end() - 2
         decode = bytes.fromhex if in_hex else _from_base64
         with suppress(ValueError):
-            size = _key_size(decode(run[first : first + 12]))
+            size = _key_size(decode(text[first : first + 12]))
             end = first + (2 * size if in_hex else -(-4 * size // 3))
-            _require(end <= len(run))
-            kind = _der_key(decode(run[first:end]))
-            return Confirmed(kind, opening.start(), len(run) if run.startswith("=", end) else end)
-    return None
+            end = len(text) if text.startswith("=", end) else end
+            closed = end in line_ends or text.startswith(_SEPARATORS, end)
+            _require(end <= len(text) and (closed or text.endswith(_SEPARATORS, 0, opening.start())))
+            yield Confirmed(_der_key(decode(text[first:end].rstrip("="))), opening.start(), end)
 
 
 def _key_size(head: bytes) -> int:
@@ -137,7 +165,7 @@ def _kind_of(data: bytes) -> str:
     text = data.decode()
     inner = (confirm(match[0]) for pattern in CANDIDATES for match in re.finditer(pattern, text))
     _require(found := next(filter(None, inner), None))
-    return found.kind
+    return found[0].kind
 
 
 def _armoured_kind(content: str) -> str | None:

@@ -8,6 +8,7 @@ reported only after ``key_formats`` has decoded and parsed it. Python sees these
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from meterledger.llm.columns import let, matches_of, unused_name
 from meterledger.llm.key_formats import CANDIDATES, confirm
@@ -19,7 +20,8 @@ BY_LOOK = {
     "access": (r"(AKIA[A-Z0-9]{16,}+)", 20),
     "hex": (r"([0-9a-f]{24,}+)", 24),
 }
-VERDICTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+# For each candidate of a text, the secrets in it.
+VERDICTS = pa.list_(pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -52,14 +54,17 @@ def mask_secrets(documents: DataFrame, confirmed_only: bool = False) -> DataFram
 def _with_secrets(documents: DataFrame, name: str) -> DataFrame:
     text = F.col("text").cast("string")
     proposed = documents.withColumn(name, F.concat(*(matches_of(text, pattern) for pattern in CANDIDATES)))
-    verdicts = F.arrow_udf(_verdicts, "array<struct<kind: string, start: int, end: int>>")(F.col(name)["match"])
+    verdicts = F.arrow_udf(_verdicts, from_arrow_type(VERDICTS))(F.col(name)["match"])
 
-    def confirmed(candidate: Column, verdict: Column) -> Column:
-        start, end = (candidate["start"] + verdict[side] for side in ("start", "end"))
-        span = _span(len(BY_LOOK), verdict["kind"], start, end, start)
-        return F.when(verdict.isNotNull(), span)
+    def in_text(candidate: Column, secrets: Column) -> Column:
+        def span(secret: Column) -> Column:
+            start, end = (candidate["start"] + secret[side] for side in ("start", "end"))
+            return _span(len(BY_LOOK), secret["kind"], start, end, start)
 
-    spans = F.concat(*(_by_look(text, kind) for kind in BY_LOOK), F.zip_with(name, verdicts, confirmed))
+        return F.transform(secrets, span)
+
+    confirmed = F.flatten(F.zip_with(name, verdicts, in_text))
+    spans = F.concat(*(_by_look(text, kind) for kind in BY_LOOK), confirmed)
     return proposed.withColumn(name, F.array_sort(F.filter(spans, F.isnotnull))["secret"])
 
 
