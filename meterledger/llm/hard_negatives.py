@@ -38,7 +38,7 @@ def mine_hard_negatives(
 
     No task holds more than a segment of candidates and a few hundred anchors, however often a vector or a
     label occurs. Zone maps save work as far as the vectors cluster or have few wide dimensions; otherwise
-    every anchor reads every block.
+    an anchor reads the blocks of its label for the positives, and all others for the negatives.
     """
     least, most = percent
     if min(positives, negatives, block_rows) < 1 or not 0 <= least < most <= 1_000:

@@ -3,6 +3,9 @@
 The vectors are sorted along a Hilbert curve, so the few hundred of a block lie close together and its
 zone map is tight. A segment is a run of blocks that one task can hold, and one folder of the table.
 
+Each frequent label runs along the curve on its own. The search for positives then skips the blocks of
+the other labels even where the vectors spread too evenly for their bounds to rule anything out.
+
 1. Anchors meet the zone maps alone, a page of many segments at a time, and choose their blocks.
 2. Only chosen blocks are read, each once, and an anchor travels only to the segments that it chose.
 3. Spark merges the best rows of the segments.
@@ -15,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +35,8 @@ BLOCK_ROWS = 512
 # blocks, if cores would otherwise be idle.
 SEGMENT_COMPONENTS, LEAST_SEGMENT_BLOCKS = 32 << 20, 4
 SEGMENTS_PER_PAGE = 16
+# A label is frequent if it has one in this many rows and fills a block. More runs would widen all zone maps.
+MOST_LABEL_RUNS = 32
 ANCHORS_AT_ONCE = 256
 # Spark reads a row group at a time, and a row is a whole block.
 ROW_GROUPS = {"parquet.block.row.count.limit": "64"}
@@ -43,7 +48,7 @@ BLOCK = pa.schema({"block": pa.int32(), **ZONE_MAP, **CONTENT, "segment": pa.int
 
 ANCHOR_KEY = ["anchor_id", "digest"]
 ROUTES = (
-    "anchor_id long, digest long, label long, vector array<long>, position long, floors array<long>, "
+    "anchor_id long, digest long, label long, vector array<long>, position array<long>, floors array<long>, "
     "ceilings array<long>, segment int, blocks array<int>"
 )
 FOUND = "anchor_id long, digest long, window long, vec_id long, score long"
@@ -56,12 +61,14 @@ class VectorBlocks:
         spark = vectors.sparkSession
         count, means, spreads = _moments(vectors)
         self.curve = Curve.through(means, spreads)
+        sizes = vectors.groupBy("label").count().where(F.col("count") >= max(count / MOST_LABEL_RUNS, block_rows))
+        self.frequent_labels = sorted(label for label, _ in sizes.collect())
         busy = min(spark.sparkContext.defaultParallelism, count // (LEAST_SEGMENT_BLOCKS * block_rows))
         segments = max(math.ceil(count * len(means) / segment_components), busy, 1)
 
         # The hash lets Spark cut any number of rows at one position into several segments.
         order = "position", F.xxhash64("vec_id", "label", "vector")
-        placed = vectors.withColumn("position", self.curve.position(F.col("vector"))).distinct()
+        placed = vectors.withColumn("position", self._position()).distinct()
         in_order = placed.repartitionByRange(segments, *order).sortWithinPartitions("position")
         schema, folder = from_arrow_schema(BLOCK), Folder(spark, f"{scratch_folder(spark, 'vectors')}/blocks")
         blocks = in_order.mapInArrow(partial(_blocks, len(means), block_rows), schema)
@@ -77,7 +84,7 @@ class VectorBlocks:
         """
         pages = math.ceil(self.segments / SEGMENTS_PER_PAGE)
         zones = self.blocks.drop(*CONTENT).withColumn("page", (F.col("segment") / SEGMENTS_PER_PAGE).cast("int"))
-        asking = anchors.withColumn("position", self.curve.position(F.col("vector")))
+        asking = anchors.withColumn("position", self._position())
         asking = asking.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
         return visit(zones, asking, "page", partial(_choose, wanted), ROUTES, pages, "position")
 
@@ -93,6 +100,11 @@ class VectorBlocks:
         best_first = Window.partitionBy(*ANCHOR_KEY, "window").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= wanted.count)
 
+    def _position(self) -> Column:
+        """A row's run, which is 0 for all rare labels together, and its place on the curve."""
+        run = F.array_position(F.lit(self.frequent_labels).cast("array<long>"), F.col("label"))
+        return F.array(run, self.curve.position(F.col("vector")))
+
 
 def _moments(vectors: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of rows, and each dimension's mean and standard deviation. There is at least one dimension."""

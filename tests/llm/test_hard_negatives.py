@@ -102,6 +102,16 @@ def test_zone_maps_keep_most_blocks_and_segments_from_being_read(spark, same_lab
     assert bag(found.select(-F.col("score"), "vec_id")) == bag(sorted(inside)[:3]) and len(inside) > 3
 
 
+def test_positives_are_sought_only_in_the_blocks_of_the_label_however_the_vectors_spread(spark):
+    rows = quantized(frame(spark, scattered(6, 4_000, 32, labels=10)), 256)
+    index = VectorBlocks(rows, block_rows=20, segment_components=12_800)
+    anchor = rows.where("vec_id = 0").selectExpr(
+        "vec_id AS anchor_id", "0L AS digest", "label", "vector", f"array({-EXACT}) floors", f"array({EXACT}) ceilings"
+    )
+    segments, blocks = index.routes(anchor, Wanted(5, True)).agg(F.count("*"), F.sum(F.size("blocks"))).first()
+    assert index.segments == 10 and segments <= 3 and 15 < blocks < 200 / 7
+
+
 def test_no_rows_give_no_rows(spark):
     some, none = frame(spark, scattered(5, 9, 3)), frame(spark, [])
     assert mine_hard_negatives(none, some).collect() == mine_hard_negatives(some, none).collect() == []
