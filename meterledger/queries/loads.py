@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterledger.operators.fields import extra_values
+from meterledger.operators.inference import with_inferred_columns
 from meterledger.operators.records import ACCEPTED, normalize
 from meterledger.operators.reports import property_report
 from meterledger.operators.requests import LOOKBACK_DAYS, Run
@@ -49,11 +50,20 @@ def load_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_properties(files, trial_properties(spark, data_dir)).written.rows
 
 
-def load_extra_property_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every further value of the delivered list, read from a property table that was loaded with them."""
+def _whole_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_delivery(spark, Snapshot(spark, data_dir).path("property_files"))
     table = property_table(spark, trial_properties(spark, data_dir).path, extra_fields=True)
-    return extra_values(load_properties(files, table).written.rows)
+    return load_properties(files, table).written.rows
+
+
+def load_extra_property_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every further value of the delivered list, read from a property table that was loaded with them."""
+    return extra_values(_whole_properties(spark, data_dir))
+
+
+def infer_property_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded property table with a typed column for every field that the delivered list has."""
+    return with_inferred_columns(_whole_properties(spark, data_dir))
 
 
 def load_daily_readings(
