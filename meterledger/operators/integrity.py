@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.operators.joins import distinct_keys, lookup_side
+from meterledger.operators.joins import distinct_keys, groups_not_in, lookup_side
 from meterledger.operators.near_names import nearest_locations
 from meterledger.operators.properties import repeated_keys
 from meterledger.operators.series import each_day, monthly_values, usable
@@ -53,7 +53,7 @@ def suggest_locations(readings: DataFrame, properties: DataFrame) -> DataFrame:
     """Each unlisted code and location, with the code's listed location that is spelled nearest."""
     listed = properties.select(PROPERTY_KEY).dropna().distinct()
     reported = readings.select(PROPERTY_KEY).dropna().distinct()
-    return nearest_locations(reported.join(listed, PROPERTY_KEY, "left_anti"), listed)
+    return nearest_locations(groups_not_in(reported, listed, PROPERTY_KEY), listed)
 
 
 def double_counted(readings: DataFrame) -> DataFrame:

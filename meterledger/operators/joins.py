@@ -18,3 +18,13 @@ def lookup_side(aggregated: DataFrame) -> DataFrame:
 def distinct_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys of ``rows``, once each, as the right side of a semi or anti join."""
     return lookup_side(rows.select(key).distinct())
+
+
+def groups_not_in(groups: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The anti join of an aggregate on ``key`` to ``rows``. Null keys match nothing.
+
+    Spark may move a plain anti join below the aggregation, and then shuffles and sorts every row that
+    went into the groups. An outer join stays where it is written.
+    """
+    found = rows.select(key).distinct().withColumn("key_found", F.lit(True))
+    return groups.join(found, key, "left").where(F.col("key_found").isNull()).drop("key_found")

@@ -4,18 +4,24 @@ Cut a listed name into a fixed number of segments. Two edits can spoil at most t
 with the right two masked out the rest of the name reappears in the misspelling, shifted by at
 most two places. Joining on a hash of that rest finds every near name; the edit distance of the
 whole names then decides. This follows the pigeonhole filter of Pass-Join (Li et al., VLDB 2012).
+
+A misspelling has hundreds of such hashes. Where its code lists just a few names, it meets those directly.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions.text import folded
 from meterledger.operators.joins import distinct_keys
+from meterledger.operators.partitions import in_bounded_tasks
 from meterledger.schemas import PROPERTY_KEY
 from meterledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 12
+FEW_NAMES = 32
 
 
 def nearest_locations(wanted: DataFrame, listed: DataFrame) -> DataFrame:
@@ -31,12 +37,8 @@ def nearest_locations(wanted: DataFrame, listed: DataFrame) -> DataFrame:
         .groupBy("property_code", folded("location_name").alias("spelling"))
         .agg(F.min("location_name").alias("least"), F.max("location_name").alias("greatest"))
     )
-    probes = _with_search_keys(unlisted, MAX_EDITS).select(*PROPERTY_KEY, "spelling", "search_key")
-    entries = _with_search_keys(candidates, 0).select(
-        "property_code", "search_key", "least", "greatest", F.col("spelling").alias("listed_spelling")
-    )
     nearest = (
-        probes.join(entries, ["property_code", "search_key"])
+        _possible_pairs(unlisted, materialize(candidates, "candidates"))
         .withColumn("distance", F.levenshtein("spelling", "listed_spelling", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy(PROPERTY_KEY)
@@ -53,6 +55,18 @@ def nearest_locations(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def _possible_pairs(unlisted: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each unlisted name beside every ``listed_spelling`` of its code that is near, and some that are not."""
+    code, as_listed = ["property_code"], {"spelling": "listed_spelling"}
+    crowded = distinct_keys(candidates.groupBy(code).count().where(F.col("count") > FEW_NAMES), code)
+    direct = unlisted.join(candidates.join(crowded, code, "left_anti").withColumnsRenamed(as_listed), code)
+    probes = _with_search_keys(unlisted.join(crowded, code, "left_semi"), MAX_EDITS)
+    entries = _with_search_keys(candidates.join(crowded, code, "left_semi"), 0).withColumnsRenamed(as_listed)
+    # Spark takes an exploded frame to be as small as its input, and would broadcast millions of keys.
+    searched = probes.join(entries.hint("merge"), [*code, "search_key"])
+    return direct.unionByName(searched.select(direct.columns))
+
+
 def _with_search_keys(names: DataFrame, max_shift: int) -> DataFrame:
     """One row per way to mask two segments that grew or shrank by ``max_shift`` in all."""
 
@@ -62,8 +76,10 @@ def _with_search_keys(names: DataFrame, max_shift: int) -> DataFrame:
     left, right = F.col("left_segment"), F.col("right_segment")
     left_growth, right_growth = F.col("left_growth"), F.col("right_growth")
     spare = max_shift - F.abs(left_growth)
+    keys_per_name = math.comb(SEGMENTS, 2) * (2 * max_shift * (max_shift + 1) + 1)
     masks = (
-        names.withColumn("left_segment", each(0, SEGMENTS - 2))
+        in_bounded_tasks(names, ["property_code", "spelling"], names.count() * keys_per_name)
+        .withColumn("left_segment", each(0, SEGMENTS - 2))
         .withColumn("right_segment", each(left + 1, SEGMENTS - 1))
         .withColumn("left_growth", each(-max_shift, max_shift))
         .withColumn("right_growth", each(-spare, spare))

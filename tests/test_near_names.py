@@ -7,7 +7,7 @@ from meterledger.queries.loads import repair_orphan_locations
 from meterledger.queries.quality import match_orphan_locations
 from meterledger.queries.shared_sql import STORED
 from meterledger.schemas import PROPERTY_KEY
-from tests.helpers import bag, duckdb_over, properties_of
+from tests.helpers import bag, duckdb_over, properties_of, steps_of
 
 LETTERS = "abÄä 1" + chr(0x1F3E0)
 
@@ -79,3 +79,14 @@ def test_orphans_of_a_snapshot_are_matched_and_repaired(spark, snapshot_dir):
     stored = tables.sql(f"SELECT * FROM {STORED}").fetchall()
     repaired = [(code, renames.get((code, name), name), *rest) for code, name, *rest in stored]
     assert bag(repair_orphan_locations(spark, snapshot_dir)) == bag(repaired)
+
+
+def test_search_keys_are_never_broadcast_and_made_only_for_codes_with_many_names(spark):
+    listed = {("many", f"{n * 7919} Hall") for n in range(60)} | {(f"few{n}", "1 Depot") for n in range(40)}
+    wanted = {("many", "7919 Hal")} | {(f"few{n}", "1 Dept") for n in range(40)}
+    frames = (properties_of(spark, [(*p, None) for p in pairs]).select(PROPERTY_KEY) for pairs in (wanted, listed))
+    found = nearest_locations(*frames)
+    keys = sorted(step.rows for step in steps_of(found) if "search_key" in step.columns)
+    assert keys == [858, 60 * 66]
+    assert not re.search("BroadcastExchange.*bigint", found._jdf.queryExecution().executedPlan().toString())
+    assert bag(found.drop("unrivalled")) == bag(by_comparing_all(wanted, listed))
