@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterledger.functions.dates import month_start
+from meterledger.operators.date_order import DateRanges
 from meterledger.operators.increments import replace_by_key
 from meterledger.operators.integrity import suggest_locations
 from meterledger.operators.records import fetched_readings, latest_versions
@@ -81,7 +82,9 @@ def repair_locations(table: Table, properties: DataFrame) -> DataFrame:
     if days:
         joined = table.read(days).join(renames, PROPERTY_KEY, "left")
         listed_name = F.coalesce("suggested_location", "location_name")
-        table.overwrite(joined.withColumn("location_name", listed_name), days)
+        repaired = table.conform(joined.withColumn("location_name", listed_name))
+        # A task sorts what it writes, so it gets an even range of days instead of a whole split of the files.
+        table.overwrite(DateRanges.of(table.read(days)).deal(repaired), days)
     return suggestions
 
 

@@ -3,10 +3,12 @@ import re
 import unicodedata
 
 from meterledger.operators.near_names import nearest_locations
+from meterledger.plans.maintenance import repair_locations
 from meterledger.queries.loads import repair_orphan_locations
 from meterledger.queries.quality import match_orphan_locations
 from meterledger.queries.shared_sql import STORED
 from meterledger.schemas import PROPERTY_KEY
+from meterledger.sources.tables import reading_table
 from tests.helpers import bag, duckdb_over, properties_of, steps_of
 
 LETTERS = "abÄä 1" + chr(0x1F3E0)
@@ -90,3 +92,20 @@ def test_search_keys_are_never_broadcast_and_made_only_for_codes_with_many_names
     assert keys == [858, 60 * 66]
     assert not re.search("BroadcastExchange.*bigint", found._jdf.queryExecution().executedPlan().toString())
     assert bag(found.drop("unrivalled")) == bag(by_comparing_all(wanted, listed))
+
+
+def test_a_repair_shares_the_rows_of_one_file_among_tasks(spark, tmp_path):
+    def readings(location: str):
+        return spark.range(30_000, numPartitions=1).selectExpr(
+            "'A' AS property_code",
+            f"'{location}' AS location_name",
+            "date_add(DATE '2024-03-01', int(id % 30)) AS recorded_date",
+            "'Heat' AS energy_type",
+            "sqrt(id) AS reading_value",
+        )
+
+    table = reading_table(spark, str(tmp_path))
+    table.overwrite(readings("1 Hal"))
+    repair_locations(table, properties_of(spark, [("A", "1 Hall", None)]))
+    assert bag(table.read()) == bag(readings("1 Hall"))
+    assert [spark.read.parquet(file).count() for file in table.read().inputFiles()] == [10_000] * 3
