@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterledger.functions.dates import month_start
 from meterledger.functions.numbers import is_finite
+from meterledger.operators.partitions import in_bounded_tasks
 from meterledger.schemas import METER_DAY_KEY, METER_KEY, PROPERTY_KEY
 
 LONGEST_MONTH = 31
@@ -66,8 +67,12 @@ def each_day(months: DataFrame) -> DataFrame:
 
 
 def daily_values(readings: DataFrame) -> DataFrame:
-    """One row per meter and day, partitioned so that work per meter needs no further shuffle."""
-    return each_day(monthly_values(readings).repartition(*METER_KEY))
+    """One row per meter and day, partitioned so that work per meter needs no further shuffle.
+
+    The readings are counted at once. A task sorts the unpacked days, of which the small size of the
+    shuffled months tells Spark nothing.
+    """
+    return each_day(in_bounded_tasks(monthly_values(readings), METER_KEY, readings.count()))
 
 
 def meter_arrays(readings: DataFrame) -> DataFrame:
