@@ -43,7 +43,7 @@ def orphans(readings: DataFrame, properties: DataFrame) -> DataFrame:
         .otherwise("unknown_location")
     )
     return (
-        reported.join(properties.select(PROPERTY_KEY).distinct(), PROPERTY_KEY, "left_anti")
+        groups_not_in(reported, properties, PROPERTY_KEY)
         .join(known_codes, "property_code", "left")
         .select(*PROPERTY_KEY, reason.alias("reason"), "row_count", "first_date", "last_date")
     )
