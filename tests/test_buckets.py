@@ -150,3 +150,10 @@ def test_a_failed_compaction_changes_nothing_and_old_buckets_are_named_for_expir
     assert bag(mixed.read()) == bag(ODD["stored_readings"]) and standing not in mixed.unused_folders()
     maintenance.compact(mixed, buckets=2)
     assert standing in mixed.unused_folders() and mixed.version().adopted not in mixed.unused_folders()
+
+
+def test_a_report_over_buckets_and_loose_rows_is_shuffled_once(spark, mixed):
+    listed, history = properties_of(spark, ODD["stored_properties"]), mixed.history()
+    report = reports.property_report(listed, history)
+    assert rows_in(steps_of(report), "shuffle", "reading_value") == reports.matched_readings(listed, history).count()
+    assert bag(report) == bag(listed.join(history.rows, PROPERTY_KEY, "left"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterledger.operators.difference import rows_not_in
 from meterledger.plans import maintenance
 from meterledger.sources import tables
-from meterledger.sources.buckets import Layout
+from meterledger.sources.buckets import History, Layout
 from meterledger.sources.days import Days
 from tests.helpers import NAN, NO_BROADCASTS, bag, day, readings_of, rows_in, settings, steps_of
 from tests.odd_snapshot import odd_tables
@@ -98,3 +98,18 @@ def test_a_layout_that_was_outgrown_is_fitted_anew(spark, table):
     assert maintenance.compact(table, buckets=BUCKETS) == 0
     own = table.history().buckets.rows.where("property_code = 'newcomer'")
     assert own.select("bucket").distinct().count() > BUCKETS / 2
+
+
+def test_a_first_compaction_shuffles_each_reading_once(spark):
+    readings = numbered(spark, 0, STORED, code="string(id % 500)")
+    compacted = maintenance.compacted(History(readings.union(readings.where("reading_value < 10"))), BUCKETS)
+    assert rows_in(steps_of(compacted.rows), "shuffle", "reading_value") == STORED + 100
+    assert bag(compacted.rows) == bag(compacted.layout.place(readings))
+
+
+def test_a_crowd_of_copies_is_combined_before_it_reaches_its_bucket(spark):
+    others = numbered(spark, 0, 1_000, code="string(id % 500)")
+    crowd = readings_of(spark, [("hot", None, day(1), "Heat", NAN)] * 20_000)
+    compacted = maintenance.compacted(History(others.union(crowd)), BUCKETS)
+    assert rows_in(steps_of(compacted.rows), "shuffle", "stripe") == 1_001
+    assert bag(compacted.rows) == bag(compacted.layout.place(others.union(crowd.limit(1))))
