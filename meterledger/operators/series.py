@@ -32,8 +32,11 @@ def of_types(readings: DataFrame, energy_types: Sequence[str]) -> DataFrame:
 
 
 def final_values(readings: DataFrame) -> DataFrame:
-    """One row per meter and day, for results that need no further shuffle by meter."""
-    return usable(readings).groupBy(METER_DAY_KEY).agg(F.max("reading_value").alias("reading_value"))
+    """One row per meter and day, for results that need no further shuffle by meter.
+
+    Grouping by month leaves a task one entry for each meter's month instead of one for nearly every reading.
+    """
+    return each_day(monthly_values(readings))
 
 
 def monthly_values(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:

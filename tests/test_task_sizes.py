@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterledger.models import adjusted
 from meterledger.models.day_factors import DAY_FACTOR
-from meterledger.operators import partitions
+from meterledger.operators import partitions, series
 from meterledger.sources.frames import empty_frame
+from tests.helpers import bag, rows_in, steps_of
 
 METERS, DAYS, ROWS_PER_TASK = 400, 60, 2_000
 
@@ -32,3 +33,9 @@ def assert_spread(result, rows: int) -> None:
 
 def test_level_shifts_are_searched_in_tasks_sized_by_days(spark, readings):
     assert_spread(adjusted.level_shifts(readings, empty_frame(spark, DAY_FACTOR)), METERS)
+
+
+def test_final_values_are_held_and_shuffled_by_month(readings):
+    final = series.final_values(readings.union(readings.withColumn("reading_value", F.lit(0.5))))
+    assert rows_in(steps_of(final), "shuffle", "property_code") <= 6 * METERS
+    assert final.columns == readings.columns and bag(final) == bag(readings)
