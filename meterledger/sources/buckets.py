@@ -33,9 +33,9 @@ BUCKET_KEY = [*PROPERTY_KEY, "stripe"]
 PLACED_READING = StructType([*READING, *nullable_columns(stripe=INT, month=DATE, bucket=INT)])
 LAYOUT_FILE = "_layout.json"
 
-# A bucket is one file and one task. The least number keeps a small selection to a few percent of any
-# table, and the greatest is what Spark allows.
-ROWS_PER_BUCKET, LEAST_BUCKETS, MOST_BUCKETS = 30_000_000, 128, 100_000
+# A bucket is one file and one task, which holds all its rows to drop repeats and to sort them. The least
+# number keeps a small selection to a few percent of any table, and the greatest is what Spark allows.
+ROWS_PER_BUCKET, LEAST_BUCKETS, MOST_BUCKETS = 2_000_000, 128, 100_000
 # A stripe is small against a bucket, so that buckets stay even, but holds years of an ordinary property.
 STRIPES_PER_BUCKET, LEAST_STRIPE_ROWS = 16, 5_000
 # A layout is kept until the table or a property needs more than this many times its buckets or stripes.

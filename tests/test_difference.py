@@ -113,3 +113,12 @@ def test_a_crowd_of_copies_is_combined_before_it_reaches_its_bucket(spark):
     compacted = maintenance.compacted(History(others.union(crowd)), BUCKETS)
     assert rows_in(steps_of(compacted.rows), "shuffle", "stripe") == 1_001
     assert bag(compacted.rows) == bag(compacted.layout.place(others.union(crowd.limit(1))))
+
+
+def test_a_compaction_holds_rows_only_by_bucket_and_buckets_stay_small(spark, monkeypatch):
+    readings = numbered(spark, 0, 1_000, code="string(id % 500)")
+    plan = maintenance.compacted(History(readings)).rows._jdf.queryExecution().executedPlan().toString()
+    in_bucket, at_scan = plan.split("Exchange", 1)
+    assert "Aggregate" in in_bucket and "Aggregate" not in at_scan
+    monkeypatch.setattr(type(readings), "count", lambda _: 1_000_000_000)
+    assert Layout.fit(readings).buckets >= 500
