@@ -14,6 +14,7 @@ from meterledger.operators.records import fetched_readings, latest_versions
 from meterledger.operators.series import usable
 from meterledger.operators.usage import monthly_totals
 from meterledger.schemas import METER_DAY_KEY, METER_KEY, MONTHLY_TOTAL, PROPERTY_KEY, READING
+from meterledger.session import with_settings
 from meterledger.sources.buckets import Buckets, History, Layout
 from meterledger.sources.days import ALL_DAYS, Days
 from meterledger.sources.folders import Folder
@@ -24,6 +25,9 @@ from meterledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# A task keeps a file open for each month that it meets. Only beyond this many does it sort its other rows.
+OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def merge_latest(records: DataFrame, table: Table) -> None:
     """Let the last fetched value of each meter and day replace all that is stored for it.
@@ -93,13 +97,13 @@ def export_by_month(readings: DataFrame, path: str) -> DataFrame:
 
     The rows are written to a hidden subfolder first, so a failed job leaves the earlier export as it
     was. That one's months then move to ``_replaced``, which readers skip and the owner can expire.
-    Nothing is shuffled: the reading table is loaded day by day, so a task holds few months.
+    Nothing is shuffled or sorted: the reading table is loaded day by day, so a task meets few months.
     """
     spark, name = readings.sparkSession, uuid4().hex
     export = Folder(spark, path)
     draft = Folder(spark, export.add_temporary_folder("_draft"))
     rows = readings.select(*READING.names, month_start("recorded_date").alias("month"))
-    rows.write.mode("append").partitionBy("month").parquet(draft.path)
+    with_settings(rows, OPEN_MONTHS).write.mode("append").partitionBy("month").parquet(draft.path)
     for source, target in ((export, Folder(spark, f"{export.path}/_replaced/{name}")), (draft, export)):
         for month in source.names():
             if month.startswith("month="):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterledger.models import adjusted
 from meterledger.models.day_factors import DAY_FACTOR
 from meterledger.operators import partitions, series
+from meterledger.plans import maintenance
 from meterledger.sources.frames import empty_frame
 from tests.helpers import bag, rows_in, steps_of
 
@@ -39,3 +40,12 @@ def test_final_values_are_held_and_shuffled_by_month(readings):
     final = series.final_values(readings.union(readings.withColumn("reading_value", F.lit(0.5))))
     assert rows_in(steps_of(final), "shuffle", "property_code") <= 6 * METERS
     assert final.columns == readings.columns and bag(final) == bag(readings)
+
+
+def test_an_export_holds_no_rows_for_sorting(spark, readings, tmp_path):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    export = maintenance.export_by_month(readings, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = executions.executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    assert bag(export.drop("month")) == bag(readings)
