@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from meterledger.sources.scratch import materialize
 RECENT_DAYS = 28
 SPIKE_FACTOR = 4
 
+# Examining takes many working arrays, and Spark's batches are bounded in meters but not in their days.
+DAYS_AT_ONCE = 50_000
+
 # Shares are taken as if every meter had this many more sound days, so that one bad week does not
 # put a new meter at the top.
 BENEFIT_OF_DOUBT_DAYS = 56
@@ -77,8 +81,7 @@ def inspection_ranking(
 def _symptoms(meters: DataFrame) -> DataFrame:
     peers = _peer_use(meters)
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in SYMPTOMS))
-    def examine(types: pa.Array, days: pa.Array, values: pa.Array) -> pa.Array:
+    def examine_some(types: pa.Array, days: pa.Array, values: pa.Array) -> pa.Array:
         meter = pc.list_parent_indices(days).to_numpy()
         days, values = days.flatten().to_numpy(), values.flatten().to_numpy()
         shifts = np.zeros(len(days))
@@ -88,10 +91,21 @@ def _symptoms(meters: DataFrame) -> DataFrame:
         findings = _examine(meter, days, values, shifts)
         return pa.StructArray.from_arrays([findings[name] for name in SYMPTOMS], list(SYMPTOMS))
 
+    @F.arrow_udf(", ".join(f"{name} double" for name in SYMPTOMS))
+    def examine(types: pa.Array, days: pa.Array, values: pa.Array) -> pa.Array:
+        portions = _portions(pc.list_value_length(days).to_numpy())
+        return pa.concat_arrays([examine_some(types[some], days[some], values[some]) for some in portions])
+
     examined = meters.withColumn("findings", examine("energy_type", "days", "values"))
     return examined.select(*METER_KEY, F.array_size("days").alias("days"), "findings.*")
 
 
+def _portions(n_days: np.ndarray) -> list[slice]:
+    """Consecutive runs of whole meters, each with under ``DAYS_AT_ONCE`` days before its last meter."""
+    _, starts = np.unique((np.cumsum(n_days) - n_days) // DAYS_AT_ONCE, return_index=True)
+    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(n_days)])]
+
+
 def _peer_use(meters: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Per type its days and, for each, how far meters lay from their own mean, in logarithms.
 

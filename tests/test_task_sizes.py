@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterledger.models import adjusted
+from meterledger.models import adjusted, faults
 from meterledger.models.day_factors import DAY_FACTOR
 from meterledger.operators import partitions, series
 from meterledger.plans import maintenance
@@ -49,3 +49,18 @@ def test_an_export_holds_no_rows_for_sorting(spark, readings, tmp_path):
     plan = executions.executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
     assert bag(export.drop("month")) == bag(readings)
+
+
+def test_meters_are_examined_a_few_at_a_time_with_the_same_symptoms(readings, monkeypatch):
+    meters = series.meter_arrays(readings.withColumn("reading_value", F.rand(1))).coalesce(1).localCheckpoint()
+    whole, examine = bag(faults._symptoms(meters)), faults._examine
+
+    def refusing_many(meter, *columns):
+        assert len(meter) < 60_000
+        return examine(meter, *columns)
+
+    monkeypatch.setattr(faults, "_examine", refusing_many)
+    peers = faults._peer_use(meters)
+    monkeypatch.setattr(faults, "_peer_use", lambda _: peers)
+    fourfold = meters.withColumn("copy", F.explode(F.lit([1, 2, 3, 4])))
+    assert bag(faults._symptoms(fourfold)) == dict.fromkeys(whole, 4)
