@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterledger.models import adjusted, faults
 from meterledger.models.day_factors import DAY_FACTOR
-from meterledger.operators import partitions, series
+from meterledger.operators import partitions, series, usage
 from meterledger.plans import maintenance
 from meterledger.sources.frames import empty_frame
 from tests.helpers import bag, rows_in, steps_of
@@ -64,3 +64,7 @@ def test_meters_are_examined_a_few_at_a_time_with_the_same_symptoms(readings, mo
     monkeypatch.setattr(faults, "_peer_use", lambda _: peers)
     fourfold = meters.withColumn("copy", F.explode(F.lit([1, 2, 3, 4])))
     assert bag(faults._symptoms(fourfold)) == dict.fromkeys(whole, 4)
+
+
+def test_rolling_use_is_summed_in_tasks_sized_by_days(readings):
+    assert_spread(usage.rolling_use(readings).where("days = 14"), METERS * (DAYS - 13))
