@@ -68,3 +68,7 @@ def test_meters_are_examined_a_few_at_a_time_with_the_same_symptoms(readings, mo
 
 def test_rolling_use_is_summed_in_tasks_sized_by_days(readings):
     assert_spread(usage.rolling_use(readings).where("days = 14"), METERS * (DAYS - 13))
+
+
+def test_spikes_are_searched_in_tasks_sized_by_days(readings):
+    assert_spread(usage.spikes(readings), METERS * 15)
