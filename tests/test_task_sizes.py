@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from meterledger.models import adjusted, faults
 from meterledger.models.day_factors import DAY_FACTOR
-from meterledger.operators import partitions, series, usage
+from meterledger.operators import difference, partitions, series, usage
 from meterledger.plans import maintenance
+from meterledger.sources.buckets import History
 from meterledger.sources.frames import empty_frame
-from tests.helpers import bag, rows_in, steps_of
+from tests.helpers import NAN, bag, day, readings_of, rows_in, steps_of
 
 METERS, DAYS, ROWS_PER_TASK = 400, 60, 2_000
 
@@ -72,3 +73,14 @@ def test_rolling_use_is_summed_in_tasks_sized_by_days(readings):
 
 def test_spikes_are_searched_in_tasks_sized_by_days(readings):
     assert_spread(usage.spikes(readings), METERS * 15)
+
+
+def test_a_large_difference_is_taken_in_bounded_tasks_after_one_shuffle(spark, readings):
+    def with_values(rows, *values):
+        return rows.union(readings_of(spark, [("A", None, day(1), "Heat", value) for value in values]))
+
+    stored = with_values(readings.where("reading_value = 1"), -0.0, NAN, None)
+    missing = difference.rows_not_in(with_values(readings.union(readings), 0.0, -NAN, None), History(stored))
+    assert sum("is_stored" in step.columns for step in steps_of(missing)) == 1
+    assert_spread(missing, METERS * (DAYS - 31))
+    assert bag(missing) == bag(readings.where("reading_value = 5"))
