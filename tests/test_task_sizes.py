@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterledger.models import adjusted, faults
 from meterledger.models.day_factors import DAY_FACTOR
-from meterledger.operators import difference, partitions, series, usage
+from meterledger.operators import continuity, difference, partitions, series, usage
 from meterledger.plans import maintenance
 from meterledger.sources.buckets import History
 from meterledger.sources.frames import empty_frame
@@ -84,3 +84,7 @@ def test_a_large_difference_is_taken_in_bounded_tasks_after_one_shuffle(spark, r
     assert sum("is_stored" in step.columns for step in steps_of(missing)) == 1
     assert_spread(missing, METERS * (DAYS - 31))
     assert bag(missing) == bag(readings.where("reading_value = 5"))
+
+
+def test_gaps_are_filled_in_tasks_sized_by_days(readings):
+    assert_spread(continuity.interpolate_gaps(readings.where(F.col("recorded_date") != day(9))), METERS * DAYS)
