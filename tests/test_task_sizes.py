@@ -88,3 +88,7 @@ def test_a_large_difference_is_taken_in_bounded_tasks_after_one_shuffle(spark, r
 
 def test_gaps_are_filled_in_tasks_sized_by_days(readings):
     assert_spread(continuity.interpolate_gaps(readings.where(F.col("recorded_date") != day(9))), METERS * DAYS)
+
+
+def test_frozen_runs_are_searched_in_tasks_sized_by_days(readings):
+    assert_spread(continuity.frozen_runs(readings), METERS * 2)
