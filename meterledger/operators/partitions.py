@@ -18,11 +18,16 @@ def fits_one_task(count: int) -> bool:
 
 
 def in_bounded_tasks(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """``rows`` partitioned by ``key``, for a next step that holds or makes ``count`` rows in all.
+    """``rows`` partitioned by ``key``, for a next step that holds or makes ``count`` rows in all."""
+    if fits_one_task(count):
+        return rows.repartition(*key)
+    return in_full_waves(rows, key, count / ROWS_PER_TASK)
+
+
+def in_full_waves(rows: DataFrame, key: Sequence[str], tasks: float) -> DataFrame:
+    """``rows`` partitioned by ``key`` for at least so many ``tasks``.
 
     The number of partitions is a multiple of the cores, so that the last wave of tasks is a full one.
     """
-    if fits_one_task(count):
-        return rows.repartition(*key)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * math.ceil(count / (cores * ROWS_PER_TASK)), *key)
+    return rows.repartition(cores * math.ceil(tasks / cores), *key)

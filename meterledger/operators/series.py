@@ -3,9 +3,9 @@
 A day's value is the greatest usable one, since provisional values mostly lie below final ones.
 
 Every analysis of a meter's history starts with ``monthly_values``, the only step that shuffles
-readings. It combines copies before the shuffle and packs a month into one row, so later shuffles
-move a thirtieth of the rows and no repeated keys. From there on a meter is no larger than the
-calendar, however many rows it had, which is what makes windows and lists over one meter safe.
+readings. It combines copies and packs a month into one row, so later shuffles move a thirtieth
+of the rows and no repeated keys. From there on a meter is no larger than the calendar, however
+many rows it had, which is what makes windows and lists over one meter safe.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from meterledger.functions.dates import month_start
 from meterledger.functions.numbers import is_finite
-from meterledger.operators.partitions import in_bounded_tasks
+from meterledger.operators.partitions import in_bounded_tasks, in_full_waves
 from meterledger.schemas import METER_DAY_KEY, METER_KEY, PROPERTY_KEY
 
 LONGEST_MONTH = 31
 
+# About 60 MB of packed months in a hash table. A task that gets whole months keeps two such tables.
+MONTHS_PER_TASK = 150_000
+
 
 def usable(readings: DataFrame) -> DataFrame:
     """The readings with a whole key and a finite value."""
@@ -45,15 +48,31 @@ def monthly_values(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataF
 
 
 def pack_months(readings: DataFrame, key: Sequence[str] = METER_KEY) -> DataFrame:
-    """``monthly_values`` of readings that are known to be usable."""
+    """``monthly_values`` of readings that are known to be usable. Their months are counted at once.
+
+    A task holds all slots of every month of which it sees a day. In a large table in load order that
+    is a month for nearly every reading, so there the readings are shuffled first and packed afterwards.
+    """
     slots = ", ".join(
         f"max(if(day_of_month = {day}, reading_value, null))" for day in range(1, LONGEST_MONTH + 1)
     )
-    return (
-        readings.withColumn("day_of_month", F.dayofmonth("recorded_date"))
-        .groupBy(*key, month_start("recorded_date").alias("month_start"))
-        .agg(F.expr(f"array({slots})").alias("values"))
+    month_key = [*key, "month_start"]
+    days = readings.withColumns(
+        {"month_start": month_start("recorded_date"), "day_of_month": F.dayofmonth("recorded_date")}
     )
+    months, most_in_a_task = _distinct_keys(days, month_key)
+    if most_in_a_task > MONTHS_PER_TASK:
+        days = in_full_waves(days, month_key, months / MONTHS_PER_TASK)
+    return days.groupBy(month_key).agg(F.expr(f"array({slots})").alias("values"))
+
+
+def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """About how many values of ``key`` there are in all, and in the partition that has the most."""
+    sketches = rows.groupBy(F.spark_partition_id()).agg(F.hll_sketch_agg(F.xxhash64(*key)).alias("keys"))
+    in_all, most = sketches.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("keys")), F.max(F.hll_sketch_estimate("keys"))
+    ).first()
+    return in_all, most or 0
 
 
 def each_day(months: DataFrame) -> DataFrame:

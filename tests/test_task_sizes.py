@@ -9,9 +9,9 @@ from meterledger.operators import continuity, difference, partitions, series, us
 from meterledger.plans import maintenance
 from meterledger.sources.buckets import History
 from meterledger.sources.frames import empty_frame
-from tests.helpers import NAN, bag, day, readings_of, rows_in, steps_of
+from tests.helpers import INF, NAN, bag, day, readings_of, rows_in, steps_of
 
-METERS, DAYS, ROWS_PER_TASK = 400, 60, 2_000
+METERS, DAYS, ROWS_PER_TASK, MONTHS_PER_TASK = 400, 60, 2_000, 100
 
 
 @pytest.fixture
@@ -27,6 +27,18 @@ def readings(spark, monkeypatch):
     ).localCheckpoint()
 
 
+@pytest.fixture
+def crowded(readings, monkeypatch):
+    """The same readings, with more months in each partition than one task may hold."""
+    monkeypatch.setattr(series, "MONTHS_PER_TASK", MONTHS_PER_TASK)
+    return readings
+
+
+def assert_packed_after_the_scan(result, readings) -> None:
+    """The scanning tasks passed their readings on, and each meter's two months were packed in one place."""
+    assert [step.rows for step in steps_of(result)] == [2 * METERS, readings.count()]
+
+
 def assert_spread(result, rows: int) -> None:
     """The result has this many rows, and no task made over a fifth of them."""
     sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
@@ -92,3 +104,28 @@ def test_gaps_are_filled_in_tasks_sized_by_days(readings):
 
 def test_frozen_runs_are_searched_in_tasks_sized_by_days(readings):
     assert_spread(continuity.frozen_runs(readings), METERS * 2)
+
+
+def test_many_months_are_packed_in_tasks_sized_by_months(crowded):
+    assert_spread(series.monthly_values(crowded), 2 * METERS)
+
+
+def test_months_are_packed_alike_before_and_after_the_shuffle(spark, crowded):
+    unusable = [("0", "L", day(1), "Heat", value) for value in (NAN, INF, None)]
+    keyless = [("0", None, day(1), "Heat", 9.0), ("0", "L", None, "Heat", 9.0)]
+    provisional = crowded.withColumn("reading_value", F.lit(0.5))
+    noisy = crowded.union(crowded).union(provisional).union(readings_of(spark, unusable + keyless))
+    assert bag(series.daily_values(noisy)) == bag(crowded)
+    assert bag(series.daily_values(crowded.where("property_code = '0'"))) == bag(crowded.where("property_code = '0'"))
+    assert series.daily_values(crowded.limit(0)).isEmpty()
+
+
+def test_few_months_in_each_task_are_packed_before_the_shuffle(crowded):
+    by_meter = crowded.repartition(40, "property_code").localCheckpoint()
+    assert [step.rows for step in steps_of(series.monthly_values(by_meter))] == [2 * METERS]
+
+
+def test_rolling_use_holds_no_months_while_it_scans_many_meters(crowded):
+    rolling = usage.rolling_use(crowded)
+    assert_packed_after_the_scan(rolling, crowded)
+    assert bag(rolling.where(F.col("recorded_date") == day(32)).select("days", "total")) == {(14, 18.0): METERS}
