@@ -129,3 +129,9 @@ def test_rolling_use_holds_no_months_while_it_scans_many_meters(crowded):
     rolling = usage.rolling_use(crowded)
     assert_packed_after_the_scan(rolling, crowded)
     assert bag(rolling.where(F.col("recorded_date") == day(32)).select("days", "total")) == {(14, 18.0): METERS}
+
+
+def test_spikes_hold_no_months_while_they_scan_many_meters(crowded):
+    spikes = usage.spikes(crowded)
+    assert_packed_after_the_scan(spikes, crowded)
+    assert bag(spikes.select("reading_value", "usual_value")) == {(5.0, 1.0): METERS * 15}
