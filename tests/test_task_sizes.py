@@ -135,3 +135,10 @@ def test_spikes_hold_no_months_while_they_scan_many_meters(crowded):
     spikes = usage.spikes(crowded)
     assert_packed_after_the_scan(spikes, crowded)
     assert bag(spikes.select("reading_value", "usual_value")) == {(5.0, 1.0): METERS * 15}
+
+
+def test_filling_gaps_holds_no_months_while_it_scans_many_meters(crowded):
+    with_gap = crowded.where(F.col("recorded_date") != day(31))
+    even = continuity.interpolate_gaps(with_gap)
+    assert_packed_after_the_scan(even, with_gap)
+    assert bag(even.where("filled").select("recorded_date", "reading_value")) == {(day(31), 3.0): METERS}
