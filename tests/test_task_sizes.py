@@ -142,3 +142,10 @@ def test_filling_gaps_holds_no_months_while_it_scans_many_meters(crowded):
     even = continuity.interpolate_gaps(with_gap)
     assert_packed_after_the_scan(even, with_gap)
     assert bag(even.where("filled").select("recorded_date", "reading_value")) == {(day(31), 3.0): METERS}
+
+
+def test_frozen_runs_hold_no_months_while_they_scan_many_meters(crowded):
+    runs = continuity.frozen_runs(crowded)
+    assert_packed_after_the_scan(runs, crowded)
+    expected = [(day(1), day(31), 1.0), (day(32), day(60), 5.0)]
+    assert bag(runs.select("run_start", "run_end", "reading_value")) == dict.fromkeys(expected, METERS)
